@@ -38,5 +38,5 @@ def article_id_in_name(path: Column) -> Column:
 
 def article_id_filed_at(path: Column) -> Column:
     """The article whose :func:`image_path` is exactly ``path``, or null if there can be none."""
-    article_id = article_id_in_name(path)
+    article_id = F.regexp_extract(path, r"/([0-9]+)\.jpg\z", 1).try_cast("bigint")
     return F.when(image_path(article_id) == path, article_id)

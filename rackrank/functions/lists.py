@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from rackrank.functions.ids import format_article_id
 
+# Longer lists than this make too wide a row for generated code.
+MAX_RANK_COLUMNS = 32
+
 
 def long_array(values: Iterable[int] = ()) -> Column:
     """An ``array<bigint>`` constant, which may be empty."""
@@ -41,3 +44,14 @@ def collect_ordered(value: Column | str, *order_by: Column | str) -> Column:
     """
     value = F.col(value) if isinstance(value, str) else value
     return F.sort_array(F.collect_list(F.struct(*order_by, value.alias("_value"))))["_value"]
+
+
+def collect_ranked(value: str, k: int, rank: str = "rank") -> Column:
+    """Aggregate a numeric column into an array by ``rank``, which counts from 1 to at most ``k``.
+
+    A short list gets one fixed slot per rank, which spares Spark a sort and a buffer of objects.
+    """
+    if k > MAX_RANK_COLUMNS:
+        return collect_ordered(value, rank)
+    slots = ", ".join(f"max(IF({rank} = {place}, {value}, NULL))" for place in range(1, k + 1))
+    return F.expr(f"slice(array({slots}), 1, max({rank}))")

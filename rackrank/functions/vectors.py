@@ -33,9 +33,10 @@ def vector_sum(vector: Column) -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector(vector)))
 
 
-def vector_mean(vector: Column, weight: Column) -> Column:
-    """Aggregate equally long arrays into their weighted mean."""
-    return vector_to_array(Summarizer.mean(array_to_vector(vector), weight.cast("double")))
+def weighted_mean(vector: str, weight: str, width: int) -> Column:
+    """Aggregate short arrays into their weighted mean, with one plain sum per value."""
+    means = (f"sum({vector}[{n}] * double({weight})) / sum({weight})" for n in range(width))
+    return F.expr(f"array({', '.join(means)})")
 
 
 def wide_columns(vector: str, prefix: str, width: int) -> list[str]:

@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackrank.functions.calendar import date_literal, days_since, week_end_of, week_ending
@@ -124,13 +124,11 @@ class TrendModel:
 
         Articles without sales in the final week are left out, or kept with a quotient of 0.
         """
-        final = self.weekly.where(F.col("week_end") == date_literal(self.week_end)).select(
-            "article_id", F.col("units").alias("final_units")
-        )
-        quotient = F.coalesce("final_units", F.lit(0)) / F.col("units")
-        return self.weekly.join(final, "article_id", "left" if keep_unsold else "inner").select(
-            "week_end", "article_id", "units", quotient.alias("quotient")
-        )
+        if_final = F.when(F.col("week_end") == date_literal(self.week_end), F.col("units"))
+        final_units = F.max(if_final.otherwise(0)).over(Window.partitionBy("article_id"))
+        quotient = (final_units / F.col("units")).alias("quotient")
+        weeks = self.weekly.select("week_end", "article_id", "units", quotient)
+        return weeks if keep_unsold else weeks.where("quotient > 0")
 
     def weighted_purchases(self, log: DataFrame) -> DataFrame:
         """The past purchases of articles that still sell, with ``quotient`` and age in ``days``."""
@@ -160,7 +158,7 @@ class TrendModel:
 
     def own_lists(self, log: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """``customer_id, article_ids`` for the buyers who have any article of their own."""
-        return ranked_lists(self.own_articles(log, k))
+        return ranked_lists(self.own_articles(log, k), k)
 
     def lists(self, log: DataFrame, audience: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """``audience``, which holds each customer once, with the own list and then the fallback.

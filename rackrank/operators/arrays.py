@@ -1,19 +1,46 @@
-"""Arrow list columns as NumPy matrices and back, for code that runs inside Spark tasks."""
+"""Arrow columns as NumPy arrays and back, for code that runs inside Spark tasks."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from rackrank.functions.numbers import SCORE_DECIMALS
+
+Lists = pa.ListArray | pa.ChunkedArray
+
 
+class Ranked(NamedTuple):
+    """Ranked articles as parallel arrays. ``rows`` tells whose list each entry belongs to."""
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int, dtype=np.float64) -> np.ndarray:
+    rows: np.ndarray
+    ranks: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    # Scores further apart than this cannot tie once they are rounded.
+    TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
+
+
+def to_matrix(lists: Lists, width: int, dtype=np.float64) -> np.ndarray:
     """One matrix row per list. Every list must hold ``width`` non-null values."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    values = lists.flatten().to_numpy(zero_copy_only=False)
+    values = _whole(lists).flatten().to_numpy(zero_copy_only=False)
     return values.astype(dtype, copy=False).reshape(len(lists), width)
 
 
+def to_padded_matrix(lists: Lists, padding: int | float) -> np.ndarray:
+    """One matrix row per list, filled up on the right. A null list counts as empty."""
+    lists = _whole(lists)
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    filled = np.arange(lengths.max(initial=1)) < lengths[:, None]
+    matrix = np.full(filled.shape, padding)
+    matrix[filled] = lists.flatten().to_numpy(zero_copy_only=False)
+    return matrix
+
+
 def to_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
     """One list per matrix row, or null where ``missing`` is set."""
     rows, width = matrix.shape
@@ -22,8 +49,30 @@ def to_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListAr
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()), mask=mask)
 
 
-def places_in_runs(sorted_keys: np.ndarray) -> np.ndarray:
-    """Each element's zero-based place within its run of equal keys."""
-    index = np.arange(len(sorted_keys))
-    starts = np.where(np.diff(sorted_keys, prepend=sorted_keys[:1]) != 0, index, 0)
-    return index - np.maximum.accumulate(starts)
+def best_per_row(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> Ranked:
+    """The ``k`` highest rounded scores of each of ``rows``, ties to the lower id."""
+    order = np.lexsort((ids, -np.floor(scores * 10.0**SCORE_DECIMALS + 0.5), rows))
+    sizes = np.bincount(rows)
+    ranks = np.arange(1, len(order) + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    best = order[ranks <= k]
+    return Ranked(rows[best], ranks[ranks <= k], ids[best], scores[best])
+
+
+def ranked_rows(keys: pa.RecordBatch | pa.Table, ranked: Ranked) -> pa.RecordBatch | pa.Table:
+    """The entries of ``ranked``, each with the row of ``keys`` that it belongs to."""
+    return (
+        keys.take(ranked.rows)
+        .append_column("rank", pa.array(ranked.ranks, pa.int32()))
+        .append_column("article_id", pa.array(ranked.ids))
+        .append_column("score", pa.array(ranked.scores))
+    )
+
+
+def ranked_schema(keys: DataFrame) -> str:
+    """The schema of :func:`ranked_rows`."""
+    fields = [f"`{name}` {kind}" for name, kind in keys.dtypes]
+    return ", ".join([*fields, "rank int, article_id bigint, score double"])
+
+
+def _whole(lists: Lists) -> pa.ListArray:
+    return lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,10 +94,11 @@ def embed_histories(
     def embed_history(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = load_encoder()
         for column in columns:
-            parts = []
+            # Histories of similar length share a batch, so that little of it is padding.
+            by_length, parts = np.argsort(column.value_lengths().to_numpy()), []
             for start in range(0, len(column), batch_size):
-                histories = column.slice(start, batch_size)
-                lengths = pc.list_value_length(histories).to_numpy()
+                histories = column.take(by_length[start : start + batch_size])
+                lengths = histories.value_lengths().to_numpy()
                 entries = histories.flatten()
                 rows = np.repeat(np.arange(len(histories)), lengths)
                 lags = entries.field("lag").to_numpy()
@@ -107,7 +107,7 @@ def embed_histories(
                 known[rows, -lags] = True
                 vectors[rows, -lags] = to_matrix(entries.field("vector"), width, np.float32)
                 parts.append(to_lists(np.asarray(encode(vectors, known), float), lengths == 0))
-            yield pa.concat_arrays(parts)
+            yield pa.concat_arrays(parts).take(np.argsort(by_length))
 
     entry = F.when(F.col("vector").isNotNull(), F.struct("lag", "vector"))
     histories = (

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackrank.session import HEAVY_GROUP_ROWS
+from rackrank.session import BROADCAST_IDS, HEAVY_GROUP_ROWS
 
 # Any key left off a list this long holds under a ten-thousandth of the rows.
 MAX_HEAVY_KEYS = 10_000
@@ -42,7 +42,28 @@ def lookup(
     return facts.join(dimension.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def are_few(ids: DataFrame, count: int) -> bool:
+    """Whether a table known to hold at most ``count`` ids may be broadcast."""
+    return count <= BROADCAST_IDS.get(ids.sparkSession)
+
+
+def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
+    """Mark at most ``count`` ids for broadcast if they are few; more are joined by shuffle."""
+    return F.broadcast(ids) if are_few(ids, count) else ids
+
+
 def spread(frame: DataFrame, rows: int, rows_per_task: int) -> DataFrame:
     """Deal ``rows`` rows that are small but costly to process evenly over the cluster."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(max(1, min(rows, cores), math.ceil(rows / rows_per_task)))
+
+
+def spread_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`spread` for an unknown number of rows, each with its own ``keys``.
+
+    Spark merges partitions by their bytes, which would leave much computing to a few tasks. It
+    does not merge those whose number was asked for.
+    """
+    spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackrank.functions.lists import collect_ordered
+from rackrank.functions.lists import collect_ranked
 from rackrank.functions.numbers import at_decimals
 
 Ordering = Sequence[Column | str]
@@ -42,9 +42,9 @@ def best_articles(scored: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     return ranked.select(*keys, "rank", "article_id", "score")
 
 
-def ranked_lists(ranked: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
-    """Fold the rows of a top-k into one array ``article_ids`` per group, best first."""
-    return ranked.groupBy(*keys).agg(collect_ordered("article_id", "rank").alias("article_ids"))
+def ranked_lists(ranked: DataFrame, k: int) -> DataFrame:
+    """Fold the rows of a top-``k`` into one array ``article_ids`` per customer, best first."""
+    return ranked.groupBy("customer_id").agg(collect_ranked("article_id", k).alias("article_ids"))
 
 
 def mark_best(results: DataFrame, flag: str, order_by: Ordering, eligible: Column | None = None):

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rackrank.functions.lists import long_array
+from rackrank.functions.lists import collect_ranked, long_array
 from rackrank.functions.numbers import count_rows
 from rackrank.operators.numbering import number_large_groups
 from rackrank.operators.partitioning import heavy_keys
@@ -42,6 +42,12 @@ def latest_purchases(log: DataFrame, n: int, order_by: Sequence[str] = TIME_ORDE
     return top_per_group(log, ["customer_id"], [F.desc(name) for name in order_by], n, rank="lag")
 
 
+def latest_histories(log: DataFrame, n: int) -> DataFrame:
+    """``customer_id, history``: the articles of the last ``n`` purchases, oldest first."""
+    history = F.reverse(collect_ranked("article_id", n, "lag")).alias("history")
+    return latest_purchases(log, n).groupBy("customer_id").agg(history)
+
+
 def lagged_articles(rows: DataFrame, max_lag: int) -> DataFrame:
     """Unfold the end of ``history`` into rows of ``article_id`` and ``lag``, 1 being the latest."""
     latest_first = F.slice(F.reverse("history"), 1, max_lag)
@@ -138,6 +144,6 @@ def _history(timeline: WindowSpec, max_history: int) -> Column:
     if not max_history:
         return long_array()
     if max_history <= MAX_LAG_COLUMNS:
-        earlier = [F.lag("article_id", lag).over(timeline) for lag in range(max_history, 0, -1)]
-        return F.array_compact(F.array(*earlier))
+        earlier = [F.lag("article_id", lag).over(timeline) for lag in range(1, max_history + 1)]
+        return F.reverse(F.slice(F.array(*earlier), 1, F.row_number().over(timeline) - 1))
     return F.collect_list("article_id").over(timeline.rowsBetween(-max_history, -1))

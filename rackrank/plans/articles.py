@@ -33,6 +33,9 @@ WIDE_PREFIXES = {"image": "image", "text": "detail_desc"}
 VECTOR_COLUMNS = tuple(f"{block}_vec" for block in WIDE_PREFIXES)
 COMPONENTS = 20
 
+# Embedding values never repeat, and a dictionary for each of a thousand columns halves the speed.
+WIDE_PARQUET = {"parquet.enable.dictionary": "false"}
+
 EXCHANGED_COLUMNS = (
     "product_code",
     "prod_name",
@@ -194,7 +197,7 @@ def merge_vector_shards(
 
     is_ok = F.col("status") == "ok"
     wide = merged.where(is_ok).selectExpr(*articles.columns, *widened("vec", EMBEDDING_WIDTH))
-    work.save(wide, "merged_articles")
+    work.save(wide, "merged_articles", WIDE_PARQUET)
     norms = [F.when(is_ok, norm(f"{block}_vec")).alias(f"{block}_norm") for block in WIDE_PREFIXES]
     return merged.select("article_id", "copies", "status", *norms)
 

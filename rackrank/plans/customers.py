@@ -62,8 +62,11 @@ def prepared_profiles(work: Workspace) -> tuple[DataFrame, DataFrame]:
     )
     dictionary = work.save(customer_dictionary(indexed), DICTIONARY)
     age = ages.min_max(ages.impute(F.col("age")))
-    prepared = clean_categories(indexed).join(dictionary, "customer_id")
-    return prepared.select("row_index", "customer_ordinal", *MODEL_FIELDS, age.alias("age")), dictionary
+    # An empty id comes back from CSV as null, and its row must not be lost.
+    same_id = indexed["customer_id"].eqNullSafe(dictionary["customer_id"])
+    numbered = clean_categories(indexed).join(dictionary, same_id)
+    prepared = numbered.select("row_index", "customer_ordinal", *MODEL_FIELDS, age.alias("age"))
+    return prepared, dictionary
 
 
 def stored_dictionary(work: Workspace, path: str | None = None) -> DataFrame:

@@ -92,7 +92,8 @@ FROM scored QUALIFY rank <= 12"""
 
 AGE_BAND_TRENDING = f"""WITH {LOG}, {LATEST_PROFILES},
 scored AS (
-    SELECT if(age >= 0 AND age < 120, floor(age / 10) * 10, -1)::INTEGER AS age_band, article_id,
+    SELECT if(isfinite(age) AND age >= 0 AND age < 120, floor(age / 10) * 10, -1)::INTEGER
+            AS age_band, article_id,
         count(*) FILTER (week_end = (SELECT max(week_end) FROM log)) * count(DISTINCT week_end)
             AS trend_score
     FROM log LEFT JOIN latest_profiles USING (customer_id) GROUP BY 1, 2

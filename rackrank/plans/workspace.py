@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,9 +46,11 @@ class Workspace:
     def path(self, *parts: str) -> str:
         return filesystem.join(self.output_dir, *parts)
 
-    def save(self, frame: DataFrame, name: str) -> DataFrame:
+    def save(
+        self, frame: DataFrame, name: str, options: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Store ``frame`` as the Parquet output ``name`` and return the stored rows."""
-        return store(frame, self.path(name))
+        return store(frame, self.path(name), options)
 
     def report(self, **figures) -> None:
         """Log the run's figures and keep them beside its output."""

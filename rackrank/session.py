@@ -22,6 +22,9 @@ class Setting:
 # A group with more rows than this is spread over several tasks before it is ordered.
 HEAVY_GROUP_ROWS = Setting("spark.rackrank.heavyGroupRows", 100_000)
 
+# The most ids that are copied to every task in order to pick out their rows without a shuffle.
+BROADCAST_IDS = Setting("spark.rackrank.broadcastIds", 1_000_000)
+
 # The largest model that is copied to every Python worker. Larger ones are joined by shuffle.
 MODEL_BROADCAST_BYTES = Setting("spark.rackrank.modelBroadcastBytes", 128 << 20)
 
@@ -39,6 +42,7 @@ RECOMMENDED = {
     **SKEW_HANDLING,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

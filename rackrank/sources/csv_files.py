@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rackrank.functions.text import named
 from rackrank.operators.numbering import number_rows
-from rackrank.sources.filesystem import escape_glob
+from rackrank.sources import filesystem
 from rackrank.sources.schemas import MissingColumnError
 
 # Spark's own defaults escape quotes with a backslash and trim the fields that they write.
@@ -61,27 +61,44 @@ def read_fields(
     return reader.options(multiLine=multi_line, enforceSchema=False).csv(paths)
 
 
-def find_layouts(spark: SparkSession, path: str, *, sep: str = ",") -> list[Layout]:
+def find_layouts(
+    spark: SparkSession, path: str, common_column: str | None = None, *, sep: str = ","
+) -> list[Layout]:
     """Group the files at ``path`` by their header and by whether a field spans lines.
 
     Spark reads a file with multi-line fields in a single task, so that mode is kept for the files
     that need it: those in which some line holds an odd number of quotes.
+
+    :param common_column: a column that every header names, by which headers are recognised. By
+        default it is the first column of the first file.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = spark.read.text(path).select(
+    lines, line = spark.read.text(path), F.col("value")
+    if common_column is None:
+        first = lines.first()
+        if first is None:
+            return []
+        common_column = _split_header(first.value, sep)[0]
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    open_quote = line.contains('"') & (quotes % 2 == 1)
+    header = F.when(F.lower(line).contains(common_column.lower()), line)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    notable = lines.where(open_quote | header.isNotNull()).select(
         F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        (quotes % 2 == 1).alias("open_quote"),
-        "value",
-    )
-    files = lines.groupBy("file").agg(
-        F.min_by("value", "place").alias("header"), F.max("open_quote").alias("multi_line")
+        F.when(header.isNotNull(), F.struct(place, line)).alias("header"),
+        open_quote.alias("open_quote"),
     )
+    found = notable.groupBy("file").agg(F.min("header")["value"], F.max("open_quote")).collect()
+    traits = {_plain_path(file): (header, multi_line) for file, header, multi_line in found}
+
     groups: dict[tuple[str, bool], list[str]] = {}
-    for file, header, multi_line in sorted(files.collect()):
-        groups.setdefault((header, multi_line), []).append(escape_glob(unquote(file)))
+    for file in sorted(map(_plain_path, lines.inputFiles())):
+        header, multi_line = traits.get(file, (None, False))
+        if header is not None:
+            groups.setdefault((header, multi_line), []).append(filesystem.escape_glob(file))
+        elif filesystem.size(spark, file):
+            raise MissingColumnError(file, [common_column])
     return [
-        Layout(paths, next(csv.reader([header], delimiter=sep)), multi_line)
+        Layout(paths, _split_header(header, sep), multi_line)
         for (header, multi_line), paths in groups.items()
     ]
 
@@ -101,9 +118,10 @@ def read_csv(
     :param position: a column of ``types`` that the files may lack. It then holds each record's
         zero-based place, with the files taken in name order.
     """
-    layouts = find_layouts(spark, path, sep=sep)
+    common_column = max((name for name in types or () if name != position), key=len, default=None)
+    layouts = find_layouts(spark, path, common_column, sep=sep)
     if not layouts:
-        raise MissingColumnError(path, list(types or ["anything"]))
+        raise FileNotFoundError(f"{path} holds no CSV file with a header")
     types = dict(types or dict.fromkeys(layouts[0].columns, "string"))
     numbered = position in types and all(_absent([position], each) for each in layouts)
     stored = {name: kind for name, kind in types.items() if not (numbered and name == position)}
@@ -133,6 +151,14 @@ def read_csv_inferred(spark: SparkSession, path: str, *, sep: str = ",") -> Data
     return reader.options(inferSchema=True, enforceSchema=False).csv(path)
 
 
+def _split_header(header: str, sep: str) -> list[str]:
+    return next(csv.reader([header], delimiter=sep))
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def _absent(names: Iterable[str], layout: Layout) -> list[str]:
     present = {column.lower() for column in layout.columns}
     return [name for name in names if name.lower() not in present]

@@ -24,12 +24,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    fs, target = _locate(spark, path)
+    return fs.getFileStatus(target).getLen()
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with the scheme of its file system."""
     fs, target = _locate(spark, path)
     return fs.makeQualified(target).toString()
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of the first data file at ``path``, partition columns included.
+
+    Given a schema, Spark reads an absent column as null; without one it runs a job to find it. One
+    footer is enough to tell the difference.
+    """
+    fs, target = _locate(spark, path)
+    root = fs.makeQualified(target).toString()
+    files = fs.listFiles(target, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        below = file.toString().removeprefix(root)
+        if not re.search("/[._]", below):
+            reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+            schema = reader.readFooter(fs.getConf(), file).getFileMetaData().getSchema()
+            stored = map(schema.getFieldName, range(schema.getFieldCount()))
+            return [*stored, *re.findall("/([^/=]+)=", below)]
+    return []
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     fs, target = _locate(spark, path)
     stream = fs.open(target)

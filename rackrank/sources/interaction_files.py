@@ -32,7 +32,7 @@ def read_interactions(
 ) -> DataFrame:
     """Read every field, named and typed by the header, which must hold the ``required`` ones."""
     parts = []
-    for layout in find_layouts(spark, path, sep="\t"):
+    for layout in find_layouts(spark, path, next(iter(required), None), sep="\t"):
         typed = {field: field.rpartition(":")[::2] for field in layout.columns}
         names = [name for name, _ in typed.values()]
         if missing := [name for name in required if name not in names]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,16 +36,20 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return filesystem.join(shared_root(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
-def store(frame: DataFrame, path: str) -> DataFrame:
+def store(frame: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``frame`` as Parquet, replacing earlier output, and return the stored rows."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").options(**(options or {})).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and cut its lineage.
+    """Compute ``frame`` once and cut its lineage. Unlike a cache, this survives lost executors.
 
-    Unlike a cache, a written table survives lost executors, lets each reader prune columns, and
-    tells the planner its true size, so that it is broadcast only when it really is small.
+    Parquet lets each reader prune columns and tells the planner the true size, so that a table is
+    broadcast only when it really is small. But it encodes an embedding value by value, so frames
+    with embeddings go to a reliable checkpoint, which copies whole rows.
     """
-    return store(frame, fresh_folder(frame.sparkSession, "step"))
+    folder = fresh_folder(frame.sparkSession, "step")
+    if any(kind in ("array<float>", "array<double>") for _, kind in frame.dtypes):
+        return frame.checkpoint()
+    return store(frame, folder)

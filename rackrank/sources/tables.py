@@ -23,7 +23,10 @@ def read_table(
     types = {column: TABLES[name][column] for column in columns or TABLES[name]}
     parquet = filesystem.join(data_dir, f"{name}.parquet")
     if filesystem.exists(spark, parquet):
-        return _conform(spark.read.parquet(parquet), parquet, types)
+        present = filesystem.parquet_columns(spark, parquet) or types
+        if missing := [column for column in types if column not in map(str.lower, present)]:
+            raise MissingColumnError(parquet, missing)
+        return spark.read.schema(ddl(types)).parquet(parquet).select(*types)
     csv = filesystem.join(data_dir, f"{name}.csv")
     if filesystem.exists(spark, csv):
         return read_csv(spark, csv, types, position="row_no")
@@ -41,10 +44,3 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern; the braces let a single file pass as well.
     return reader.parquet(filesystem.join(data_dir, f"{{{name}.parquet}}"))
-
-
-def _conform(frame: DataFrame, path: str, types: dict[str, str]) -> DataFrame:
-    present = {column.lower() for column in frame.columns}
-    if missing := [column for column in types if column not in present]:
-        raise MissingColumnError(path, missing)
-    return frame.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))

@@ -19,7 +19,6 @@ from rackrank.operators.sequences import (
     MAX_HISTORY,
     TIME_ORDER,
     complete_purchases,
-    lagged_articles,
     latest_purchases,
 )
 from rackrank.plans.next_item import MODEL, stored_model
@@ -94,7 +93,7 @@ def stream_next_item_lists(
         lines, version = store.purchases.added_after(table.head().batch_id)
         merged = materialize(_with_arrivals(table, lines, LINE_ORDER, model.max_lag, "line_count"))
         histories = merged.select("customer_id", F.col("latest.article_id").alias("history"))
-        lists = ranked_lists(model.recommend(lagged_articles(histories, model.max_lag), k))
+        lists = ranked_lists(model.recommend(histories, k), k)
         listed = merged.join(lists, "customer_id", "left")
         table.upsert(listed.withColumn("article_ids", F.coalesce("article_ids", long_array())), version)
 
