@@ -13,8 +13,8 @@ WEEK = dt.timedelta(days=7)
 
 
 def parse_date(text: Column | str) -> Column:
-    """A ``yyyy-MM-dd`` date, or null if the text is not one."""
-    return F.try_to_date(text, "yyyy-MM-dd")
+    """A ``yyyy-MM-dd`` date. Any other text is an error."""
+    return F.to_date(text, "yyyy-MM-dd")
 
 
 def epoch_seconds(day: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Embeddings held as arrays, and their wide form with one column per value."""
+"""Embeddings held as arrays."""
 
 from __future__ import annotations
 
@@ -37,13 +37,3 @@ def weighted_mean(vector: str, weight: str, width: int) -> Column:
     """Aggregate short arrays into their weighted mean, with one plain sum per value."""
     means = (f"sum({vector}[{n}] * double({weight})) / sum({weight})" for n in range(width))
     return F.expr(f"array({', '.join(means)})")
-
-
-def wide_columns(vector: str, prefix: str, width: int) -> list[str]:
-    """Expressions for ``selectExpr`` that spread an array over ``<prefix>_0``, ``<prefix>_1``..."""
-    return [f"{vector}[{place}] AS {prefix}_{place}" for place in range(width)]
-
-
-def gathered(prefix: str, width: int) -> Column:
-    """The array whose values :func:`wide_columns` spread under ``prefix``."""
-    return F.expr(f"array({', '.join(f'{prefix}_{place}' for place in range(width))})")

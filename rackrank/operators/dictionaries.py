@@ -48,7 +48,7 @@ def translate_ids(
     joined = frame.join(dictionary.select(source, target), source, how)
     if on_missing == "error":
         unknown = F.col(source).isNotNull() & F.col(target).isNull()
-        failure = F.raise_error(F.concat(F.lit(f"unknown {source}: "), F.col(source).cast("string")))
+        failure = F.raise_error(F.format_string(f"unknown {source}: %s", source))
         joined = joined.withColumn(target, F.when(unknown, failure).otherwise(F.col(target)))
     return joined.select(*frame.columns, target)
 

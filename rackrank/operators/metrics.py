@@ -31,7 +31,7 @@ def find_hits(truth: DataFrame, lists: DataFrame, k: int, on: Sequence[str] = ("
 
 
 def find_target_hits(cases: DataFrame, ranked: DataFrame, on: Sequence[str]) -> DataFrame:
-    """:func:`find_hits` for ``cases`` with one truth ``article_id`` each, and the rows of a top-k."""
+    """:func:`find_hits` for ``cases`` with one true ``article_id`` each, given ranked rows."""
     joined = cases.join(ranked.select(*on, "article_id", "rank"), [*on, "article_id"], "left")
     hits = F.array_compact(F.array(F.col("rank").cast("bigint")))
     return joined.select(*on, F.lit(1).cast("bigint").alias("truth_size"), hits.alias("hits"))

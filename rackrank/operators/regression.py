@@ -16,11 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackrank.functions.numbers import count_rows
+from rackrank.operators.frames import union_all
+from rackrank.operators.partitioning import lookup
 from rackrank.sources.scratch import materialize
 
 # The largest design matrix, in cells times levels, that one task solves directly.
 MAX_DESIGN_ENTRIES = 4_000_000
 
+# Backfitting has converged once a sweep moves no level by more than this share of the label's size.
+BACKFITTING_TOLERANCE = 1e-9
+
 COEFFICIENT_SCHEMA = "fold int, feature string, level string, coefficient double"
 
 
@@ -94,13 +99,16 @@ class LinearModels:
     coefficients: DataFrame
 
     @classmethod
-    def fit(cls, cells: DataFrame, features: Sequence[str]) -> LinearModels:
+    def fit(
+        cls, cells: DataFrame, features: Sequence[str], max_entries: int = MAX_DESIGN_ENTRIES
+    ) -> LinearModels:
+        """Solve each fold in a task if its design matrix is small, and by joins if it is not."""
         features = tuple(features)
         cells = materialize(cells)
         distinct = cells.select(*features).distinct()
         cell_count, *levels = distinct.agg(count_rows(), *map(F.count_distinct, features)).first()
-        if cell_count * sum(levels) > MAX_DESIGN_ENTRIES:
-            raise ValueError("too many levels")
+        if cell_count * sum(levels) > max_entries:
+            return cls(features, materialize(_solve_by_backfitting(cells, features)))
         solved = cells.groupBy("fold").applyInPandas(
             lambda fold: _solve_directly(fold, features), COEFFICIENT_SCHEMA
         )
@@ -140,4 +148,44 @@ def _solve_directly(cells: pd.DataFrame, features: Sequence[str]) -> pd.DataFram
     weighted = (design - shares) * root[:, None]
     effects = np.linalg.lstsq(weighted, (totals / rows - mean) * root, rcond=1e-10)[0]
     solved = pd.DataFrame([(None, None), *names], columns=["feature", "level"])
-    return solved.assign(fold=cells["fold"].iloc[0], coefficient=[mean - shares @ effects, *effects])
+    intercept = mean - shares @ effects
+    return solved.assign(fold=cells["fold"].iloc[0], coefficient=[intercept, *effects])
+
+
+def _solve_by_backfitting(cells: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Solve all folds at once: each feature in turn takes up the mean residual of its levels.
+
+    The effects are then centred within each feature. That gives the smallest coefficients whenever
+    any two levels are linked by some chain of cells, and an equally good fit otherwise.
+    """
+    effects = {feature: f"_effect_{number}" for number, feature in enumerate(features)}
+    start = {name: F.lit(0.0) for name in effects.values()}
+    state = cells.withColumns({"residual": F.col("total") / F.col("rows"), **start})
+    moved = size = state.agg(F.max(F.abs("residual"))).first()[0]
+    while moved > BACKFITTING_TOLERANCE * size:
+        state = state.withColumn("moved", F.lit(0.0))
+        for feature, effect in effects.items():
+            mean = F.sum(F.col("residual") * F.col("rows")) / F.sum("rows")
+            steps = state.groupBy("fold", feature).agg(mean.alias("step"))
+            step = F.col("step")
+            changes = {
+                "residual": F.col("residual") - step,
+                effect: F.col(effect) + step,
+                "moved": F.greatest("moved", F.abs(step)),
+            }
+            stepped = lookup(state, steps, ["fold", feature]).withColumns(changes)
+            state = materialize(stepped.drop("step"))
+        moved = state.agg(F.max("moved")).first()[0]
+
+    levels = union_all(
+        state.groupBy("fold", F.lit(feature).alias("feature"), F.col(feature).alias("level")).agg(
+            F.max(effect).alias("effect")
+        )
+        for feature, effect in effects.items()
+    )
+    centres = levels.groupBy("fold", "feature").agg(F.avg("effect").alias("centre"))
+    intercepts = centres.groupBy("fold").agg(F.sum("centre").alias("coefficient"))
+    centred = lookup(levels, centres, ["fold", "feature"]).selectExpr(
+        "fold", "feature", "level", "effect - centre AS coefficient"
+    )
+    return centred.unionByName(intercepts, allowMissingColumns=True)

@@ -28,5 +28,6 @@ scores AS (
 )
 SELECT *, row_number() OVER (ORDER BY round(mse, 9), fold) = 1 AS best_mse,
     row_number() OVER (ORDER BY round(mae, 9), fold) = 1 AS best_mae,
-    row_number() OVER (ORDER BY round(r2, 9) DESC NULLS LAST, fold) = 1 AND r2 IS NOT NULL AS best_r2
+    row_number() OVER (ORDER BY round(r2, 9) DESC NULLS LAST, fold) = 1
+        AND r2 IS NOT NULL AS best_r2
 FROM scores"""

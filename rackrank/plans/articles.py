@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from rackrank.functions.ids import format_article_id
 from rackrank.functions.numbers import count_rows
-from rackrank.functions.vectors import gathered, is_well_formed, norm, wide_columns
+from rackrank.functions.vectors import is_well_formed, norm
 from rackrank.operators.encoding import Codebook, encodable_columns
 from rackrank.operators.frames import concurrently, literal_frame
 from rackrank.operators.pca import Components, fit_components
 from rackrank.plans.workspace import Workspace
 from rackrank.sources.csv_files import read_csv, write_csv
-from rackrank.sources.schemas import ARTICLE_ATTRIBUTES, EMBEDDING_WIDTH
+from rackrank.sources.schemas import ARTICLE_ATTRIBUTES, EMBEDDING_WIDTH, ddl
 from rackrank.sources.scratch import materialize
 from rackrank.sources.shards import ShardStore
+from rackrank.sources.wide_tables import BLOCKS, WIDE_PARQUET, narrowed, wide_types, widened
 
 # The other attributes are codes for these names, or broader groupings of them.
 KEPT_ATTRIBUTES = (
@@ -28,14 +29,9 @@ KEPT_ATTRIBUTES = (
     "section_name",
 )
 
-# Each embedding block, and the prefix of its columns in a wide table.
-WIDE_PREFIXES = {"image": "image", "text": "detail_desc"}
-VECTOR_COLUMNS = tuple(f"{block}_vec" for block in WIDE_PREFIXES)
+VECTOR_COLUMNS = tuple(f"{block}_vec" for block in BLOCKS)
 COMPONENTS = 20
 
-# Embedding values never repeat, and a dictionary for each of a thousand columns halves the speed.
-WIDE_PARQUET = {"parquet.enable.dictionary": "false"}
-
 EXCHANGED_COLUMNS = (
     "product_code",
     "prod_name",
@@ -46,22 +42,6 @@ EXCHANGED_COLUMNS = (
 )
 
 
-def widened(suffix: str, width: int) -> list[str]:
-    """Expressions that spread ``image_<suffix>`` and ``text_<suffix>`` over numbered columns."""
-    return [
-        expression
-        for block, prefix in WIDE_PREFIXES.items()
-        for expression in wide_columns(f"{block}_{suffix}", prefix, width)
-    ]
-
-
-def narrowed(suffix: str, width: int) -> list[Column]:
-    """The two arrays that :func:`widened` spread."""
-    return [
-        gathered(prefix, width).alias(f"{block}_{suffix}") for block, prefix in WIDE_PREFIXES.items()
-    ]
-
-
 def both_well_formed() -> Column:
     image, text = (is_well_formed(column, EMBEDDING_WIDTH) for column in VECTOR_COLUMNS)
     return image & text
@@ -74,9 +54,9 @@ def one_row_per_article(vectors: DataFrame) -> DataFrame:
 
 
 def checked_articles(work: Workspace, shards_path: str | None = None) -> DataFrame:
-    """Every article with its kept attributes and vectors, and a ``reason`` if those are unusable."""
+    """Every article with its kept attributes, its vectors, and a ``reason`` if it lacks any."""
     if shards_path:
-        stored = ShardStore(work.spark, shards_path).read(_wide_schema())
+        stored = ShardStore(work.spark, shards_path).read(ddl(wide_types(EMBEDDING_WIDTH)))
         vectors = stored.select("article_id", *narrowed("vec", EMBEDDING_WIDTH))
     else:
         vectors = work.table("article_vectors")
@@ -95,7 +75,7 @@ def article_features(
 ) -> tuple[DataFrame, dict[str, Components]]:
     """Replace both vectors by their principal components. Also returns the fits, by block."""
     fitted = fit_components(usable, VECTOR_COLUMNS, EMBEDDING_WIDTH, components)
-    fits = {block: fitted[f"{block}_vec"] for block in WIDE_PREFIXES}
+    fits = {block: fitted[f"{block}_vec"] for block in BLOCKS}
     reduced = [fit.project(f"{block}_vec").alias(f"{block}_pcs") for block, fit in fits.items()]
     return usable.select("article_id", *KEPT_ATTRIBUTES, *reduced), fits
 
@@ -160,7 +140,7 @@ def project_new_articles(
     work = Workspace(spark, data_dir, output_dir)
     vectors = work.table("article_vectors", "article_id", "image_vec")
     vectors = one_row_per_article(vectors.where(is_well_formed("image_vec", EMBEDDING_WIDTH)))
-    sold = _sold_articles(work).withColumn("sold", F.lit(True))
+    sold = sold_articles(work).withColumn("sold", F.lit(True))
     marked = materialize(vectors.join(sold, "article_id", "left"))
 
     if components_path is None:
@@ -198,7 +178,7 @@ def merge_vector_shards(
     is_ok = F.col("status") == "ok"
     wide = merged.where(is_ok).selectExpr(*articles.columns, *widened("vec", EMBEDDING_WIDTH))
     work.save(wide, "merged_articles", WIDE_PARQUET)
-    norms = [F.when(is_ok, norm(f"{block}_vec")).alias(f"{block}_norm") for block in WIDE_PREFIXES]
+    norms = [F.when(is_ok, norm(f"{block}_vec")).alias(f"{block}_norm") for block in BLOCKS]
     return merged.select("article_id", "copies", "status", *norms)
 
 
@@ -214,7 +194,7 @@ def one_hot_auto(
     chosen, sold = concurrently(
         spark,
         lambda: encodable_columns(articles, max_levels),
-        lambda: materialize(_sold_articles(work)),
+        lambda: materialize(sold_articles(work)),
     )
     selling = articles.join(sold, "article_id", "left_semi")
     codebook = Codebook.fit(selling, chosen)
@@ -244,14 +224,6 @@ def with_padded_ids(table: DataFrame) -> DataFrame:
     return table.withColumn("article_id", format_article_id(F.col("article_id")))
 
 
-def _sold_articles(work: Workspace) -> DataFrame:
+def sold_articles(work: Workspace) -> DataFrame:
+    """The ids that occur in any purchase, however incomplete."""
     return work.table("purchases", "article_id").dropna().distinct()
-
-
-def _wide_schema() -> str:
-    values = (
-        f"{prefix}_{place} float"
-        for prefix in WIDE_PREFIXES.values()
-        for place in range(EMBEDDING_WIDTH)
-    )
-    return ", ".join(["article_id bigint", *values])

@@ -9,8 +9,10 @@ SELECT article_id, coalesce(vectors.copies, 0) AS copies, CASE
         WHEN row_no IS NULL THEN 'unlisted'
         WHEN {well_formed("image_vec", 512)} AND {well_formed("text_vec", 512)} THEN 'ok'
         ELSE 'malformed' END AS status,
-    CASE WHEN status = 'ok' THEN sqrt(list_sum([x::DOUBLE * x FOR x IN image_vec])) END AS image_norm,
-    CASE WHEN status = 'ok' THEN sqrt(list_sum([x::DOUBLE * x FOR x IN text_vec])) END AS text_norm
+    CASE WHEN status = 'ok' THEN sqrt(list_sum([x::DOUBLE * x FOR x IN image_vec])) END
+        AS image_norm,
+    CASE WHEN status = 'ok' THEN sqrt(list_sum([x::DOUBLE * x FOR x IN text_vec])) END
+        AS text_norm
 FROM articles FULL JOIN vectors USING (article_id)"""
 
 ONE_HOT_AUTO = """

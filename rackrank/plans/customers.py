@@ -44,7 +44,7 @@ def clean_categories(
     *,
     fill_nulls: bool = True,
 ) -> DataFrame:
-    """Give the missing values of the categorical fields one label. Nothing is trimmed or recased."""
+    """Give the categorical fields' missing values one label. Nothing is trimmed or recased."""
     return customers.withColumns(
         {
             name: normalize_missing(F.col(name), tokens[name], fill_nulls=fill_nulls)

@@ -15,7 +15,8 @@ cleaned AS (
 ),
 codes AS (
     SELECT row_no, column_name, if(
-        category IS NULL, 0, dense_rank() OVER (PARTITION BY column_name ORDER BY category NULLS LAST)
+        category IS NULL, 0,
+        dense_rank() OVER (PARTITION BY column_name ORDER BY category NULLS LAST)
     )::INTEGER - 1 AS code
     FROM cleaned
 )"""
@@ -47,7 +48,9 @@ named AS (
     ] AS hot_names
     FROM indexed_customers
 ),
-levels AS (SELECT list(DISTINCT name ORDER BY name) FROM (SELECT unnest(hot_names) AS name FROM named))
+levels AS (
+    SELECT list(DISTINCT name ORDER BY name) FROM (SELECT unnest(hot_names) AS name FROM named)
+)
 SELECT row_no, [list_contains(hot_names, name)::INTEGER FOR name IN every] AS indicators, hot_names
 FROM (SELECT *, (FROM levels) AS every FROM named)"""
 

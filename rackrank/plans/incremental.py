@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackrank.functions.calendar import date_literal
 from rackrank.models.trend import LIST_LENGTH, TrendModel, weekly_units
 from rackrank.operators.frames import concurrently
 from rackrank.plans.workspace import Workspace
@@ -40,7 +41,8 @@ class WeeklySalesStore:
         self.lines.load(feed)
         fresh, version = self.lines.purchases.added_after(self.counts.head().batch_id)
         added = weekly_units(fresh).withColumn("added_units", F.col("units"))
-        both = self.counts.rows_for(added).unionByName(added).groupBy(*WEEK_KEY)
+        recent = F.col("week_end") >= date_literal(fresh.agg(F.min("t_dat")).first()[0])
+        both = self.counts.rows_for(added, recent).unionByName(added).groupBy(*WEEK_KEY)
         totals = both.agg(*(F.sum(name).alias(name) for name in ("units", "added_units")))
         self.counts.upsert(totals, batch_id=version)
 

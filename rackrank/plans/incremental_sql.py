@@ -4,12 +4,13 @@ from rackrank.plans.common_sql import LOG
 from rackrank.plans.trending_sql import trend_steps
 
 _RECORD = "^" + ",".join(['("(?:[^"]|"")*"|[^",]*)'] * 5) + "$"
+_FIELDS = ", ".join(f"regexp_extract(raw_line, '{_RECORD}', {n})" for n in range(1, 6))
 
 TILL_LINES = rf"""
 split_lines AS (
     SELECT *, [
         if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)
-        FOR field IN [{", ".join(f"regexp_extract(raw_line, '{_RECORD}', {n})" for n in range(1, 6))}]
+        FOR field IN [{_FIELDS}]
     ] AS fields
     FROM (SELECT DISTINCT * FROM purchase_feed WHERE line_no != 0)
 ),

@@ -45,7 +45,8 @@ def model_lists(log: str) -> str:
     SELECT customer_id,
         (best || [id FOR id IN fallback IF NOT list_contains(best, id)])[:12] AS model_ids
     FROM (
-        SELECT customer_id, list(article_id ORDER BY rank) AS best, (FROM {log}_fallback) AS fallback
+        SELECT customer_id, list(article_id ORDER BY rank) AS best,
+            (FROM {log}_fallback) AS fallback
         FROM ({candidates(f"{seen}_model", recent)}) GROUP BY 1
     )
 )"""

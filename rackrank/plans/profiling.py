@@ -18,7 +18,6 @@ from rackrank.operators.frames import concurrently, union_all
 from rackrank.operators.partitioning import lookup
 from rackrank.plans.customers import CATEGORICAL_FIELDS, clean_categories
 from rackrank.plans.workspace import Workspace
-from rackrank.sources import filesystem
 from rackrank.sources.csv_files import read_csv
 from rackrank.sources.schemas import ARTICLE_ATTRIBUTES
 
@@ -47,7 +46,7 @@ def profile_tables(
 ) -> DataFrame:
     """Shape of each source table, and each column's type, missing values and exact cardinality.
 
-    Stores the profile. The report lists the columns with missing values and each table's first rows.
+    Stores the profile. The report has the columns with missing values and each table's first rows.
     """
     work = Workspace(spark, data_dir, output_dir)
     tables = {name: work.table(name) for name in SOURCE_TABLES}
@@ -102,8 +101,8 @@ def high_cardinality_columns(
 def csv_column_types(
     spark: SparkSession, data_dir: str, *, tables: Sequence[str] = DIMENSIONS
 ) -> DataFrame:
-    """Infer the column types of each ``<table>.csv``, and count the leading zeros at stake."""
-    paths = [filesystem.join(data_dir, f"{name}.csv") for name in tables]
+    """Infer the column types of ``tables`` given as CSV, and count the leading zeros at stake."""
+    paths = [Workspace(spark, data_dir).sources.locate(spark, name) for name in tables]
     fields = concurrently(spark, *(partial(read_csv, spark, path) for path in paths))
     return _per_table(dict(zip(tables, fields)), profiling.infer_text_types)
 

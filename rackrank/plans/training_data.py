@@ -59,7 +59,8 @@ def model_vocabulary(
 
     stored = concurrently(spark, *(lambda f=field: stored_vocabulary(f) for field in ORDINALS))
     for (field, ordinal), words in zip(ORDINALS.items(), stored):
-        encoded = translate_ids(encoded, words.withColumnRenamed("ordinal", ordinal), field, ordinal)
+        dictionary = words.withColumnRenamed("ordinal", ordinal)
+        encoded = translate_ids(encoded, dictionary, field, ordinal)
     work.save(encoded.drop(*ORDINALS), "encoded_log")
     return union_all(
         words.select(
@@ -89,7 +90,8 @@ def sequence_examples(
     spark: SparkSession, data_dir: str, *, max_history: int = MAX_HISTORY
 ) -> DataFrame:
     """Pair every purchase but a customer's first with the articles that they bought before it."""
-    examples = in_sequence(Workspace(spark, data_dir).ordered_log(), max_history).where(is_example())
+    log = Workspace(spark, data_dir).ordered_log()
+    examples = in_sequence(log, max_history).where(is_example())
     return examples.select("row_no", "customer_id", "step", "history", _target())
 
 
@@ -109,15 +111,17 @@ def latest_test_example(
     spark: SparkSession, data_dir: str, *, max_history: int = MAX_HISTORY
 ) -> DataFrame:
     """The last purchase of each customer who has a test example, with the history before it."""
-    recent = latest_purchases(Workspace(spark, data_dir).ordered_log(), max(max_history + 1, MIN_PURCHASES_TO_TEST))
+    log = Workspace(spark, data_dir).ordered_log()
+    recent = latest_purchases(log, max(max_history + 1, MIN_PURCHASES_TO_TEST))
     purchases = collect_ordered(F.struct("row_no", "t_dat", _target()), -F.col("lag"))
     timelines = recent.groupBy("customer_id").agg(purchases.alias("purchases"))
     length = F.array_size("purchases")
     shown = F.least(length - 1, F.lit(max_history))
+    history = F.slice("purchases.target_id", length - shown, shown)
     return (
         timelines.where(length >= MIN_PURCHASES_TO_TEST)
         .withColumn("last", F.element_at("purchases", -1))
-        .select("customer_id", "last.*", F.slice("purchases.target_id", length - shown, shown).alias("history"))
+        .select("customer_id", "last.*", history.alias("history"))
     )
 
 

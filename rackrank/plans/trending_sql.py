@@ -3,6 +3,11 @@
 from rackrank.plans.common_sql import LATEST_PROFILES, LOG, MEMBERS, prediction
 
 
+def decay(days: str, rate: float = 0.2) -> str:
+    """The weight of a purchase that is ``days`` old."""
+    return f"greatest(0, 25000 / sqrt({days}) + 150000 * exp(-{rate}::DOUBLE * {days}) - 1000)"
+
+
 def trend_steps(log: str, rate: float = 0.2, min_score: int = 100) -> str:
     """The trend recommender over ``log``, as subqueries whose names start with ``<log>_``."""
     return f"""
@@ -16,10 +21,8 @@ def trend_steps(log: str, rate: float = 0.2, min_score: int = 100) -> str:
     GROUP BY f.article_id, f.units
 ),
 {log}_scores AS (
-    SELECT customer_id, article_id, round(sum(
-        final_units / units
-        * greatest(0, 25000 / sqrt(days) + 150000 * exp(-{rate}::DOUBLE * days) - 1000)
-    ), 6) AS score
+    SELECT customer_id, article_id,
+        round(sum(final_units / units * {decay("days", rate)}), 6) AS score
     FROM (SELECT *, greatest(1, max(t_dat) OVER () - t_dat) AS days FROM {log})
     JOIN {log}_weekly USING (week_end, article_id)
     JOIN {log}_trend USING (article_id)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from rackrank.operators.sequences import REQUIRED_FIELDS, complete_purchases
 from rackrank.session import enable_skew_handling
 from rackrank.sources import filesystem
 from rackrank.sources.scratch import fresh_folder, store
-from rackrank.sources.tables import read_table
+from rackrank.sources.tables import TablePaths, read_table
 
 logger = logging.getLogger("rackrank")
 
@@ -21,15 +21,17 @@ REPORT_FILE = "report.json"
 class Workspace:
     """The input folder and the output folder of one run of a job."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str | TablePaths, output_dir: str | None = None
+    ):
         enable_skew_handling(spark)
         self.spark = spark
-        self.data_dir = str(data_dir)
+        self.sources = TablePaths.of(data_dir)
         self.output_dir = str(output_dir or fresh_folder(spark, "output"))
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """A source table. Only the named ``columns`` need to exist; by default, all must."""
-        return read_table(self.spark, self.data_dir, name, columns)
+        return read_table(self.spark, self.sources, name, columns)
 
     def log(self, *extra_columns: str) -> DataFrame:
         """The purchases that have their date, buyer and article."""
@@ -52,6 +54,14 @@ class Workspace:
         """Store ``frame`` as the Parquet output ``name`` and return the stored rows."""
         return store(frame, self.path(name), options)
 
+    def made_once(self, name: str, make: Callable[[], object]) -> str:
+        """The path of the output ``name``, which ``make`` writes unless an earlier run did."""
+        marker = self.path(f"{name}.done")
+        if not filesystem.exists(self.spark, marker):
+            make()
+            filesystem.publish_json(self.spark, marker, {})
+        return self.path(name)
+
     def report(self, **figures) -> None:
         """Log the run's figures and keep them beside its output."""
         logger.info("%s: %s", self.output_dir, figures)

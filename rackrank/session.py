@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
-    """An integer Spark setting. Each one chooses how work is spread, never what is returned."""
+    """An integer Spark setting that bounds what a single task or machine has to hold."""
 
     key: str
     default: int
@@ -22,6 +22,9 @@ class Setting:
 # A group with more rows than this is spread over several tasks before it is ordered.
 HEAVY_GROUP_ROWS = Setting("spark.rackrank.heavyGroupRows", 100_000)
 
+# An id paired with more ids than this enters the factor model's solver in several pieces.
+FACTOR_PARTNERS = Setting("spark.rackrank.factorPartners", 1_000_000)
+
 # The most ids that are copied to every task in order to pick out their rows without a shuffle.
 BROADCAST_IDS = Setting("spark.rackrank.broadcastIds", 1_000_000)
 
@@ -46,6 +49,11 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -57,7 +65,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def enable_skew_handling(spark: SparkSession) -> None:
-    """Turn on skew-join splitting in a session built elsewhere, unless its owner chose otherwise."""
+    """Turn on skew-join splitting in a session built elsewhere, unless it is set there."""
     for key, value in SKEW_HANDLING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

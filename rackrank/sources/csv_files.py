@@ -6,12 +6,12 @@ import csv
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rackrank.functions.calendar import parse_date
 from rackrank.functions.text import named
 from rackrank.operators.numbering import number_rows
 from rackrank.sources import filesystem
@@ -80,7 +80,7 @@ def find_layouts(
         common_column = _split_header(first.value, sep)[0]
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     open_quote = line.contains('"') & (quotes % 2 == 1)
-    header = F.when(F.lower(line).contains(common_column.lower()), line)
+    header = F.when(line.rlike(rf"(?i)\Q{common_column}\E"), line)
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     notable = lines.where(open_quote | header.isNotNull()).select(
         F.col("_metadata.file_path").alias("file"),
@@ -88,10 +88,10 @@ def find_layouts(
         open_quote.alias("open_quote"),
     )
     found = notable.groupBy("file").agg(F.min("header")["value"], F.max("open_quote")).collect()
-    traits = {_plain_path(file): (header, multi_line) for file, header, multi_line in found}
+    traits = {filesystem.plain_path(row[0]): row[1:] for row in found}
 
     groups: dict[tuple[str, bool], list[str]] = {}
-    for file in sorted(map(_plain_path, lines.inputFiles())):
+    for file in sorted(map(filesystem.plain_path, lines.inputFiles())):
         header, multi_line = traits.get(file, (None, False))
         if header is not None:
             groups.setdefault((header, multi_line), []).append(filesystem.escape_glob(file))
@@ -126,7 +126,7 @@ def read_csv(
     numbered = position in types and all(_absent([position], each) for each in layouts)
     stored = {name: kind for name, kind in types.items() if not (numbered and name == position)}
 
-    columns = [named(name).cast(kind).alias(name) for name, kind in stored.items()]
+    columns = [_typed(named(name), kind).alias(name) for name, kind in stored.items()]
     if numbered:
         place = ["_metadata.file_path", "_metadata.file_block_start"]
         columns.append(F.struct(*place, F.monotonically_increasing_id()).alias("_place"))
@@ -155,8 +155,8 @@ def _split_header(header: str, sep: str) -> list[str]:
     return next(csv.reader([header], delimiter=sep))
 
 
-def _plain_path(uri: str) -> str:
-    return unquote(uri).replace(":///", ":/", 1)
+def _typed(field: Column, kind: str) -> Column:
+    return parse_date(field) if kind == "date" else field.cast(kind)
 
 
 def _absent(names: Iterable[str], layout: Layout) -> list[str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -19,19 +20,24 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def plain_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form that :func:`qualify` gives."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, target = _locate(spark, path)
+    fs, target = locate(spark, path)
     return fs.exists(target)
 
 
 def size(spark: SparkSession, path: str) -> int:
-    fs, target = _locate(spark, path)
+    fs, target = locate(spark, path)
     return fs.getFileStatus(target).getLen()
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with the scheme of its file system."""
-    fs, target = _locate(spark, path)
+    fs, target = locate(spark, path)
     return fs.makeQualified(target).toString()
 
 
@@ -41,7 +47,7 @@ def parquet_columns(spark: SparkSession, path: str) -> list[str]:
     Given a schema, Spark reads an absent column as null; without one it runs a job to find it. One
     footer is enough to tell the difference.
     """
-    fs, target = _locate(spark, path)
+    fs, target = locate(spark, path)
     root = fs.makeQualified(target).toString()
     files = fs.listFiles(target, True)
     while files.hasNext():
@@ -56,7 +62,7 @@ def parquet_columns(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
-    fs, target = _locate(spark, path)
+    fs, target = locate(spark, path)
     stream = fs.open(target)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -66,7 +72,7 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write or overwrite a JSON file. Dates and other such values are written as text."""
-    fs, target = _locate(spark, path)
+    fs, target = locate(spark, path)
     stream = fs.create(target, True)
     try:
         stream.write(json.dumps(content, indent=1, default=str).encode())
@@ -78,11 +84,12 @@ def publish_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a JSON file that readers see either whole or not at all. It must not exist yet."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, content)
-    fs, target = _locate(spark, path)
-    if fs.exists(target) or not fs.rename(_locate(spark, draft)[1], target):
+    fs, target = locate(spark, path)
+    if fs.exists(target) or not fs.rename(locate(spark, draft)[1], target):
         raise FileExistsError(f"another writer has already published {path}")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects for ``path``."""
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -92,7 +92,7 @@ def list_files(spark: SparkSession, root: str, *, below: str = "") -> DataFrame:
 
 
 def write_image_folder(images: DataFrame, root: str) -> None:
-    """Write each row's ``image_bytes`` to ``root/image_path``. A retried task rewrites its files."""
+    """Write each row's ``image_bytes`` to ``root/image_path``. A retry rewrites the files."""
     spark = images.sparkSession
     uri = _arrow_uri(spark, root)
     root_fs, root_path = FileSystem.from_uri(uri)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,9 @@ from rackrank.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that materialize() has made, once for each open scratch_scope().
+_open_scopes: list[list[str]] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -52,4 +56,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = fresh_folder(frame.sparkSession, "step")
     if any(kind in ("array<float>", "array<double>") for _, kind in frame.dtypes):
         return frame.checkpoint()
+    for made in _open_scopes:
+        made.append(folder)
     return store(frame, folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the intermediate tables that this process made inside it.
+
+    DataFrames built in the block may rest on those tables, so store what you need before it ends.
+    """
+    made: list[str] = []
+    _open_scopes.append(made)
+    try:
+        yield
+    finally:
+        _open_scopes.pop()
+        for folder in made:
+            fs, path = filesystem.locate(spark, folder)
+            fs.delete(path, True)

@@ -1,46 +1,85 @@
-"""The source tables of a data folder, as batches or as streams."""
+"""The source tables, as batches or as streams."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rackrank.sources import filesystem
 from rackrank.sources.csv_files import read_csv
 from rackrank.sources.image_folder import read_image_folder
-from rackrank.sources.schemas import TABLES, MissingColumnError, ddl
+from rackrank.sources.schemas import EMBEDDING_WIDTH, TABLES, MissingColumnError, ddl
+from rackrank.sources.wide_tables import narrowed, wide_types
+
+IMAGE_FOLDER = "images"
+
+
+@dataclass(frozen=True)
+class TablePaths:
+    """A data folder, and the ``paths`` of any tables that lie elsewhere or have other names.
+
+    Every job accepts one in place of its ``data_dir``. In the folder, a table is ``<name>.parquet``
+    or else ``<name>.csv``, each a file or a folder of files; photos may be a folder ``images``.
+    """
+
+    folder: str
+    paths: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, data_dir: str | TablePaths) -> TablePaths:
+        return data_dir if isinstance(data_dir, cls) else cls(str(data_dir))
+
+    def locate(self, spark: SparkSession, name: str) -> str:
+        if name in self.paths:
+            return str(self.paths[name]).rstrip("/")
+        names = [f"{name}.parquet", IMAGE_FOLDER if name == "article_images" else f"{name}.csv"]
+        for path in (filesystem.join(self.folder, each) for each in names):
+            if filesystem.exists(spark, path):
+                return path
+        raise FileNotFoundError(f"{self.folder} holds neither {' nor '.join(names)}")
+
+
+def is_csv(path: str) -> bool:
+    return ".csv" in posixpath.basename(path)
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ()
+    spark: SparkSession, data_dir: str | TablePaths, name: str, columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Read ``columns`` (by default all declared ones) of a source table with their declared types.
+    """Read ``columns`` of a source table, by default all, with their declared types.
 
-    The table is ``<name>.parquet`` or else ``<name>.csv``, each a file or a folder. CSV without a
-    ``row_no`` column is numbered in file order. Photos may also come as a folder named ``images``.
+    CSV without a ``row_no`` column is numbered in file order. Embeddings in CSV have one column per
+    value.
     """
     types = {column: TABLES[name][column] for column in columns or TABLES[name]}
-    parquet = filesystem.join(data_dir, f"{name}.parquet")
-    if filesystem.exists(spark, parquet):
-        present = filesystem.parquet_columns(spark, parquet) or types
-        if missing := [column for column in types if column not in map(str.lower, present)]:
-            raise MissingColumnError(parquet, missing)
-        return spark.read.schema(ddl(types)).parquet(parquet).select(*types)
-    csv = filesystem.join(data_dir, f"{name}.csv")
-    if filesystem.exists(spark, csv):
-        return read_csv(spark, csv, types, position="row_no")
-    if name == "article_images" and filesystem.exists(spark, filesystem.join(data_dir, "images")):
-        return read_image_folder(spark, data_dir, below="images").select(*types)
-    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
+    path = TablePaths.of(data_dir).locate(spark, name)
+    if is_csv(path) and name == "article_vectors":
+        wide = read_csv(spark, path, wide_types(EMBEDDING_WIDTH))
+        return wide.select("article_id", *narrowed("vec", EMBEDDING_WIDTH)).select(*types)
+    if is_csv(path):
+        return read_csv(spark, path, types, position="row_no")
+    if name == "article_images" and posixpath.basename(path) == IMAGE_FOLDER:
+        return read_image_folder(spark, posixpath.dirname(path), below=IMAGE_FOLDER).select(*types)
+    present = [column.lower() for column in filesystem.parquet_columns(spark, path) or types]
+    if missing := [column for column in types if column not in present]:
+        raise MissingColumnError(path, missing)
+    return spark.read.schema(ddl(types)).parquet(path).select(*types)
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str | TablePaths,
+    name: str,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read ``<name>.parquet`` as a stream that picks up the files added to it."""
+    """Read a Parquet table with its declared schema, as a stream that picks up added files."""
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern; the braces let a single file pass as well.
-    return reader.parquet(filesystem.join(data_dir, f"{{{name}.parquet}}"))
+    folder, base = posixpath.split(TablePaths.of(data_dir).locate(spark, name))
+    return reader.parquet(posixpath.join(folder, f"{{{base}}}"))

@@ -1,8 +1,8 @@
 """Structured Streaming jobs.
 
-Each reads a source table as a stream of files and keeps tables in ``output_dir`` current. By default
-it takes in all files that are there, stops, and returns its main table. Started again on the same
-``output_dir`` it goes on with the new files; with ``follow`` it keeps running.
+Each reads a source table as a stream of files and keeps tables in ``output_dir`` current. By
+default it takes in all files that are there, stops, and returns its main table. Started again on
+the same ``output_dir`` it goes on with the new files; with ``follow`` it keeps running.
 
 Late rows are never dropped, so there are no watermarks. What a job must remember is either bounded
 by weeks and articles, or kept in its stored tables.

@@ -77,15 +77,17 @@ def stream_next_item_lists(
         the first run, and never again.
     """
     work = StreamWorkspace(spark, data_dir, output_dir)
-    model = stored_model(work, model_path or work.made_once(MODEL, lambda _: stored_model(work)))
+    model = stored_model(work, model_path or work.made_once(MODEL, lambda: stored_model(work)))
     entry = "struct<t_dat date, file_name string, line_no bigint, article_id bigint>"
-    schema = f"customer_id string, latest array<{entry}>, line_count bigint, article_ids array<bigint>"
+    state = f"customer_id string, latest array<{entry}>, line_count bigint"
+    schema = f"{state}, article_ids array<bigint>"
     table = KeyedTable(spark, work.path("next_item_lists"), schema, ["customer_id"])
     store = PurchaseStore(spark, work.output_dir)
 
     if not table.head().version:
         log = work.ordered_log().withColumnRenamed("row_no", "line_no")
-        known = _latest(log.withColumn("file_name", F.lit(None).cast("string")), LINE_ORDER, model.max_lag)
+        as_lines = log.withColumn("file_name", F.lit(None).cast("string"))
+        known = _latest(as_lines, LINE_ORDER, model.max_lag)
         table.replace(known.withColumns({"line_count": F.lit(0), "article_ids": long_array()}), 0)
 
     def refresh(feed: DataFrame, _: int) -> None:
@@ -95,7 +97,8 @@ def stream_next_item_lists(
         histories = merged.select("customer_id", F.col("latest.article_id").alias("history"))
         lists = ranked_lists(model.recommend(histories, k), k)
         listed = merged.join(lists, "customer_id", "left")
-        table.upsert(listed.withColumn("article_ids", F.coalesce("article_ids", long_array())), version)
+        or_empty = F.coalesce("article_ids", long_array())
+        table.upsert(listed.withColumn("article_ids", or_empty), version)
 
     work.run(work.stream("purchase_feed", files_per_batch), refresh, follow=follow)
     return table.read().where("line_count > 0").select("customer_id", "line_count", "article_ids")

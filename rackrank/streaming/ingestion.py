@@ -80,15 +80,13 @@ def stream_prepare_transactions(
         is fitted on the source tables in the first run, and never again.
     """
     work = StreamWorkspace(spark, data_dir, output_dir)
-    if dictionary_path is None:
-        dictionary_path = work.made_once(DICTIONARY, lambda _: stored_dictionary(work))
-    if price_scale_path is None:
-        price_scale_path = work.made_once(
-            PRICE_SCALE,
-            lambda path: Scale.fit(work.table("purchases", "price"), "price").save(spark, path),
-        )
+
+    def fit_prices() -> None:
+        Scale.fit(work.table("purchases", "price"), "price").save(spark, work.path(PRICE_SCALE))
+
+    dictionary_path = dictionary_path or work.made_once(DICTIONARY, lambda: stored_dictionary(work))
     dictionary = stored_dictionary(work, dictionary_path)
-    prices = Scale.load(spark, price_scale_path)
+    prices = Scale.load(spark, price_scale_path or work.made_once(PRICE_SCALE, fit_prices))
     prepared = AppendTable(spark, work.path("prepared"), PREPARED_LINE_SCHEMA)
     aside_schema = f"{PURCHASE_SCHEMA}, reason string, raw_line string"
     set_aside = AppendTable(spark, work.path("set_aside"), aside_schema)
@@ -119,7 +117,7 @@ def stream_embed_images(
     files_per_batch: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Encode arriving photos into ``image_vectors``. Files of no article are listed in ``strays``."""
+    """Encode arriving photos into ``image_vectors``. Files of no article go to ``strays``."""
     work = StreamWorkspace(spark, data_dir, output_dir)
     schema = "article_id bigint, byte_count bigint, image_features array<float>"
     vectors = AppendTable(spark, work.path("image_vectors"), schema)

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rackrank.plans.workspace import Workspace
-from rackrank.sources import filesystem
 from rackrank.sources.tables import stream_table
 
 # Stores one micro-batch. After a stop it may be called again with the same rows and number.
@@ -20,15 +19,7 @@ class StreamWorkspace(Workspace):
     """A workspace whose output folder also holds the progress of its stream."""
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        return stream_table(self.spark, self.data_dir, name, files_per_batch=files_per_batch)
-
-    def made_once(self, name: str, make: Callable[[str], object]) -> str:
-        """The path of the output ``name``, which ``make`` writes unless an earlier run did."""
-        marker = self.path(f"{name}.done")
-        if not filesystem.exists(self.spark, marker):
-            make(self.path(name))
-            filesystem.publish_json(self.spark, marker, {})
-        return self.path(name)
+        return stream_table(self.spark, self.sources, name, files_per_batch=files_per_batch)
 
     def run(
         self, stream: DataFrame, handle: BatchHandler, *, follow: bool, mode: str = "append"

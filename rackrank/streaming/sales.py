@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from rackrank.functions.calendar import date_literal, week_ending
 from rackrank.functions.numbers import count_rows, total
-from rackrank.models.trend import (
-    LIST_LENGTH,
-    TrendModel,
-    top_trending,
-    trend_scores,
-    weekly_units,
-)
+from rackrank.models.trend import LIST_LENGTH, TrendModel, top_trending, weekly_units
 from rackrank.operators.sequences import complete_purchases
 from rackrank.plans.incremental import WEEK_KEY
 from rackrank.sources import filesystem
@@ -36,8 +30,12 @@ def stream_weekly_sales(
 ) -> DataFrame:
     """Keep the table ``weekly_sales`` current. A late purchase counts in the week of its date."""
     work = StreamWorkspace(spark, data_dir, output_dir)
-    weekly = _weekly_table(work)
-    work.run(_changed_counts(work, files_per_batch), weekly.upsert, follow=follow, mode="update")
+    schema = "week_end date, article_id bigint, units bigint"
+    weekly = KeyedTable(spark, work.path("weekly_sales"), schema, WEEK_KEY)
+    counts = weekly_units(complete_purchases(work.stream("purchases", files_per_batch)))
+    # A replayed batch is written again, which is harmless. Skipping it would leave it unread, and
+    # then Spark would not update the running counts.
+    work.run(counts, lambda changed, _: weekly.upsert(changed), follow=follow, mode="update")
     return weekly.read()
 
 
@@ -50,19 +48,40 @@ def stream_trending_top(
     files_per_batch: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Publish the ``k`` trending articles of the latest week in ``trending``, after every batch."""
+    """Publish the ``k`` trending articles of the latest week in ``trending``, after every batch.
+
+    The table ``article_trends`` keeps each article's weeks on sale and its latest week's units, so
+    a batch never goes back over the weekly history.
+    """
     work = StreamWorkspace(spark, data_dir, output_dir)
-    weekly = _weekly_table(work)
+    schema = "article_id bigint, weeks_sold bigint, latest struct<week_end date, units bigint>"
+    trends = KeyedTable(spark, work.path("article_trends"), schema, ["article_id"])
     schema = "rank int, article_id bigint, trend_score bigint"
     published = VersionedTable(spark, work.path("trending"), schema)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        weekly.upsert(changed, batch_id)
-        counts = weekly.read()
-        scores = trend_scores(counts, counts.agg(F.max("week_end")).scalar())
+        changes = materialize(
+            changed.selectExpr(
+                "article_id", "bigint(is_new) AS weeks_sold", "struct(week_end, units) AS latest"
+            )
+        )
+        both = trends.rows_for(changes).unionByName(changes).groupBy("article_id")
+        merged = both.agg(F.sum("weeks_sold"), F.max("latest")).toDF(*changes.columns)
+        trends.upsert(merged, batch_id)
+        articles = trends.read().select("*", "latest.*")
+        selling = articles.where(F.col("week_end") == articles.agg(F.max("week_end")).scalar())
+        scores = selling.withColumn("trend_score", F.col("units") * F.col("weeks_sold"))
         published.replace(top_trending(scores, k), batch_id)
 
-    work.run(_changed_counts(work, files_per_batch), publish, follow=follow, mode="update")
+    # In a stream the current time is that of the batch, and stays so when the batch is replayed.
+    # A week is therefore new for an article if all its purchases have the same time.
+    arriving = complete_purchases(work.stream("purchases", files_per_batch))
+    weeks = (
+        arriving.withColumn("seen", F.current_timestamp())
+        .groupBy(week_ending("t_dat").alias("week_end"), "article_id")
+        .agg(count_rows().alias("units"), (F.min("seen") == F.max("seen")).alias("is_new"))
+    )
+    work.run(weeks, publish, follow=follow, mode="update")
     return published.read()
 
 
@@ -86,12 +105,12 @@ def stream_list_hits(
     daily = KeyedTable(spark, work.path("daily_hits"), schema, ["t_dat"])
 
     def add_hits(purchases: DataFrame, batch_id: int) -> None:
-        bought = purchases.groupBy("t_dat", "customer_id", "article_id").agg(count_rows().alias("n"))
-        listed = F.when(F.array_contains("article_ids", F.col("article_id")), F.col("n"))
+        bought = purchases.groupBy("t_dat", "customer_id", "article_id").count()
+        listed = F.when(F.array_contains("article_ids", F.col("article_id")), F.col("count"))
         added = materialize(
             bought.join(lists, "customer_id")
             .groupBy("t_dat")
-            .agg(total("n").alias("purchase_count"), total(listed).alias("listed_count"))
+            .agg(total("count").alias("purchase_count"), total(listed).alias("listed_count"))
         )
         both = daily.rows_for(added).drop("hit_rate").unionByName(added)
         totals = both.groupBy("t_dat").agg(*(F.sum(name).alias(name) for name in counts))
@@ -99,20 +118,11 @@ def stream_list_hits(
         daily.upsert(totals.withColumn("hit_rate", rate), batch_id)
 
     arriving = complete_purchases(work.stream("purchases", files_per_batch))
-    work.run(arriving.where(week_ending("t_dat") == date_literal(week_end)), add_hits, follow=follow)
+    in_week = week_ending("t_dat") == date_literal(week_end)
+    work.run(arriving.where(in_week), add_hits, follow=follow)
     return daily.read()
 
 
-def _weekly_table(work: StreamWorkspace) -> KeyedTable:
-    schema = "week_end date, article_id bigint, units bigint"
-    return KeyedTable(work.spark, work.path("weekly_sales"), schema, WEEK_KEY)
-
-
-def _changed_counts(work: StreamWorkspace, files_per_batch: int | None) -> DataFrame:
-    """Running counts in Spark's state store. In update mode a batch holds the ones that changed."""
-    return weekly_units(complete_purchases(work.stream("purchases", files_per_batch)))
-
-
 def _served_lists(work: StreamWorkspace) -> tuple[dt.date | None, DataFrame]:
     """The monitored week and its stored lists, which are made only once."""
     marker = work.path("week.json")

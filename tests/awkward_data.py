@@ -47,9 +47,9 @@ ODD_TEXTS = [
     "both\r\nkinds\r\n",
     "\n",
     "tab\tand\x00nul",
-    "﻿mark separator",
+    "\ufeffmark\u2028separator",
     "#no comment",
-    "é and é",
+    "\u00e9 and e\u0301",
     "😀" * 90,
     "long " * 5000,
 ]
@@ -57,12 +57,13 @@ ODD_TEXTS = [
 
 def write_awkward_tables(folder: Path) -> str:
     rng = random.Random(7)
+    members = [*BUYERS[3:], *ODD_BUYERS, BUYERS[5], None, "nobody"]
     return write_tables(
         folder,
         purchases=_purchases(rng),
         purchase_feed=_feed(rng),
         customers=_customers(rng),
-        audience=[{"customer_id": c} for c in [*BUYERS[3:], *ODD_BUYERS, BUYERS[5], None, "nobody"]],
+        audience=[{"customer_id": member} for member in members],
         articles=_articles(rng),
         article_images=_images(rng),
         article_vectors=_vectors(rng),
@@ -72,12 +73,13 @@ def write_awkward_tables(folder: Path) -> str:
 
 def _purchases(rng: random.Random) -> list[dict]:
     """One buyer and one article each hold a third. The log ends on a Friday and skips a week."""
+    buyers = BUYERS + ODD_BUYERS
     on_sale = [*ARTICLES[:-5], *UNLISTED_ARTICLES]
     days = [*range(4, 14), *range(4, 7), *range(21, 40), 100, 520, 521, 700]
     rows = [
         {
             "t_dat": day(rng.choice(days)),
-            "customer_id": BULK_ACCOUNT if rng.random() < 1 / 3 else rng.choice(BUYERS + ODD_BUYERS),
+            "customer_id": BULK_ACCOUNT if rng.random() < 1 / 3 else rng.choice(buyers),
             "article_id": ARTICLES[4] if rng.random() < 1 / 3 else rng.choice(on_sale),
             "price": rng.choice([None, NAN, INF, -INF, 0.0, -0.0, -9.5, 1e12, *range(5, 60)]),
             "sales_channel": rng.choice(["web", "store", None, "", 'pop-up,\n"north"']),
@@ -144,14 +146,16 @@ def _feed(rng: random.Random) -> list[dict]:
 
 def _customers(rng: random.Random) -> list[dict]:
     spellings = [None, "", "nan", "NaN", "None", "NONE"]
+    statuses = [*spellings, "ACTIVE", "active", "LEFT CLUB", "a.b`c"]
+    frequencies = [*spellings, "Monthly", "Monthly ", "Ａ", "😀"]
     known = [*BUYERS[:-3], *ODD_BUYERS, "light-2", "light-3", *[BULK_ACCOUNT] * 20]
     rows = [
         {
             "customer_id": rng.choice(known) if number >= len(known) else known[number],
             "fn": (flag := rng.choice([None, "1", "1", "", "nan"])),
             "active": flag,
-            "club_member_status": rng.choice([*spellings, "ACTIVE", "active", "LEFT CLUB", "a.b`c"]),
-            "fashion_news_frequency": rng.choice([*spellings, "Monthly", "Monthly ", "Ａ", "😀"]),
+            "club_member_status": rng.choice(statuses),
+            "fashion_news_frequency": rng.choice(frequencies),
             "age": rng.choice([None, NAN, INF, -3.0, 0.0, 1e-5, 19.99, 120.0, *range(16, 50)]),
             "postal_code": rng.choice([None, *(f"{code:05d}" for code in range(80))]),
         }

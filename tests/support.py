@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,13 @@ def timelines(data_dir: str) -> dict[str, list[int]]:
     return result
 
 
+def usable_vectors(data_dir: str, table: str, column: str, width: int) -> dict[int, np.ndarray]:
+    """By article, the vectors that have ``width`` finite values."""
+    rows = table_rows(data_dir, table)
+    vectors = {row["article_id"]: np.array(row[column] or [], float) for row in rows}
+    return {n: v for n, v in vectors.items() if len(v) == width and np.isfinite(v).all()}
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
