@@ -34,7 +34,8 @@ def find_jobs() -> dict[str, Job]:
             functions = inspect.getmembers(pkgutil.resolve_name(module.name), inspect.isfunction)
             for name, function in functions:
                 leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "data_dir"] and not name.startswith("_"):
+                public = function.__module__ == module.name and not name.startswith("_")
+                if public and leading == ["spark", "data_dir"]:
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
-TUESDAY = 1
-WEEK = dt.timedelta(days=7)
+DAYS_PER_WEEK = 7
 
 
 def parse_date(text: Column | str) -> Column:
@@ -27,11 +26,6 @@ def week_ending(day: Column | str) -> Column:
     return F.next_day(F.date_sub(day, 1), "TUE")
 
 
-def week_end_of(day: dt.date) -> dt.date:
-    """:func:`week_ending` for a single date."""
-    return day + dt.timedelta(days=(TUESDAY - day.weekday()) % 7)
-
-
 def days_since(day: Column | str, as_of: Column) -> Column:
     """Whole days from ``day`` to ``as_of``. A purchase on the day itself is one day old."""
     return F.greatest(F.datediff(as_of, day), F.lit(1))

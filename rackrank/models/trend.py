@@ -8,13 +8,15 @@ decays with age. A customer's own list is filled up with the articles that are t
 from __future__ import annotations
 
 import datetime as dt
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackrank.functions.calendar import date_literal, days_since, week_end_of, week_ending
+from rackrank.functions.calendar import date_literal, days_since, week_ending
 from rackrank.functions.lists import long_array, pad_with_fallback
 from rackrank.functions.numbers import at_decimals, count_rows, total
 from rackrank.operators.ranking import ranked_lists, top_per_group
@@ -40,6 +42,14 @@ class Decay:
         curve = self.slow / F.sqrt(days) + self.fast * F.exp(-self.rate * days) - self.offset
         return F.greatest(curve, F.lit(0.0))
 
+    def horizon(self) -> int:
+        """The greatest age in days that has any weight."""
+
+        def spent(days: int) -> bool:
+            return self.slow / days**0.5 + self.fast * math.exp(-self.rate * days) <= self.offset
+
+        return bisect_left(range(1, dt.date.max.toordinal()), True, key=spent)
+
 
 def weekly_units(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Purchase rows per ``week_end`` and article, as ``units``, on a batch or a stream."""
@@ -101,18 +111,18 @@ class TrendModel:
         ).first()
         return cls(tally.where(counted), as_of or latest, skipped)
 
-    def before(self, week_end: dt.date | None) -> TrendModel:
+    def before(self, week_end: Column) -> TrendModel:
         """The model as it stood before the week ending on ``week_end``. The log is not reread."""
-        earlier = self.weekly.where(F.col("week_end") < date_literal(week_end))
+        earlier = self.weekly.where(F.col("week_end") < week_end)
         return TrendModel(earlier, earlier.agg(F.max("last_sale")).first()[0])
 
     @property
-    def week_end(self) -> dt.date | None:
-        """The last day of the final week, or None without purchases."""
-        return self.as_of and week_end_of(self.as_of)
+    def week_end(self) -> Column:
+        """The last day of the final week, or null without purchases."""
+        return week_ending(date_literal(self.as_of))
 
     def trend_scores(self) -> DataFrame:
-        return trend_scores(self.weekly, date_literal(self.week_end))
+        return trend_scores(self.weekly, self.week_end)
 
     def fallback(self, k: int = LIST_LENGTH) -> Column:
         """The ``k`` trending articles, best first, as an array constant."""
@@ -124,7 +134,7 @@ class TrendModel:
 
         Articles without sales in the final week are left out, or kept with a quotient of 0.
         """
-        if_final = F.when(F.col("week_end") == date_literal(self.week_end), F.col("units"))
+        if_final = F.when(F.col("week_end") == self.week_end, F.col("units"))
         final_units = F.max(if_final.otherwise(0)).over(Window.partitionBy("article_id"))
         quotient = (final_units / F.col("units")).alias("quotient")
         weeks = self.weekly.select("week_end", "article_id", "units", quotient)
@@ -140,9 +150,13 @@ class TrendModel:
         )
 
     def repurchase_scores(self, log: DataFrame, decay: Decay = Decay()) -> DataFrame:
-        """``customer_id, article_id, score``: the summed worth of the customer's purchases."""
+        """``customer_id, article_id, score``: the summed worth of the customer's purchases.
+
+        Purchases too old to have any weight are not read.
+        """
+        recent = log.where(F.col("t_dat") >= F.date_sub(date_literal(self.as_of), decay.horizon()))
         worth = F.col("quotient") * decay.weight(F.col("days"))
-        pairs = self.weighted_purchases(log).groupBy("customer_id", "article_id")
+        pairs = self.weighted_purchases(recent).groupBy("customer_id", "article_id")
         return pairs.agg(at_decimals(F.sum(worth), WORTH_DECIMALS).alias("score"))
 
     def own_articles(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -32,7 +33,8 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that one's last tasks overlap with another's first."""
-    inherit = inheritable_thread_target(spark)
+    # Each step gets its own copy of the job group and other thread-local Spark properties.
+    steps = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in steps]
         return [each.result() for each in running]

@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackrank.session import BROADCAST_IDS, HEAVY_GROUP_ROWS
+from rackrank.session import BROADCAST_IDS, HEAVY_GROUP_ROWS, is_local
 
 # Any key left off a list this long holds under a ten-thousandth of the rows.
 MAX_HEAVY_KEYS = 10_000
@@ -52,10 +52,18 @@ def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     return F.broadcast(ids) if are_few(ids, count) else ids
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep all cores busy. A cluster may grow, so there its settings count too."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(frame: DataFrame, rows: int, rows_per_task: int) -> DataFrame:
     """Deal ``rows`` rows that are small but costly to process evenly over the cluster."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(max(1, min(rows, cores), math.ceil(rows / rows_per_task)))
+    tasks = max(1, min(rows, task_count(frame.sparkSession)), math.ceil(rows / rows_per_task))
+    return frame.repartition(tasks)
 
 
 def spread_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,6 +72,4 @@ def spread_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     Spark merges partitions by their bytes, which would leave much computing to a few tasks. It
     does not merge those whose number was asked for.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)

@@ -36,6 +36,16 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order_by: Ordering) -
     return top_per_group(frame, keys, order_by, 1, rank="_first").drop("_first")
 
 
+def draw_rows(frame: DataFrame, keys: Sequence[str], rows: int, wanted: int) -> DataFrame:
+    """Up to ``wanted`` of the frame's ``rows`` rows, chosen by a hash of their ``keys``.
+
+    Only about twice that many pass the filter, so the final choice is made among few rows.
+    """
+    ticket = F.xxhash64(*keys) / 2.0**64 + 0.5
+    likely = frame.where(ticket <= (2 * wanted + 32) / max(rows, 1))
+    return likely.orderBy(ticket).limit(wanted)
+
+
 def best_articles(scored: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """``keys, rank, article_id, score`` for the ``k`` highest scores, ties to the lower id."""
     ranked = top_per_group(scored, keys, [at_decimals("score").desc(), "article_id"], k)
@@ -47,7 +57,9 @@ def ranked_lists(ranked: DataFrame, k: int) -> DataFrame:
     return ranked.groupBy("customer_id").agg(collect_ranked("article_id", k).alias("article_ids"))
 
 
-def mark_best(results: DataFrame, flag: str, order_by: Ordering, eligible: Column | None = None):
+def mark_best(
+    results: DataFrame, flag: str, order_by: Ordering, eligible: Column | None = None
+) -> DataFrame:
     """Add the boolean ``flag``, true on the one eligible row that sorts first by ``order_by``.
 
     ``results`` is a table of experiments, one row per fold or setting, so it is small by nature.

@@ -23,7 +23,7 @@ dictionary AS (
 
 LATEST_PROFILES = """
 latest_profiles AS (
-    SELECT * FROM customers QUALIFY row_no = max(row_no) OVER (PARTITION BY customer_id)
+    SELECT DISTINCT ON (customer_id) * FROM customers ORDER BY row_no DESC
 )"""
 
 MEMBERS = "members AS (SELECT DISTINCT customer_id FROM audience WHERE customer_id IS NOT NULL)"

@@ -12,7 +12,7 @@ from rackrank.plans.workspace import Workspace
 
 
 def purchase_worth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase that counts towards a repurchase score, with the factors of its worth."""
+    """Every purchase of a still selling article, with the factors of its worth."""
     log = Workspace(spark, data_dir).ordered_log()
     weight = Decay().weight(F.col("days"))
     weighted = TrendModel.fit(log).weighted_purchases(log)

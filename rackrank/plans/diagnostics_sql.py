@@ -4,11 +4,11 @@ from rackrank.plans.common_sql import LOG
 from rackrank.plans.trending_sql import TREND, TREND_LISTS, decay, trend_lists, trend_steps
 
 PURCHASE_WORTH = f"""{TREND}
-SELECT row_no, customer_id, article_id, week_end,
-    greatest(1, (SELECT max(t_dat) FROM log) - t_dat)::INTEGER AS days,
+SELECT row_no, customer_id, article_id, week_end, days,
     final_units / units AS quotient, {decay("days")} AS decay_weight,
     quotient * decay_weight AS worth
-FROM log JOIN log_weekly USING (week_end, article_id) JOIN log_trend USING (article_id)"""
+FROM (SELECT *, greatest(1, max(t_dat) OVER () - t_dat)::INTEGER AS days FROM log)
+JOIN log_weekly USING (week_end, article_id) JOIN log_trend USING (article_id)"""
 
 REPURCHASE_GAPS = f"""WITH {LOG}
 SELECT gap_days, count(*) AS repurchases, {decay("gap_days")} AS decay_weight

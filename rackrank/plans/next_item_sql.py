@@ -37,7 +37,9 @@ def model_lists(log: str) -> str:
     seen = f"{log}_seen"
     recent = f"SELECT * FROM {seen}_timeline WHERE length >= 3 AND lag <= 3"
     return f"""
-{seen} AS (SELECT * FROM {log} SEMI JOIN customers USING (customer_id)), {timelines(seen)},
+{seen} AS (
+    SELECT * FROM {log} JOIN (SELECT DISTINCT customer_id FROM customers) USING (customer_id)
+), {timelines(seen)},
 {seen}_fitted AS (
     SELECT * FROM {seen}_timeline WHERE length < 3 OR lag > greatest(1, (length - 1) // 100)
 ), {transitions(f"{seen}_model", f"{seen}_fitted")},

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rackrank.functions.calendar import WEEK, week_ending
+from rackrank.functions.calendar import DAYS_PER_WEEK, week_ending
 from rackrank.functions.missing import is_finite
 from rackrank.functions.numbers import count_rows
 from rackrank.operators.profiling import distinct_sketch
@@ -18,14 +18,14 @@ from rackrank.plans.workspace import Workspace
 def approx_weekly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct buyers of each week, of the four weeks up to it, and of all so far.
 
-    The log is read once, into a sketch per week. The longer spans merge those sketches.
+    The log is read once, into a sketch per week. The longer spans merge those few sketches.
     """
     log = Workspace(spark, data_dir).log()
     weeks = log.groupBy(week_ending("t_dat").alias("week_end")).agg(
         count_rows().alias("units"), distinct_sketch(F.col("customer_id")).alias("buyers")
     )
     calendar = Window.orderBy(F.unix_date("week_end"))
-    spans = {"buyers_4_weeks": -3 * WEEK.days, "buyers_to_date": Window.unboundedPreceding}
+    spans = {"buyers_4_weeks": -3 * DAYS_PER_WEEK, "buyers_to_date": Window.unboundedPreceding}
     merged = {
         name: F.hll_union_agg("buyers").over(calendar.rangeBetween(start, Window.currentRow))
         for name, start in spans.items()

@@ -26,7 +26,7 @@ def trend_steps(log: str, rate: float = 0.2, min_score: int = 100) -> str:
     FROM (SELECT *, greatest(1, max(t_dat) OVER () - t_dat) AS days FROM {log})
     JOIN {log}_weekly USING (week_end, article_id)
     JOIN {log}_trend USING (article_id)
-    GROUP BY 1, 2
+    GROUP BY 1, 2 HAVING max({decay("days", rate)}) > 0
 ),
 {log}_own AS (
     SELECT customer_id, list(article_id ORDER BY score DESC, article_id)[:12] AS own

@@ -64,6 +64,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def enable_skew_handling(spark: SparkSession) -> None:
     """Turn on skew-join splitting in a session built elsewhere, unless it is set there."""
     for key, value in SKEW_HANDLING.items():

@@ -6,15 +6,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rackrank.session import is_local
 from rackrank.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders that materialize() has made, once for each open scratch_scope().
-_open_scopes: list[list[str]] = []
+# The folders that materialize() has made in the caller's innermost scratch_scope().
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="rackrank-")
     if context.getCheckpointDir() is None:
@@ -56,23 +58,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = fresh_folder(frame.sparkSession, "step")
     if any(kind in ("array<float>", "array<double>") for _, kind in frame.dtypes):
         return frame.checkpoint()
-    for made in _open_scopes:
-        made.append(folder)
+    _made_in_scope.get([]).append(folder)
     return store(frame, folder)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the intermediate tables that this process made inside it.
+    """On leaving the block, remove the intermediate tables that its own code made.
 
     DataFrames built in the block may rest on those tables, so store what you need before it ends.
     """
     made: list[str] = []
-    _open_scopes.append(made)
+    outer = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _open_scopes.pop()
+        _made_in_scope.reset(outer)
         for folder in made:
             fs, path = filesystem.locate(spark, folder)
             fs.delete(path, True)

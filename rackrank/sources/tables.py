@@ -16,6 +16,9 @@ from rackrank.sources.wide_tables import narrowed, wide_types
 
 IMAGE_FOLDER = "images"
 
+# By default a stream ignores a new file that is dated over a week before the newest one.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class TablePaths:
@@ -77,7 +80,7 @@ def stream_table(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Read a Parquet table with its declared schema, as a stream that picks up added files."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern; the braces let a single file pass as well.

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rackrank.plans.workspace import Workspace
+from rackrank.sources.scratch import scratch_scope
 from rackrank.sources.tables import stream_table
 
 # Stores one micro-batch. After a stop it may be called again with the same rows and number.
@@ -25,12 +26,17 @@ class StreamWorkspace(Workspace):
         self, stream: DataFrame, handle: BatchHandler, *, follow: bool, mode: str = "append"
     ) -> None:
         """Process the files that have arrived, or with ``follow`` go on until stopped."""
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch, batch_id)
+
         trigger = {"processingTime": FOLLOW_INTERVAL} if follow else {"availableNow": True}
         query = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", self.path("progress"))
             .trigger(**trigger)
-            .foreachBatch(handle)
+            .foreachBatch(handle_and_tidy)
             .start()
         )
         try:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackrank.functions.calendar import date_literal, week_ending
+from rackrank.functions.calendar import week_ending
 from rackrank.functions.numbers import count_rows, total
 from rackrank.models.trend import LIST_LENGTH, TrendModel, top_trending, weekly_units
 from rackrank.operators.sequences import complete_purchases
@@ -118,19 +116,21 @@ def stream_list_hits(
         daily.upsert(totals.withColumn("hit_rate", rate), batch_id)
 
     arriving = complete_purchases(work.stream("purchases", files_per_batch))
-    in_week = week_ending("t_dat") == date_literal(week_end)
+    in_week = week_ending("t_dat") == week_end
     work.run(arriving.where(in_week), add_hits, follow=follow)
     return daily.read()
 
 
-def _served_lists(work: StreamWorkspace) -> tuple[dt.date | None, DataFrame]:
-    """The monitored week and its stored lists, which are made only once."""
-    marker = work.path("week.json")
-    if not filesystem.exists(work.spark, marker):
+def _served_lists(work: StreamWorkspace) -> tuple[Column, DataFrame]:
+    """The end of the monitored week and its stored lists, which are made only once."""
+    week_file = work.path("week.json")
+
+    def store_lists() -> None:
         log = work.log()
         trend = TrendModel.fit(log)
         work.save(trend.before(trend.week_end).lists(log, work.audience()), "lists")
-        filesystem.publish_json(work.spark, marker, {"week_end": trend.week_end})
-    week_end = filesystem.read_json(work.spark, marker)["week_end"]
-    lists = work.spark.read.schema(LIST_SCHEMA).parquet(work.path("lists"))
-    return week_end and dt.date.fromisoformat(week_end), lists
+        filesystem.write_json(work.spark, week_file, {"day": trend.as_of})
+
+    lists = work.spark.read.schema(LIST_SCHEMA).parquet(work.made_once("lists", store_lists))
+    day = filesystem.read_json(work.spark, week_file)["day"]
+    return week_ending(F.lit(day).cast("date")), lists

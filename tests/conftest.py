@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 from pyspark.sql import SparkSession
 
 from rackrank import session
 from tests.awkward_data import write_awkward_tables
-from tests.support import sample_data, write_tables
+from tests.support import sample_data, with_settings, write_tables
 
 # Limits so low that tiny tables take the routes meant for huge ones, far from UTC.
 CROWDED = {
@@ -24,12 +26,51 @@ CROWDED = {
 }
 
 
+def pytest_collection_modifyitems(items) -> None:
+    """Tests that run side by side come last, so that the others are done while they are at work."""
+    items.sort(key=lambda item: item.get_closest_marker("side_by_side") is not None)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    """A test that was started ahead only has its outcome collected."""
+    outcome = pyfuncitem.funcargs["started_ahead"].get(pyfuncitem.nodeid)
+    if outcome is None:
+        return None
+    outcome.result()
+    return True
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_ahead(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """Start the selected tests marked ``side_by_side`` in a few threads.
+
+    Spark jobs on tiny tables spend their time planning on one core. Such a test may use
+    ``tmp_path`` and session fixtures, and must not change what other tests share.
+    """
+
+    def argument(item, name: str):
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("ahead")
+        given = item.callspec.params if hasattr(item, "callspec") else {}
+        return given[name] if name in given else request.getfixturevalue(name)
+
+    pool, outcomes = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.get_closest_marker("side_by_side"):
+            arguments = [argument(item, name) for name in signature(item.obj).parameters]
+            outcomes[item.nodeid] = pool.submit(item.obj, *arguments)
+    yield outcomes
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     conf = {
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": (
@@ -44,10 +85,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def crowded(spark) -> SparkSession:
-    other = spark.newSession()
-    for key, value in CROWDED.items():
-        other.conf.set(key, str(value))
-    return other
+    return with_settings(spark, CROWDED)
 
 
 @pytest.fixture(params=["spark", "crowded"])

@@ -6,8 +6,7 @@ import datetime as dt
 import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -81,7 +80,7 @@ def usable_vectors(data_dir: str, table: str, column: str, width: int) -> dict[i
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
@@ -102,7 +101,8 @@ def close(left, right, tolerance: float = 1e-9) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(close(*pair, tolerance) for pair in zip(left, right))
     if isinstance(left, float) and isinstance(right, float | int):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
 
 
@@ -124,20 +124,12 @@ def file_lines(folder: Path) -> list[list[str]]:
     return [path.read_text().splitlines() for path in sorted(folder.glob("part-*"))]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
+def with_settings(spark: SparkSession, values: Mapping[str, object]) -> SparkSession:
+    """A copy of the session with other settings. The session itself is left as it is."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        copy.conf.set(key, str(value))
+    return copy
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -40,6 +40,11 @@ def test_an_encoder_that_loses_rows_is_an_error(spark):
         frame.select(embed(F.col("text"), lambda: lambda _: [[1.0]])).collect()
 
 
+def test_vectors_are_never_cut_to_fit_the_columns(spark, awkward):
+    with pytest.raises(Exception, match="has 2 values, but width is 1"):
+        embedding.embed_catalog(spark, awkward, **{**narrow_options(), "width": 1})
+
+
 def test_a_stopped_run_is_finished_and_a_shard_is_redone_alone(spark, awkward, tmp_path):
     def run(**options):
         options = {"shard_rows": 10, **narrow_options(), **options}

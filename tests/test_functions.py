@@ -24,7 +24,6 @@ def test_weeks_run_from_wednesday_to_tuesday(apply):
     days = [day(7), day(6), day(1), day(0), dt.date(1969, 12, 25)]
     expected = [day(7), TUESDAY, TUESDAY, TUESDAY, dt.date(1969, 12, 30)]
     assert apply(calendar.week_ending, "date", days) == expected
-    assert [calendar.week_end_of(each) for each in days] == expected
 
 
 def test_epoch_seconds_ignore_the_time_zone_and_do_not_overflow(apply):
@@ -36,6 +35,7 @@ def test_decay_falls_below_the_threshold_and_then_to_zero(apply):
     weights = apply(Decay().weight, "int", [1, 7, 30, 516, 517, 625])
     expected = [146809.6130, 45438.6564, 3936.1675, 100.5636, 99.4987, 0]
     assert weights == pytest.approx(expected, abs=1e-4)
+    assert Decay().horizon() == 624
 
 
 def test_hex_key_reads_twos_complement(apply):

@@ -1,14 +1,9 @@
-"""Every job with a plain-SQL statement returns what DuckDB returns for that statement.
-
-Tiny jobs spend their time planning, not computing, so the selected cases run side by side.
-"""
+"""Every job with a plain-SQL statement returns what DuckDB returns for that statement."""
 
 from __future__ import annotations
 
 import importlib
 import importlib.util
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -17,9 +12,6 @@ from tests.support import assert_same, run_sql
 
 JOBS = find_jobs()
 
-# Each data set, and the session that it is run in.
-DATA_SETS = {"sample": "spark", "awkward": "crowded", "empty": "spark"}
-
 
 def statement_for(name: str) -> str | None:
     module = JOBS[name].__module__
@@ -29,22 +21,14 @@ def statement_for(name: str) -> str | None:
     return getattr(importlib.import_module(beside), name.upper(), None)
 
 
-@pytest.fixture(scope="module")
-def results(request) -> Iterator[dict[tuple[str, str], Future]]:
-    def both(spark, data_dir: str, job: str):
-        return JOBS[job](spark, data_dir).toArrow(), run_sql(data_dir, statement_for(job))
-
-    pool, started = ThreadPoolExecutor(6), {}
-    for item in request.session.items:
-        if item.module is request.module:
-            data, job = item.callspec.params["data"], item.callspec.params["job"]
-            inputs = map(request.getfixturevalue, (DATA_SETS[data], data))
-            started[data, job] = pool.submit(both, *inputs, job)
-    yield started
-    pool.shutdown(cancel_futures=True)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("job", [name for name in JOBS if statement_for(name)])
+class TestJobMatchesItsStatement:
+    def test_on_sample_tables(self, spark, sample, job):
+        assert_same(JOBS[job](spark, sample), run_sql(sample, statement_for(job)))
 
+    def test_on_awkward_tables_by_the_large_scale_routes(self, crowded, awkward, job):
+        assert_same(JOBS[job](crowded, awkward), run_sql(awkward, statement_for(job)))
 
-@pytest.mark.parametrize("job", [name for name in JOBS if statement_for(name)])
-@pytest.mark.parametrize("data", DATA_SETS)
-def test_job_matches_its_statement(results, data, job):
-    assert_same(*results[data, job].result())
+    def test_on_empty_tables(self, spark, empty, job):
+        assert_same(JOBS[job](spark, empty), run_sql(empty, statement_for(job)))

@@ -34,7 +34,7 @@ def lists_of(ranked, k: int = 12) -> dict[str, list[int]]:
 
 
 def gain_over_best_sellers(lists: dict[str, list[int]], data_dir: str) -> float:
-    cases = {customer: bought for customer, bought in timelines(data_dir).items() if len(bought) > 2}
+    cases = {buyer: bought for buyer, bought in timelines(data_dir).items() if len(bought) > 2}
     counts = Counter(article for bought in cases.values() for article in bought[:-1])
     best_sellers = dict(counts.most_common(12))
     hits = sum(bought[-1] in lists[customer] for customer, bought in cases.items())
@@ -100,6 +100,7 @@ class TestArchitecture:
         assert scores.argmax(axis=1).tolist() == [1, 2, 3, 4, 5, 6, 0]
 
 
+@pytest.mark.side_by_side
 def test_network_lists_beat_the_best_sellers(spark, larger_sample, tmp_path):
     lists = lists_of(learned_models.sequential_recommendations(spark, larger_sample, tmp_path))
     assert gain_over_best_sellers(lists, larger_sample) >= 1.5
@@ -107,6 +108,7 @@ def test_network_lists_beat_the_best_sellers(spark, larger_sample, tmp_path):
     assert {customer: list(map(int, text.split())) for customer, text in written} == lists
 
 
+@pytest.mark.side_by_side
 def test_factor_lists_beat_the_best_sellers(spark, larger_sample, tmp_path):
     lists = lists_of(learned_models.factor_model(spark, larger_sample, tmp_path))
     assert gain_over_best_sellers(lists, larger_sample) > 1
@@ -118,14 +120,17 @@ def test_factor_lists_beat_the_best_sellers(spark, larger_sample, tmp_path):
     ("job", "options"),
     [(learned_models.sequential_recommendations, {"epochs": 1}), (learned_models.factor_model, {})],
 )
+@pytest.mark.side_by_side
 def test_a_seed_gives_the_same_lists_whatever_was_held_out(spark, awkward, tmp_path, job, options):
     statement = """SELECT arg_max(row_no, (t_dat, row_no)) FROM purchases
-        WHERE t_dat IS NOT NULL AND article_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 2"""
+        WHERE t_dat IS NOT NULL AND article_id IS NOT NULL
+        GROUP BY customer_id HAVING count(*) > 2"""
     last = {row[0] for row in rows_of(run_sql(awkward, statement))}
     changed = with_other_articles(awkward, tmp_path, last)
     assert close(*on_both(spark, job, awkward, changed, seed=5, **options), 1e-5)
 
 
+@pytest.mark.side_by_side
 def test_a_split_customer_gets_the_least_squares_vector_of_all_their_pairs(crowded, awkward):
     data = Interactions.from_log(Workspace(crowded, awkward).ordered_log())
     assert data.pairs.groupBy("user").count().agg({"count": "max"}).first()[0] <= 20
@@ -141,6 +146,7 @@ def test_a_split_customer_gets_the_least_squares_vector_of_all_their_pairs(crowd
     np.testing.assert_allclose(dict(rows_of(model.customers))[BULK_ACCOUNT], expected, rtol=1e-4)
 
 
+@pytest.mark.side_by_side
 def test_selection_scores_can_be_recomputed_from_the_stored_lists(spark, awkward, tmp_path):
     def mrr(split: str, length: int, back: int) -> float:
         stored = spark.read.parquet(str(tmp_path / f"{split}_lists/vector_length={length}"))
@@ -149,12 +155,13 @@ def test_selection_scores_can_be_recomputed_from_the_stored_lists(spark, awkward
         return np.mean([1 / ranks.get(case, np.inf) for case in cases])
 
     rows = learned_models.factor_model_selection(spark, awkward, tmp_path).collect()
-    assert [row.valid_mrr for row in rows] == pytest.approx([mrr("valid", n, 2) for n in (8, 16, 32)])
+    assert close([row.valid_mrr for row in rows], [mrr("valid", n, 2) for n in (8, 16, 32)])
     (chosen,) = (row for row in rows if row.selected or row.test_mrr is not None)
     assert chosen.valid_mrr == max(row.valid_mrr for row in rows)
     assert chosen.test_mrr == pytest.approx(mrr("test", chosen.vector_length, 1))
 
 
+@pytest.mark.side_by_side
 def test_each_network_keeps_its_best_epoch_and_beats_popularity(spark, larger_sample, tmp_path):
     rows = learned_models.compare_sequence_networks(spark, larger_sample, tmp_path, epochs=2)
     candidates = {"popular": PopularityModel.fit}
@@ -167,6 +174,7 @@ def test_each_network_keeps_its_best_epoch_and_beats_popularity(spark, larger_sa
         assert row.selected == (max(curves[row.network]) == max(map(max, curves.values())))
 
 
+@pytest.mark.side_by_side
 def test_the_ranker_beats_the_trend_lists_on_the_held_out_week(spark, larger_sample, tmp_path):
     def average_precision(listed: list[int], truth: list[int]) -> float:
         places = sorted(listed.index(each) + 1 for each in truth if each in listed)
@@ -186,6 +194,7 @@ def test_the_ranker_beats_the_trend_lists_on_the_held_out_week(spark, larger_sam
     assert Ranker.load(spark, str(tmp_path / "ranker.json")).weights["follow_score"] > 0
 
 
+@pytest.mark.side_by_side
 def test_the_ranker_never_sees_the_held_out_week(spark, awkward, tmp_path):
     rows = table_rows(awkward, "purchases")
     final_week = {row["row_no"] for row in rows if (row["t_dat"] or day(7)) > day(7)}

@@ -1,5 +1,4 @@
 import csv
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,7 +52,7 @@ def test_later_jobs_work_from_the_stored_outputs_of_earlier_ones(crowded, awkwar
     )
     rejects = crowded.read.parquet(str(tmp_path / "rejected_purchases")).select("reason").collect()
     assert prepared.count() + len(rejects) == len(table_rows(awkward, "purchases"))
-    assert set(Counter(row.reason for row in rejects)) == {
+    assert {row.reason for row in rejects} == {
         "missing_date",
         "missing_article",
         "missing_customer",
@@ -79,7 +78,8 @@ def prepared_articles(spark, awkward):
 
 
 def test_feature_table_neither_loses_nor_repeats_purchases(crowded, awkward, prepared_articles):
-    profiles = {row[0]: row[2:] for row in rows_of(run_sql(awkward, customers_sql.PREPARE_CUSTOMERS))}
+    prepared = run_sql(awkward, customers_sql.PREPARE_CUSTOMERS)
+    profiles = {row[0]: row[2:] for row in rows_of(prepared)}
     columns = ("product_type_name", "section_name", "image_pcs", "text_pcs")
     expected = []
     for row in rows_of(run_sql(awkward, transactions_sql.PREPARE_TRANSACTIONS)):

@@ -63,8 +63,8 @@ def test_row_numbers_have_no_gaps_whatever_the_keys(crowded):
 )
 def test_ratio_split_sizes(spark, weights, sizes):
     rows = [(examples + 1, step) for examples in sizes for step in range(1, examples + 1)]
-    splits = literal_frame(spark, rows, "length bigint, step bigint").select("length", ratio_split(weights))
-    counts = Counter(rows_of(splits))
+    frame = literal_frame(spark, rows, "length bigint, step bigint")
+    counts = Counter(rows_of(frame.select("length", ratio_split(weights))))
     assert {n: (counts[n + 1, "valid"], counts[n + 1, "test"]) for n in sizes} == sizes
 
 

@@ -35,7 +35,8 @@ def test_two_by_two_tables_get_the_continuity_correction(spark):
 
 def test_a_repeat_in_a_list_never_hits_and_a_case_without_a_list_scores_zero(spark):
     truth = literal_frame(spark, [("a", 7), ("b", 7)], "customer_id string, article_id bigint")
-    lists = literal_frame(spark, [("a", [5, 7, 7])], "customer_id string, article_ids array<bigint>")
+    schema = "customer_id string, article_ids array<bigint>"
+    lists = literal_frame(spark, [("a", [5, 7, 7])], schema)
     hits = metrics.find_hits(truth, lists, 3)
     scores = metrics.mean_metrics(hits, 3, [*metrics.RANKING_METRICS, "map"], by=["customer_id"])
     expected = [("a", 1, 1, 0.5, 1 / math.log2(3), 1, 1 / 3, 0.5), ("b", 1, 0, 0, 0, 0, 0, 0)]

@@ -1,14 +1,15 @@
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from rackrank.operators.frames import literal_frame
+from rackrank.operators.frames import concurrently, literal_frame
 from rackrank.plans import customers, incremental, incremental_sql
 from rackrank.plans.workspace import Workspace
 from rackrank.sources import filesystem, scratch
 from rackrank.sources.versioned_table import AppendTable, KeyedTable
-from tests.support import assert_same, day, purchases, rows_of, run_sql, settings, write_tables
+from tests.support import assert_same, day, purchases, rows_of, run_sql, write_tables
 
 SCHEMA = "key string, value int"
 
@@ -40,6 +41,7 @@ def test_a_commit_cannot_be_published_twice(spark, tmp_path):
         filesystem.publish_json(spark, str(tmp_path / "1.json"), {"writer": 2})
 
 
+@pytest.mark.side_by_side
 def test_loading_the_same_exports_again_adds_nothing(spark, awkward, tmp_path):
     incremental.ingest_purchase_csv(spark, awkward, tmp_path)
     rejects = incremental.purchase_csv_rejects(spark, awkward, tmp_path)
@@ -48,6 +50,7 @@ def test_loading_the_same_exports_again_adds_nothing(spark, awkward, tmp_path):
     assert_same(loaded, run_sql(awkward, incremental_sql.INGEST_PURCHASE_CSV))
 
 
+@pytest.mark.side_by_side
 def test_weekly_counts_catch_up_after_a_stop_between_their_two_commits(spark, awkward, tmp_path):
     work = Workspace(spark, awkward)
     feed = work.table("purchase_feed")
@@ -62,6 +65,7 @@ def test_weekly_counts_catch_up_after_a_stop_between_their_two_commits(spark, aw
     assert_same(resumed.counts.read(), run_sql(awkward, incremental_sql.MERGE_LATE_WEEKLY_SALES))
 
 
+@pytest.mark.side_by_side
 def test_merging_the_same_lists_again_leaves_them_as_they_are(spark, sample, tmp_path):
     first = rows_of(incremental.override_merge(spark, sample, tmp_path))
     second = rows_of(incremental.override_merge(spark, sample, tmp_path))
@@ -69,6 +73,7 @@ def test_merging_the_same_lists_again_leaves_them_as_they_are(spark, sample, tmp
     assert {row[2] for row in second} <= {"unchanged", "kept"}
 
 
+@pytest.mark.side_by_side
 def test_ordinals_stay_when_the_dictionary_is_extended_again(spark, tmp_path):
     def extend(folder: str, profiles: str, buyers: str):
         data = write_tables(
@@ -83,13 +88,14 @@ def test_ordinals_stay_when_the_dictionary_is_extended_again(spark, tmp_path):
     assert extend("tuesday", "b", "yz") == sorted([*first, ("y", 4, True)])
 
 
-def test_a_scratch_scope_removes_only_what_it_made(spark):
-    kept = scratch.materialize(spark.range(3))
-    with scratch.scratch_scope(spark):
-        passing = scratch.materialize(spark.range(3)).inputFiles()[0]
-        assert filesystem.exists(spark, passing)
-    assert not filesystem.exists(spark, passing)
-    assert kept.count() == 3
+def test_a_scratch_scope_removes_only_what_its_own_code_made(spark):
+    def make() -> str:
+        return scratch.materialize(spark.range(3)).inputFiles()[0]
+
+    before = make()
+    with scratch.scratch_scope(spark), ThreadPoolExecutor(1) as another_job:
+        files = [before, another_job.submit(make).result(), make(), *concurrently(spark, make)]
+    assert [filesystem.exists(spark, file) for file in files] == [True, True, False, False]
 
 
 def test_a_cluster_must_name_its_shared_folder():
