@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rackrank import plans, streaming
 from rackrank.session import build_session
 from rackrank.sources import filesystem
-from rackrank.sources.scratch import scratch_scope, store
+from rackrank.sources.outputs import inputs_below, store
+from rackrank.sources.scratch import scratch_scope
 from rackrank.sources.tables import TablePaths
 
 Job = Callable[..., DataFrame]
@@ -77,7 +78,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         if "output_dir" in inspect.signature(job).parameters:
             options["output_dir"] = arguments.output
         result = job(spark, tables, **options)
-        if not _reads_only(result, filesystem.qualify(spark, arguments.output)):
+        from_output = inputs_below(result, arguments.output)
+        if not (from_output and all(from_output)):
             result = store(result, filesystem.join(arguments.output, "result"))
         if arguments.show:
             result.show(arguments.show, truncate=60)
@@ -90,12 +92,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     run(build_session(), arguments)
 
 
-def _reads_only(result: DataFrame, folder: str) -> bool:
-    """Whether ``result`` comes from files that the job has already written to ``folder``."""
-    files = [filesystem.plain_path(uri) for uri in result.inputFiles()]
-    return bool(files) and all(file.startswith(f"{folder}/") for file in files)
-
-
 def _options(job: Job) -> list[tuple[str, object, object]]:
     hints = typing.get_type_hints(job)
     parameters = inspect.signature(job).parameters.values()

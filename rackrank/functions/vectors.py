@@ -12,10 +12,10 @@ INFINITY = float("inf")
 
 def is_well_formed(vector: Column | str, width: int) -> Column:
     """True if the array has exactly ``width`` values, all finite; false otherwise."""
-    # array_contains is null, not false, when the array holds a null and no match.
-    no_gaps = ~F.array_contains(vector, F.lit(float("nan")).cast("float"))
-    bounded = (F.array_min(vector) > -INFINITY) & (F.array_max(vector) < INFINITY)
-    return F.coalesce((F.array_size(vector) == width) & no_gaps & bounded, F.lit(False))
+    # NaN sorts above infinity, and array_contains gives null if the array holds one and no match.
+    lowest = F.lit(-INFINITY).cast("float")
+    finite = (F.array_max(vector) < INFINITY) & ~F.array_contains(vector, lowest)
+    return F.coalesce((F.array_size(vector) == width) & finite, F.lit(False))
 
 
 def is_zero(vector: Column | str) -> Column:
@@ -35,5 +35,5 @@ def vector_sum(vector: Column) -> Column:
 
 def weighted_mean(vector: str, weight: str, width: int) -> Column:
     """Aggregate short arrays into their weighted mean, with one plain sum per value."""
-    means = (f"sum({vector}[{n}] * double({weight})) / sum({weight})" for n in range(width))
-    return F.expr(f"array({', '.join(means)})")
+    sums = ", ".join(f"sum({vector}[{place}] * double({weight}))" for place in range(width))
+    return F.expr(f"transform(array({sums}), total -> total / sum({weight}))")

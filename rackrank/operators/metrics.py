@@ -13,17 +13,17 @@ from rackrank.operators.partitioning import lookup
 RANKING_METRICS = ("recall", "mrr", "ndcg", "hit", "precision")
 
 
-def find_hits(truth: DataFrame, lists: DataFrame, k: int, on: Sequence[str] = ("customer_id",)):
+def find_hits(truth: DataFrame, lists: DataFrame, k: int) -> DataFrame:
     """One row per case with its ``truth_size`` and ``hits``, the rising positions of its hits.
 
     A truth article hits at its first position among the first ``k``. Repeats in a list take up
     positions but never hit, and a case without a list has no hits.
 
-    :param truth: distinct rows of ``on, article_id``. Truth stays in rows, so a customer may have
-        bought any number of articles.
-    :param lists: ``on, article_ids``. Any further columns of either side are part of the case.
+    :param truth: distinct rows of ``customer_id, article_id``. Truth stays in rows, so a customer
+        may have bought any number of articles.
+    :param lists: ``customer_id, article_ids``. Further columns tell a customer's cases apart.
     """
-    joined = lookup(truth, lists, on, "left")
+    joined = lookup(truth, lists, "customer_id", "left")
     case = [name for name in joined.columns if name not in ("article_id", "article_ids")]
     position = F.array_position("article_ids", F.col("article_id"))
     hits = F.sort_array(F.collect_list(F.when(position.between(1, k), position)))
@@ -31,9 +31,10 @@ def find_hits(truth: DataFrame, lists: DataFrame, k: int, on: Sequence[str] = ("
 
 
 def find_target_hits(cases: DataFrame, ranked: DataFrame, on: Sequence[str]) -> DataFrame:
-    """:func:`find_hits` for ``cases`` with one true ``article_id`` each, given ranked rows."""
-    joined = cases.join(ranked.select(*on, "article_id", "rank"), [*on, "article_id"], "left")
+    """:func:`find_hits` for ``cases`` with one truth, which ``ranked`` has as ``target_id``."""
+    found = ranked.where("article_id = target_id").select(*on, "rank")
     hits = F.array_compact(F.array(F.col("rank").cast("bigint")))
+    joined = cases.join(found, list(on), "left")
     return joined.select(*on, F.lit(1).cast("bigint").alias("truth_size"), hits.alias("hits"))
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rackrank.operators.sequences import REQUIRED_FIELDS, complete_purchases
 from rackrank.session import enable_skew_handling
 from rackrank.sources import filesystem
-from rackrank.sources.scratch import fresh_folder, store
+from rackrank.sources.outputs import store
+from rackrank.sources.scratch import fresh_folder
 from rackrank.sources.tables import TablePaths, read_table
 
 logger = logging.getLogger("rackrank")

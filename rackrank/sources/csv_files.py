@@ -15,6 +15,7 @@ from rackrank.functions.calendar import parse_date
 from rackrank.functions.text import named
 from rackrank.operators.numbering import number_rows
 from rackrank.sources import filesystem
+from rackrank.sources.outputs import replacing_writer
 from rackrank.sources.schemas import MissingColumnError
 
 # Spark's own defaults escape quotes with a backslash and trim the fields that they write.
@@ -43,7 +44,7 @@ def write_csv(frame: DataFrame, path: str, *, sep: str = ",") -> None:
     """
     # Readers skip blank lines, so a lone field of spaces survives only in quotes.
     quote_all = len(frame.columns) == 1
-    writer = frame.write.mode("overwrite")
+    writer = replacing_writer(frame, path)
     writer.options(**DIALECT, sep=sep, emptyValue="", quoteAll=quote_all).csv(path)
 
 

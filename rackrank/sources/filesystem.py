@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
+def list_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, fetched as they are needed. A file gives its own name."""
+    fs, target = locate(spark, path)
+    entries = fs.listStatusIterator(target)
+    while entries.hasNext():
+        yield entries.next().getPath().getName()
+
+
 def size(spark: SparkSession, path: str) -> int:
     fs, target = locate(spark, path)
     return fs.getFileStatus(target).getLen()

@@ -14,7 +14,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackrank.operators.partitioning import spread
@@ -26,37 +26,12 @@ FOLDERS_PER_TASK = 16
 FILES_PER_BATCH = 64
 
 
-def read_image_folder(
-    spark: SparkSession, root: str, *, below: str = "", keep: Column | None = None
-) -> DataFrame:
-    """One row per file in ``root/below`` and its subfolders, with its path relative to ``root``.
+def list_files(spark: SparkSession, root: str, *, below: str = "") -> DataFrame:
+    """``image_path, modified_at, byte_count`` of all files in ``root/below`` and its subfolders.
 
-    :param keep: a condition on ``image_path``, ``modified_at`` and ``byte_count``. Other files
-        are never opened.
+    Paths are relative to ``root``.
     """
     uri = _arrow_uri(spark, root)
-    files = list_files(spark, root, below=below)
-    if keep is not None:
-        files = files.where(keep)
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, base = FileSystem.from_uri(uri)
-        for batch in batches:
-            for start in range(0, batch.num_rows, FILES_PER_BATCH):
-                part = batch.slice(start, FILES_PER_BATCH)
-                contents = []
-                for path in part["image_path"].to_pylist():
-                    with fs.open_input_file(posixpath.join(base, path)) as file:
-                        contents.append(file.read())
-                yield part.append_column("image_bytes", pa.array(contents, pa.binary()))
-
-    paths = spread(files.select("image_path", "modified_at"), files.count(), FILES_PER_TASK)
-    return paths.mapInArrow(load, "image_path string, modified_at timestamp, image_bytes binary")
-
-
-def list_files(spark: SparkSession, root: str, *, below: str = "") -> DataFrame:
-    """``image_path``, ``modified_at`` and ``byte_count`` of every file in ``root/below``."""
-    uri = _arrow_uri(spark, root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = FileSystem.from_uri(uri)
@@ -91,6 +66,25 @@ def list_files(spark: SparkSession, root: str, *, below: str = "") -> DataFrame:
     )
 
 
+def load_files(listed: DataFrame, root: str) -> DataFrame:
+    """Read the content of some rows of :func:`list_files`. Other files are never opened."""
+    uri = _arrow_uri(listed.sparkSession, root)
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = FileSystem.from_uri(uri)
+        for batch in batches:
+            for start in range(0, batch.num_rows, FILES_PER_BATCH):
+                part = batch.slice(start, FILES_PER_BATCH)
+                contents = []
+                for path in part["image_path"].to_pylist():
+                    with fs.open_input_file(posixpath.join(base, path)) as file:
+                        contents.append(file.read())
+                yield part.append_column("image_bytes", pa.array(contents, pa.binary()))
+
+    paths = spread(listed.select("image_path", "modified_at"), listed.count(), FILES_PER_TASK)
+    return paths.mapInArrow(load, "image_path string, modified_at timestamp, image_bytes binary")
+
+
 def write_image_folder(images: DataFrame, root: str) -> None:
     """Write each row's ``image_bytes`` to ``root/image_path``. A retry rewrites the files."""
     spark = images.sparkSession

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rackrank.session import is_local
 from rackrank.sources import filesystem
+from rackrank.sources.outputs import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,12 +43,6 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return filesystem.join(shared_root(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
-def store(frame: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Write ``frame`` as Parquet, replacing earlier output, and return the stored rows."""
-    frame.write.mode("overwrite").options(**(options or {})).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage. Unlike a cache, this survives lost executors.
 

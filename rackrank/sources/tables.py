@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rackrank.sources import filesystem
 from rackrank.sources.csv_files import read_csv
-from rackrank.sources.image_folder import read_image_folder
+from rackrank.sources.image_folder import list_files, load_files
 from rackrank.sources.schemas import EMBEDDING_WIDTH, TABLES, MissingColumnError, ddl
 from rackrank.sources.wide_tables import narrowed, wide_types
 
@@ -65,13 +65,25 @@ def read_table(
     if is_csv(path):
         return read_csv(spark, path, types, position="row_no")
     if name == "article_images" and posixpath.basename(path) == IMAGE_FOLDER:
-        return read_image_folder(spark, posixpath.dirname(path), below=IMAGE_FOLDER).select(*types)
+        root = posixpath.dirname(path)
+        files = list_files(spark, root, below=IMAGE_FOLDER)
+        return (load_files(files, root) if "image_bytes" in types else files).select(*types)
     present = [column.lower() for column in filesystem.parquet_columns(spark, path) or types]
     if missing := [column for column in types if column not in present]:
         raise MissingColumnError(path, missing)
     return spark.read.schema(ddl(types)).parquet(path).select(*types)
 
 
+def read_photos(
+    spark: SparkSession, data_dir: str | TablePaths, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``image_path, image_bytes`` of the photos that ``choose`` keeps, going by their path."""
+    root, name = posixpath.split(TablePaths.of(data_dir).locate(spark, "article_images"))
+    if name == IMAGE_FOLDER:
+        return load_files(choose(list_files(spark, root, below=name)), root)
+    return choose(read_table(spark, data_dir, "article_images", ["image_path", "image_bytes"]))
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str | TablePaths,

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackrank.operators.frames import concurrently
 from rackrank.sources import filesystem
 from rackrank.sources.scratch import materialize
 from rackrank.sources.versioned_table import AppendTable
@@ -68,26 +71,23 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     )
 
 
-def distinct_lines(feed: DataFrame) -> DataFrame:
-    """The checked lines of a batch, each once, stored for the several steps that read them."""
-    return materialize(parse_lines(feed.distinct()))
-
-
-def append_new_lines(table: AppendTable, lines: DataFrame) -> None:
-    """Append those of ``lines`` that ``table`` does not hold yet.
+def store_lines(lines: DataFrame, *routes: tuple[AppendTable, DataFrame]) -> None:
+    """Append parts of a stored batch of ``lines`` to their tables, except what those already hold.
 
     A redelivered line keeps its export time, so only stored rows within the batch's span of export
-    times are compared. The cost follows the batch, not the history, however late a copy comes.
+    times are compared, however late a copy comes.
     """
-    if table.head().folders:
-        micros = F.unix_micros("exported_at")
-        first, last = lines.agg(F.min(micros), F.max(micros)).first()
-        if first is None:
-            return
-        span = [F.timestamp_micros(F.lit(instant)) for instant in (first, last)]
-        stored = table.read().where(F.col("exported_at").between(*span))
-        lines = lines.join(stored, LINE_KEY, "left_anti")
-    table.append(lines)
+    micros = F.unix_micros("exported_at")
+    span = tuple(lines.agg(F.min(micros), F.max(micros)).first())
+    if None in span:
+        return
+    in_span = F.col("exported_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+
+    def append(table: AppendTable, part: DataFrame) -> None:
+        held = table.overlapping(span).where(in_span)
+        table.append(part.join(held, LINE_KEY, "left_anti"), span=span)
+
+    concurrently(lines.sparkSession, *(partial(append, *route) for route in routes))
 
 
 class PurchaseStore:
@@ -99,9 +99,9 @@ class PurchaseStore:
 
     def load(self, feed: DataFrame) -> None:
         """Store the lines of ``feed``. Loading them again, whole or in part, adds nothing."""
-        lines = distinct_lines(feed)
-        append_new_lines(self.purchases, lines.where("reason IS NULL"))
-        append_new_lines(self.quarantine, lines.where("reason IS NOT NULL"))
+        lines = materialize(parse_lines(feed.distinct()))
+        valid, invalid = lines.where("reason IS NULL"), lines.where("reason IS NOT NULL")
+        store_lines(lines, (self.purchases, valid), (self.quarantine, invalid))
 
 
 def _split_record(line: Column) -> Column:

@@ -21,8 +21,8 @@ from rackrank.sources.till_exports import (
     LINE_SCHEMA,
     PURCHASE_SCHEMA,
     PurchaseStore,
-    append_new_lines,
     parse_lines,
+    store_lines,
 )
 from rackrank.sources.versioned_table import AppendTable
 from rackrank.streaming.runner import StreamWorkspace
@@ -97,11 +97,7 @@ def stream_prepare_transactions(
         unknown = F.when(F.col("customer_ordinal").isNull(), UNKNOWN_CUSTOMER)
         lines = materialize(encoded.withColumn("reason", F.coalesce("reason", unknown)))
         accepted = lines.where("reason IS NULL").withColumns(model_columns(prices))
-        concurrently(
-            spark,
-            lambda: append_new_lines(prepared, accepted),
-            lambda: append_new_lines(set_aside, lines.where("reason IS NOT NULL")),
-        )
+        store_lines(lines, (prepared, accepted), (set_aside, lines.where("reason IS NOT NULL")))
 
     work.run(work.stream("purchase_feed", files_per_batch), prepare, follow=follow)
     return prepared.read().drop("exported_at")

@@ -11,6 +11,8 @@ from rackrank import session
 from tests.awkward_data import write_awkward_tables
 from tests.support import sample_data, with_settings, write_tables
 
+TASK_ATTEMPTS = 2
+
 # Limits so low that tiny tables take the routes meant for huge ones, far from UTC.
 CROWDED = {
     session.HEAVY_GROUP_ROWS.key: 24,
@@ -77,7 +79,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         ),
     }
-    spark = session.build_session("local[*]", conf)
+    spark = session.build_session(f"local[*,{TASK_ATTEMPTS}]", conf)
     spark.sparkContext.setLogLevel("OFF")
     yield spark
     spark.stop()

@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rackrank.operators.frames import literal_frame
@@ -45,6 +46,17 @@ def test_vectors_are_never_cut_to_fit_the_columns(spark, awkward):
         embedding.embed_catalog(spark, awkward, **{**narrow_options(), "width": 1})
 
 
+def test_tasks_that_fail_once_neither_lose_nor_repeat_articles(spark, awkward):
+    def load_flaky_encoder():
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+        return lambda inputs: np.ones((len(inputs), 2))
+
+    encoders = {"image_encoder": load_flaky_encoder, "text_encoder": load_flaky_encoder}
+    encoded = embedding.embed_catalog(spark, awkward, shard_rows=10, width=2, **encoders)
+    assert rows_of(encoded.select("row_index")) == list(zip(range(44)))
+
+
 def test_a_stopped_run_is_finished_and_a_shard_is_redone_alone(spark, awkward, tmp_path):
     def run(**options):
         options = {"shard_rows": 10, **narrow_options(), **options}

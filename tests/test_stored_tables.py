@@ -35,6 +35,14 @@ def test_a_failed_or_replayed_write_changes_nothing(spark, tmp_path):
     assert rows_of(AppendTable(spark, str(tmp_path), SCHEMA).read()) == [("a", 1)]
 
 
+def test_appends_outside_a_span_are_skipped(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for key, span in (("early", (1, 4)), ("late", (5, 9)), ("unknown", None)):
+        table.append(literal_frame(spark, [(key, 0)], SCHEMA), span=span)
+    reopened = AppendTable(spark, str(tmp_path), SCHEMA)
+    assert rows_of(reopened.overlapping((9, 12))) == [("late", 0), ("unknown", 0)]
+
+
 def test_a_commit_cannot_be_published_twice(spark, tmp_path):
     filesystem.publish_json(spark, str(tmp_path / "1.json"), {"writer": 1})
     with pytest.raises(FileExistsError):
