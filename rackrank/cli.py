@@ -55,13 +55,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, help="folder of the source tables")
         command.add_argument("--output", required=True, help="folder for what the job writes")
-        command.add_argument(
-            "--table",
-            action="append",
-            default=[],
-            metavar="NAME=PATH",
-            help="take one source table from another path",
-        )
+        for flag, form, purpose in (
+            ("--table", "NAME=PATH", "take one source table from another path"),
+            ("--column", "NAME=HEADER", "find one column under another name in CSV files"),
+        ):
+            command.add_argument(
+                flag, type=_assignment, action="append", default=[], metavar=form, help=purpose
+            )
         command.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
         for option, hint, default in _options(job):
             flag = f"--{option.replace('_', '-')}"
@@ -69,29 +69,47 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
+    paths, headers = dict(arguments.table), dict(arguments.column)
+    try:
+        arguments.tables = TablePaths(arguments.input, paths, headers)
+    except ValueError as problem:
+        parser.error(str(problem))
+    return arguments
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a parsed command. Its result is stored as ``result`` unless the job has stored it."""
     job = arguments.job
-    tables = TablePaths(arguments.input, dict(each.split("=", 1) for each in arguments.table))
     options = {option: getattr(arguments, option) for option, _, _ in _options(job)}
     with scratch_scope(spark):
         if "output_dir" in inspect.signature(job).parameters:
             options["output_dir"] = arguments.output
-        result = job(spark, tables, **options)
+        result = job(spark, arguments.tables, **options)
         from_output = inputs_below(result, arguments.output)
         if not (from_output and all(from_output)):
-            result = store(result, filesystem.join(arguments.output, "result"))
+            in_few_files = result.coalesce(1) if result.isLocal() else result
+            result = store(in_few_files, filesystem.join(arguments.output, "result"))
         if arguments.show:
             result.show(arguments.show, truncate=60)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+    arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rackrank").setLevel(logging.INFO)
     run(build_session(), arguments)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError(f"expected a name, '=' and a value, but got {text!r}")
+    return name, value
+
+
 def _options(job: Job) -> list[tuple[str, object, object]]:
     hints = typing.get_type_hints(job)
     parameters = inspect.signature(job).parameters.values()

@@ -26,10 +26,17 @@ class TablePaths:
 
     Every job accepts one in place of its ``data_dir``. In the folder, a table is ``<name>.parquet``
     or else ``<name>.csv``, each a file or a folder of files; photos may be a folder ``images``.
+    ``headers`` gives the name of any column that CSV files call something else.
     """
 
     folder: str
     paths: Mapping[str, str] = field(default_factory=dict)
+    headers: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        columns = {column for types in TABLES.values() for column in types}
+        if unknown := [*self.paths.keys() - TABLES.keys(), *self.headers.keys() - columns]:
+            raise ValueError(f"no source table or column is named {', '.join(unknown)}")
 
     @classmethod
     def of(cls, data_dir: str | TablePaths) -> TablePaths:
@@ -58,12 +65,14 @@ def read_table(
     value.
     """
     types = {column: TABLES[name][column] for column in columns or TABLES[name]}
-    path = TablePaths.of(data_dir).locate(spark, name)
+    sources = TablePaths.of(data_dir)
+    path = sources.locate(spark, name)
     if is_csv(path) and name == "article_vectors":
         wide = read_csv(spark, path, wide_types(EMBEDDING_WIDTH))
         return wide.select("article_id", *narrowed("vec", EMBEDDING_WIDTH)).select(*types)
     if is_csv(path):
-        return read_csv(spark, path, types, position="row_no")
+        in_header = {sources.headers.get(column, column): kind for column, kind in types.items()}
+        return read_csv(spark, path, in_header, position="row_no").toDF(*types)
     if name == "article_images" and posixpath.basename(path) == IMAGE_FOLDER:
         root = posixpath.dirname(path)
         files = list_files(spark, root, below=IMAGE_FOLDER)
