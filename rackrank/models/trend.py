@@ -42,6 +42,11 @@ class Decay:
         curve = self.slow / F.sqrt(days) + self.fast * F.exp(-self.rate * days) - self.offset
         return F.greatest(curve, F.lit(0.0))
 
+    def score(self) -> Column:
+        """Aggregate purchases with a ``quotient`` and an age in ``days`` into their ``score``."""
+        worth = F.col("quotient") * self.weight(F.col("days"))
+        return at_decimals(F.sum(worth), WORTH_DECIMALS).alias("score")
+
     def horizon(self) -> int:
         """The greatest age in days that has any weight."""
 
@@ -77,6 +82,11 @@ def trend_order() -> list[Column]:
     return [F.desc("trend_score"), F.asc("article_id")]
 
 
+def repurchase_order() -> list[Column]:
+    """Highest repurchase score first, ties to the lower article id."""
+    return [F.desc("score"), F.asc("article_id")]
+
+
 def top_trending(scores: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """``rank, article_id, trend_score`` of the ``k`` best rows of :func:`trend_scores`."""
     leaders = scores.orderBy(*trend_order()).limit(k)
@@ -155,9 +165,8 @@ class TrendModel:
         Purchases too old to have any weight are not read.
         """
         recent = log.where(F.col("t_dat") >= F.date_sub(date_literal(self.as_of), decay.horizon()))
-        worth = F.col("quotient") * decay.weight(F.col("days"))
         pairs = self.weighted_purchases(recent).groupBy("customer_id", "article_id")
-        return pairs.agg(at_decimals(F.sum(worth), WORTH_DECIMALS).alias("score"))
+        return pairs.agg(decay.score())
 
     def own_articles(
         self,
@@ -168,7 +177,7 @@ class TrendModel:
     ) -> DataFrame:
         """Each buyer's ``k`` best scores above ``min_score``, with their ``rank``."""
         scores = self.repurchase_scores(log, decay).where(F.col("score") > min_score)
-        return top_per_group(scores, ["customer_id"], [F.desc("score"), "article_id"], k)
+        return top_per_group(scores, ["customer_id"], repurchase_order(), k)
 
     def own_lists(self, log: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """``customer_id, article_ids`` for the buyers who have any article of their own."""
