@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Arrow tasks carry the few helpers they call, so executors need no copy of this package.
+# Arrow tasks carry the few helpers they call, so executors need no copy of this package. A class
+# travels with all its methods, so those used in tasks hold no code that starts Spark jobs.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

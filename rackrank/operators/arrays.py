@@ -28,7 +28,7 @@ class Ranked(NamedTuple):
 def to_matrix(lists: Lists, width: int, dtype=np.float64) -> np.ndarray:
     """One matrix row per list. Every list must hold ``width`` non-null values."""
     values = _whole(lists).flatten().to_numpy(zero_copy_only=False)
-    return values.astype(dtype, copy=False).reshape(len(lists), width)
+    return values.astype(dtype or values.dtype, copy=False).reshape(len(lists), width)
 
 
 def to_padded_matrix(lists: Lists, padding: int | float) -> np.ndarray:
@@ -75,4 +75,6 @@ def ranked_schema(keys: DataFrame) -> str:
 
 
 def _whole(lists: Lists) -> pa.ListArray:
-    return lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    if not isinstance(lists, pa.ChunkedArray):
+        return lists
+    return lists.chunk(0) if lists.num_chunks == 1 else lists.combine_chunks()

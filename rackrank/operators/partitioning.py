@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
-from rackrank.session import BROADCAST_IDS, HEAVY_GROUP_ROWS, is_local
+from rackrank.session import BROADCAST_IDS, HEAVY_GROUP_ROWS, MODEL_BROADCAST_BYTES, is_local
 
 # Any key left off a list this long holds under a ten-thousandth of the rows.
 MAX_HEAVY_KEYS = 10_000
@@ -52,6 +52,13 @@ def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     return F.broadcast(ids) if are_few(ids, count) else ids
 
 
+def broadcast_if_small(vectors: DataFrame, values_per_row: int) -> DataFrame:
+    """Count a stored table of vectors, and mark it for broadcast if it is within the limit."""
+    size = vectors.count() * (values_per_row + 8) * 8
+    fits = size <= MODEL_BROADCAST_BYTES.get(vectors.sparkSession)
+    return F.broadcast(vectors) if fits else vectors
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep all cores busy. A cluster may grow, so there its settings count too."""
     cores = spark.sparkContext.defaultParallelism
@@ -73,3 +80,14 @@ def spread_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     does not merge those whose number was asked for.
     """
     return frame.repartition(task_count(frame.sparkSession), *keys)
+
+
+def meet_in_tasks(left: DataFrame, right: DataFrame, task: str, tasks: int) -> PandasCogroupedOps:
+    """Cogroup two frames by the int column ``task``, each value of which gets its own task."""
+
+    def grouped(side: DataFrame) -> GroupedData:
+        # Renaming gives the columns a new identity. If both sides came from one table and kept
+        # theirs, Spark would take the right side's columns for unused and drop them.
+        return side.toDF(*side.columns).repartitionById(tasks, task).groupBy(task)
+
+    return grouped(left).cogroup(grouped(right))

@@ -62,7 +62,8 @@ def checked_articles(work: Workspace, shards_path: str | None = None) -> DataFra
         vectors = work.table("article_vectors")
     articles = work.table("articles", "article_id", *KEPT_ATTRIBUTES)
     reason = F.when(F.col("copies").isNull(), "missing").when(~both_well_formed(), "malformed")
-    joined = articles.join(one_row_per_article(vectors), "article_id", "left")
+    # The vectors are already spread by article, and are far larger than the planner takes them for.
+    joined = articles.join(one_row_per_article(vectors).hint("merge"), "article_id", "left")
     return materialize(joined.withColumn("reason", reason).drop("copies"))
 
 

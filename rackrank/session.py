@@ -28,7 +28,7 @@ FACTOR_PARTNERS = Setting("spark.rackrank.factorPartners", 1_000_000)
 # The most ids that are copied to every task in order to pick out their rows without a shuffle.
 BROADCAST_IDS = Setting("spark.rackrank.broadcastIds", 1_000_000)
 
-# The largest model that is copied to every Python worker. Larger ones are joined by shuffle.
+# The largest model or table of vectors that is broadcast. Larger ones are joined by shuffle.
 MODEL_BROADCAST_BYTES = Setting("spark.rackrank.modelBroadcastBytes", 128 << 20)
 
 # The most vector data, per side, that one task of a shuffled vector search holds.

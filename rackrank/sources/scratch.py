@@ -52,7 +52,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     folder = fresh_folder(frame.sparkSession, "step")
     if any(kind in ("array<float>", "array<double>") for _, kind in frame.dtypes):
-        return frame.checkpoint()
+        return _of_unknown_size(frame).checkpoint()
     _made_in_scope.get([]).append(folder)
     return store(frame, folder)
 
@@ -72,3 +72,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for folder in made:
             fs, path = filesystem.locate(spark, folder)
             fs.delete(path, True)
+
+
+def _of_unknown_size(frame: DataFrame) -> DataFrame:
+    """The same rows, without the planner's guess at their size.
+
+    The guess takes an array for a single value and would carry over to a checkpoint, so a huge
+    table of embeddings could be broadcast. An RDD has no known size, even an empty one.
+    """
+    spark = frame.sparkSession
+    return frame.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), frame.schema))

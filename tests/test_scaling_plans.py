@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rackrank.operators.partitioning import heavy_keys, lookup
+from rackrank.operators.partitioning import broadcast_if_small, heavy_keys, lookup
 from rackrank.operators.sequences import in_sequence, latest_purchases
 from rackrank.plans import backtests, profiling, trending
 from rackrank.plans.workspace import Workspace
-from rackrank.session import HEAVY_GROUP_ROWS
+from rackrank.session import HEAVY_GROUP_ROWS, MODEL_BROADCAST_BYTES
+from rackrank.sources.scratch import materialize
 from tests.support import with_settings
 
 ROWS = 60_000
@@ -60,6 +61,14 @@ def test_recent_purchases_are_cut_before_the_shuffle(skewed_log):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(100_000, False), (1_000_000, True)])
+def test_vectors_are_broadcast_by_their_counted_size_not_by_a_guess(spark, limit, broadcast):
+    session = with_settings(spark, {MODEL_BROADCAST_BYTES.key: limit})
+    vectors = materialize(session.range(100).selectExpr("id", "array_repeat(1d, 512) AS vector"))
+    joined = session.range(10).join(broadcast_if_small(vectors, 512), "id", "left")
+    assert ("Broadcast" in plan_of(joined)) == broadcast
+
+
 def test_only_the_needed_columns_and_rows_are_scanned(spark, sample):
     verbose = with_settings(spark, {"spark.sql.maxMetadataStringLength": 500})
     plan = plan_of(Workspace(verbose, sample).log())
