@@ -21,6 +21,11 @@ def epoch_seconds(day: Column | str) -> Column:
     return F.unix_date(day).cast("double") * SECONDS_PER_DAY
 
 
+def day_of_epoch_seconds(seconds: Column) -> Column:
+    """The inverse of :func:`epoch_seconds`."""
+    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+
+
 def week_ending(day: Column | str) -> Column:
     """The Tuesday on or after ``day``."""
     return F.next_day(F.date_sub(day, 1), "TUE")

@@ -12,16 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackrank.functions.calendar import day_of_epoch_seconds
 from rackrank.functions.text import named, plain_decimal
-from rackrank.sources.csv_files import find_layouts, read_fields, write_csv
+from rackrank.sources.csv_files import find_layouts, read_csv, read_fields, write_csv
 from rackrank.sources.schemas import MissingColumnError
 
 LOG_FIELDS = {"customer_id": "token", "article_id": "token", "t_dat": "float"}
 
 
-def write_interactions(
-    frame: DataFrame, path: str, fields: Mapping[str, str] = LOG_FIELDS
-) -> None:
+def write_interactions(frame: DataFrame, path: str, fields: Mapping[str, str] = LOG_FIELDS) -> None:
     """Write the ``fields`` of ``frame`` in its row order, replacing earlier output."""
     columns = [_to_text(named(name), kind).alias(f"{name}:{kind}") for name, kind in fields.items()]
     write_csv(frame.select(*columns), path, sep="\t")
@@ -47,6 +46,19 @@ def read_interactions(
     return reduce(DataFrame.unionByName, parts)
 
 
+def read_as_purchases(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Read interactions as the purchase columns ``types``, with ``row_no`` in file order."""
+    stored = {}
+    for name, kind in types.items():
+        if kind in ("date", "double"):
+            stored[f"{name}:float"] = "double"
+        else:
+            stored[name if name == "row_no" else f"{name}:token"] = kind
+    records = read_csv(spark, path, stored, sep="\t", position="row_no").toDF(*types)
+    dates = [name for name, kind in types.items() if kind == "date"]
+    return records.withColumns({name: day_of_epoch_seconds(F.col(name)) for name in dates})
+
+
 def _to_text(value: Column, kind: str) -> Column:
     if kind.endswith("_seq"):
         element = kind.removesuffix("_seq")

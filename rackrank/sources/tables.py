@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rackrank.sources import filesystem
 from rackrank.sources.csv_files import read_csv
 from rackrank.sources.image_folder import list_files, load_files
+from rackrank.sources.interaction_files import read_as_purchases
 from rackrank.sources.schemas import EMBEDDING_WIDTH, TABLES, MissingColumnError, ddl
 from rackrank.sources.wide_tables import narrowed, wide_types
 
 IMAGE_FOLDER = "images"
+INTERACTION_SUFFIX = ".inter"
 
 # By default a stream ignores a new file that is dated over a week before the newest one.
 ANY_FILE_AGE = "36500d"
@@ -62,7 +64,7 @@ def read_table(
     """Read ``columns`` of a source table, by default all, with their declared types.
 
     CSV without a ``row_no`` column is numbered in file order. Embeddings in CSV have one column per
-    value.
+    value. Purchases at a path that ends in ``.inter`` are read as interaction files.
     """
     types = {column: TABLES[name][column] for column in columns or TABLES[name]}
     sources = TablePaths.of(data_dir)
@@ -73,6 +75,8 @@ def read_table(
     if is_csv(path):
         in_header = {sources.headers.get(column, column): kind for column, kind in types.items()}
         return read_csv(spark, path, in_header, position="row_no").toDF(*types)
+    if name == "purchases" and path.endswith(INTERACTION_SUFFIX):
+        return read_as_purchases(spark, path, types)
     if name == "article_images" and posixpath.basename(path) == IMAGE_FOLDER:
         root = posixpath.dirname(path)
         files = list_files(spark, root, below=IMAGE_FOLDER)

@@ -16,7 +16,6 @@ from rackrank.operators.frames import concurrently
 from rackrank.plans import backtests_sql, learned_models, next_item
 from rackrank.plans.feature_ranking import feature_ranker
 from rackrank.plans.workspace import Workspace
-from rackrank.sources.list_files import read_lists
 from rackrank.sources.tables import TablePaths
 from tests.awkward_data import BULK_ACCOUNT
 from tests.support import as_table, close, day, report_of, rows_of, run_sql, table_rows, timelines
@@ -104,8 +103,15 @@ class TestArchitecture:
 def test_network_lists_beat_the_best_sellers(spark, larger_sample, tmp_path):
     lists = lists_of(learned_models.sequential_recommendations(spark, larger_sample, tmp_path))
     assert gain_over_best_sellers(lists, larger_sample) >= 1.5
-    written = rows_of(read_lists(spark, str(tmp_path / "model_lists.csv")))
-    assert {customer: list(map(int, text.split())) for customer, text in written} == lists
+
+    written = str(tmp_path / "model_lists.csv")
+    blended = next_item.blended_recommendations(spark, larger_sample, model_lists_path=written)
+    from_model = rows_of(blended.where("list_source = 'model'"))
+    assert {customer: list(map(int, text.split())) for customer, text, _ in from_model} == lists
+
+    saved = str(tmp_path / "network")
+    served = lists_of(next_item.next_item_recommendations(spark, larger_sample, network_path=saved))
+    assert served.keys() == timelines(larger_sample).keys()
 
 
 @pytest.mark.side_by_side

@@ -7,6 +7,8 @@ from rackrank.operators.encoding import Codebook
 from rackrank.operators.frames import literal_frame
 from rackrank.operators.scaling import Scale
 from rackrank.plans import articles, customers, customers_sql, transactions, transactions_sql
+from rackrank.plans.workspace import Workspace
+from rackrank.sources.tables import TablePaths
 from tests.support import assert_same, close, file_lines, rows_of, run_sql, table_rows
 
 NAN = float("nan")
@@ -62,9 +64,16 @@ def test_later_jobs_work_from_the_stored_outputs_of_earlier_ones(crowded, awkwar
     log = str(tmp_path / transactions.PREPARED_LOG)
     exported = transactions.export_interaction_file(crowded, awkward, tmp_path, prepared_path=log)
     assert_same(exported, run_sql(awkward, transactions_sql.EXPORT_INTERACTION_FILE))
-    written = [line for lines in file_lines(tmp_path / "interactions") for line in lines[1:]]
+    interactions = tmp_path / transactions.INTERACTIONS
+    written = [line for lines in file_lines(interactions) for line in lines[1:]]
     assert written == [f"{row[2]}\t{row[3]}\t{row[1]}" for row in rows_of(prepared)]
 
+    as_log = Workspace(crowded, TablePaths(awkward, {"purchases": interactions})).ordered_log()
+    dates = {row["row_no"]: row["t_dat"] for row in table_rows(awkward, "purchases")}
+    assert rows_of(as_log) == [
+        (place, dates[row[0]], str(row[2]), row[3]) for place, row in enumerate(rows_of(prepared))
+    ]
+
 
 def test_strict_mode_refuses_an_unknown_customer(spark, awkward, tmp_path):
     with pytest.raises(transactions.UnknownCustomerError):
