@@ -62,9 +62,7 @@ def broadcast_if_small(vectors: DataFrame, values_per_row: int) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep all cores busy. A cluster may grow, so there its settings count too."""
     cores = spark.sparkContext.defaultParallelism
-    if is_local(spark):
-        return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores if is_local(spark) else max(cores, _shuffle_partitions(spark))
 
 
 def spread(frame: DataFrame, rows: int, rows_per_task: int) -> DataFrame:
@@ -77,9 +75,18 @@ def spread_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`spread` for an unknown number of rows, each with its own ``keys``.
 
     Spark merges partitions by their bytes, which would leave much computing to a few tasks. It
-    does not merge those whose number was asked for.
+    does not merge those whose number was asked for, but it drops the request altogether if an
+    earlier shuffle has the same keys and number. So the session's own number is avoided.
     """
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    tasks = task_count(frame.sparkSession)
+    is_default = tasks == _shuffle_partitions(frame.sparkSession)
+    return frame.repartition(2 * tasks if is_default else tasks, *keys)
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a table that has too few splits to keep the cores busy. Others are not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def meet_in_tasks(left: DataFrame, right: DataFrame, task: str, tasks: int) -> PandasCogroupedOps:
@@ -91,3 +98,7 @@ def meet_in_tasks(left: DataFrame, right: DataFrame, task: str, tasks: int) -> P
         return side.toDF(*side.columns).repartitionById(tasks, task).groupBy(task)
 
     return grouped(left).cogroup(grouped(right))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from rackrank.plans.workspace import Workspace
 LINEAR_FOLDS = 10
 TREE_FOLDS = 100
 
+Models = TypeVar("Models", LinearModels, TreeModels)
+
 
 @dataclass(frozen=True)
 class KnownAges:
@@ -43,7 +47,7 @@ class KnownAges:
     def fold(self, folds: int) -> Column:
         return contiguous_fold(F.col("row_index"), self.count, folds)
 
-    def cross_validate(self, kind: type[LinearModels] | type[TreeModels], folds: int):
+    def cross_validate(self, kind: type[Models], folds: int) -> tuple[Models, DataFrame]:
         """The models fitted without each fold, and their scores on it."""
         folded = self.rows.withColumn("fold", self.fold(folds))
         cells = training_cells(folded, MODEL_FIELDS, "age", min(folds, self.count))
@@ -89,7 +93,7 @@ def age_imputation_study(
     known = KnownAges.load(work)
     methods = {"linear": (LinearModels, LINEAR_FOLDS), "tree": (TreeModels, TREE_FOLDS)}
     results = concurrently(
-        spark, *(lambda each=each: known.cross_validate(*each) for each in methods.values())
+        spark, *(partial(known.cross_validate, *each) for each in methods.values())
     )
     labelled = (
         scores.withColumn("method", F.lit(method)) for method, (_, scores) in zip(methods, results)

@@ -17,6 +17,7 @@ from rackrank.sources.till_exports import PurchaseStore
 from rackrank.sources.versioned_table import KeyedTable
 
 WEEK_KEY = ["week_end", "article_id"]
+LIST_SCHEMA = "customer_id string, article_ids array<bigint>"
 
 
 class WeeklySalesStore:
@@ -98,8 +99,7 @@ def override_merge(
     ``inserted``, ``replaced``, ``unchanged``, or ``kept`` if there is no new list.
     """
     work = Workspace(spark, data_dir, output_dir)
-    schema = "customer_id string, article_ids array<bigint>"
-    table = KeyedTable(spark, work.path("personal_lists"), schema, ["customer_id"])
+    table = KeyedTable(spark, work.path("personal_lists"), LIST_SCHEMA, ["customer_id"])
     log = work.log()
     trend = TrendModel.fit(log)
 

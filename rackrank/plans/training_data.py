@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def model_vocabulary(
     def stored_vocabulary(field: str) -> DataFrame:
         return work.save(vocabulary(log, field), f"{field}_vocabulary")
 
-    stored = concurrently(spark, *(lambda f=field: stored_vocabulary(f) for field in ORDINALS))
+    stored = concurrently(spark, *(partial(stored_vocabulary, field) for field in ORDINALS))
     for (field, ordinal), words in zip(ORDINALS.items(), stored):
         dictionary = words.withColumnRenamed("ordinal", ordinal)
         encoded = translate_ids(encoded, dictionary, field, ordinal)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rackrank.functions.calendar import parse_date
 from rackrank.functions.text import named
+from rackrank.operators.frames import union_all
 from rackrank.operators.numbering import number_rows
 from rackrank.sources import filesystem
 from rackrank.sources.outputs import replacing_writer
@@ -139,7 +139,7 @@ def read_csv(
             spark, layout.paths, layout.columns, sep=sep, multi_line=layout.multi_line
         )
         parts.append(fields.select(*columns))
-    records = reduce(DataFrame.unionByName, parts)
+    records = union_all(parts)
     if numbered:
         records = number_rows(records, ["_place"], position)
     return records.select(*map(named, types))

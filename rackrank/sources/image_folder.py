@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator
-from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackrank.operators.frames import union_all
 from rackrank.operators.partitioning import spread
 from rackrank.sources import filesystem
 from rackrank.sources.scratch import materialize
@@ -56,7 +56,7 @@ def list_files(spark: SparkSession, root: str, *, below: str = "") -> DataFrame:
         folders = levels[-1].where("NOT is_file").select("path")
         waiting = folders.count()
     return (
-        reduce(DataFrame.unionByName, levels)
+        union_all(levels)
         .where("is_file")
         .select(
             F.col("path").alias("image_path"),

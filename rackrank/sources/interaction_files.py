@@ -7,13 +7,13 @@ space-separated sequences ``token_seq`` and ``float_seq``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackrank.functions.calendar import day_of_epoch_seconds
 from rackrank.functions.text import named, plain_decimal
+from rackrank.operators.frames import union_all
 from rackrank.sources.csv_files import find_layouts, read_csv, read_fields, write_csv
 from rackrank.sources.schemas import MissingColumnError
 
@@ -43,7 +43,7 @@ def read_interactions(
         parts.append(text.select(*columns))
     if not parts:
         raise MissingColumnError(path, list(required))
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def read_as_purchases(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:

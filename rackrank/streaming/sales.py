@@ -9,13 +9,16 @@ from rackrank.functions.calendar import week_ending
 from rackrank.functions.numbers import count_rows, total
 from rackrank.models.trend import LIST_LENGTH, TrendModel, top_trending, weekly_units
 from rackrank.operators.sequences import complete_purchases
-from rackrank.plans.incremental import WEEK_KEY
+from rackrank.plans.incremental import LIST_SCHEMA, WEEK_KEY
 from rackrank.sources import filesystem
 from rackrank.sources.scratch import materialize
 from rackrank.sources.versioned_table import KeyedTable, VersionedTable
 from rackrank.streaming.runner import StreamWorkspace
 
-LIST_SCHEMA = "customer_id string, article_ids array<bigint>"
+WEEKLY_SCHEMA = "week_end date, article_id bigint, units bigint"
+TREND_SCHEMA = "article_id bigint, weeks_sold bigint, latest struct<week_end date, units bigint>"
+PUBLISHED_SCHEMA = "rank int, article_id bigint, trend_score bigint"
+HITS_SCHEMA = "t_dat date, purchase_count bigint, listed_count bigint, hit_rate double"
 
 
 def stream_weekly_sales(
@@ -28,8 +31,7 @@ def stream_weekly_sales(
 ) -> DataFrame:
     """Keep the table ``weekly_sales`` current. A late purchase counts in the week of its date."""
     work = StreamWorkspace(spark, data_dir, output_dir)
-    schema = "week_end date, article_id bigint, units bigint"
-    weekly = KeyedTable(spark, work.path("weekly_sales"), schema, WEEK_KEY)
+    weekly = KeyedTable(spark, work.path("weekly_sales"), WEEKLY_SCHEMA, WEEK_KEY)
     counts = weekly_units(complete_purchases(work.stream("purchases", files_per_batch)))
     # A replayed batch is written again, which is harmless. Skipping it would leave it unread, and
     # then Spark would not update the running counts.
@@ -52,10 +54,8 @@ def stream_trending_top(
     a batch never goes back over the weekly history.
     """
     work = StreamWorkspace(spark, data_dir, output_dir)
-    schema = "article_id bigint, weeks_sold bigint, latest struct<week_end date, units bigint>"
-    trends = KeyedTable(spark, work.path("article_trends"), schema, ["article_id"])
-    schema = "rank int, article_id bigint, trend_score bigint"
-    published = VersionedTable(spark, work.path("trending"), schema)
+    trends = KeyedTable(spark, work.path("article_trends"), TREND_SCHEMA, ["article_id"])
+    published = VersionedTable(spark, work.path("trending"), PUBLISHED_SCHEMA)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         changes = materialize(
@@ -99,8 +99,7 @@ def stream_list_hits(
     work = StreamWorkspace(spark, data_dir, output_dir)
     week_end, lists = _served_lists(work)
     counts = ("purchase_count", "listed_count")
-    schema = "t_dat date, purchase_count bigint, listed_count bigint, hit_rate double"
-    daily = KeyedTable(spark, work.path("daily_hits"), schema, ["t_dat"])
+    daily = KeyedTable(spark, work.path("daily_hits"), HITS_SCHEMA, ["t_dat"])
 
     def add_hits(purchases: DataFrame, batch_id: int) -> None:
         bought = purchases.groupBy("t_dat", "customer_id", "article_id").count()
