@@ -16,6 +16,9 @@ MAX_HEAVY_KEYS = 10_000
 # How many rows of a group that is just heavy the size estimate expects to see.
 PROBES_PER_HEAVY_GROUP = 200
 
+# Several tasks per core even out slow ones, and limit what a lost executor has to redo.
+TASK_WAVES = 4
+
 
 def heavy_keys(frame: DataFrame, key: str) -> list:
     """The non-null values of ``key`` whose groups are too large for one task.
@@ -89,6 +92,14 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def in_few_tasks(scan: DataFrame) -> DataFrame:
+    """Let each task read many splits, for aggregates that emit a whole sketch per task.
+
+    The number of sketches to merge then follows the size of the cluster, not that of the data.
+    """
+    return scan.coalesce(TASK_WAVES * task_count(scan.sparkSession))
+
+
 def meet_in_tasks(left: DataFrame, right: DataFrame, task: str, tasks: int) -> PandasCogroupedOps:
     """Cogroup two frames by the int column ``task``, each value of which gets its own task."""
 

@@ -14,6 +14,7 @@ from rackrank.functions.missing import finite_or_null
 from rackrank.functions.numbers import count_rows, total
 from rackrank.functions.text import named
 from rackrank.operators.frames import literal_frame
+from rackrank.operators.partitioning import in_few_tasks
 
 # 2^14 registers give a standard error of about 0.8%.
 SKETCH_PRECISION = 14
@@ -86,7 +87,7 @@ def estimate_profile(table: DataFrame) -> DataFrame:
         nulls = F.count_if(value.isNull())
         estimate = F.hll_sketch_estimate(distinct_sketch(value)) + (nulls > 0).cast("bigint")
         figures[name] = [nulls.alias("null_count"), estimate.alias("distinct_estimate")]
-    return _per_column(table, figures)
+    return _per_column(in_few_tasks(table), figures)
 
 
 def distinct_sketch(value: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rackrank.functions.calendar import DAYS_PER_WEEK, week_ending
 from rackrank.functions.missing import is_finite
 from rackrank.functions.numbers import count_rows
+from rackrank.operators.partitioning import in_few_tasks
 from rackrank.operators.profiling import distinct_sketch
 from rackrank.plans.workspace import Workspace
 
@@ -20,7 +21,7 @@ def approx_weekly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The log is read once, into a sketch per week. The longer spans merge those few sketches.
     """
-    log = Workspace(spark, data_dir).log()
+    log = in_few_tasks(Workspace(spark, data_dir).log())
     weeks = log.groupBy(week_ending("t_dat").alias("week_end")).agg(
         count_rows().alias("units"), distinct_sketch(F.col("customer_id")).alias("buyers")
     )
@@ -46,7 +47,8 @@ def approx_price_quantiles(
     work = Workspace(spark, data_dir)
     group = "product_group_name"
     priced = work.table("purchases", "article_id", "price").where(is_finite(F.col("price")))
-    grouped = priced.join(work.table("articles", "article_id", group).dropna(), "article_id")
+    articles = work.table("articles", "article_id", group).dropna()
+    grouped = in_few_tasks(priced).join(articles, "article_id")
     prices = F.percentile_approx("price", [each / 100 for each in percents], round(1 / rank_error))
     return (
         grouped.groupBy(group)
@@ -63,7 +65,7 @@ def approx_bestsellers(spark: SparkSession, data_dir: str, *, share: float = 0.0
     A frequent-items sketch with ``20 / share`` counters is off by less than a fifth of ``share``,
     so a cut at three quarters of it separates the two.
     """
-    log = Workspace(spark, data_dir).log()
+    log = in_few_tasks(Workspace(spark, data_dir).log())
     reported, counters = math.ceil(2 / share), math.ceil(20 / share)
     leaders = F.call_function("approx_top_k", F.col("article_id"), F.lit(reported), F.lit(counters))
     return (
