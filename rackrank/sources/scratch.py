@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -43,18 +43,19 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return filesystem.join(shared_root(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` once and cut its lineage. Unlike a cache, this survives lost executors.
 
     Parquet lets each reader prune columns and tells the planner the true size, so that a table is
     broadcast only when it really is small. But it encodes an embedding value by value, so frames
-    with embeddings go to a reliable checkpoint, which copies whole rows.
+    with embeddings go to a reliable checkpoint, which copies whole rows. ``options`` are those of
+    the Parquet writer.
     """
     folder = fresh_folder(frame.sparkSession, "step")
     if any(kind in ("array<float>", "array<double>") for _, kind in frame.dtypes):
         return _of_unknown_size(frame).checkpoint()
     _made_in_scope.get([]).append(folder)
-    return store(frame, folder)
+    return store(frame, folder, options)
 
 
 @contextmanager
