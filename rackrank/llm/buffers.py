@@ -8,23 +8,40 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are many times the size of their text, so texts are taken about this much at a time.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that calls ``compute`` on the :func:`chunks` of a text column."""
+    """A column function that calls ``compute`` on the :func:`chunks` of a text column.
+
+    Bytes that are not valid UTF-8 are replaced by U+FFFD first.
+    """
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(compute, chunks(texts, chunk_bytes))
 
-    return F.arrow_udf(over_batches, returns)
+    function = F.arrow_udf(over_batches, returns)
+    return lambda text: function(F.make_valid_utf8(text))
+
+
+def once_per_worker(spark: SparkSession, value: object, build: Callable) -> Callable:
+    """A getter of ``build(value)``, which each Python worker builds once and keeps between tasks."""
+    shared = spark.sparkContext.broadcast({"value": value})
+
+    def get():
+        slot = shared.value
+        if "built" not in slot:
+            slot["built"] = build(slot["value"])
+        return slot["built"]
+
+    return get
 
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:

@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackrank.llm.byte_bpe import ByteBpe
 from rackrank.llm.licenses import scan_licenses
+from rackrank.llm.minhash import MinHash
+from rackrank.llm.mixing import PLAN_COLUMNS, plan_mix, word_count
+from rackrank.llm.near_duplicates import find_near_duplicates
+from rackrank.llm.pii import SpanClassifier
+from rackrank.llm.pii_kinds import KINDS
+from rackrank.llm.quality_classifier import fit_quality_classifier
 from rackrank.llm.quality_rules import judge_documents
-from rackrank.llm.tables import read_texts
+from rackrank.llm.tables import read_corpus_table, read_texts, tokenizer_file
+from rackrank.llm.token_files import read_token_files, write_token_files
+from rackrank.sources.scratch import fresh_folder
+
+BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
+
+# The sources' weights, repeating in ascending order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +53,71 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "quality",
     )
+
+
+def byte_bpe(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
+    vocabulary = ByteBpe.from_ranks(spark, tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
+    encoded = vocabulary.encode(read_texts(spark, data_dir), offsets=False, round_trip=True)
+    listed = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources by ``SOURCE_WEIGHTS`` takes."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    sized = documents.select("doc_id", "source", word_count().alias("size"))
+    return plan_mix(sized, SOURCE_WEIGHTS, F.col("size")).select("doc_id", *PLAN_COLUMNS, "source")
+
+
+def token_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write all documents as token files, and read back each one's place, length and checksum."""
+    folder = output_dir or fresh_folder(spark, "tokens")
+    tokenizer = tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_dir)
+    write_token_files(read_texts(spark, data_dir), folder, tokenizer, END_ID)
+    stored = read_token_files(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score from a classifier fitted to the corpus, and whether it stays."""
+    documents = read_texts(spark, data_dir)
+    classified = fit_quality_classifier(documents).classify(documents)
+    return classified.select("doc_id", "kept", "score", "weak_label")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those of base kinds."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(entries, ",")
+
+    def count_of(kind: str) -> Column:
+        of_kind = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    documents = read_texts(spark, data_dir)
+    found = SpanClassifier.fit(documents).find(documents)
+    return found.select(
+        "doc_id",
+        *(count_of(kind.name) for kind in KINDS if kind.is_base),
+        F.sha2(listed(F.filter("spans", lambda span: span["is_base"])), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those whose two-word shingles agree by 80% or more."""
+    return find_near_duplicates(read_texts(spark, data_dir), MinHash(shingle_words=2))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from rackrank.sources import filesystem
 # A table of a few files that is smaller than this is dealt over all cores after it is read.
 SMALL_TABLE_BYTES = 256 << 20
 
+MAX_VOCABULARY_BYTES = 64 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name``. Only one that would leave most cores idle is shuffled."""
@@ -33,3 +36,10 @@ def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def read_vocabulary_file(path: str) -> bytes:
+    """A local file that is small enough to be sent to every worker."""
+    if os.path.getsize(path) > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{path} is too large for a vocabulary")
+    return Path(path).read_bytes()
