@@ -82,7 +82,7 @@ def license_spans(
     texts = documents.select(row_key().alias("key"), "doc_id", _words(text_or_empty()))
     grams = _rolling_grams(texts.withColumn("width", F.explode(F.lit(widths))))
     # Written as an equality, this check would become a join key and be computed for every gram.
-    same_words = F.array_contains(F.array("template_gram"), _gram_words())
+    same_words = F.array_contains(F.array("template_gram"), F.col("gram"))
     hits = grams.join(index, "gram_hash").where(same_words)
 
     match = ["key", "doc_id", "template", "label", "is_base", "length"]
@@ -124,16 +124,13 @@ def _words(text: Column) -> Column:
 
 
 def _rolling_grams(texts: DataFrame) -> DataFrame:
-    """A row with ``place`` and ``gram_hash`` for each run of ``width`` of the ``words``."""
+    """A row with ``place``, ``gram`` and ``gram_hash`` for each run of ``width`` of the ``words``."""
     place, width = F.col("place"), F.col("width")
     last = F.size("words") - width
     placed = texts.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     members = (F.when(width > n, F.get("words", place + n)) for n in range(GRAM_WORDS))
-    return placed.withColumn("gram_hash", F.xxhash64(*members))
-
-
-def _gram_words() -> Column:
-    return F.slice("words", F.col("place") + 1, F.col("width"))
+    gram = {"gram_hash": F.xxhash64(*members), "gram": F.slice("words", place + 1, width)}
+    return placed.withColumns(gram).drop("words")
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
@@ -147,14 +144,14 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
         for number, template in enumerate(templates)
     )
     table = spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
-    grams = _rolling_grams(table.withColumn("width", F.least(F.size("words"), F.lit(GRAM_WORDS))))
-    return grams.select(
+    sizes = {"length": F.size("words"), "width": F.least(F.size("words"), F.lit(GRAM_WORDS))}
+    return _rolling_grams(table.withColumns(sizes)).select(
         "gram_hash",
         "template",
         "label",
         "is_base",
-        F.size("words").alias("length"),
+        "length",
         F.col("place").alias("template_place"),
-        _gram_words().alias("template_gram"),
+        F.col("gram").alias("template_gram"),
         F.sequence("place", F.col("place") + F.col("width") - 1).alias("template_words"),
     )
