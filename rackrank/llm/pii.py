@@ -28,8 +28,12 @@ CONTEXT_CHARS = 40
 LENGTH_CLASSES = 4
 NEWTON_STEPS = 25
 
-# The classifier is drawn towards the label model's own weights as strongly as by this many spans.
-RIDGE = 10.0
+# The classifier has a weight for each labeller's no, abstention and yes.
+VOTE_WEIGHTS = 3 * len(LABELLERS)
+
+# It is drawn towards a cautious share of the label model's weights, as strongly as by this many spans.
+# So it can also judge combinations of votes that its corpus did not have.
+CAUTION, RIDGE = 0.5, 10.0
 
 UTF32_MARK = b"\x00\x00\xfe\xff"
 
@@ -46,7 +50,7 @@ class SpanClassifier:
     kinds: Sequence[Kind]
     label_model: LabelModel
     weights: np.ndarray
-    min_probability: float = 0.55
+    min_probability: float = 0.5
 
     @classmethod
     def fit(cls, documents: DataFrame, kinds: Sequence[Kind] = KINDS) -> SpanClassifier:
@@ -55,15 +59,16 @@ class SpanClassifier:
         tallies = sorted(candidates.groupBy("votes", "indicators").count().collect())
         model = fit_label_model(LABELLERS, [(votes, n) for votes, _, n in tallies], ASSUMED)
 
-        features = np.zeros((len(tallies), len(LABELLERS) + len(kinds) + LENGTH_CLASSES + 2))
-        for row, (votes, indicators, _) in zip(features, tallies):
-            row[: len(votes)], row[indicators] = votes, 1
+        votes = np.array([row.votes for row in tallies], int).reshape(-1, len(LABELLERS))
+        features = np.zeros((len(tallies), VOTE_WEIGHTS + len(kinds) + LENGTH_CLASSES + 2))
+        for row, own_votes, tally in zip(features, votes, tallies):
+            row[np.arange(1, VOTE_WEIGHTS, 3) + own_votes] = row[tally.indicators] = 1
         anchor = np.zeros(features.shape[1])
-        anchor[: len(LABELLERS)] = (model.yes_weights - model.no_weights) / 2
-        anchor[len(LABELLERS) :][: len(kinds)] = model.prior_log_odds
-        labels = model.posteriors(features[:, : len(LABELLERS)])
+        anchor[0:VOTE_WEIGHTS:3], anchor[2:VOTE_WEIGHTS:3] = model.no_weights, model.yes_weights
+        anchor[VOTE_WEIGHTS : VOTE_WEIGHTS + len(kinds)] = model.prior_log_odds
         counts = np.array([n for _, _, n in tallies], float)
-        return cls(kinds, model, _fit_logistic(features, labels, counts, anchor))
+        weights = _fit_logistic(features, model.posteriors(votes), counts, CAUTION * anchor)
+        return cls(kinds, model, weights)
 
     def find(self, documents: DataFrame) -> DataFrame:
         """Add ``spans``, the :meth:`spans` of ``text``."""
@@ -82,20 +87,22 @@ class SpanClassifier:
         """An array of ``kind, start, end, is_base, probability``, by start and then order of kinds.
 
         Positions count code points, and ends are exclusive. It holds every base candidate that passes
-        its check, and the others that the classifier accepts unless they lie within an earlier span.
+        its check. Another needs a vote in favour and the classifier's consent, and must not lie within
+        an earlier span.
         """
         names, weights = F.lit([kind.name for kind in self.kinds]), F.lit(self.weights.tolist())
         base_flags = F.lit([kind.is_base for kind in self.kinds])
 
         def judged(candidate: Column) -> Column:
             terms = F.concat(
-                F.transform(candidate["votes"], lambda vote, i: vote * F.get(weights, i)),
+                F.transform(candidate["votes"], lambda vote, i: F.get(weights, 3 * i + vote + 1)),
                 F.transform(candidate["indicators"], lambda place: F.get(weights, place)),
             )
             probability = logistic(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b))
             is_base = F.get(base_flags, candidate["rank"])
             passed = candidate["votes"][LABELLERS.index("check")] > 0
-            accepted = F.when(is_base, passed).otherwise(probability >= self.min_probability)
+            is_likely = (probability >= self.min_probability) & (F.array_max(candidate["votes"]) > 0)
+            accepted = F.when(is_base, passed).otherwise(is_likely)
             span = F.struct(
                 F.get(names, candidate["rank"]).alias("kind"),
                 candidate["start"].alias("start"),
