@@ -16,15 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackrank.functions.numbers import count_rows
-from rackrank.operators.frames import union_all
 from rackrank.operators.partitioning import lookup
 from rackrank.sources.scratch import materialize
 
 # The largest design matrix, in cells times levels, that one task solves directly.
 MAX_DESIGN_ENTRIES = 4_000_000
 
-# Backfitting has converged once a sweep moves no level by more than this share of the label's size.
-BACKFITTING_TOLERANCE = 1e-9
+# Conjugate gradients stop once the gradient is this small a share of the sum of the labels' sizes.
+GRADIENT_TOLERANCE = 1e-12
+MAX_GRADIENT_STEPS = 1000
 
 COEFFICIENT_SCHEMA = "fold int, feature string, level string, coefficient double"
 
@@ -102,13 +102,13 @@ class LinearModels:
     def fit(
         cls, cells: DataFrame, features: Sequence[str], max_entries: int = MAX_DESIGN_ENTRIES
     ) -> LinearModels:
-        """Solve each fold in a task if its design matrix is small, and by joins if it is not."""
+        """Solve each fold in a task if its design matrix is small, and else, alike, by joins."""
         features = tuple(features)
         cells = materialize(cells)
         distinct = cells.select(*features).distinct()
         cell_count, *levels = distinct.agg(count_rows(), *map(F.count_distinct, features)).first()
         if cell_count * sum(levels) > max_entries:
-            return cls(features, materialize(_solve_by_backfitting(cells, features)))
+            return cls(features, materialize(_solve_by_joins(cells, features)))
         solved = cells.groupBy("fold").applyInPandas(
             lambda fold: _solve_directly(fold, features), COEFFICIENT_SCHEMA
         )
@@ -152,40 +152,53 @@ def _solve_directly(cells: pd.DataFrame, features: Sequence[str]) -> pd.DataFram
     return solved.assign(fold=cells["fold"].iloc[0], coefficient=[intercept, *effects])
 
 
-def _solve_by_backfitting(cells: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Solve all folds at once: each feature in turn takes up the mean residual of its levels.
+def _solve_by_joins(cells: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Solve all folds at once, by conjugate gradients on the centred normal equations.
 
-    The effects are then centred within each feature. That gives the smallest coefficients whenever
-    any two levels are linked by some chain of cells, and an equally good fit otherwise.
+    Started from zero, they never leave the row space of the design, so among equally good fits they
+    reach the one with the smallest norm. Only a few sums per fold are collected.
     """
-    effects = {feature: f"_effect_{number}" for number, feature in enumerate(features)}
-    start = {name: F.lit(0.0) for name in effects.values()}
-    state = cells.withColumns({"residual": F.col("total") / F.col("rows"), **start})
-    moved = size = state.agg(F.max(F.abs("residual"))).first()[0]
-    while moved > BACKFITTING_TOLERANCE * size:
-        state = state.withColumn("moved", F.lit(0.0))
-        for feature, effect in effects.items():
-            mean = F.sum(F.col("residual") * F.col("rows")) / F.sum("rows")
-            steps = state.groupBy("fold", feature).agg(mean.alias("step"))
-            step = F.col("step")
-            changes = {
-                "residual": F.col("residual") - step,
-                effect: F.col(effect) + step,
-                "moved": F.greatest("moved", F.abs(step)),
-            }
-            stepped = lookup(state, steps, ["fold", feature]).withColumns(changes)
-            state = materialize(stepped.drop("step"))
-        moved = state.agg(F.max("moved")).first()[0]
-
-    levels = union_all(
-        state.groupBy("fold", F.lit(feature).alias("feature"), F.col(feature).alias("level")).agg(
-            F.max(effect).alias("effect")
-        )
-        for feature, effect in effects.items()
-    )
-    centres = levels.groupBy("fold", "feature").agg(F.avg("effect").alias("centre"))
-    intercepts = centres.groupBy("fold").agg(F.sum("centre").alias("coefficient"))
-    centred = lookup(levels, centres, ["fold", "feature"]).selectExpr(
-        "fold", "feature", "level", "effect - centre AS coefficient"
+    level, rows = ["fold", "feature", "level"], F.col("rows")
+    named = (F.struct(F.lit(each).alias("feature"), F.col(each).alias("level")) for each in features)
+    entries = cells.select(
+        "fold", F.struct(*features).alias("cell"), "rows", "total", F.inline(F.array(*named))
     )
-    return centred.unionByName(intercepts, allowMissingColumns=True)
+
+    def by_fold(frame: DataFrame, figure: Column) -> dict[int, float]:
+        return dict(frame.groupBy("fold").agg(figure.cast("double")).collect())
+
+    def own(figures: dict[int, float]) -> Column:
+        return F.map_from_arrays(F.lit(list(figures)), F.lit(list(figures.values())))[F.col("fold")]
+
+    mean = own(by_fold(cells, F.sum("total") / F.sum(rows)))
+    enough = by_fold(cells, (GRADIENT_TOLERANCE * F.sum(F.abs("total"))) ** 2)
+    effect, gradient, direction = map(F.col, ("effect", "gradient", "direction"))
+    sums = F.sum(rows).alias("size"), F.sum(F.col("total") - rows * mean).alias("gradient")
+    state = materialize(entries.groupBy(*level).agg(*sums))
+    state = state.withColumns({"effect": F.lit(0.0), "direction": gradient})
+    share = F.col("size") / own(by_fold(cells, F.sum(rows)))
+    squares = by_fold(state, F.sum(gradient**2))
+
+    for _ in range(MAX_GRADIENT_STEPS):
+        squares = {fold: left if left > enough[fold] else 0.0 for fold, left in squares.items()}
+        if not any(squares.values()):
+            break
+        centre = own(by_fold(state, F.sum(share * direction)))
+        change = F.sum(direction).over(Window.partitionBy("fold", "cell")) - centre
+        changed = lookup(entries, state, level).withColumn("change", rows * change)
+        images = changed.groupBy(*level).agg(F.sum("change").alias("image"))
+        state = materialize(state.join(images, level))
+
+        curvature = own(by_fold(state, F.sum(direction * F.col("image"))))
+        step = F.coalesce(F.try_divide(own(squares), curvature), F.lit(0.0))
+        moves = {"effect": effect + step * direction, "gradient": gradient - step * F.col("image")}
+        state = state.withColumns(moves).drop("image")
+        before, squares = squares, by_fold(state, F.sum(gradient**2))
+        carried = F.coalesce(F.try_divide(own(squares), own(before)), F.lit(0.0))
+        state = state.withColumn("direction", gradient + carried * direction)
+    else:
+        raise ArithmeticError(f"the linear model did not converge in {MAX_GRADIENT_STEPS} steps")
+
+    intercepts = state.groupBy("fold").agg((mean - F.sum(share * effect)).alias("coefficient"))
+    effects = state.select(*level, effect.alias("coefficient"))
+    return effects.unionByName(intercepts, allowMissingColumns=True)
