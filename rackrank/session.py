@@ -22,7 +22,7 @@ class Setting:
 # A group with more rows than this is spread over several tasks before it is ordered.
 HEAVY_GROUP_ROWS = Setting("spark.rackrank.heavyGroupRows", 100_000)
 
-# An id paired with more ids than this enters the factor model's solver in several pieces.
+# An id paired with more ids than this has its sums for the factor model formed in several tasks.
 FACTOR_PARTNERS = Setting("spark.rackrank.factorPartners", 1_000_000)
 
 # The most ids that are copied to every task in order to pick out their rows without a shuffle.
@@ -34,6 +34,12 @@ MODEL_BROADCAST_BYTES = Setting("spark.rackrank.modelBroadcastBytes", 128 << 20)
 # The most vector data, per side, that one task of a shuffled vector search holds.
 SEARCH_TILE_BYTES = Setting("spark.rackrank.searchTileBytes", 32 << 20)
 
+# Every task of a vector search holds all centroids, so together they are kept within this size.
+CENTROID_BYTES = Setting("spark.rackrank.centroidBytes", 64 << 20)
+
+# Into how many parts a new keyed table is hashed. Each is read and compacted by itself.
+TABLE_BUCKETS = Setting("spark.rackrank.tableBuckets", 16)
+
 # Without the second setting Spark leaves a hot join key in one task whenever the next step
 # could reuse the join's partitioning.
 SKEW_HANDLING = {

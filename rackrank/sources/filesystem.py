@@ -40,8 +40,20 @@ def list_names(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
     fs, target = locate(spark, path)
-    return fs.getFileStatus(target).getLen()
+    return fs.getContentSummary(target).getLength()
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 file, which may be compressed, or None if it has none."""
+    (fs, target), jvm = locate(spark, path), spark._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(target)
+    stream = codec.createInputStream(fs.open(target)) if codec else fs.open(target)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
 
 
 def qualify(spark: SparkSession, path: str) -> str:

@@ -43,6 +43,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return filesystem.join(shared_root(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`fresh_folder` that is removed when the caller's :func:`scratch_scope` ends."""
+    folder = fresh_folder(spark, label)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
 def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` once and cut its lineage. Unlike a cache, this survives lost executors.
 
@@ -51,10 +58,11 @@ def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> D
     with embeddings go to a reliable checkpoint, which copies whole rows. ``options`` are those of
     the Parquet writer.
     """
-    folder = fresh_folder(frame.sparkSession, "step")
+    folder = scratch_folder(frame.sparkSession, "step")
     if any(kind in ("array<float>", "array<double>") for _, kind in frame.dtypes):
-        return _of_unknown_size(frame).checkpoint()
-    _made_in_scope.get([]).append(folder)
+        stored = _of_unknown_size(frame).checkpoint()
+        _made_in_scope.get([]).append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        return stored
     return store(frame, folder, options)
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackrank.functions.calendar import week_ending
+from rackrank.functions.calendar import date_literal, week_ending
 from rackrank.functions.numbers import count_rows, total
 from rackrank.models.trend import LIST_LENGTH, TrendModel, top_trending, weekly_units
 from rackrank.operators.sequences import complete_purchases
 from rackrank.plans.incremental import LIST_SCHEMA, WEEK_KEY
+from rackrank.plans.workspace import logger
 from rackrank.sources import filesystem
 from rackrank.sources.scratch import materialize
 from rackrank.sources.versioned_table import KeyedTable, VersionedTable
@@ -17,6 +18,7 @@ from rackrank.streaming.runner import StreamWorkspace
 
 WEEKLY_SCHEMA = "week_end date, article_id bigint, units bigint"
 TREND_SCHEMA = "article_id bigint, weeks_sold bigint, latest struct<week_end date, units bigint>"
+SOLD_WEEK_SCHEMA = "week_end date, article_id bigint, first_batch bigint"
 PUBLISHED_SCHEMA = "rank int, article_id bigint, trend_score bigint"
 HITS_SCHEMA = "t_dat date, purchase_count bigint, listed_count bigint, hit_rate double"
 
@@ -51,18 +53,24 @@ def stream_trending_top(
     """Publish the ``k`` trending articles of the latest week in ``trending``, after every batch.
 
     The table ``article_trends`` keeps each article's weeks on sale and its latest week's units, so
-    a batch never goes back over the weekly history.
+    a batch never adds up the weekly history again. ``sold_weeks`` remembers in which batch each week of
+    an article first came, so that a week is counted once, even if its batch is replayed.
     """
     work = StreamWorkspace(spark, data_dir, output_dir)
     trends = KeyedTable(spark, work.path("article_trends"), TREND_SCHEMA, ["article_id"])
+    weeks = KeyedTable(spark, work.path("sold_weeks"), SOLD_WEEK_SCHEMA, WEEK_KEY)
     published = VersionedTable(spark, work.path("trending"), PUBLISHED_SCHEMA)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        changes = materialize(
-            changed.selectExpr(
-                "article_id", "bigint(is_new) AS weeks_sold", "struct(week_end, units) AS latest"
-            )
-        )
+        changed = materialize(changed)
+        recent = F.col("week_end") >= date_literal(changed.agg(F.min("week_end")).first()[0])
+        dated = changed.join(weeks.rows_for(changed, recent), WEEK_KEY, "left")
+        dated = materialize(dated.fillna({"first_batch": batch_id}))
+        is_new = F.col("first_batch") == batch_id
+        weeks.upsert(dated.where(is_new), batch_id)
+
+        latest = F.struct("week_end", "units").alias("latest")
+        changes = dated.select("article_id", is_new.cast("bigint").alias("weeks_sold"), latest)
         both = trends.rows_for(changes).unionByName(changes).groupBy("article_id")
         merged = both.agg(F.sum("weeks_sold"), F.max("latest")).toDF(*changes.columns)
         trends.upsert(merged, batch_id)
@@ -71,15 +79,8 @@ def stream_trending_top(
         scores = selling.withColumn("trend_score", F.col("units") * F.col("weeks_sold"))
         published.replace(top_trending(scores, k), batch_id)
 
-    # In a stream the current time is that of the batch, and stays so when the batch is replayed.
-    # A week is therefore new for an article if all its purchases have the same time.
-    arriving = complete_purchases(work.stream("purchases", files_per_batch))
-    weeks = (
-        arriving.withColumn("seen", F.current_timestamp())
-        .groupBy(week_ending("t_dat").alias("week_end"), "article_id")
-        .agg(count_rows().alias("units"), (F.min("seen") == F.max("seen")).alias("is_new"))
-    )
-    work.run(weeks, publish, follow=follow, mode="update")
+    counts = weekly_units(complete_purchases(work.stream("purchases", files_per_batch)))
+    work.run(counts, publish, follow=follow, mode="update")
     return published.read()
 
 
@@ -94,7 +95,8 @@ def stream_list_hits(
     """Count, day by day, how many of a week's purchases were on the buyer's list.
 
     The first run stores the ``lists`` as they stood before the latest week, which is the week that
-    is monitored from then on. The figures are kept in ``daily_hits``.
+    is monitored from then on. The figures are kept in ``daily_hits``. Purchases of later weeks
+    need other lists, so they are only counted in a warning.
     """
     work = StreamWorkspace(spark, data_dir, output_dir)
     week_end, lists = _served_lists(work)
@@ -102,7 +104,10 @@ def stream_list_hits(
     daily = KeyedTable(spark, work.path("daily_hits"), HITS_SCHEMA, ["t_dat"])
 
     def add_hits(purchases: DataFrame, batch_id: int) -> None:
-        bought = purchases.groupBy("t_dat", "customer_id", "article_id").count()
+        in_week = week_ending("t_dat") == week_end
+        if later := purchases.where(~in_week).count():
+            logger.warning("%d purchases are after the monitored week; use a new output folder", later)
+        bought = purchases.where(in_week).groupBy("t_dat", "customer_id", "article_id").count()
         listed = F.when(F.array_contains("article_ids", F.col("article_id")), F.col("count"))
         added = materialize(
             bought.join(lists, "customer_id")
@@ -115,8 +120,7 @@ def stream_list_hits(
         daily.upsert(totals.withColumn("hit_rate", rate), batch_id)
 
     arriving = complete_purchases(work.stream("purchases", files_per_batch))
-    in_week = week_ending("t_dat") == week_end
-    work.run(arriving.where(in_week), add_hits, follow=follow)
+    work.run(arriving.where(week_ending("t_dat") >= week_end), add_hits, follow=follow)
     return daily.read()
 
 

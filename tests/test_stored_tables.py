@@ -8,14 +8,14 @@ from rackrank.operators.frames import concurrently, literal_frame
 from rackrank.plans import customers, incremental, incremental_sql
 from rackrank.plans.workspace import Workspace
 from rackrank.sources import filesystem, scratch
-from rackrank.sources.versioned_table import AppendTable, KeyedTable
+from rackrank.sources.versioned_table import KEPT_VERSIONS, AppendTable, KeyedTable
 from tests.support import assert_same, day, purchases, rows_of, run_sql, write_tables
 
 SCHEMA = "key string, value int"
 
 
 def test_upserts_are_laid_over_each_other_and_compacted(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_pending=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_pending=2, buckets=1)
     expected = {}
     for value, keys in enumerate(["abc", "b", "bd", "a", "e"]):
         table.upsert(literal_frame(spark, [(key, value) for key in keys], SCHEMA))
@@ -25,6 +25,31 @@ def test_upserts_are_laid_over_each_other_and_compacted(spark, tmp_path):
     assert (reopened.version, len(reopened.folders)) == (5, 2)
 
 
+@pytest.mark.side_by_side
+def test_many_small_upserts_leave_few_folders_and_rewrite_no_large_one(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("sha(string(id)) AS key", "0 AS value")
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=4).replace(rows)
+    first_files = set(tmp_path.rglob("part-*"))
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_pending=3)
+    for value in range(50):
+        table.upsert(literal_frame(spark, [("hot", value)], SCHEMA))
+    in_use = {file for name in table.head().folders for file in (tmp_path / "data" / name).iterdir()}
+    assert first_files <= in_use and len(table.head().folders) <= 4 + 3
+    assert len(list((tmp_path / "data").iterdir())) <= 1 + 2 * (3 + KEPT_VERSIONS)
+    hot = table.rows_for(literal_frame(spark, [("hot",)], "key string"))
+    assert rows_of(hot) == [("hot", 49)] and len(hot.inputFiles()) <= 4
+    assert table.read().count() == 20_001
+
+
+def test_a_scratch_scope_removes_its_checkpoints(spark):
+    with scratch.scratch_scope(spark):
+        vectors = scratch.materialize(spark.range(3).selectExpr("array(1d) AS vector"))
+        assert vectors.count() == 3
+    with pytest.raises(Exception, match="FileNotFound"):
+        vectors.count()
+
+
 def test_a_failed_or_replayed_write_changes_nothing(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     rows = literal_frame(spark, [("a", 1)], SCHEMA)
