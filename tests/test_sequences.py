@@ -76,6 +76,22 @@ def test_activity_filter_follows_a_chain_of_removals(spark):
     assert rows_of(kept.select("customer_id", "article_id")) == core
 
 
+@pytest.mark.side_by_side
+def test_activity_filter_reads_the_log_twice_however_long_the_chain(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    core = [(customer, article) for customer in "ab" for article in (0, 1)]
+    chain = [(f"c{link}", link + end) for link in range(1, 4) for end in (0, 1)]
+    log = log_of(spark, [(day(0), *pair) for pair in core + chain])
+    assert len(keep_active(log.mapInArrow(counted, log.schema), CountRange(2), CountRange(2)).collect()) == 4
+    assert rows_read.value == 2 * len(core + chain)
+
+
 def test_activity_filter_applies_upper_limits(spark):
     pairs = [("bulk", 1), ("bulk", 1), ("bulk", 2), ("a", 1), ("b", 1), ("b", 2)]
     log = log_of(spark, [(day(0), *pair) for pair in pairs])
