@@ -28,12 +28,11 @@ def norm(vector: Column | str) -> Column:
     return F.sqrt(squares)
 
 
-def vector_sum(vector: Column) -> Column:
+def vector_sum(vector: Column, weight: Column | None = None) -> Column:
     """Aggregate equally long arrays value by value. Partial sums are formed before the shuffle."""
-    return vector_to_array(Summarizer.sum(array_to_vector(vector)))
+    return vector_to_array(Summarizer.sum(array_to_vector(vector), weight))
 
 
-def weighted_mean(vector: str, weight: str, width: int) -> Column:
-    """Aggregate short arrays into their weighted mean, with one plain sum per value."""
-    sums = ", ".join(f"sum({vector}[{place}] * double({weight}))" for place in range(width))
-    return F.expr(f"transform(array({sums}), total -> total / sum({weight}))")
+def short_vector_sum(vector: str, width: int) -> Column:
+    """:func:`vector_sum` with one plain sum per value, which is faster for short arrays."""
+    return F.expr(f"array({', '.join(f'sum({vector}[{place}])' for place in range(width))})")

@@ -23,6 +23,9 @@ REQUIRED_FIELDS = ("t_dat", "customer_id", "article_id")
 TIME_ORDER = ("t_dat", "row_no")
 MAX_HISTORY = 50
 
+# The usual weights of the training, validation and test examples.
+SPLIT_WEIGHTS = (99, 0, 1)
+
 # Up to this many preceding purchases, one lag() each is cheaper than a sliding collect_list().
 MAX_LAG_COLUMNS = 8
 
@@ -56,7 +59,7 @@ def lagged_articles(rows: DataFrame, max_lag: int) -> DataFrame:
     return unfolded.withColumn("lag", F.col("lag") + 1)
 
 
-def in_sequence(log: DataFrame, max_history: int = 0) -> DataFrame:
+def in_sequence(log: DataFrame, max_history: int = 0, heavy: Sequence | None = None) -> DataFrame:
     """Place every purchase in its customer's timeline.
 
     Adds ``step`` (the number of earlier purchases), ``length`` (the number of all of them) and
@@ -64,8 +67,10 @@ def in_sequence(log: DataFrame, max_history: int = 0) -> DataFrame:
 
     Ordinary customers take one window pass. The timeline of a bulk account is numbered across
     tasks and cut into blocks, each of which borrows the end of the block before it.
+
+    :param heavy: the bulk accounts, if the caller can find them more cheaply than by probing ``log``.
     """
-    heavy = heavy_keys(log, "customer_id")
+    heavy = heavy_keys(log, "customer_id") if heavy is None else heavy
     if not heavy:
         return _whole_timelines(log, max_history)
     is_heavy = F.col("customer_id").isin(heavy)
@@ -88,7 +93,7 @@ def leave_last_out() -> Column:
     return held_out.otherwise("train")
 
 
-def ratio_split(weights: Sequence[float] = (99, 0, 1)) -> Column:
+def ratio_split(weights: Sequence[float] = SPLIT_WEIGHTS) -> Column:
     """The split of a row of :func:`in_sequence`, by ``train``, ``valid`` and ``test`` weights.
 
     Validation and test get their share of a customer's examples, rounded down. A part with a

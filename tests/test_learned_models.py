@@ -8,17 +8,30 @@ import pyarrow.parquet as pq
 import pytest
 
 from rackrank.models.architectures import ARCHITECTURES
-from rackrank.models.descent import TrainingSettings, train_shard
+from rackrank.models.descent import Segments, TrainingSettings, gradients
 from rackrank.models.factors import FactorModel, Interactions
+from rackrank.models.networks import TrainingSet, train
 from rackrank.models.popularity import PopularityModel
+from rackrank.models.proposals import Snapshot
 from rackrank.models.ranker import Ranker
-from rackrank.operators.frames import concurrently
+from rackrank.models.trend import TrendModel
+from rackrank.operators.frames import concurrently, literal_frame
 from rackrank.plans import backtests_sql, learned_models, next_item
 from rackrank.plans.feature_ranking import feature_ranker
 from rackrank.plans.workspace import Workspace
 from rackrank.sources.tables import TablePaths
 from tests.awkward_data import BULK_ACCOUNT
-from tests.support import as_table, close, day, report_of, rows_of, run_sql, table_rows, timelines
+from tests.support import (
+    as_table,
+    close,
+    day,
+    report_of,
+    rows_of,
+    run_sql,
+    table_rows,
+    timelines,
+    with_settings,
+)
 
 
 def lists_of(ranked, k: int = 12) -> dict[str, list[int]]:
@@ -90,10 +103,10 @@ class TestArchitecture:
     def test_descent_learns_a_cycle(self, name):
         rng, architecture = np.random.default_rng(0), ARCHITECTURES[name]
         start = rng.normal(0, 0.3, (7, 17)).astype(np.float32)
-        runs = np.arange(4000) % 7, np.full(800, 5)
-        settings = TrainingSettings(batch_purchases=40, negatives=16)
-        weights = architecture.initial_weights(8, 0)
-        layer, weights = train_shard(architecture, weights, start, *runs, settings, rng)
+        runs = Segments(np.arange(140) % 7, np.full(28, 5), np.full(28, 4))
+        layer, weights = start, architecture.initial_weights(8, 0)
+        for _ in range(150):
+            layer[:, :16] -= 0.01 * gradients(architecture, weights, layer, runs, np.arange(7))[0]
         states, _ = architecture.forward(weights, layer[:, None, :8], np.ones((7, 1), bool))
         scores = states[:, 0] @ layer[:, 8:16].T + layer[:, 16]
         assert scores.argmax(axis=1).tolist() == [1, 2, 3, 4, 5, 6, 0]
@@ -139,7 +152,7 @@ def test_a_seed_gives_the_same_lists_whatever_was_held_out(spark, awkward, tmp_p
 @pytest.mark.side_by_side
 def test_a_split_customer_gets_the_least_squares_vector_of_all_their_pairs(crowded, awkward):
     data = Interactions.from_log(Workspace(crowded, awkward).ordered_log())
-    assert data.pairs.groupBy("user").count().agg({"count": "max"}).first()[0] <= 20
+    assert data.customers.pairs.where(f"id = '{BULK_ACCOUNT}'").groupBy("block").count().count() > 1
     model = FactorModel.fit(data, 4, iterations=2, regularization=0.1, confidence=2.0)
     articles = dict(rows_of(model.articles))
     bought = Counter(timelines(awkward)[BULK_ACCOUNT])
@@ -152,6 +165,44 @@ def test_a_split_customer_gets_the_least_squares_vector_of_all_their_pairs(crowd
     np.testing.assert_allclose(dict(rows_of(model.customers))[BULK_ACCOUNT], expected, rtol=1e-4)
 
 
+@pytest.mark.side_by_side
+def test_factor_lists_are_the_same_whether_or_not_ids_are_split(spark, crowded, awkward):
+    def lists(session):
+        data = Interactions.from_log(Workspace(session, awkward).ordered_log())
+        assert data.articles.has_split_ids == data.customers.has_split_ids == (session is crowded)
+        return rows_of(FactorModel.fit(data, 4, iterations=3).recommend(12))
+
+    assert close(lists(spark), lists(crowded), 1e-5)
+
+
+@pytest.mark.side_by_side
+def test_a_network_is_the_same_in_one_task_or_thirty_two(spark):
+    log = spark.range(3000).selectExpr("id % 25 AS customer_id", "id DIV 25 AS step", "id % 41 AS article_id")
+    settings = TrainingSettings(epochs=2, width=4, steps_per_epoch=1, group_purchases=94)
+    data = TrainingSet.from_timelines(log, settings)
+    assert {(len(row.articles), row.targets) for row in data.segments.collect()} == {
+        (51, 50),
+        (100, 50),
+        (69, 19),
+    }
+    layers = [list(train("self_attention", data, settings, tasks))[-1].layer for tasks in (1, 32)]
+    assert data.groups == 32 and close(*map(rows_of, layers), 1e-5)
+
+
+@pytest.mark.side_by_side
+def test_proposal_features_see_old_purchases_and_uncut_scores(spark):
+    bought = [("a", 1), *[("a", 2)] * 40, *[("b", 1)] * 60]
+    rows = [(n, day(3 if n == 0 else 0), *pair, 1.0) for n, pair in enumerate(bought)]
+    log = literal_frame(spark, rows, "row_no long, t_dat date, customer_id string, article_id long, price double")
+    looks = "article_id long, section long, product long, image_0 double, text_0 double"
+    catalog = literal_frame(spark, [(1, 1, 1, 1.0, 1.0), (2, 2, 2, 0.0, 0.0)], looks)
+    profiles = literal_frame(spark, [("a", 30.0, True)], "customer_id string, age double, is_member boolean")
+    snapshot = Snapshot.take(log, TrendModel.fit(log), catalog, profiles)
+    proposal = snapshot.proposals(profiles.select("customer_id"), 1, 1).where("article_id = 1").first()
+    assert (proposal.is_repurchase, proposal.same_product) == (1, 1)
+    assert proposal.image_similarity == pytest.approx(1 / 41)
+
+
 @pytest.mark.side_by_side
 def test_selection_scores_can_be_recomputed_from_the_stored_lists(spark, awkward, tmp_path):
     def mrr(split: str, length: int, back: int) -> float:
