@@ -75,6 +75,7 @@ TABLES: dict[str, dict[str, str]] = {
     },
     "network_weights": {"article_id": "bigint", "weights": "array<float>"},
 }
+TABLES["launch_purchases"] = TABLES["purchases"]
 
 
 class MissingColumnError(ValueError):
