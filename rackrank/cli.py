@@ -62,6 +62,11 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 flag, type=_assignment, action="append", default=[], metavar=form, help=purpose
             )
+        command.add_argument(
+            "--multi-line",
+            action=argparse.BooleanOptionalAction,
+            help="whether CSV fields may span lines; by default the files are searched for that",
+        )
         command.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
         for option, hint, default in _options(job):
             flag = f"--{option.replace('_', '-')}"
@@ -74,7 +79,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     arguments = parser.parse_args(argv)
     paths, headers = dict(arguments.table), dict(arguments.column)
     try:
-        arguments.tables = TablePaths(arguments.input, paths, headers)
+        arguments.tables = TablePaths(arguments.input, paths, headers, arguments.multi_line)
     except ValueError as problem:
         parser.error(str(problem))
     return arguments

@@ -81,6 +81,18 @@ def article_features(
     return usable.select("article_id", *KEPT_ATTRIBUTES, *reduced), fits
 
 
+def write_prepared_articles(
+    work: Workspace, features: DataFrame, fits: dict[str, Components], components: int
+) -> DataFrame:
+    """Write ``prepared_articles.csv`` and the fitted components, and return ``features`` as stored."""
+    for block, fit in fits.items():
+        fit.save(work.spark, work.path(f"{block}_components.json"))
+    features = materialize(features)
+    wide = features.selectExpr("article_id", *KEPT_ATTRIBUTES, *widened("pcs", components))
+    write_csv(with_padded_ids(wide), work.path("prepared_articles.csv"))
+    return features
+
+
 def prepare_articles(
     spark: SparkSession,
     data_dir: str,
@@ -101,13 +113,8 @@ def prepare_articles(
     checked = checked_articles(work, shards_path)
 
     def prepare() -> DataFrame:
-        features, fits = article_features(checked.where(F.col("reason").isNull()), components)
-        for block, fit in fits.items():
-            fit.save(spark, work.path(f"{block}_components.json"))
-        features = materialize(features)
-        wide = features.selectExpr("article_id", *KEPT_ATTRIBUTES, *widened("pcs", components))
-        write_csv(with_padded_ids(wide), work.path("prepared_articles.csv"))
-        return features
+        usable = checked.where(F.col("reason").isNull())
+        return write_prepared_articles(work, *article_features(usable, components), components)
 
     def report_left_out() -> None:
         left_out = work.save(checked.select("article_id", "reason").dropna(), "left_out")

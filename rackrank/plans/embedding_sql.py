@@ -53,7 +53,13 @@ EMBED_TEXTS = f"""WITH {pair_counts("text_vectors", _code_points(_WHOLE_TEXT))}
 SELECT article_id, length({_WHOLE_TEXT})::INTEGER AS text_length, features AS text_features
 FROM articles JOIN text_vectors USING (article_id)"""
 
-EMBED_CATALOG = f"""WITH {pair_counts("text_vectors", _code_points(_TEXT_WINDOW))}
+
+def _catalog_vectors(text: str) -> str:
+    return f"""WITH {pair_counts("text_vectors", _code_points(text))}
 SELECT article_id, row_number() OVER (ORDER BY row_no) - 1 AS row_index, image_missing,
-    {_TEXT_WINDOW} AS text_used, image_features, features AS text_features
+    {text} AS text_used, image_features, features AS text_features
 FROM articles JOIN text_vectors USING (article_id) JOIN ({EMBED_IMAGES}) USING (article_id)"""
+
+
+EMBED_CATALOG = _catalog_vectors(_WHOLE_TEXT)
+EMBED_CATALOG_WINDOWED = _catalog_vectors(_TEXT_WINDOW)

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import csv
+import hashlib
+import posixpath
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -15,7 +19,7 @@ from rackrank.functions.text import named
 from rackrank.operators.frames import union_all
 from rackrank.operators.numbering import number_rows
 from rackrank.sources import filesystem
-from rackrank.sources.outputs import replacing_writer
+from rackrank.sources.outputs import LAYOUT_NOTE, replacing_writer
 from rackrank.sources.schemas import MissingColumnError
 
 # Spark's own defaults escape quotes with a backslash and trim the fields that they write.
@@ -27,6 +31,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+HEADER_READERS = 16
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -40,12 +46,19 @@ class Layout:
 def write_csv(frame: DataFrame, path: str, *, sep: str = ",") -> None:
     """Write a folder of CSV files, each with the header, replacing earlier output.
 
-    The files of a sorted ``frame`` are named in its order.
+    The files of a sorted ``frame`` are named in its order. A note beside them records the header and
+    whether any field spans lines, so that readers need not look.
     """
     # Readers skip blank lines, so a lone field of spaces survives only in quotes.
     quote_all = len(frame.columns) == 1
-    writer = replacing_writer(frame, path)
+    texts = F.concat_ws("", *(named(name) for name, kind in frame.dtypes if kind == "string"))
+    seen = Observation()
+    observed = frame.observe(seen, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("n"))
+    writer = replacing_writer(observed, path)
     writer.options(**DIALECT, sep=sep, emptyValue="", quoteAll=quote_all).csv(path)
+    note = {"columns": frame.columns, "multi_line": bool(seen.get["n"])}
+    note["files"] = _digest(_files_at(frame.sparkSession, path))
+    filesystem.write_json(frame.sparkSession, filesystem.join(path, LAYOUT_NOTE), note)
 
 
 def read_fields(
@@ -63,44 +76,29 @@ def read_fields(
 
 
 def find_layouts(
-    spark: SparkSession, path: str, common_column: str | None = None, *, sep: str = ","
+    spark: SparkSession, path: str, *, sep: str = ",", multi_line: bool | None = None
 ) -> list[Layout]:
     """Group the files at ``path`` by their header and by whether a field spans lines.
 
     Spark reads a file with multi-line fields in a single task, so that mode is kept for the files
-    that need it: those in which some line holds an odd number of quotes.
-
-    :param common_column: a column that every header names, by which headers are recognised. By
-        default it is the first column of the first file.
+    that need it. The note that :func:`write_csv` leaves tells both. Of other files the first line is
+    read, and only if the caller does not state ``multi_line`` are they searched for open quotes.
     """
-    lines, line = spark.read.text(path), F.col("value")
-    if common_column is None:
-        first = lines.first()
-        if first is None:
-            return []
-        common_column = _split_header(first.value, sep)[0]
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    open_quote = line.contains('"') & (quotes % 2 == 1)
-    header = F.when(line.rlike(rf"(?i)\Q{common_column}\E"), line)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    notable = lines.where(open_quote | header.isNotNull()).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.when(header.isNotNull(), F.struct(place, line)).alias("header"),
-        open_quote.alias("open_quote"),
-    )
-    found = notable.groupBy("file").agg(F.min("header")["value"], F.max("open_quote")).collect()
-    traits = {filesystem.plain_path(row[0]): row[1:] for row in found}
+    files, note_path = _files_at(spark, path), filesystem.join(path, LAYOUT_NOTE)
+    note = filesystem.read_json(spark, note_path) if filesystem.exists(spark, note_path) else {}
+    if files and note.get("files") == _digest(files):
+        return [Layout([str(path)], note["columns"], note["multi_line"])]
 
+    spanning = _files_with_open_quotes(spark, path) if multi_line is None else set()
     groups: dict[tuple[str, bool], list[str]] = {}
-    for file in sorted(map(filesystem.plain_path, lines.inputFiles())):
-        header, multi_line = traits.get(file, (None, False))
-        if header is not None:
-            groups.setdefault((header, multi_line), []).append(filesystem.escape_glob(file))
-        elif filesystem.size(spark, file):
-            raise MissingColumnError(file, [common_column])
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for file, header in zip(files, pool.map(partial(filesystem.first_line, spark), files)):
+            if header is not None:
+                traits = header.removeprefix("\ufeff"), multi_line or file in spanning
+                groups.setdefault(traits, []).append(filesystem.escape_glob(file))
     return [
-        Layout(paths, _split_header(header, sep), multi_line)
-        for (header, multi_line), paths in groups.items()
+        Layout(paths, _split_header(header, sep), spans_lines)
+        for (header, spans_lines), paths in groups.items()
     ]
 
 
@@ -111,6 +109,7 @@ def read_csv(
     *,
     sep: str = ",",
     position: str | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read columns by header name, ignoring its case, whatever their order in each file.
 
@@ -118,9 +117,9 @@ def read_csv(
         text. An absent column or a value that does not fit its type is an error.
     :param position: a column of ``types`` that the files may lack. It then holds each record's
         zero-based place, with the files taken in name order.
+    :param multi_line: whether fields may span lines; see :func:`find_layouts`.
     """
-    common_column = max((name for name in types or () if name != position), key=len, default=None)
-    layouts = find_layouts(spark, path, common_column, sep=sep)
+    layouts = find_layouts(spark, path, sep=sep, multi_line=multi_line)
     if not layouts:
         raise FileNotFoundError(f"{path} holds no CSV file with a header")
     types = dict(types or dict.fromkeys(layouts[0].columns, "string"))
@@ -152,6 +151,22 @@ def read_csv_inferred(spark: SparkSession, path: str, *, sep: str = ",") -> Data
     return reader.options(inferSchema=True, enforceSchema=False).csv(path)
 
 
+def _files_at(spark: SparkSession, path: str) -> list[str]:
+    return sorted(map(filesystem.plain_path, spark.read.text(str(path)).inputFiles()))
+
+
+def _digest(files: Sequence[str]) -> str:
+    return hashlib.sha256("/".join(map(posixpath.basename, files)).encode()).hexdigest()
+
+
+def _files_with_open_quotes(spark: SparkSession, path: str) -> set[str]:
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    open_lines = spark.read.text(str(path)).where(line.contains('"') & (quotes % 2 == 1))
+    files = open_lines.select("_metadata.file_path").distinct().collect()
+    return {filesystem.plain_path(row[0]) for row in files}
+
+
 def _split_header(header: str, sep: str) -> list[str]:
     return next(csv.reader([header], delimiter=sep))
 

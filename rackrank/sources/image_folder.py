@@ -1,13 +1,13 @@
 """A folder tree of product photos as a table of ``image_path``, ``modified_at``, ``image_bytes``.
 
-Spark's ``binaryFile`` source keeps the whole listing in one process and hides empty files and
-names that start with ``_`` or ``.``. Here the listing is itself a DataFrame, built one folder
-level at a time, so it can be filtered and spread evenly before any file is opened.
+Files are read by Spark's ``binaryFile`` source. That passes over empty files and hidden names, and
+cannot open a name with a colon, so those few are found and read on a side path.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -21,33 +21,48 @@ from rackrank.operators.partitioning import spread
 from rackrank.sources import filesystem
 from rackrank.sources.scratch import materialize
 
+SKIPPED_PATH = r"(?:^|/)[._]|:|\._COPYING_(?:/|$)"
+
 FILES_PER_TASK = 10_000
 FOLDERS_PER_TASK = 16
 FILES_PER_BATCH = 64
 
 
-def list_files(spark: SparkSession, root: str, *, below: str = "") -> DataFrame:
-    """``image_path, modified_at, byte_count`` of all files in ``root/below`` and its subfolders.
+def read_files(spark: SparkSession, root: str, *, below: str = "", suffix: str = "") -> DataFrame:
+    """The files in ``root/below`` and its subfolders that end in ``suffix``, relative to ``root``."""
+    prefix = filesystem.join(filesystem.qualify(spark, root), "")
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    scan = reader.load(filesystem.escape_glob(prefix + below))
+    usual = scan.where(~F.col("_metadata.file_name").rlike(":|%3A")).select(
+        F.substr("path", F.lit(len(prefix) + 1)).alias("image_path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("image_bytes"),
+        "length",
+    )
+    path = F.col("image_path")
+    skipped = _list_skipped(spark, root, below).where(path.endswith(suffix))
+    usual = usual.where((F.col("length") > 0) & ~path.rlike(SKIPPED_PATH)).drop("length")
+    return usual.unionByName(_load(skipped, root))
+
 
-    Paths are relative to ``root``.
-    """
+def _list_skipped(spark: SparkSession, root: str, below: str) -> DataFrame:
+    """``image_path, modified_at`` of the files for the side path, found a folder level at a time."""
     uri = _arrow_uri(spark, root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = FileSystem.from_uri(uri)
         for batch in batches:
             for folder in batch["path"].to_pylist():
-                if found := fs.get_file_info(FileSelector(posixpath.join(base, folder))):
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "path": [posixpath.join(folder, each.base_name) for each in found],
-                            "is_file": [each.is_file for each in found],
-                            "micros": [(each.mtime_ns or 0) // 1000 for each in found],
-                            "byte_count": [each.size or 0 for each in found],
-                        }
-                    )
-
-    schema = "path string, is_file boolean, micros bigint, byte_count bigint"
+                found = [
+                    {"path": path, "is_file": each.is_file, "micros": (each.mtime_ns or 0) // 1000}
+                    for each in fs.get_file_info(FileSelector(posixpath.join(base, folder)))
+                    for path in [posixpath.join(folder, each.base_name)]
+                    if not each.size or re.search(SKIPPED_PATH, path)
+                ]
+                if found:
+                    yield pa.RecordBatch.from_pylist(found)
+
+    schema = "path string, is_file boolean, micros bigint"
     levels = []
     folders, waiting = spark.range(1).select(F.lit(below).alias("path")), 1
     while waiting:
@@ -55,19 +70,11 @@ def list_files(spark: SparkSession, root: str, *, below: str = "") -> DataFrame:
         levels.append(materialize(listing))
         folders = levels[-1].where("NOT is_file").select("path")
         waiting = folders.count()
-    return (
-        union_all(levels)
-        .where("is_file")
-        .select(
-            F.col("path").alias("image_path"),
-            F.timestamp_micros("micros").alias("modified_at"),
-            "byte_count",
-        )
-    )
+    files = union_all(levels).where("is_file")
+    return files.select(F.col("path").alias("image_path"), F.timestamp_micros("micros").alias("modified_at"))
 
 
-def load_files(listed: DataFrame, root: str) -> DataFrame:
-    """Read the content of some rows of :func:`list_files`. Other files are never opened."""
+def _load(listed: DataFrame, root: str) -> DataFrame:
     uri = _arrow_uri(listed.sparkSession, root)
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

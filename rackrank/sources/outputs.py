@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from rackrank.sources import filesystem
 
+LAYOUT_NOTE = "_layout.json"
+
 # How the names in a folder written by Spark begin, and how many names are looked at.
-OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging-")
+OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", "spark-staging-", LAYOUT_NOTE)
 NAMES_CHECKED = 20
 
 
@@ -23,7 +25,7 @@ def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
     if not filesystem.exists(spark, path):
         return frame.write
     names = islice(filesystem.list_names(spark, path), NAMES_CHECKED)
-    if not all(name.startswith(OUTPUT_PREFIXES) for name in names):
+    if not all(name.removeprefix(".").startswith(OUTPUT_PREFIXES) for name in names):
         raise FileExistsError(f"{path} holds something other than earlier output")
     if any(inputs_below(frame, path)):
         raise FileExistsError(f"{path} is an input of what would replace it")

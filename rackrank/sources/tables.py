@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rackrank.sources import filesystem
 from rackrank.sources.csv_files import read_csv
-from rackrank.sources.image_folder import list_files, load_files
+from rackrank.sources.image_folder import read_files
 from rackrank.sources.interaction_files import read_as_purchases
 from rackrank.sources.schemas import EMBEDDING_WIDTH, TABLES, MissingColumnError, ddl
 from rackrank.sources.wide_tables import narrowed, wide_types
@@ -28,12 +28,14 @@ class TablePaths:
 
     Every job accepts one in place of its ``data_dir``. In the folder, a table is ``<name>.parquet``
     or else ``<name>.csv``, each a file or a folder of files; photos may be a folder ``images``.
-    ``headers`` gives the name of any column that CSV files call something else.
+    ``headers`` gives the name of any column that CSV files call something else. ``multi_line`` says
+    whether their fields may span lines, which saves a pass over them to find out.
     """
 
     folder: str
     paths: Mapping[str, str] = field(default_factory=dict)
     headers: Mapping[str, str] = field(default_factory=dict)
+    multi_line: bool | None = None
 
     def __post_init__(self):
         columns = {column for types in TABLES.values() for column in types}
@@ -70,33 +72,24 @@ def read_table(
     sources = TablePaths.of(data_dir)
     path = sources.locate(spark, name)
     if is_csv(path) and name == "article_vectors":
-        wide = read_csv(spark, path, wide_types(EMBEDDING_WIDTH))
+        wide = read_csv(spark, path, wide_types(EMBEDDING_WIDTH), multi_line=sources.multi_line)
         return wide.select("article_id", *narrowed("vec", EMBEDDING_WIDTH)).select(*types)
     if is_csv(path):
         in_header = {sources.headers.get(column, column): kind for column, kind in types.items()}
-        return read_csv(spark, path, in_header, position="row_no").toDF(*types)
+        records = read_csv(spark, path, in_header, position="row_no", multi_line=sources.multi_line)
+        # A profile always has an id, so there an empty field is the empty id.
+        never_null = ["customer_id"] if name == "customers" and "customer_id" in types else []
+        return records.toDF(*types).fillna("", never_null)
     if name == "purchases" and path.endswith(INTERACTION_SUFFIX):
         return read_as_purchases(spark, path, types)
     if name == "article_images" and posixpath.basename(path) == IMAGE_FOLDER:
-        root = posixpath.dirname(path)
-        files = list_files(spark, root, below=IMAGE_FOLDER)
-        return (load_files(files, root) if "image_bytes" in types else files).select(*types)
+        return read_files(spark, posixpath.dirname(path), below=IMAGE_FOLDER).select(*types)
     present = [column.lower() for column in filesystem.parquet_columns(spark, path) or types]
     if missing := [column for column in types if column not in present]:
         raise MissingColumnError(path, missing)
     return spark.read.schema(ddl(types)).parquet(path).select(*types)
 
 
-def read_photos(
-    spark: SparkSession, data_dir: str | TablePaths, choose: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """``image_path, image_bytes`` of the photos that ``choose`` keeps, going by their path."""
-    root, name = posixpath.split(TablePaths.of(data_dir).locate(spark, "article_images"))
-    if name == IMAGE_FOLDER:
-        return load_files(choose(list_files(spark, root, below=name)), root)
-    return choose(read_table(spark, data_dir, "article_images", ["image_path", "image_bytes"]))
-
-
 def stream_table(
     spark: SparkSession,
     data_dir: str | TablePaths,

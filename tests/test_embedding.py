@@ -8,10 +8,11 @@ from rackrank.operators.frames import literal_frame
 from rackrank.operators.inference import embed
 from rackrank.plans import embedding, embedding_sql
 from rackrank.plans.articles import with_padded_ids
+from rackrank.plans.pictures import photos_to_article_features
 from rackrank.sources.csv_files import write_csv
 from rackrank.sources.image_folder import write_image_folder
 from rackrank.sources.tables import read_table
-from tests.support import report_of, rows_of, run_sql, table_rows
+from tests.support import file_lines, report_of, rows_of, run_sql, table_rows, write_tables
 
 
 def length_encoder():
@@ -77,6 +78,62 @@ def test_a_stopped_run_is_finished_and_a_shard_is_redone_alone(spark, awkward, t
     assert {"row_index", "prod_name", "detail_desc", "image_1", "detail_desc_1"} <= set(names)
 
 
+@pytest.mark.side_by_side
+def test_a_failure_in_the_last_wave_keeps_the_earlier_shards(spark, tmp_path):
+    articles = [{"article_id": n, "detail_desc": "x" * 77 + str(n)} for n in range(6)]
+    data = write_tables(tmp_path / "data", articles=articles)
+
+    def run(refused: str, **options):
+        def encode(texts):
+            if any(text[-1] in refused for text in texts):
+                raise OSError("refused for the test")
+            return [[len(text), 0] for text in texts]
+
+        options |= narrow_options() | {"text_encoder": lambda: encode, "shard_rows": 2}
+        return rows_of(embedding.embed_catalog(spark, data, tmp_path / "out", **options))
+
+    with pytest.raises(Exception, match="refused for the test"):
+        run(refused="5")
+    assert shard_files(tmp_path / "out" / embedding.SHARDS).keys() == {"shard_start=0", "shard_start=2"}
+    assert [row[3] for row in run(refused="0123", resume=True)] == [a["detail_desc"] for a in articles]
+    mixed = run(refused="", start=2, rows=2, text_window=77)
+    assert [(len(row[3]), row[5][0]) for row in mixed] == [(n, n) for n in (78, 78, 77, 77, 78, 78)]
+
+
+@pytest.mark.side_by_side
+def test_photos_are_decoded_and_reduced_to_article_features(spark, tmp_path):
+    def jpeg(kind: int) -> bytes:
+        """A picture of 96 x 64 pixels, red on the left and blue on the right."""
+        jvm = spark._jvm
+        picture, stream = jvm.java.awt.image.BufferedImage(96, 64, kind), jvm.java.io.ByteArrayOutputStream()
+        row = spark.sparkContext._gateway.new_array(jvm.int, 96)
+        row[:] = [0xFF0000] * 48 + [0x0000FF] * 48
+        picture.setRGB(0, 0, 96, 64, row, 0, 0)
+        jvm.javax.imageio.ImageIO.write(picture, "jpg", stream)
+        return bytes(stream.toByteArray())
+
+    # Colour, grey, and three files that are damaged on purpose.
+    files = [jpeg(1), jpeg(10), jpeg(1)[:-9], b"\xff\xd8junk\xff\xd9", b""]
+    data = write_tables(
+        tmp_path / "data",
+        articles=[{"article_id": n, "detail_desc": "ab" * n} for n in range(6)],
+        article_images=[
+            {"image_path": f"images/000/{n:010d}.jpg", "image_bytes": file} for n, file in enumerate(files)
+        ],
+    )
+    rows = rows_of(photos_to_article_features(spark, data, tmp_path / "out", shard_rows=3))
+    black = [("unreadable", 1750, 1200)] * 3 + [("missing", 1750, 1200)]
+    assert [row[1:4] for row in rows] == [("ok", 96, 64)] * 2 + black
+    cells = np.reshape([row[4] for row in rows], (6, 8, 8, 3))
+    np.testing.assert_allclose(cells[0, 5, [0, 7]], [[255, 0, 0], [0, 0, 255]], atol=3)
+    assert np.ptp(cells[1], axis=2).max() == 0 < cells[1].min() and not cells[2:].any()
+    centred = (cells - cells.mean(axis=0)).reshape(6, -1)
+    components = np.array([row[5] for row in rows])
+    np.testing.assert_allclose(components @ components.T, centred @ centred.T, atol=1e-3)
+    assert report_of(tmp_path / "out")["unusable_photos"] == {"unreadable": 3, "missing": 1}
+    assert len(file_lines(tmp_path / "out" / "prepared_articles.csv")[0][0].split(",")) == 48
+
+
 @pytest.mark.parametrize(("start", "rows"), [(5, 10), (10, 5), (0, 44)])
 def test_a_range_that_cuts_across_a_stored_shard_is_refused(spark, awkward, tmp_path, start, rows):
     embedding.stage_encoder_input(spark, awkward, tmp_path, start=10, rows=10)
