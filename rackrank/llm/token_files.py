@@ -63,7 +63,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
     with scratch_scope(spark):
         encoded = documents.select(
             F.col("doc_id").cast("long"),
-            F.xxhash64("text").alias("tie"),
+            # The serial number lets a large group of identical rows span several ranges.
+            F.struct(F.xxhash64("text"), F.monotonically_increasing_id()).alias("tie"),
             buffers.text_function(tokenized, "binary")("text").alias("ids"),
         )
         encoded = materialize(encoded, {"compression": "zstd"})
