@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Working arrays are many times the size of their text, so texts are taken about this much at a time.
+# Working arrays are many times the size of their text, so texts are taken about this much at a
+# time.
 CHUNK_BYTES = 1 << 20
 
 
@@ -32,7 +33,7 @@ def text_function(
 
 
 def once_per_worker(spark: SparkSession, value: object, build: Callable) -> Callable:
-    """A getter of ``build(value)``, which each Python worker builds once and keeps between tasks."""
+    """A getter of ``build(value)``, which each Python worker builds once for all its tasks."""
     shared = spark.sparkContext.broadcast({"value": value})
 
     def get():

@@ -1,8 +1,8 @@
 """Formatting conversations with a template that is a black box, and finding the loss mask.
 
-The template is any function from messages to text. It is run on each longer prefix of the turns, and
-what one output adds to the one before is that turn's span. An output that does not begin with the one
-before shows that the template rewrites history, and that such spans cannot be trusted.
+The template is any function from messages to text. It is run on each longer prefix of the turns,
+and what one output adds to the one before is that turn's span. An output that does not begin with
+the one before shows that the template rewrites history, and that such spans cannot be trusted.
 """
 
 from __future__ import annotations
@@ -60,8 +60,8 @@ def format_chats(
     segment's ``formatted``, and ``loss_spans`` are the texts of ``loss_roles``.
 
     A null role or text is empty. Null turn numbers come last, and ties go by role and then text.
-    Repeated rows are repeated turns, and null ids are one conversation. Texts of any length are kept
-    whole. Other columns are ignored. No rows give no rows.
+    Repeated rows are repeated turns, and null ids are one conversation. Texts of any length are
+    kept whole. Other columns are ignored. No rows give no rows.
     """
     if segment_turns < CONTEXT_TURNS:
         raise ValueError(f"a segment needs at least {CONTEXT_TURNS} turns")
@@ -78,10 +78,10 @@ def format_chats(
 
 
 def render_incrementally(template: Template, messages: Messages, context: int = 0) -> dict:
-    """``formatted``, ``turns`` and ``rewrites_history`` of the messages after the first ``context``.
+    """``formatted``, ``turns`` and ``rewrites_history`` of the messages past ``context``.
 
-    If the template rewrites history, the texts are instead located in the final output, and each turn
-    ends with its text. A text that the template drops has an empty span.
+    If the template rewrites history, the texts are instead located in the final output, and each
+    turn ends with its text. A text that the template drops has an empty span.
     """
     previous = template(messages[:context]) if context else ""
     spans, rewrites = [], False
@@ -106,8 +106,9 @@ def render_incrementally(template: Template, messages: Messages, context: int =
 def audit_chats(segments: DataFrame) -> DataFrame:
     """Read output of the default template back, giving a row of ``AUDIT_SCHEMA`` per conversation.
 
-    ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256`` the
-    unescaped text under the mask. A digest is sequential, so segments stream through it one by one.
+    ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256``
+    the unescaped text under the mask. A digest is sequential, so segments stream through it one by
+    one.
     """
 
     def audited(rows: Iterator[dict]) -> Iterator[dict]:

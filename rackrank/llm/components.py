@@ -16,11 +16,11 @@ EDGES_PER_TASK = Setting("spark.rackrank.edgesPerTask", 1_000_000)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, root`` for each node of two-column ``edges`` but the smallest of its component, the root.
+    """``node, root`` for the nodes of two-column ``edges``, bar each component's least, its root.
 
-    Rounds of the large-star and small-star steps of Kiveris et al. (2014) turn each component into a
-    star, in a number of rounds that is polylogarithmic in its size. A step is a minimum by node and a
-    join, so a node with a third of all edges is pre-aggregated and split like any hot key.
+    Rounds of the large-star and small-star steps of Kiveris et al. (2014) turn each component into
+    a star, in a number of rounds that is polylogarithmic in its size. A step is a minimum by node
+    and a join, so a node with a third of all edges is pre-aggregated and split like any hot key.
     """
     left, right = edges.columns
     edges = _directed(edges, left, right)
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def with_root(frame: DataFrame, column: str, components: DataFrame, name: str) -> DataFrame:
-    """Add or replace ``name``: the root of the node in ``column``, which may be that node itself."""
+    """Add or replace ``name``: the root of the node in ``column``, which may be itself."""
     joined = frame.join(components.toDF(column, "_root"), column, "left")
     return joined.withColumn(name, F.coalesce("_root", column)).drop("_root")
 
@@ -62,7 +62,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with an edge to a smaller one has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    nodes = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("degree")
+    )
     return nodes.where("is_high = 1 AND degree > 1").isEmpty()
 
 

@@ -48,7 +48,7 @@ class Words:
         return np.diff(self.bounds)
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all runs of ``width`` words, and their bounds. A shorter text is one shingle."""
+        """Hashes of all runs of ``width`` words, and their bounds. A shorter text is one run."""
         remaining = np.repeat(self.bounds[1:], self.counts) - np.arange(len(self.hashes))
         folded = self.hashes.copy()
         for step in range(1, width):

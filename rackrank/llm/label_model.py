@@ -1,8 +1,8 @@
 """Estimating how far to trust each of several noisy labellers, without any true labels.
 
-This is the two-coin model of Dawid and Skene (1979). Its likelihood depends on the data only through
-how often each combination of votes occurs, so Spark counts the combinations over all rows, and
-expectation-maximisation runs on at most 3^labellers counts, however large the corpus is.
+This is the two-coin model of Dawid and Skene (1979). Its likelihood depends on the data only
+through how often each combination of votes occurs, so Spark counts the combinations over all rows,
+and expectation-maximisation runs on at most 3^labellers counts, however large the corpus is.
 """
 
 from __future__ import annotations

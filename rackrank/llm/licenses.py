@@ -38,11 +38,12 @@ def scan_licenses(
 
     ``n_words`` counts the text's words. ``n_base`` counts the places of base templates, and
     ``first_word`` and ``last_word`` are their smallest and largest start, or null. ``base_labels``
-    and ``labels`` are sorted arrays of distinct labels, and ``score`` is that of the best span, or 0.
+    and ``labels`` are sorted arrays of distinct labels, and ``score`` is that of the best span, or
+    0.
 
-    A null text counts as empty, and texts of any length are scanned whole. Null and repeated ids and
-    repeated rows each keep their row. Result columns replace input columns of the same name, and
-    other columns pass through. No rows give no rows.
+    A null text counts as empty, and texts of any length are scanned whole. Null and repeated ids
+    and repeated rows each keep their row. Result columns replace input columns of the same name,
+    and other columns pass through. No rows give no rows.
     """
     base_start = F.when(F.col("is_base"), F.col("first_word"))
     base_label = F.when(F.col("is_base"), F.col("label"))
@@ -124,7 +125,7 @@ def _words(text: Column) -> Column:
 
 
 def _rolling_grams(texts: DataFrame) -> DataFrame:
-    """A row with ``place``, ``gram`` and ``gram_hash`` for each run of ``width`` of the ``words``."""
+    """A row of ``place, gram, gram_hash`` for each run of ``width`` of the ``words``."""
     place, width = F.col("place"), F.col("width")
     last = F.size("words") - width
     placed = texts.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))

@@ -17,12 +17,12 @@ from rackrank.llm.hashed_words import Words, mixed
 class MinHash:
     """When two texts are near duplicates, and how they find each other.
 
-    A text's set holds the 64-bit hashes of its distinct runs of ``shingle_words`` words, with A to Z
-    in lower case. Two texts are linked if their sets share ``min_percent`` of their union.
+    A text's set holds the 64-bit hashes of its distinct runs of ``shingle_words`` words, with A to
+    Z in lower case. Two texts are linked if their sets share ``min_percent`` of their union.
 
-    A set has ``half_keys`` keys of ``half_rows`` minhashes each, and every pair of them is the key of
-    one table (Andoni and Indyk, 2006). By default 128 minhashes make 496 tables of 8 rows, for which
-    plain banding needs 3,968. A pair at 80% shares no table with probability 1.1e-6.
+    A set has ``half_keys`` keys of ``half_rows`` minhashes each, and every pair of them is the key
+    of one table (Andoni and Indyk, 2006). By default 128 minhashes make 496 tables of 8 rows, for
+    which plain banding needs 3,968. A pair at 80% shares no table with probability 1.1e-6.
     """
 
     shingle_words: int = 5
@@ -77,15 +77,15 @@ class MinHash:
                 yield from np.split(members, bounds[1:-1])
 
         verdicts = [
-            self.is_link(len(np.intersect1d(left, right, assume_unique=True)), len(left), len(right))
-            for left, right in zip(each_set(lefts), each_set(rights))
+            self.is_link(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))
+            for a, b in zip(each_set(lefts), each_set(rights))
         ]
         return pa.array(verdicts, pa.bool_())
 
     def joins_between(
         self, texts: pa.Array, component: np.ndarray, asks: np.ndarray, answers: np.ndarray
     ) -> list[tuple[int, int]]:
-        """Just enough pairs of components to join all in which an asking text has an answering link.
+        """Just enough pairs of components to cover all links of asking to answering texts.
 
         A text is compared, on full sets, with those that share a table with it, are of a size that
         allows a link, and are not yet joined to it.

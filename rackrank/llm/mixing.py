@@ -36,16 +36,17 @@ def plan_mix(
     max_epochs: float = 3.0,
     seed: int = 0,
 ) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``taken`` to rows with ``doc_id`` and ``source``.
+    """Add ``size, source_size, target, taken`` to rows with ``doc_id`` and ``source``.
 
     ``weights`` is a table of ``source, weight``, or a pattern that repeats over the sources in
     ascending order. The sources share ``total_share`` of all sizes by weight. A ``target`` stops at
-    ``max_epochs`` times its source's size, and the excess is shared again among the others. ``taken``
-    counts a row's tokens in the mix, repeats included; by source it sums to the rounded target.
+    ``max_epochs`` times its source's size, and the excess is shared again among the others.
+    ``taken`` counts a row's tokens in the mix, repeats included; by source it sums to the rounded
+    target.
 
     A null source is a source of its own and comes last; one without a positive weight gets nothing.
-    A null or negative size counts as 0. Rows are ordered by a hash of ``seed`` and ``doc_id``, then by
-    content, so reruns agree; null and repeated ids and repeated rows are each a document. Result
+    A null or negative size counts as 0. Rows are ordered by a hash of ``seed`` and ``doc_id``, then
+    by content, so reruns agree; null and repeated ids and repeated rows are each a document. Result
     columns replace those of the same name. No rows give no rows.
     """
     plan = _plan(documents, weights, size, total_share, max_epochs, seed)
@@ -62,10 +63,10 @@ def mix_documents(
     seed: int = 0,
     whole_documents: bool = False,
 ) -> DataFrame:
-    """The rows of the mix that :func:`plan_mix` makes by words: each once for every time it is taken.
+    """The rows of the mix that :func:`plan_mix` makes by words, each as often as it is taken.
 
-    The ``text`` in which a source's budget runs out ends at that word. With ``whole_documents`` it is
-    instead taken whole if at least half of it fits. Texts without words are never taken.
+    The ``text`` in which a source's budget runs out ends at that word. With ``whole_documents`` it
+    is instead taken whole if at least half of it fits. Texts without words are never taken.
     """
     plan = _plan(documents, weights, word_count(), total_share, max_epochs, seed).where("taken > 0")
     still_owed = F.explode(F.sequence("taken", F.lit(1), -F.col("size")))

@@ -5,7 +5,8 @@
 3. Each bucket becomes a star around its most central member, never a list of all pairs.
 4. Each node is compared with the centre that it meets most often. That joins nearly all groups.
 5. Where a bucket still spans several components, these form a neighbourhood, and all its remaining
-   candidates are compared in tiles of bounded size. So no bucket is capped and no candidate is lost.
+   candidates are compared in tiles of bounded size. So no bucket is capped and no candidate is
+   lost.
 """
 
 from __future__ import annotations
@@ -40,10 +41,10 @@ MIXED_SIDE = -1
 def find_near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``doc_id`` and ``text``.
 
-    ``component_id`` is the smallest id that links lead to, and ``kept`` says that it is the row's own.
-    A null text or one without words has no shingles and is linked with nothing. Whole texts are used
-    at any length. Repeated rows each keep their row. A null id is never the smallest, unless a group
-    has no other. Other columns are ignored. No rows give no rows.
+    ``component_id`` is the smallest id that links lead to, and ``kept`` says that it is the row's
+    own. A null text or one without words has no shingles and is linked with nothing. Whole texts
+    are used at any length. Repeated rows each keep their row. A null id is never the smallest,
+    unless a group has no other. Other columns are ignored. No rows give no rows.
     """
     component_id = F.col("first.doc_id")
     return _with_first_of_group(documents, scheme).select(
@@ -66,7 +67,7 @@ def drop_near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) -> D
 
 
 def _with_first_of_group(documents: DataFrame, scheme: MinHash) -> DataFrame:
-    """``doc_id, key, n_shingles`` of every row, and in ``first`` the id and key that lead its group."""
+    """``doc_id, key, n_shingles`` of every row, and the ``first`` id and key of its group."""
     texts = documents.select("doc_id", row_key().alias("key"), "text")
     sketch = buffers.text_function(scheme.sketches, SKETCH_SCHEMA)
     sketches = materialize(with_fields(texts, sketch("text")).drop("text"))
@@ -93,7 +94,7 @@ def _with_first_of_group(documents: DataFrame, scheme: MinHash) -> DataFrame:
 
 
 def _table_keys(nodes: DataFrame) -> DataFrame:
-    """``node, crowd, table_key``, where ``crowd`` says how many nodes share the node's half-keys."""
+    """``node, crowd, table_key``, where ``crowd`` counts the sharers of the node's half-keys."""
     halves = nodes.select("node", F.explode("halves").alias("half"))
     common = halves.groupBy("half").count().where("count > 1")
     sharing = lookup(halves, common, "half").groupBy("node")
@@ -135,8 +136,9 @@ def _links_to_best_centre(spokes: DataFrame, candidates: DataFrame, scheme: MinH
 
 
 def _neighbourhoods(spokes: DataFrame, candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """``hood, component, node, text`` for all nodes of components that share a bucket with another."""
-    between = with_root(with_root(spokes, "node", components, "node"), "centre", components, "centre")
+    """``hood, component, node, text`` for the components that share a bucket with another."""
+    between = with_root(spokes, "node", components, "node")
+    between = with_root(between, "centre", components, "centre")
     leaves = connected_components(between.select("node", "centre").distinct())
     hoods = leaves.union(leaves.select("root", "root").distinct()).toDF("component", "hood")
     members = with_root(candidates.select("node"), "node", components, "component")
@@ -213,6 +215,8 @@ def _in_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     roles = {"tile": tile, "asks": block <= partner, "answers": block >= partner}
 
     part = F.pmod(F.xxhash64("node"), "parts").alias("part")
-    placed = members.join(placing, ["hood", "component"]).withColumn("block", F.struct("side", part))
+    placed = members.join(placing, ["hood", "component"]).withColumn(
+        "block", F.struct("side", part)
+    )
     tiled = lookup(placed, meetings.withColumns(roles), ["hood", "block"])
     return tiled.select(*members.columns, *roles)

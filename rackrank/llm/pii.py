@@ -2,8 +2,8 @@
 
 Regex, gazetteer and context labellers vote on candidate spans. Expectation-maximisation estimates
 their reliabilities from all candidates of the corpus, and its posteriors are the soft labels of a
-logistic span classifier, which also sees features that no labeller looks at. Both fits need only the
-count of each combination of votes and features, a number that does not grow with the corpus.
+logistic span classifier, which also sees features that no labeller looks at. Both fits need only
+the count of each combination of votes and features, a number that does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ NEWTON_STEPS = 25
 # The classifier has a weight for each labeller's no, abstention and yes.
 VOTE_WEIGHTS = 3 * len(LABELLERS)
 
-# It is drawn towards a cautious share of the label model's weights, as strongly as by this many spans.
-# So it can also judge combinations of votes that its corpus did not have.
+# It is drawn towards a cautious share of the label model's weights, as strongly as by this many
+# spans. So it can also judge combinations of votes that its corpus did not have.
 CAUTION, RIDGE = 0.5, 10.0
 
 UTF32_MARK = b"\x00\x00\xfe\xff"
@@ -42,9 +42,9 @@ UTF32_MARK = b"\x00\x00\xfe\xff"
 class SpanClassifier:
     """Weights of the votes, then of the indicators of kind, length class and quoting.
 
-    For :meth:`find` and :meth:`mask`: a null or empty text has no spans, and stays as it is. Texts of
-    any length are searched whole, without a shuffle. Every row is kept, repeated or not, whatever
-    its other columns hold; ``spans`` replaces a column of that name. No rows give no rows.
+    For :meth:`find` and :meth:`mask`: a null or empty text has no spans, and stays as it is. Texts
+    of any length are searched whole, without a shuffle. Every row is kept, repeated or not,
+    whatever its other columns hold; ``spans`` replaces a column of that name. No rows give no rows.
     """
 
     kinds: Sequence[Kind]
@@ -75,7 +75,7 @@ class SpanClassifier:
         return with_fields(documents, F.struct(self.spans(text_or_empty()).alias("spans")))
 
     def mask(self, documents: DataFrame) -> DataFrame:
-        """Replace each span in ``text`` by a tag such as ``[EMAIL]``. Overlapping spans share one."""
+        """Replace each span in ``text`` by a tag such as ``[EMAIL]``. Overlaps share one."""
         text = F.col("text")
         masked = let(
             self.spans(text_or_empty()),
@@ -86,9 +86,9 @@ class SpanClassifier:
     def spans(self, text: Column) -> Column:
         """An array of ``kind, start, end, is_base, probability``, by start and then order of kinds.
 
-        Positions count code points, and ends are exclusive. It holds every base candidate that passes
-        its check. Another needs a vote in favour and the classifier's consent, and must not lie within
-        an earlier span.
+        Positions count code points, and ends are exclusive. It holds every base candidate that
+        passes its check. Another needs a vote in favour and the classifier's consent, and must not
+        lie within an earlier span.
         """
         names, weights = F.lit([kind.name for kind in self.kinds]), F.lit(self.weights.tolist())
         base_flags = F.lit([kind.is_base for kind in self.kinds])
@@ -101,7 +101,8 @@ class SpanClassifier:
             probability = logistic(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b))
             is_base = F.get(base_flags, candidate["rank"])
             passed = candidate["votes"][LABELLERS.index("check")] > 0
-            is_likely = (probability >= self.min_probability) & (F.array_max(candidate["votes"]) > 0)
+            has_support = F.array_max(candidate["votes"]) > 0
+            is_likely = has_support & (probability >= self.min_probability)
             accepted = F.when(is_base, passed).otherwise(is_likely)
             span = F.struct(
                 F.get(names, candidate["rank"]).alias("kind"),
@@ -181,7 +182,7 @@ def _indicators(n_kinds: int, rank: int, match: Column, before: Column) -> Colum
 
 
 def _with_reach(spans: Column, each) -> Column:
-    """``each(span, reach)`` for sorted spans, where ``reach`` is the furthest end of those before."""
+    """``each(span, reach)`` for sorted spans. ``reach`` is the furthest end of those before."""
 
     def mapped(bound: Column) -> Column:
         earlier_ends = F.slice(F.array_prepend(bound["end"], 0), 1, F.size(bound))

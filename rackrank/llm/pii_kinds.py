@@ -44,7 +44,7 @@ IMPERSONAL_CUES = any_of("build checksum commit digest invoice isbn order part s
 
 
 def by_pattern(yes: str | None = None, no: str | None = None) -> Labeller:
-    """True if the text holds ``yes``, else false if it holds ``no``. An empty pattern always holds."""
+    """True if the text holds ``yes``, else false if it holds ``no``. An empty one always holds."""
 
     def label(text: Column) -> Column:
         against = F.lit(None).cast("boolean") if no is None else F.when(text.rlike(no), False)
@@ -87,7 +87,9 @@ def _is_card_number(text: Column) -> Column:
 
 
 def _has_byte_parts(text: Column) -> Column:
-    return F.forall(F.split(text, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
+    return F.forall(
+        F.split(text, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True)
+    )
 
 
 CAPITALISED = r"\p{Lu}\p{Ll}++"
@@ -96,7 +98,9 @@ KINDS = (
     Kind(
         "email",
         needs="@",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        pattern=(
+            r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+        ),
         cues="contact e-?mail mailto",
         check=by_pattern(""),
         form=by_pattern(r"^\w.{0,63}@.*\.\p{Alpha}{2,}$", no=""),

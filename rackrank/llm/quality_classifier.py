@@ -49,7 +49,9 @@ class QualityClassifier:
             columns = [model.posteriors(signals.votes()), score, score >= min_score]
             return pa.StructArray.from_arrays(columns, ["weak_label", "score", "kept"])
 
-        classify = buffers.text_function(classified, "weak_label double, score double, kept boolean")
+        classify = buffers.text_function(
+            classified, "weak_label double, score double, kept boolean"
+        )
         return with_fields(documents, classify("text"))
 
 

@@ -88,8 +88,8 @@ def judge_documents(
     - ``kept``: not ``base_failed``, and ``quality`` of at least ``min_probability``.
 
     A null text counts as empty: all measures are 0, every rule abstains and the base check fails.
-    Texts of any length are measured whole. Ids are only carried, so null and repeated ones each keep
-    their row. Result columns replace carried ones of the same name. No rows give no rows.
+    Texts of any length are measured whole. Ids are only carried, so null and repeated ones each
+    keep their row. Result columns replace carried ones of the same name. No rows give no rows.
     """
     check_labeller_count(rules)
     measured = with_fields(documents, measures(text_or_empty()))

@@ -26,7 +26,7 @@ CLASS_MEMBERS = {
 }
 CLASS_OF_BYTE = np.array(
     [
-        max((kind for kind, members in CLASS_MEMBERS.items() if chr(byte) in members), default=SMALL)
+        max((kind for kind, chars in CLASS_MEMBERS.items() if chr(byte) in chars), default=SMALL)
         for byte in range(256)
     ],
     np.uint8,
@@ -38,7 +38,7 @@ HASH_BITS = 40
 
 @dataclass(frozen=True)
 class Heuristic:
-    """Votes for a text whose statistic is at ``good`` or beyond, and against at ``bad`` or beyond."""
+    """Votes for a text whose statistic reaches ``good``, and against one that reaches ``bad``."""
 
     name: str
     good: float
@@ -64,8 +64,8 @@ HEURISTICS = (
 class Signals:
     """Measurements of a chunk of whole texts.
 
-    ``badness`` has a row for each text and a column for each heuristic: 0 at its good mark, 1 at its
-    bad mark, and NaN where the text is too short for it.
+    ``badness`` has a row for each text and a column for each heuristic: 0 at its good mark, 1 at
+    its bad mark, and NaN where the text is too short for it.
     """
 
     def __init__(self, texts: pa.Array):
@@ -92,7 +92,7 @@ class Signals:
         return np.select([self.badness <= 0, self.badness >= 1], [YES, NO], ABSTAIN).astype(np.int8)
 
     def features(self, word_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, bucket and value of the non-zero features: words, word shapes and badness levels."""
+        """Text, bucket and value of the non-zero features: words, shapes and badness levels."""
         length = np.minimum(self.words.ends - self.words.starts, 12)
         shapes = ((length * 8 + self.first) * 8 + self.before_last) * 8 + self.last
         levels = np.nan_to_num(np.clip(np.floor(2 * self.badness), -1, 2) + 2).astype(np.int64)

@@ -91,7 +91,7 @@ def token_files(
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score from a classifier fitted to the corpus, and whether it stays."""
+    """Each document's score from a classifier fitted to the corpus, and whether it stays."""
     documents = read_texts(spark, data_dir)
     classified = fit_quality_classifier(documents).classify(documents)
     return classified.select("doc_id", "kept", "score", "weak_label")

@@ -1,7 +1,7 @@
 """Byte-aligned variable-length coding of 32-bit integers, with control bytes apart from the data.
 
-A value takes one to four little-endian bytes. Each control byte holds the lengths, less one, of four
-values in two bits each, lowest bits first. This is the layout of Lemire, Kurz and Rupp (2018).
+A value takes one to four little-endian bytes. Each control byte holds the lengths, less one, of
+four values in two bits each, lowest bits first. This is the layout of Lemire, Kurz and Rupp (2018).
 """
 
 from __future__ import annotations

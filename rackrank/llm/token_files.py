@@ -1,8 +1,8 @@
 """Binary files of token ids: ranked by frequency, so that the common ones take a single byte.
 
 A folder holds ``blocks/``, the binary files; ``index/``, a Parquet table of each file's first token
-position; and ``format.json``, which lists the ids by rank and is written last. A file is a series of
-blocks of whole documents, in ascending ``doc_id`` order. A block holds, little-endian: the
+position; and ``format.json``, which lists the ids by rank and is written last. A file is a series
+of blocks of whole documents, in ascending ``doc_id`` order. A block holds, little-endian: the
 ``HEADER``, one ``ENTRY`` for each document, the control bytes and then the data bytes of the ranks
 (see :mod:`stream_vbyte`), and a line feed.
 
@@ -31,7 +31,8 @@ from rackrank.sources.scratch import materialize, scratch_scope
 
 MAGIC = b"RVB1"
 
-# The magic, a number that rises from block to block, and counts of documents, tokens and data bytes.
+# The magic, a number that rises from block to block, and counts of documents, tokens and data
+# bytes.
 HEADER = "<4sQIQQ"
 ENTRY = np.dtype([("doc_id", "<i8"), ("id_is_null", "?"), ("n_tokens", "<u4")])
 
@@ -43,8 +44,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
     """Encode every whole ``text``, append ``end_id`` to each, and write them to a new ``folder``.
 
     Frequencies are counted over all documents. A null or empty text gives ``end_id`` alone, and a
-    very long one is a block by itself. Null ids come last, and rows of one ``doc_id`` are all written,
-    ordered by a hash of their text. Other columns are ignored. No rows give a folder without blocks.
+    very long one is a block by itself. Null ids come last, and rows of one ``doc_id`` are all
+    written, ordered by a hash of their text. Other columns are ignored. No rows give a folder
+    without blocks.
     """
     spark = documents.sparkSession
     if filesystem.exists(spark, folder):

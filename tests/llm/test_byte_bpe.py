@@ -47,7 +47,9 @@ def test_every_code_point_has_the_class_that_the_library_gives_it():
 @pytest.mark.parametrize("name", [queries.BYTE_RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_long_pieces_merge_as_in_the_library(name):
     unspaced = "".join(filter(str.isalpha, prose(5, 3000)))
-    assert_encoded_alike([unspaced, unspaced[:128], "a" * 999, "=" * 4001, " " * 300, "語" * 99], name)
+    assert_encoded_alike(
+        [unspaced, unspaced[:128], "a" * 999, "=" * 4001, " " * 300, "語" * 99], name
+    )
 
 
 @pytest.mark.side_by_side

@@ -35,7 +35,9 @@ def base_counts(text):
     words = split_words(text)
     windows = list(zip(words, words[1:], words[2:]))
     uses = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
+    repeated = {
+        n + step for n, window in enumerate(windows) if uses[window] > 1 for step in range(3)
+    }
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     return (
         len(words),
@@ -107,7 +109,8 @@ def test_classifier_is_accurate_on_documents_that_it_has_not_seen(spark, larger_
     classifier = fit_quality_classifier(everything.where("doc_id % 2 = 0"), sample_size=300)
     held_out = classifier.classify(everything.where("doc_id % 2 = 1")).collect()
     labels = dict(table_rows(larger_sample, "labels", "doc_id", "quality"))
-    assert np.mean([row.kept == labels[row.doc_id] for row in held_out if row.doc_id in labels]) > 0.97
+    agreed = [row.kept == labels[row.doc_id] for row in held_out if row.doc_id in labels]
+    assert np.mean(agreed) > 0.97
 
 
 @pytest.mark.side_by_side
