@@ -1,10 +1,10 @@
 """From a raw ``documents`` table to token ids: filter, deduplicate, mask, mix and encode.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all rows that the one before it kept. All but
-the last return the columns that they were given. A null text or one without words is rejected by the
-first stage; given to a later one, it is treated as that stage's operator describes. Null ids and
-sources, repeated rows, very long texts and extra columns of any name pass through every stage, and no
-rows give no rows.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all rows that the one before it kept. All
+but the last return the columns that they were given. A null text or one without words is rejected
+by the first stage; given to a later one, it is treated as that stage's operator describes. Null ids
+and sources, repeated rows, very long texts and extra columns of any name pass through every stage,
+and no rows give no rows.
 """
 
 from __future__ import annotations
