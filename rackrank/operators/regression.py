@@ -159,7 +159,9 @@ def _solve_by_joins(cells: DataFrame, features: Sequence[str]) -> DataFrame:
     reach the one with the smallest norm. Only a few sums per fold are collected.
     """
     level, rows = ["fold", "feature", "level"], F.col("rows")
-    named = (F.struct(F.lit(each).alias("feature"), F.col(each).alias("level")) for each in features)
+    named = (
+        F.struct(F.lit(each).alias("feature"), F.col(each).alias("level")) for each in features
+    )
     entries = cells.select(
         "fold", F.struct(*features).alias("cell"), "rows", "total", F.inline(F.array(*named))
     )

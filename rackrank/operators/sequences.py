@@ -68,7 +68,8 @@ def in_sequence(log: DataFrame, max_history: int = 0, heavy: Sequence | None = N
     Ordinary customers take one window pass. The timeline of a bulk account is numbered across
     tasks and cut into blocks, each of which borrows the end of the block before it.
 
-    :param heavy: the bulk accounts, if the caller can find them more cheaply than by probing ``log``.
+    :param heavy: the bulk accounts, if the caller can find them more cheaply than by probing
+        ``log``.
     """
     heavy = heavy_keys(log, "customer_id") if heavy is None else heavy
     if not heavy:

@@ -84,7 +84,7 @@ def article_features(
 def write_prepared_articles(
     work: Workspace, features: DataFrame, fits: dict[str, Components], components: int
 ) -> DataFrame:
-    """Write ``prepared_articles.csv`` and the fitted components, and return ``features`` as stored."""
+    """Write ``prepared_articles.csv`` and the components, and return ``features`` as stored."""
     for block, fit in fits.items():
         fit.save(work.spark, work.path(f"{block}_components.json"))
     features = materialize(features)

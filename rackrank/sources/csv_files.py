@@ -46,14 +46,16 @@ class Layout:
 def write_csv(frame: DataFrame, path: str, *, sep: str = ",") -> None:
     """Write a folder of CSV files, each with the header, replacing earlier output.
 
-    The files of a sorted ``frame`` are named in its order. A note beside them records the header and
-    whether any field spans lines, so that readers need not look.
+    The files of a sorted ``frame`` are named in its order. A note beside them records the header
+    and whether any field spans lines, so that readers need not look.
     """
     # Readers skip blank lines, so a lone field of spaces survives only in quotes.
     quote_all = len(frame.columns) == 1
     texts = F.concat_ws("", *(named(name) for name, kind in frame.dtypes if kind == "string"))
     seen = Observation()
-    observed = frame.observe(seen, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("n"))
+    observed = frame.observe(
+        seen, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("n")
+    )
     writer = replacing_writer(observed, path)
     writer.options(**DIALECT, sep=sep, emptyValue="", quoteAll=quote_all).csv(path)
     note = {"columns": frame.columns, "multi_line": bool(seen.get["n"])}
@@ -81,8 +83,8 @@ def find_layouts(
     """Group the files at ``path`` by their header and by whether a field spans lines.
 
     Spark reads a file with multi-line fields in a single task, so that mode is kept for the files
-    that need it. The note that :func:`write_csv` leaves tells both. Of other files the first line is
-    read, and only if the caller does not state ``multi_line`` are they searched for open quotes.
+    that need it. The note that :func:`write_csv` leaves tells both. Of other files the first line
+    is read, and only if the caller does not state ``multi_line`` are they searched for open quotes.
     """
     files, note_path = _files_at(spark, path), filesystem.join(path, LAYOUT_NOTE)
     note = filesystem.read_json(spark, note_path) if filesystem.exists(spark, note_path) else {}

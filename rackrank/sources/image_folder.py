@@ -29,9 +29,11 @@ FILES_PER_BATCH = 64
 
 
 def read_files(spark: SparkSession, root: str, *, below: str = "", suffix: str = "") -> DataFrame:
-    """The files in ``root/below`` and its subfolders that end in ``suffix``, relative to ``root``."""
+    """The files at any depth of ``root/below`` that end in ``suffix``, relative to ``root``."""
     prefix = filesystem.join(filesystem.qualify(spark, root), "")
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter=f"*{suffix}"
+    )
     scan = reader.load(filesystem.escape_glob(prefix + below))
     usual = scan.where(~F.col("_metadata.file_name").rlike(":|%3A")).select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("image_path"),
@@ -46,7 +48,7 @@ def read_files(spark: SparkSession, root: str, *, below: str = "", suffix: str =
 
 
 def _list_skipped(spark: SparkSession, root: str, below: str) -> DataFrame:
-    """``image_path, modified_at`` of the files for the side path, found a folder level at a time."""
+    """``image_path, modified_at`` of the files for the side path, found level by level."""
     uri = _arrow_uri(spark, root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +73,9 @@ def _list_skipped(spark: SparkSession, root: str, below: str) -> DataFrame:
         folders = levels[-1].where("NOT is_file").select("path")
         waiting = folders.count()
     files = union_all(levels).where("is_file")
-    return files.select(F.col("path").alias("image_path"), F.timestamp_micros("micros").alias("modified_at"))
+    return files.select(
+        F.col("path").alias("image_path"), F.timestamp_micros("micros").alias("modified_at")
+    )
 
 
 def _load(listed: DataFrame, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackrank.functions.calendar import date_literal, week_ending
-from rackrank.functions.numbers import count_rows, total
+from rackrank.functions.numbers import total
 from rackrank.models.trend import LIST_LENGTH, TrendModel, top_trending, weekly_units
 from rackrank.operators.sequences import complete_purchases
 from rackrank.plans.incremental import LIST_SCHEMA, WEEK_KEY
@@ -53,8 +53,8 @@ def stream_trending_top(
     """Publish the ``k`` trending articles of the latest week in ``trending``, after every batch.
 
     The table ``article_trends`` keeps each article's weeks on sale and its latest week's units, so
-    a batch never adds up the weekly history again. ``sold_weeks`` remembers in which batch each week of
-    an article first came, so that a week is counted once, even if its batch is replayed.
+    a batch never adds up the weekly history again. ``sold_weeks`` remembers in which batch each
+    week of an article first came, so that a week is counted once, even if its batch is replayed.
     """
     work = StreamWorkspace(spark, data_dir, output_dir)
     trends = KeyedTable(spark, work.path("article_trends"), TREND_SCHEMA, ["article_id"])
@@ -106,7 +106,9 @@ def stream_list_hits(
     def add_hits(purchases: DataFrame, batch_id: int) -> None:
         in_week = week_ending("t_dat") == week_end
         if later := purchases.where(~in_week).count():
-            logger.warning("%d purchases are after the monitored week; use a new output folder", later)
+            logger.warning(
+                "%d purchases are after the monitored week; use a new output folder", later
+            )
         bought = purchases.where(in_week).groupBy("t_dat", "customer_id", "article_id").count()
         listed = F.when(F.array_contains("article_ids", F.col("article_id")), F.col("count"))
         added = materialize(

@@ -1,4 +1,4 @@
-"""What several jobs return, worked out row by row in plain Python. Each function bears its job's name."""
+"""What several jobs return, worked out in plain Python. Each function bears its job's name."""
 
 from __future__ import annotations
 
@@ -56,7 +56,9 @@ def _decay(days: int, rate: float = 0.2) -> float:
 
 
 def _trend_scores(log: list[Purchase], week: dt.date) -> dict[int, int]:
-    weeks_sold = Counter(article for article, _ in {(p.article, p.week) for p in log if p.week <= week})
+    weeks_sold = Counter(
+        article for article, _ in {(p.article, p.week) for p in log if p.week <= week}
+    )
     units = Counter(p.article for p in log if p.week == week)
     return {article: count * weeks_sold[article] for article, count in units.items()}
 
@@ -106,7 +108,9 @@ class _Followers:
 def _model_lists(data: str, log: list[Purchase]) -> dict[str, list[int]]:
     profiled, fallback = _ids(data, "customers"), _Trend(log).fallback
     timelines = _timelines([p for p in log if p.customer in profiled])
-    model = _Followers(t[: -max(1, (len(t) - 1) // 100)] if t[2:] else t for t in timelines.values())
+    model = _Followers(
+        t[: -max(1, (len(t) - 1) // 100)] if t[2:] else t for t in timelines.values()
+    )
     lists = {key: _best(model.scores(bought)) for key, bought in timelines.items() if bought[2:]}
     return {key: list(dict.fromkeys(own + fallback))[:12] for key, own in lists.items() if own}
 
@@ -168,7 +172,9 @@ def compare_models(data):
         gains = sum(1 / r for r in ranks), sum(1 / math.log2(r + 1) for r in ranks)
         sums = len(ranks), *gains, len(ranks), len(ranks) / 10
         figures[name, split] = len(lists), *(each / len(lists) for each in sums)
-    selected = max(sorted({name for name, _ in figures}), key=lambda name: figures[name, "valid"][2])
+    selected = max(
+        sorted({name for name, _ in figures}), key=lambda name: figures[name, "valid"][2]
+    )
     return [(*key, *values, key[0] == selected) for key, values in figures.items()]
 
 
@@ -241,7 +247,8 @@ def recommendation_exposure(data):
     catalog = _ids(data, "articles", "article_id")
     for article in catalog.union(*lists):
         holding = [listed for listed in lists if article in listed]
-        slots, firsts = sum(h.count(article) for h in holding), sum(h[0] == article for h in holding)
+        slots = sum(listed.count(article) for listed in holding)
+        firsts = sum(listed[0] == article for listed in holding)
         yield article, article in catalog, len(holding), slots, firsts, len(holding) / len(lists)
 
 
@@ -257,7 +264,9 @@ def crosstab(data):
 
 
 def dependent_columns(data):
-    pairs = [pair for pair in pairwise(ARTICLE_ATTRIBUTES) if pair[0].endswith(("_code", "_no", "_id"))]
+    pairs = [
+        pair for pair in pairwise(ARTICLE_ATTRIBUTES) if pair[0].endswith(("_code", "_no", "_id"))
+    ]
     pairs += [("index_name", "index_group_name"), ("department_name", "garment_group_name")]
     pairs += [("product_type_name", other) for other in ("product_group_name", "department_name")]
     for left, right in pairs:
@@ -269,7 +278,9 @@ def dependent_columns(data):
 
 def unknown_id_audit(data):
     checks = [(table, "customer_id", "customers") for table in ("purchases", "audience")]
-    checks += [(t, "article_id", "articles") for t in ("purchases", "article_vectors", "network_weights")]
+    checks += [
+        (t, "article_id", "articles") for t in ("purchases", "article_vectors", "network_weights")
+    ]
     for table, column, against in checks:
         ids, known = [row[column] for row in table_rows(data, table)], _ids(data, against, column)
         unknown = [each for each in ids if each is not None and each not in known]

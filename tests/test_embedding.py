@@ -94,8 +94,12 @@ def test_a_failure_in_the_last_wave_keeps_the_earlier_shards(spark, tmp_path):
 
     with pytest.raises(Exception, match="refused for the test"):
         run(refused="5")
-    assert shard_files(tmp_path / "out" / embedding.SHARDS).keys() == {"shard_start=0", "shard_start=2"}
-    assert [row[3] for row in run(refused="0123", resume=True)] == [a["detail_desc"] for a in articles]
+    assert shard_files(tmp_path / "out" / embedding.SHARDS).keys() == {
+        "shard_start=0", "shard_start=2"
+    }
+    assert [row[3] for row in run(refused="0123", resume=True)] == [
+        a["detail_desc"] for a in articles
+    ]
     mixed = run(refused="", start=2, rows=2, text_window=77)
     assert [(len(row[3]), row[5][0]) for row in mixed] == [(n, n) for n in (78, 78, 77, 77, 78, 78)]
 
@@ -105,7 +109,8 @@ def test_photos_are_decoded_and_reduced_to_article_features(spark, tmp_path):
     def jpeg(kind: int) -> bytes:
         """A picture of 96 x 64 pixels, red on the left and blue on the right."""
         jvm = spark._jvm
-        picture, stream = jvm.java.awt.image.BufferedImage(96, 64, kind), jvm.java.io.ByteArrayOutputStream()
+        picture = jvm.java.awt.image.BufferedImage(96, 64, kind)
+        stream = jvm.java.io.ByteArrayOutputStream()
         row = spark.sparkContext._gateway.new_array(jvm.int, 96)
         row[:] = [0xFF0000] * 48 + [0x0000FF] * 48
         picture.setRGB(0, 0, 96, 64, row, 0, 0)
@@ -118,7 +123,8 @@ def test_photos_are_decoded_and_reduced_to_article_features(spark, tmp_path):
         tmp_path / "data",
         articles=[{"article_id": n, "detail_desc": "ab" * n} for n in range(6)],
         article_images=[
-            {"image_path": f"images/000/{n:010d}.jpg", "image_bytes": file} for n, file in enumerate(files)
+            {"image_path": f"images/000/{n:010d}.jpg", "image_bytes": file}
+            for n, file in enumerate(files)
         ],
     )
     rows = rows_of(photos_to_article_features(spark, data, tmp_path / "out", shard_rows=3))

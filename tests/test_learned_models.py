@@ -21,17 +21,7 @@ from rackrank.plans.feature_ranking import feature_ranker
 from rackrank.plans.workspace import Workspace
 from rackrank.sources.tables import TablePaths
 from tests.awkward_data import BULK_ACCOUNT
-from tests.support import (
-    as_table,
-    close,
-    day,
-    report_of,
-    rows_of,
-    run_sql,
-    table_rows,
-    timelines,
-    with_settings,
-)
+from tests.support import as_table, close, day, report_of, rows_of, run_sql, table_rows, timelines
 
 
 def lists_of(ranked, k: int = 12) -> dict[str, list[int]]:
@@ -177,7 +167,9 @@ def test_factor_lists_are_the_same_whether_or_not_ids_are_split(spark, crowded,
 
 @pytest.mark.side_by_side
 def test_a_network_is_the_same_in_one_task_or_thirty_two(spark):
-    log = spark.range(3000).selectExpr("id % 25 AS customer_id", "id DIV 25 AS step", "id % 41 AS article_id")
+    log = spark.range(3000).selectExpr(
+        "id % 25 AS customer_id", "id DIV 25 AS step", "id % 41 AS article_id"
+    )
     settings = TrainingSettings(epochs=2, width=4, steps_per_epoch=1, group_purchases=94)
     data = TrainingSet.from_timelines(log, settings)
     assert {(len(row.articles), row.targets) for row in data.segments.collect()} == {
@@ -193,12 +185,17 @@ def test_a_network_is_the_same_in_one_task_or_thirty_two(spark):
 def test_proposal_features_see_old_purchases_and_uncut_scores(spark):
     bought = [("a", 1), *[("a", 2)] * 40, *[("b", 1)] * 60]
     rows = [(n, day(3 if n == 0 else 0), *pair, 1.0) for n, pair in enumerate(bought)]
-    log = literal_frame(spark, rows, "row_no long, t_dat date, customer_id string, article_id long, price double")
+    log = literal_frame(
+        spark, rows, "row_no long, t_dat date, customer_id string, article_id long, price double"
+    )
     looks = "article_id long, section long, product long, image_0 double, text_0 double"
     catalog = literal_frame(spark, [(1, 1, 1, 1.0, 1.0), (2, 2, 2, 0.0, 0.0)], looks)
-    profiles = literal_frame(spark, [("a", 30.0, True)], "customer_id string, age double, is_member boolean")
+    profiles = literal_frame(
+        spark, [("a", 30.0, True)], "customer_id string, age double, is_member boolean"
+    )
     snapshot = Snapshot.take(log, TrendModel.fit(log), catalog, profiles)
-    proposal = snapshot.proposals(profiles.select("customer_id"), 1, 1).where("article_id = 1").first()
+    proposals = snapshot.proposals(profiles.select("customer_id"), per_source=1, components=1)
+    proposal = proposals.where("article_id = 1").first()
     assert (proposal.is_repurchase, proposal.same_product) == (1, 1)
     assert proposal.image_similarity == pytest.approx(1 / 41)
 

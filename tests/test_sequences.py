@@ -88,7 +88,8 @@ def test_activity_filter_reads_the_log_twice_however_long_the_chain(spark):
     core = [(customer, article) for customer in "ab" for article in (0, 1)]
     chain = [(f"c{link}", link + end) for link in range(1, 4) for end in (0, 1)]
     log = log_of(spark, [(day(0), *pair) for pair in core + chain])
-    assert len(keep_active(log.mapInArrow(counted, log.schema), CountRange(2), CountRange(2)).collect()) == 4
+    kept = keep_active(log.mapInArrow(counted, log.schema), CountRange(2), CountRange(2))
+    assert len(kept.collect()) == 4
     assert rows_read.value == 2 * len(core + chain)
 
 

@@ -34,7 +34,9 @@ def test_many_small_upserts_leave_few_folders_and_rewrite_no_large_one(spark, tm
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_pending=3)
     for value in range(50):
         table.upsert(literal_frame(spark, [("hot", value)], SCHEMA))
-    in_use = {file for name in table.head().folders for file in (tmp_path / "data" / name).iterdir()}
+    in_use = {
+        file for name in table.head().folders for file in (tmp_path / "data" / name).iterdir()
+    }
     assert first_files <= in_use and len(table.head().folders) <= 4 + 3
     assert len(list((tmp_path / "data").iterdir())) <= 1 + 2 * (3 + KEPT_VERSIONS)
     hot = table.rows_for(literal_frame(spark, [("hot",)], "key string"))
