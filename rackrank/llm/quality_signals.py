@@ -49,8 +49,9 @@ class Heuristic:
 HEURISTICS = (
     Heuristic("symbols_per_word", good=0.05, bad=0.2),
     Heuristic("words_ending_in_two_marks", good=0.08, bad=0.3),
-    Heuristic("non_letter_share", good=0.1, bad=0.22, min_words=10),
-    Heuristic("letterless_words", good=0.1, bad=0.25, min_words=5),
+    Heuristic("punctuation_share", good=0.1, bad=0.22, min_words=10),
+    Heuristic("digit_share", good=0.15, bad=0.5, min_words=30),
+    Heuristic("punctuation_words", good=0.1, bad=0.25, min_words=5),
     Heuristic("capital_share", good=0.15, bad=0.4, min_words=3),
     Heuristic("repeated_lines", good=0.15, bad=0.4),
     Heuristic("repeated_pairs", good=0.3, bad=0.55, min_words=10),
@@ -126,8 +127,9 @@ class Signals:
         return {
             "symbols_per_word": by_class[:, SYMBOL] / n_words,
             "words_ending_in_two_marks": per_word((self.last >= STOP) & (self.before_last >= STOP)),
-            "non_letter_share": by_class[:, DIGIT:].sum(axis=1) / n_bytes,
-            "letterless_words": per_word((self.first >= DIGIT) & (self.last >= DIGIT)),
+            "punctuation_share": by_class[:, STOP:].sum(axis=1) / n_bytes,
+            "digit_share": by_class[:, DIGIT] / n_bytes,
+            "punctuation_words": per_word((self.first >= STOP) & (self.last >= STOP)),
             "capital_share": by_class[:, CAPITAL] / n_bytes,
             "repeated_lines": _repeated_share(*self._lines()),
             "repeated_pairs": _repeated_share(*words.shingles(2)),

@@ -1,4 +1,4 @@
-"""The label model, the voting rules and the classifier. The junk here is made up."""
+"""The label model, the voting rules and the classifier. All texts here are made up."""
 
 import re
 from collections import Counter
@@ -94,6 +94,13 @@ def test_classifier_keeps_just_the_clean_rows_of_any_blend(spark, rows):
     assert kept_ids(classified) == [doc_id for doc_id, _ in rows if doc_id < 1000]
 
 
+@pytest.mark.side_by_side
+def test_a_short_note_is_not_junk_for_its_numbers(spark):
+    note = [(1, "Ring us on +1 (555) 555-0100 about order 9597024294303453 today.")]
+    classifier = fit_quality_classifier(documents(spark, CLEAN + JUNK + note))
+    assert kept_ids(classifier.classify(documents(spark, note))) == [1]
+
+
 @pytest.mark.side_by_side
 def test_classifier_scores_odd_rows(spark):
     given = documents(spark, odd_rows())
