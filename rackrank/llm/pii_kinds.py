@@ -136,6 +136,14 @@ KINDS = (
         form=by_pattern(r"^\+[1-9]\d{0,2}(?:[ .-]?\(?\d{1,4}+\)?){2,6}$", no=""),
         is_base=True,
     ),
+    # The base pattern runs on into a neighbouring number, and then fails its check.
+    Kind(
+        "adjacent_card",
+        needs="[0-9]",
+        pattern=rf"(?<![\w.])(?={CARD_PREFIXES})\d{{15,16}}(?!\w)",
+        cues="amex card credit mastercard visa",
+        check=_is_card_number,
+    ),
     Kind(
         "local_phone",
         needs="[0-9]",
