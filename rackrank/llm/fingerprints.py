@@ -14,12 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackrank.llm.expressions import attach, let, row_key, text_or_empty, words
+from rackrank.llm.expressions import attach, row_key, text_or_empty, words
 
 SAMPLES = 32
 
-# The least a of a text is exponential with the total weight as its rate. It is above this many times
-# its mean with probability e^-20, so words that are surely above need no logarithms.
+# Samples are aggregated in bands of 2^BAND_BITS, since a draw visits every column of its row.
+BAND_BITS = 2
+
+# The least a of a text is exponential with the total weight as its rate. It is above this many
+# times its mean with probability e^-20, so words that are surely above need no logarithms.
 HOPELESS = 20.0
 
 # ln a lies well within ±64. It is packed above a 32-bit sample, so that min() finds the winner.
@@ -28,27 +31,28 @@ LOW_BITS = (1 << 32) - 1
 
 
 def with_signatures(documents: DataFrame, samples: int = SAMPLES, seed: int = 0) -> DataFrame:
-    """Add ``signature``, an array of ``samples`` 32-bit values that depends only on the whole ``text``.
+    """Add ``signature``, ``samples`` 32-bit values that depend only on the whole ``text``.
 
-    Words never leave the task that reads them: one row for each document is shuffled. A text without
-    words, or a null one, has a signature of zeros. Null and repeated ids and repeated rows each keep
-    their row. The result replaces a column of the same name. No rows give no rows.
+    Words never leave the task that reads them: only the winning samples are shuffled. A text
+    without words, or a null one, has a signature of zeros. Null and repeated ids and repeated rows
+    each keep their row. The result replaces a column of the same name. No rows give no rows.
     """
-    terms = documents.select(
-        row_key().alias("key"), F.inline(_weighted_terms(text_or_empty()))
-    ).select("key.*", "term", "weight", "total_weight")
+    terms = _weighted_terms(documents)
     draws = terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
     draws = draws.withColumn("bits", F.xxhash64(F.col("term") + F.col("sample") + seed * samples))
     scored = _scored(draws.where(_lower_bound() * F.col("total_weight") < HOPELESS))
 
     winners = (
-        F.min(F.when(F.col("sample") == sample, F.col("packed"))).bitwiseAND(LOW_BITS)
-        for sample in range(samples)
+        F.min(F.when(F.col("sample").bitwiseAND((1 << BAND_BITS) - 1) == place, F.col("packed")))
+        for place in range(1 << BAND_BITS)
     )
-    signatures = scored.groupBy("id_hash", "text_hash").agg(
-        F.array(*(F.coalesce(winner, F.lit(0)) for winner in winners)).alias("signature")
+    values = F.array(*(F.coalesce(winner.bitwiseAND(LOW_BITS), F.lit(0)) for winner in winners))
+    band = F.shiftright("sample", BAND_BITS).alias("band")
+    bands = scored.groupBy("id_hash", "text_hash", band).agg(values.alias("values"))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("band", "values")))["values"])
+    keyed = bands.groupBy(F.struct("id_hash", "text_hash").alias("key")).agg(
+        F.slice(in_order, 1, samples).alias("signature")
     )
-    keyed = signatures.select(F.struct("id_hash", "text_hash").alias("key"), "signature")
     no_words = F.array_repeat(F.lit(0).cast("long"), samples)
     return attach(documents, keyed).withColumn("signature", F.coalesce("signature", no_words))
 
@@ -64,25 +68,24 @@ def as_hex(signature: Column | str) -> Column:
     return F.lower(F.concat_ws("", digits))
 
 
-def _weighted_terms(text: Column) -> Column:
+def _weighted_terms(documents: DataFrame) -> DataFrame:
     """``term, weight, total_weight`` for each run of equal hashes among a text's sorted words."""
-
-    def runs(hashes: Column) -> Column:
-        def record(ends: Column, end: Column, i: Column) -> Column:
-            return F.struct(
-                # Two spare bits let the sample number be added without overflow.
-                F.shiftright(F.get(hashes, end), 2).alias("term"),
-                (end - F.coalesce(F.get(ends, i - 1), F.lit(-1))).alias("weight"),
-                F.size(hashes).alias("total_weight"),
-            )
-
-        run_ends = F.transform(hashes, lambda x, i: F.when(x == F.get(hashes, i + 1), -1).otherwise(i))
-        return let(
-            F.array_remove(run_ends, -1),
-            lambda ends: F.transform(ends, lambda end, i: record(ends, end, i)),
-        )
-
-    return let(F.sort_array(F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))), runs)
+    hashes, ends, end = map(F.col, ("hashes", "ends", "end"))
+    hashed = F.sort_array(F.transform(words(F.lower(text_or_empty())), lambda x: F.xxhash64(x)))
+    is_last = F.transform(hashes, lambda x, i: F.when(x == F.get(hashes, i + 1), -1).otherwise(i))
+    runs = (
+        documents.select(row_key().alias("key"), F.explode(F.array(hashed)).alias("hashes"))
+        .select("key.*", "hashes", F.explode(F.array(F.array_remove(is_last, -1))).alias("ends"))
+        .select("*", F.posexplode(ends).alias("run", "end"))
+    )
+    return runs.select(
+        "id_hash",
+        "text_hash",
+        # Two spare bits let the sample number be added without overflow.
+        F.shiftright(F.get(hashes, end), 2).alias("term"),
+        (end - F.coalesce(F.get(ends, F.col("run") - 1), F.lit(-1))).alias("weight"),
+        F.size(hashes).alias("total_weight"),
+    )
 
 
 def _uniforms(bits: Column) -> tuple[Column, Column]:
@@ -100,8 +103,8 @@ def _lower_bound() -> Column:
 def _scored(draws: DataFrame) -> DataFrame:
     """Add ``packed``, which orders like ``a`` and ends in a hash of (word, t).
 
-    Two exponentials sum to a Gamma(2, 1), and the share of one in it is an independent uniform. That
-    makes c, then from its share a further exponential, and with a third one r and β.
+    Two exponentials sum to a Gamma(2, 1), and the share of one in it is an independent uniform.
+    That makes c, then from its share a further exponential, and with a third one r and β.
     """
     (u, v), (w, _) = _uniforms(F.col("bits")), _uniforms(F.xxhash64("bits"))
     first, below, r, beta, t = map(F.col, ("first", "below", "r", "beta", "t"))
