@@ -43,6 +43,10 @@ class MinHash:
         kept = np.flatnonzero(is_new)
         return members[kept[:-1]], np.searchsorted(kept, bounds)
 
+    def listed_sets(self, texts: pa.Array) -> pa.ListArray:
+        members, bounds = self.sets(texts)
+        return buffers.lists(members.view(np.int64), bounds)
+
     def halves(self, members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A row of half-keys for each set. Those of an empty set are zeros."""
         filled = np.flatnonzero(np.diff(bounds))
@@ -83,15 +87,15 @@ class MinHash:
         return pa.array(verdicts, pa.bool_())
 
     def joins_between(
-        self, texts: pa.Array, component: np.ndarray, asks: np.ndarray, answers: np.ndarray
+        self, listed: pa.Array, component: np.ndarray, asks: np.ndarray, answers: np.ndarray
     ) -> list[tuple[int, int]]:
         """Just enough pairs of components to cover all links of asking to answering texts.
 
-        A text is compared, on full sets, with those that share a table with it, are of a size that
-        allows a link, and are not yet joined to it.
+        ``listed`` has their full sets. A text is compared with those that share a table with it,
+        are of a size that allows a link, and are not yet joined to it.
         """
-        members, bounds = self.sets(texts)
-        halves, sizes = self.halves(members, bounds), np.diff(bounds)
+        members, bounds = buffers.flat_lists(listed)
+        halves, sizes = self.halves(members.view(np.uint64), bounds), np.diff(bounds)
         distinct, codes = np.unique(members, return_inverse=True)
         sets, is_own = buffers.lists(codes, bounds), np.zeros(len(distinct), bool)
         component, answers, joins = component.copy(), answers.copy(), []

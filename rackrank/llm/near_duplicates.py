@@ -4,9 +4,8 @@
 2. Half-keys that no other node has are dropped, and the rest are combined in pairs into table keys.
 3. Each bucket becomes a star around its most central member, never a list of all pairs.
 4. Each node is compared with the centre that it meets most often. That joins nearly all groups.
-5. Where a bucket still spans several components, these form a neighbourhood, and all its remaining
-   candidates are compared in tiles of bounded size. So no bucket is capped and no candidate is
-   lost.
+5. A star holds all of each bucket of its centre. If it still spans several components, its members
+   are compared in tiles of bounded size. So no bucket is capped and no candidate is lost.
 """
 
 from __future__ import annotations
@@ -26,11 +25,14 @@ from rackrank.operators.partitioning import broadcast_if_few, lookup, spread_by
 from rackrank.session import Setting
 from rackrank.sources.scratch import materialize
 
-# A task that compares two blocks of a neighbourhood holds about this much text from each.
-BLOCK_BYTES = Setting("spark.rackrank.duplicateBlockBytes", 3 << 20)
+# A task that compares two blocks of a star holds about this many shingles from each.
+BLOCK_SHINGLES = Setting("spark.rackrank.duplicateBlockShingles", 1 << 19)
 
-# What a text counts for in a block beside its bytes, which bounds the number of texts.
-BYTES_PER_TEXT = 512
+# Its work is quadratic in the number of sets, so a block also holds about this many at most.
+BLOCK_SETS = 128
+
+# A star is thinned out first if it is larger than a block, counting this much for each set.
+SET_OVERHEAD = 64
 
 DIGEST = ["digest_a", "digest_b"]
 SKETCH_SCHEMA = "n_shingles long, digest_a long, digest_b long, halves array<long>"
@@ -83,7 +85,7 @@ def _with_first_of_group(documents: DataFrame, scheme: MinHash) -> DataFrame:
     candidates = materialize(_candidate_texts(texts, nodes, spokes))
 
     components = connected_components(_links_to_best_centre(spokes, candidates, scheme))
-    undecided = materialize(_neighbourhoods(spokes, candidates, components))
+    undecided = materialize(_undecided_stars(spokes, candidates, components, scheme))
     merged = connected_components(_remaining_links(undecided, scheme))
 
     grouped = with_root(nodes.drop("halves"), "node", components, "component")
@@ -135,88 +137,80 @@ def _links_to_best_centre(spokes: DataFrame, candidates: DataFrame, scheme: MinH
     return pairs.mapInArrow(confirmed, "node long, centre long")
 
 
-def _neighbourhoods(spokes: DataFrame, candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """``hood, component, node, text`` for the components that share a bucket with another."""
-    between = with_root(spokes, "node", components, "node")
-    between = with_root(between, "centre", components, "centre")
-    leaves = connected_components(between.select("node", "centre").distinct())
-    hoods = leaves.union(leaves.select("root", "root").distinct()).toDF("component", "hood")
-    members = with_root(candidates.select("node"), "node", components, "component")
-    return candidates.join(members.join(hoods, "component"), "node")
+def _undecided_stars(
+    spokes: DataFrame, candidates: DataFrame, components: DataFrame, scheme: MinHash
+) -> DataFrame:
+    """``star, component, node, shingles`` for the stars that span more than one component."""
+    ends = spokes.select("centre", F.explode(F.array("node", "centre"))).toDF("star", "node")
+    members = materialize(with_root(ends.distinct(), "node", components, "component"))
+    mixed = members.groupBy("star").agg(_spans_components()).where("is_spread")
+    by_node = lookup(members, mixed, "star").groupBy("node", "component")
+    found = by_node.agg(F.collect_list("star").alias("stars")).join(candidates, "node")
+    shingles = buffers.text_function(scheme.listed_sets, "array<long>")("text")
+    with_sets = with_fields(found, F.struct(shingles.alias("shingles")))
+    return with_sets.select(F.explode("stars").alias("star"), "component", "node", "shingles")
 
 
-def _load() -> Column:
-    return F.sum(F.octet_length("text") + BYTES_PER_TEXT).alias("load")
+def _spans_components() -> Column:
+    return (F.min("component") < F.max("component")).alias("is_spread")
 
 
 def _remaining_links(undecided: DataFrame, scheme: MinHash) -> DataFrame:
-    """Pairs of components that hold linked texts, enough to join all that do."""
-    block_bytes = BLOCK_BYTES.get(undecided.sparkSession)
-    large = undecided.groupBy("hood").agg(_load()).where(F.col("load") > block_bytes)
-    large = materialize(large.select("hood"))
-    tiled = undecided.join(large, "hood", "anti").withColumns(
-        {"tile": F.lit(0).cast("long"), "asks": F.lit(True), "answers": F.lit(True)}
-    )
+    """Pairs of components that hold linked sets, enough to join all that do."""
+    block_shingles = BLOCK_SHINGLES.get(undecided.sparkSession)
+    sizes = undecided.groupBy("star").agg(F.sum(F.size("shingles") + SET_OVERHEAD).alias("size"))
+    large = materialize(sizes.where(F.col("size") > block_shingles))
     if not large.isEmpty():
-        hopeful = materialize(_able_to_link(undecided.join(large, "hood", "semi"), scheme))
-        tiled = tiled.unionByName(_in_tiles(hopeful, block_bytes))
+        hopeless = _unable_to_link(undecided.join(large, "star", "semi"), scheme)
+        undecided = materialize(undecided.join(hopeless, ["star", "node"], "anti"))
 
     def joins(tile: pa.Table) -> pa.Table:
-        texts = tile["text"].combine_chunks().cast(pa.large_binary())
         roles = (tile[name].to_numpy() for name in ("component", "asks", "answers"))
-        pairs = np.array(scheme.joins_between(texts, *roles), np.int64).reshape(-1, 2)
-        return pa.table({"one": pairs[:, 0], "other": pairs[:, 1]})
+        pairs = scheme.joins_between(tile["shingles"].combine_chunks(), *roles)
+        ends = np.array(pairs, np.int64).reshape(-1, 2)
+        return pa.table({"one": ends[:, 0], "other": ends[:, 1]})
 
-    by_tile = spread_by(tiled, ["hood", "tile"]).groupBy("hood", "tile")
-    return by_tile.applyInArrow(joins, "one long, other long")
+    tiled = spread_by(_in_tiles(undecided, block_shingles), ["star", "tile"])
+    return tiled.groupBy("star", "tile").applyInArrow(joins, "one long, other long")
 
 
-def _able_to_link(members: DataFrame, scheme: MinHash) -> DataFrame:
-    """The members of whose shingles enough occur in other components of their neighbourhood.
+def _unable_to_link(members: DataFrame, scheme: MinHash) -> DataFrame:
+    """The members too few of whose shingles occur in other components of their star.
 
     This exact bound removes, in linear work, texts that have only a passage in common.
     """
-
-    def sets(texts: pa.Array) -> pa.Array:
-        shingles, bounds = scheme.sets(texts)
-        return buffers.lists(shingles.view(np.int64), bounds)
-
-    shingle = F.explode(buffers.text_function(sets, "array<long>")("text")).alias("shingle")
-    uses = members.select("hood", "component", "node", shingle).select(
-        "component", "node", F.xxhash64("hood", "shingle").alias("shingle")
+    uses = members.withColumn("shingle", F.explode("shingles")).select(
+        "star", "component", "node", F.xxhash64("star", "shingle").alias("shingle")
     )
-    is_spread = F.min("component") < F.max("component")
-    spread = uses.groupBy("shingle").agg(is_spread.alias("is_spread")).where("is_spread")
-    enough = 100 * F.count("is_spread") >= scheme.min_percent * F.count("*")
-    able = lookup(uses, spread, "shingle", "left").groupBy("node").agg(enough.alias("enough"))
-    return members.join(able.where("enough"), "node", "semi")
+    spread = uses.groupBy("shingle").agg(_spans_components()).where("is_spread")
+    too_few = 100 * F.count("is_spread") < scheme.min_percent * F.count("*")
+    by_member = lookup(uses, spread, "shingle", "left").groupBy("star", "node")
+    return by_member.agg(too_few.alias("too_few")).where("too_few")
 
 
-def _in_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+def _in_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Deal members into blocks, and send each to the tiles in which its block meets another.
 
-    A large component has blocks of its own, and these never meet each other. So a huge group with a
-    few strays costs in proportion to its size.
+    A large component is a side of its own, whose blocks never meet each other. So a huge group with
+    a few strays costs in proportion to its size. All small components share the mixed side.
     """
-    loads = members.groupBy("hood", "component").agg(_load())
-    side = F.when(F.col("load") > block_bytes, F.col("component")).otherwise(MIXED_SIDE)
-    sides = loads.withColumn("side", side)
-    parts = sides.groupBy("hood", "side").agg(F.ceil(F.sum("load") / block_bytes).alias("parts"))
-    placing = materialize(lookup(sides, parts, ["hood", "side"]).drop("load"))
-
-    numbered = placing.drop("component").distinct()
-    numbered = numbered.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    blocks = numbered.select("hood", F.struct("side", "part").alias("block"))
-    block, partner = F.col("block"), F.col("partner")
-    meetings = blocks.join(blocks.toDF("hood", "partner"), "hood").where(
-        (block["side"] != partner["side"]) | (block["side"] == MIXED_SIDE)
+    load = F.sum(F.size("shingles") / block_shingles + 1 / BLOCK_SETS).alias("load")
+    side = F.when(F.col("load") > 1, F.col("component")).otherwise(MIXED_SIDE)
+    placing = materialize(members.groupBy("star", "component").agg(load).withColumn("side", side))
+    sides = materialize(placing.groupBy("star", "side").agg(F.ceil(F.sum("load")).alias("parts")))
+    meetings = sides.join(sides.toDF("star", "other_side", "other_parts"), "star").where(
+        (F.col("side") != F.col("other_side")) | (F.col("side") == MIXED_SIDE)
     )
-    tile = F.xxhash64(F.least(block, partner), F.greatest(block, partner))
-    roles = {"tile": tile, "asks": block <= partner, "answers": block >= partner}
-
-    part = F.pmod(F.xxhash64("node"), "parts").alias("part")
-    placed = members.join(placing, ["hood", "component"]).withColumn(
-        "block", F.struct("side", part)
+    met = lookup(members.join(placing, ["star", "component"]), meetings, ["star", "side"])
+    met = met.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
+
+    own = F.array("side", F.pmod(F.xxhash64("node"), "parts"))
+    other = F.array("other_side", "other_part")
+    return met.select(
+        "star",
+        F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"),
+        (own <= other).alias("asks"),
+        (own >= other).alias("answers"),
+        "component",
+        "shingles",
     )
-    tiled = lookup(placed, meetings.withColumns(roles), ["hood", "block"])
-    return tiled.select(*members.columns, *roles)
