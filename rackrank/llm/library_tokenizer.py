@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 from rackrank.llm import buffers
 
 PROBE = "It's one.\n\nTwo,  three... (e.g. naïve),\tA.B. 1,000.5 end. "
+LATIN_LETTERS = [letter for letter in map(chr, range(0x41, 0x250)) if letter.isalpha()]
 
 
 class LibraryTokenizer:
@@ -28,6 +30,7 @@ class LibraryTokenizer:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.cache = buffers.PieceCache()
+        self.letter_forms = _letter_forms(self.tokenizer)
         probe = pa.array([PROBE.encode()], pa.large_binary())
         self.keeps_words_apart = self._by_word(probe) == buffers.lists(*self._ask_library(probe))
 
@@ -43,15 +46,59 @@ class LibraryTokenizer:
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = buffers.flat_bytes(texts)
         cuts = _word_ends(data, bounds)
-        ids, id_bounds = self.cache.encode(buffers.slices(data, cuts), self._ask_library)
+        ids, id_bounds = self.cache.encode(buffers.slices(data, cuts), self._encode_words)
         return buffers.lists(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
     def _ask_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        return _flattened(self._ids(_strings(texts)))
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A word of plain letters goes straight to the library's model, which is far cheaper."""
+        if not self.letter_forms:
+            return self._ask_library(words)
+        spelling = str.maketrans(self.letter_forms | {" ": None, "\n": None})
+        plain_word = re.compile(f"[ \n]?[{''.join(self.letter_forms)}]+")
+        strings, tokenize = _strings(words), self.tokenizer.model.tokenize
+        are_plain = list(map(plain_word.fullmatch, strings))
+        others = iter(self._ids([word for word, plain in zip(strings, are_plain) if not plain]))
+        return _flattened(
+            [
+                [each.id for each in tokenize(word.translate(spelling))] if plain else next(others)
+                for word, plain in zip(strings, are_plain)
+            ]
+        )
+
+    def _ids(self, strings: list[str]) -> list[list[int]]:
         encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), np.int32)
-        return flat, buffers.bounds_of(np.fromiter(map(len, ids), np.int64))
+        return [encoding.ids for encoding in encodings]
+
+
+def _letter_forms(tokenizer: Tokenizer) -> dict[str, str]:
+    """What each Latin letter has become when it reaches the model.
+
+    Empty unless the tokenizer changes letters one by one, keeps a run of them whole and drops the
+    white space before it, and has no added token that could stand in such a run.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(not token or token.isalpha() for token in added):
+        return {}
+    forms = {letter: own[0] for letter in LATIN_LETTERS if len(own := pieces(letter)) == 1}
+    run, expected = "".join(forms), ["".join(forms.values())]
+    return forms if all(pieces(lead + run) == expected for lead in ("", " ", "\n")) else {}
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _flattened(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    flat = np.fromiter(chain.from_iterable(ids), np.int32)
+    return flat, buffers.bounds_of(np.fromiter(map(len, ids), np.int64))
 
 
 def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -7,13 +7,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rackrank.llm import queries, stream_vbyte
 from rackrank.llm.buffers import chunks
-from rackrank.llm.library_tokenizer import LibraryTokenizer
+from rackrank.llm.library_tokenizer import LATIN_LETTERS, LibraryTokenizer
 from rackrank.llm.tables import tokenizer_file
 from rackrank.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import as_folder, documents, in_any_order, odd_rows, prose, with_clashes
@@ -37,8 +37,10 @@ def test_the_layout_of_control_and_data_bytes():
 def test_cached_words_give_the_ids_of_whole_texts(name):
     cached = LibraryTokenizer(Path(tokenizer_file(name)).read_text())
     assert cached.keeps_words_apart
+    assert bool(cached.letter_forms) == (name == queries.WORD_TOKENIZER_FILE)
 
     @settings(max_examples=300, deadline=None)
+    @example([f" a{letter}{letter}b {letter}" for letter in LATIN_LETTERS])
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=3))
     def agree(texts):
         whole = [cached.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -57,12 +59,16 @@ def test_many_files_read_back_in_order_of_id(crowded, tmp_path):
     library = Tokenizer.from_file(path)
     expected = [(n, [*library.encode(t or "", add_special_tokens=False).ids, 2]) for n, t in rows]
     assert in_any_order((row.doc_id, row.token_ids) for row in read) == in_any_order(expected)
-    assert [row.doc_id for row in read] == [*sorted(n for n, _ in rows if n is not None), None, None]
+    assert [row.doc_id for row in read] == [
+        *sorted(n for n, _ in rows if n is not None), None, None
+    ]
     assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read)][:-1]
     assert len(list(folder.glob("blocks/part-*"))) > 3
 
     uses = Counter(each for _, ids in expected for each in ids)
-    by_rank = [uses[each] for each in json.loads((folder / "format.json").read_text())["ids_by_rank"]]
+    by_rank = [
+        uses[each] for each in json.loads((folder / "format.json").read_text())["ids_by_rank"]
+    ]
     assert by_rank == sorted(by_rank, reverse=True)
     with pytest.raises(FileExistsError):
         write_token_files(documents(crowded, rows), str(folder), path, 2)
