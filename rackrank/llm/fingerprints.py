@@ -19,7 +19,7 @@ from rackrank.llm.expressions import attach, row_key, text_or_empty, words
 SAMPLES = 32
 
 # Samples are aggregated in bands of 2^BAND_BITS, since a draw visits every column of its row.
-BAND_BITS = 2
+BAND_BITS = 3
 
 # The least a of a text is exponential with the total weight as its rate. It is above this many
 # times its mean with probability e^-20, so words that are surely above need no logarithms.
@@ -33,11 +33,22 @@ LOW_BITS = (1 << 32) - 1
 def with_signatures(documents: DataFrame, samples: int = SAMPLES, seed: int = 0) -> DataFrame:
     """Add ``signature``, ``samples`` 32-bit values that depend only on the whole ``text``.
 
-    Words never leave the task that reads them: only the winning samples are shuffled. A text
-    without words, or a null one, has a signature of zeros. Null and repeated ids and repeated rows
-    each keep their row. The result replaces a column of the same name. No rows give no rows.
+    A text without words, or a null one, has a signature of zeros. Null and repeated ids and
+    repeated rows each keep their row. The result replaces a column of the same name, and other
+    columns pass through. No rows give no rows.
     """
-    terms = _weighted_terms(documents)
+    signed = attach(documents, signatures_by_key(documents, row_key(), samples, seed))
+    return signed.withColumn("signature", or_zeros("signature", samples))
+
+
+def signatures_by_key(
+    texts: DataFrame, key: Column, samples: int = SAMPLES, seed: int = 0
+) -> DataFrame:
+    """``key, signature`` of each ``text`` that has words, where ``key`` is a :func:`row_key`.
+
+    Words never leave the task that reads them: only the winning samples are shuffled.
+    """
+    terms = _weighted_terms(texts, key)
     draws = terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
     draws = draws.withColumn("bits", F.xxhash64(F.col("term") + F.col("sample") + seed * samples))
     scored = _scored(draws.where(_lower_bound() * F.col("total_weight") < HOPELESS))
@@ -46,15 +57,16 @@ def with_signatures(documents: DataFrame, samples: int = SAMPLES, seed: int = 0)
         F.min(F.when(F.col("sample").bitwiseAND((1 << BAND_BITS) - 1) == place, F.col("packed")))
         for place in range(1 << BAND_BITS)
     )
-    values = F.array(*(F.coalesce(winner.bitwiseAND(LOW_BITS), F.lit(0)) for winner in winners))
+    values = F.array(*(_sample_in(F.coalesce(winner, F.lit(0))) for winner in winners))
     band = F.shiftright("sample", BAND_BITS).alias("band")
     bands = scored.groupBy("id_hash", "text_hash", band).agg(values.alias("values"))
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("band", "values")))["values"])
-    keyed = bands.groupBy(F.struct("id_hash", "text_hash").alias("key")).agg(
-        F.slice(in_order, 1, samples).alias("signature")
-    )
-    no_words = F.array_repeat(F.lit(0).cast("long"), samples)
-    return attach(documents, keyed).withColumn("signature", F.coalesce("signature", no_words))
+    by_key = bands.groupBy(F.struct("id_hash", "text_hash").alias("key"))
+    return by_key.agg(F.slice(in_order, 1, samples).alias("signature"))
+
+
+def or_zeros(signature: Column | str, samples: int = SAMPLES) -> Column:
+    return F.coalesce(signature, F.array_repeat(F.lit(0), samples))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -64,17 +76,21 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 
 def as_hex(signature: Column | str) -> Column:
-    digits = F.transform(signature, lambda value: F.lpad(F.hex(value), 8, "0"))
+    digits = F.transform(signature, lambda value: F.lpad(F.hex(value.bitwiseAND(LOW_BITS)), 8, "0"))
     return F.lower(F.concat_ws("", digits))
 
 
-def _weighted_terms(documents: DataFrame) -> DataFrame:
+def _sample_in(packed: Column) -> Column:
+    return F.shiftright(F.shiftleft(packed, 32), 32).cast("int")
+
+
+def _weighted_terms(texts: DataFrame, key: Column) -> DataFrame:
     """``term, weight, total_weight`` for each run of equal hashes among a text's sorted words."""
     hashes, ends, end = map(F.col, ("hashes", "ends", "end"))
     hashed = F.sort_array(F.transform(words(F.lower(text_or_empty())), lambda x: F.xxhash64(x)))
     is_last = F.transform(hashes, lambda x, i: F.when(x == F.get(hashes, i + 1), -1).otherwise(i))
     runs = (
-        documents.select(row_key().alias("key"), F.explode(F.array(hashed)).alias("hashes"))
+        texts.select(key.alias("key"), F.explode(F.array(hashed)).alias("hashes"))
         .select("key.*", "hashes", F.explode(F.array(F.array_remove(is_last, -1))).alias("ends"))
         .select("*", F.posexplode(ends).alias("run", "end"))
     )
