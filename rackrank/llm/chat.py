@@ -8,8 +8,8 @@ the one before shows that the template rewrites history, and that such spans can
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Collection, Iterator
-from itertools import groupby, islice
+from collections.abc import Callable, Collection, Iterable, Iterator
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -35,7 +35,7 @@ PROBES = "\ue000", "\ue001"
 ROWS_PER_BATCH = 256
 
 SEGMENT_SCHEMA = (
-    "conv_id long, segment long, formatted string, rewrites_history boolean, "
+    "conv_id long, segment long, n_segments long, formatted string, rewrites_history boolean, "
     "turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>, "
     "loss_spans array<struct<start: int, end: int>>"
 )
@@ -107,34 +107,44 @@ def audit_chats(segments: DataFrame) -> DataFrame:
     """Read output of the default template back, giving a row of ``AUDIT_SCHEMA`` per conversation.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256``
-    the unescaped text under the mask. A digest is sequential, so segments stream through it one by
-    one.
+    the unescaped text under the mask. A conversation of one segment is audited where it lies. A
+    digest is sequential, so the segments of a longer one are sorted and streamed through it.
     """
 
+    def audited_if_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            is_whole = row["n_segments"] == 1
+            yield {"conv_id": row["conv_id"], "audit": _audit([row])} if is_whole else row
+
     def audited(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, own in groupby(rows, itemgetter("conv_id")):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            audit = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
-            for segment in own:
-                output = segment["formatted"]
-                for role, text in parse_marked(output):
-                    turns.update(f"{role}\n{text}\n".encode())
-                    audit["n_turns"] += 1
-                for span in segment["loss_spans"]:
-                    text = unescape(output[span["start"] : span["end"]])
-                    loss.update(text.encode())
-                    audit["loss_chars"] += len(text)
-                audit["formatted_chars"] += len(output)
-                audit["rewrites_history"] |= segment["rewrites_history"]
-            digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-            yield {"conv_id": conv_id} | audit | digests
-
-    ordered = segments.drop("turns").repartition("conv_id")
+        for _, own in groupby(rows, itemgetter("conv_id")):
+            first = next(own)
+            yield first["audit"] or _audit(chain([first], own))
+
+    either = f"{SEGMENT_SCHEMA}, audit struct<{AUDIT_SCHEMA}>"
+    ordered = _map_rows(segments.drop("turns"), audited_if_whole, either).repartition("conv_id")
     return _map_rows(ordered.sortWithinPartitions("conv_id", "segment"), audited, AUDIT_SCHEMA)
 
 
+def _audit(segments: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    audit = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
+    for segment in segments:
+        audit["conv_id"], output = segment["conv_id"], segment["formatted"]
+        for role, text in parse_marked(output):
+            turns.update(f"{role}\n{text}\n".encode())
+            audit["n_turns"] += 1
+        for span in segment["loss_spans"]:
+            text = unescape(output[span["start"] : span["end"]])
+            loss.update(text.encode())
+            audit["loss_chars"] += len(text)
+        audit["formatted_chars"] += len(output)
+        audit["rewrites_history"] |= segment["rewrites_history"]
+    return audit | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+
+
 def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """``conv_id, segment, messages``. Very long conversations are numbered by a range sort."""
+    """``conv_id, segment, n_segments, messages``. A range sort numbers very long conversations."""
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("key"),
@@ -148,10 +158,11 @@ def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
         own = F.floor(F.col("place") / segment_turns)
         served = F.floor(F.least(F.col("place") + CONTEXT_TURNS, F.col("size") - 1) / segment_turns)
         entries = F.collect_list(F.struct("place", F.struct("role", "content").alias("message")))
+        n_segments = F.ceil(F.max("size") / segment_turns).alias("n_segments")
         return (
             numbered.withColumn("segment", F.explode(F.sequence(own, served)))
             .groupBy("conv_id", "segment")
-            .agg(F.sort_array(entries)["message"].alias("messages"))
+            .agg(n_segments, F.sort_array(entries)["message"].alias("messages"))
         )
 
     heavy = heavy_keys(rows, "key")
