@@ -175,9 +175,9 @@ def _indicators(n_kinds: int, rank: int, match: Column, before: Column) -> Colum
     """The places of a candidate's kind, length class and quoting among the classifier's weights."""
     length_class = F.least((F.length(match) / 12).cast("int"), F.lit(LENGTH_CLASSES - 1))
     is_quoted = before.rlike("[\"']$").cast("int")
-    first = len(LABELLERS) + n_kinds
+    first = VOTE_WEIGHTS + n_kinds
     return F.array(
-        F.lit(len(LABELLERS) + rank), first + length_class, first + LENGTH_CLASSES + is_quoted
+        F.lit(VOTE_WEIGHTS + rank), first + length_class, first + LENGTH_CLASSES + is_quoted
     )
 
 
