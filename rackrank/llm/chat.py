@@ -26,16 +26,17 @@ from rackrank.operators.partitioning import heavy_keys
 Messages = list[dict[str, str]]
 Template = Callable[[Messages], str]
 
-# A later segment is rendered after this many earlier turns, whose output is then left out.
-CONTEXT_TURNS = 2
-
 # Two private-use characters, put in place of a content to see where it stands in the output.
 PROBES = "\ue000", "\ue001"
 
+# A question and its answer. Some templates insist that a conversation begins with a question.
+EXCHANGE_TURNS = 2
+
 ROWS_PER_BATCH = 256
 
 SEGMENT_SCHEMA = (
-    "conv_id long, segment long, n_segments long, formatted string, rewrites_history boolean, "
+    "conv_id long, segment long, n_segments long, formatted string, "
+    "rewrites_history boolean, needs_more_context boolean, "
     "turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>, "
     "loss_spans array<struct<start: int, end: int>>"
 )
@@ -51,30 +52,36 @@ def format_chats(
     *,
     loss_roles: Collection[str] = ("assistant",),
     segment_turns: int = 64,
+    context_turns: int = 2,
 ) -> DataFrame:
     """Format rows of ``conv_id, turn, role, text``, giving a row of ``SEGMENT_SCHEMA`` per segment.
 
     Rendering every prefix is quadratic, so a longer conversation is split into segments of
-    ``segment_turns`` turns, which any task can take. Joined in order they are the whole output of a
-    template that looks back at most ``CONTEXT_TURNS`` turns. Spans count code points within the
-    segment's ``formatted``, and ``loss_spans`` are the texts of ``loss_roles``.
+    ``segment_turns`` turns, which any task can take. A later segment is rendered after the
+    ``context_turns`` before it, whose output is then left out. Joined in order, the segments are
+    the whole output of a template that looks back no further. ``needs_more_context`` marks those
+    in which the template is seen to do so, as one that numbers its turns does; raise either
+    parameter then. Spans count code points within the segment's ``formatted``, and ``loss_spans``
+    are the texts of ``loss_roles``.
 
     A null role or text is empty. Null turn numbers come last, and ties go by role and then text.
     Repeated rows are repeated turns, and null ids are one conversation. Texts of any length are
     kept whole. Other columns are ignored. No rows give no rows.
     """
-    if segment_turns < CONTEXT_TURNS:
-        raise ValueError(f"a segment needs at least {CONTEXT_TURNS} turns")
+    if not 0 < context_turns <= segment_turns:
+        raise ValueError("context_turns must lie between 1 and segment_turns")
 
     def formatted(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            context = CONTEXT_TURNS if row["segment"] else 0
-            result = render_incrementally(template, row.pop("messages"), context)
+            messages, is_split = row.pop("messages"), row["n_segments"] > 1
+            context = context_turns if row["segment"] else 0
+            result = render_incrementally(template, messages, context)
             trained = (turn for turn in result["turns"] if turn["role"] in loss_roles)
             mask = [{"start": turn["text_start"], "end": turn["text_end"]} for turn in trained]
-            yield row | result | {"loss_spans": mask}
+            lacking = is_split and _looks_further_back(template, messages, context_turns)
+            yield row | result | {"loss_spans": mask, "needs_more_context": lacking}
 
-    return _map_rows(_segments(turns, segment_turns), formatted, SEGMENT_SCHEMA)
+    return _map_rows(_segments(turns, segment_turns, context_turns), formatted, SEGMENT_SCHEMA)
 
 
 def render_incrementally(template: Template, messages: Messages, context: int = 0) -> dict:
@@ -143,7 +150,7 @@ def _audit(segments: Iterable[dict]) -> dict:
     return audit | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
-def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+def _segments(turns: DataFrame, segment_turns: int, context_turns: int) -> DataFrame:
     """``conv_id, segment, n_segments, messages``. A range sort numbers very long conversations."""
     rows = turns.select(
         F.col("conv_id").cast("long"),
@@ -156,7 +163,7 @@ def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
 
     def gathered(numbered: DataFrame) -> DataFrame:
         own = F.floor(F.col("place") / segment_turns)
-        served = F.floor(F.least(F.col("place") + CONTEXT_TURNS, F.col("size") - 1) / segment_turns)
+        served = F.floor(F.least(F.col("place") + context_turns, F.col("size") - 1) / segment_turns)
         entries = F.collect_list(F.struct("place", F.struct("role", "content").alias("message")))
         n_segments = F.ceil(F.max("size") / segment_turns).alias("n_segments")
         return (
@@ -177,6 +184,17 @@ def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
     return gathered(light).unionByName(gathered(long))
 
 
+def _looks_further_back(template: Template, messages: Messages, context_turns: int) -> bool:
+    """Whether the last exchange comes out differently after only ``context_turns`` turns."""
+
+    def last_exchange(turns: Messages) -> str:
+        before, after = template(turns[:-EXCHANGE_TURNS]), template(turns)
+        return after[_shared_length(before, after) :]
+
+    recent = messages[-context_turns - EXCHANGE_TURNS :]
+    return len(recent) < len(messages) and last_exchange(recent) != last_exchange(messages)
+
+
 def _spans_in_final_output(template: Template, messages: Messages, output: str) -> list[tuple]:
     spans, start = [], 0
     for turn in range(len(messages)):
