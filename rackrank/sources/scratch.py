@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from rackrank.session import is_local
@@ -16,22 +19,22 @@ from rackrank.sources.outputs import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders that materialize() has made in the caller's innermost scratch_scope().
-_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+# What is to be released when the caller's innermost scratch_scope() ends.
+_scope: ContextVar[ExitStack] = ContextVar("scope")
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    A local session may leave it unset and gets a temporary folder. On a cluster no folder can be
-    guessed that every machine sees, so the setting is required.
+    A local session may leave it unset and gets a temporary folder, which goes with the process. On
+    a cluster no folder can be guessed that every machine sees, so the setting is required.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="rackrank-")
+        root = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -46,10 +49,17 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A :func:`fresh_folder` that is removed when the caller's :func:`scratch_scope` ends."""
     folder = fresh_folder(spark, label)
-    _made_in_scope.get([]).append(folder)
+    _at_end_of_scope(_remove, spark, folder)
     return folder
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Send a ``value`` of checked size to all workers, until the :func:`scratch_scope` ends."""
+    shared = spark.sparkContext.broadcast(value)
+    _at_end_of_scope(shared.destroy)
+    return shared
+
+
 def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` once and cut its lineage. Unlike a cache, this survives lost executors.
 
@@ -61,26 +71,39 @@ def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> D
     folder = scratch_folder(frame.sparkSession, "step")
     if any(kind in ("array<float>", "array<double>") for _, kind in frame.dtypes):
         stored = _of_unknown_size(frame).checkpoint()
-        _made_in_scope.get([]).append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        written = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        _at_end_of_scope(_remove, frame.sparkSession, written)
         return stored
     return store(frame, folder, options)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the intermediate tables that its own code made.
+    """On leaving the block, release the intermediate tables and shared values that it made.
 
-    DataFrames built in the block may rest on those tables, so store what you need before it ends.
+    DataFrames built in the block may rest on those, so store what you need before it ends. A
+    cluster that names no shared folder is refused at once, not after the block's first stages.
     """
-    made: list[str] = []
-    outer = _made_in_scope.set(made)
-    try:
+    shared_root(spark)
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
         yield
-    finally:
-        _made_in_scope.reset(outer)
-        for folder in made:
-            fs, path = filesystem.locate(spark, folder)
-            fs.delete(path, True)
+
+
+def _at_end_of_scope(release: Callable, *arguments) -> None:
+    if made := _scope.get(None):
+        made.callback(release, *arguments)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    fs, path = filesystem.locate(spark, own_folder)
+    fs.delete(path, True)
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="rackrank-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def _of_unknown_size(frame: DataFrame) -> DataFrame:

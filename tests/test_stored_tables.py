@@ -52,6 +52,19 @@ def test_a_scratch_scope_removes_its_checkpoints(spark):
         vectors.count()
 
 
+def test_a_scratch_scope_releases_only_its_own_shared_values(spark):
+    def read_in_a_task(shared):
+        return spark.range(1).select(F.udf(lambda: shared.value)()).first()[0]
+
+    outer = scratch.share(spark, "outer")
+    with scratch.scratch_scope(spark):
+        inner = scratch.share(spark, "inner")
+        assert read_in_a_task(inner) == "inner"
+    assert read_in_a_task(outer) == "outer"
+    with pytest.raises(Exception, match="destroyed"):
+        read_in_a_task(inner)
+
+
 def test_a_failed_or_replayed_write_changes_nothing(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     rows = literal_frame(spark, [("a", 1)], SCHEMA)
