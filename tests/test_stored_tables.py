@@ -1,3 +1,4 @@
+import json
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
@@ -83,6 +84,18 @@ def test_appends_outside_a_span_are_skipped(spark, tmp_path):
     assert rows_of(reopened.overlapping((9, 12))) == [("late", 0), ("unknown", 0)]
 
 
+def test_an_append_does_not_list_all_earlier_ones(spark, tmp_path):
+    for value in range(7):
+        rows = literal_frame(spark, [("a", value)], SCHEMA)
+        AppendTable(spark, str(tmp_path), SCHEMA).append(rows, span=(value, value))
+    commits = (json.loads(file.read_text()) for file in sorted(tmp_path.glob("commits/0*.json")))
+    assert [len(commit["folders"]) for commit in commits] == [1, 2, 1, 4, 1, 2, 1]
+    reopened = AppendTable(spark, str(tmp_path), SCHEMA)
+    assert rows_of(reopened.read()) == [("a", value) for value in range(7)]
+    assert rows_of(reopened.overlapping((3, 4))) == [("a", 3), ("a", 4)]
+    assert rows_of(reopened.added_after(5)[0]) == [("a", 5), ("a", 6)]
+
+
 def test_a_commit_cannot_be_published_twice(spark, tmp_path):
     filesystem.publish_json(spark, str(tmp_path / "1.json"), {"writer": 1})
     with pytest.raises(FileExistsError):
