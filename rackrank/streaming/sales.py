@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackrank.functions.calendar import date_literal, week_ending
 from rackrank.functions.numbers import total
 from rackrank.models.trend import LIST_LENGTH, TrendModel, top_trending, weekly_units
+from rackrank.operators.frames import union_all
 from rackrank.operators.sequences import complete_purchases
 from rackrank.plans.incremental import LIST_SCHEMA, WEEK_KEY
-from rackrank.plans.workspace import logger
 from rackrank.sources import filesystem
 from rackrank.sources.scratch import materialize
 from rackrank.sources.versioned_table import KeyedTable, VersionedTable
@@ -94,25 +96,23 @@ def stream_list_hits(
 ) -> DataFrame:
     """Count, day by day, how many of a week's purchases were on the buyer's list.
 
-    The first run stores the ``lists`` as they stood before the latest week, which is the week that
-    is monitored from then on. The figures are kept in ``daily_hits``. Purchases of later weeks
-    need other lists, so they are only counted in a warning.
+    The first run stores the ``lists`` as they stood before the latest week, and monitoring begins
+    with that week. When the first purchase of a later week comes, its lists are made from all
+    earlier purchases that have arrived, and stored once below ``later_lists``. A late purchase is
+    held against the lists of its own week. The figures are kept in ``daily_hits``.
     """
     work = StreamWorkspace(spark, data_dir, output_dir)
-    week_end, lists = _served_lists(work)
+    first_week, first_lists = _first_lists(work)
     counts = ("purchase_count", "listed_count")
     daily = KeyedTable(spark, work.path("daily_hits"), HITS_SCHEMA, ["t_dat"])
 
     def add_hits(purchases: DataFrame, batch_id: int) -> None:
-        in_week = week_ending("t_dat") == week_end
-        if later := purchases.where(~in_week).count():
-            logger.warning(
-                "%d purchases are after the monitored week; use a new output folder", later
-            )
-        bought = purchases.where(in_week).groupBy("t_dat", "customer_id", "article_id").count()
+        later = purchases.select("week_end").where(~first_week.eqNullSafe(F.col("week_end")))
+        later_lists = (_later_lists(work, week_end) for (week_end,) in later.distinct().collect())
+        bought = purchases.groupBy("week_end", "t_dat", "customer_id", "article_id").count()
         listed = F.when(F.array_contains("article_ids", F.col("article_id")), F.col("count"))
         added = materialize(
-            bought.join(lists, "customer_id")
+            bought.join(union_all([first_lists, *later_lists]), ["week_end", "customer_id"])
             .groupBy("t_dat")
             .agg(total("count").alias("purchase_count"), total(listed).alias("listed_count"))
         )
@@ -122,12 +122,14 @@ def stream_list_hits(
         daily.upsert(totals.withColumn("hit_rate", rate), batch_id)
 
     arriving = complete_purchases(work.stream("purchases", files_per_batch))
-    work.run(arriving.where(week_ending("t_dat") >= week_end), add_hits, follow=follow)
+    dated = arriving.withColumn("week_end", week_ending("t_dat"))
+    monitored = dated.where(first_week.isNull() | (F.col("week_end") >= first_week))
+    work.run(monitored, add_hits, follow=follow)
     return daily.read()
 
 
-def _served_lists(work: StreamWorkspace) -> tuple[Column, DataFrame]:
-    """The end of the monitored week and its stored lists, which are made only once."""
+def _first_lists(work: StreamWorkspace) -> tuple[Column, DataFrame]:
+    """The end of the first monitored week, null if nothing had sold yet, and its stored lists."""
     week_file = work.path("week.json")
 
     def store_lists() -> None:
@@ -137,5 +139,16 @@ def _served_lists(work: StreamWorkspace) -> tuple[Column, DataFrame]:
         filesystem.write_json(work.spark, week_file, {"day": trend.as_of})
 
     lists = work.spark.read.schema(LIST_SCHEMA).parquet(work.made_once("lists", store_lists))
-    day = filesystem.read_json(work.spark, week_file)["day"]
-    return week_ending(F.lit(day).cast("date")), lists
+    week_end = week_ending(F.lit(filesystem.read_json(work.spark, week_file)["day"]).cast("date"))
+    return week_end, lists.withColumn("week_end", week_end)
+
+
+def _later_lists(work: StreamWorkspace, last_day: dt.date) -> DataFrame:
+    name, week_end = f"later_lists/{last_day}", date_literal(last_day)
+
+    def store_lists() -> None:
+        log = work.log()
+        work.save(TrendModel.fit(log).before(week_end).lists(log, work.audience()), name)
+
+    lists = work.spark.read.schema(LIST_SCHEMA).parquet(work.made_once(name, store_lists))
+    return lists.withColumn("week_end", week_end)
