@@ -19,6 +19,9 @@ PAIR = ["left_column", "right_column"]
 
 Pairs = Sequence[tuple[str, str]]
 
+# Every task holds the shorter margin. With more levels, a table would have over 10^12 cells.
+MAX_SHORTER_MARGIN = 1_000_000
+
 
 def pearson_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``pair_count`` and ``correlation`` for every ordered pair of numeric ``columns``.
@@ -45,7 +48,8 @@ def contingency_table(table: DataFrame, rows: str, columns: str, weight: Column)
     """``observed`` and ``expected`` weight of every combination of two columns' non-null levels.
 
     The empty cells are made by pairing each level of the longer margin with an array of the shorter
-    one, which has at most the square root of the result's rows.
+    one, which has at most the square root of the result's rows. It is counted first, and refused
+    beyond ``MAX_SHORTER_MARGIN``.
     """
     cells = materialize(
         table.dropna(subset=[rows, columns])
@@ -55,6 +59,8 @@ def contingency_table(table: DataFrame, rows: str, columns: str, weight: Column)
     row_levels, column_levels, grand_total = cells.agg(
         F.count_distinct(rows), F.count_distinct(columns), F.sum("observed")
     ).first()
+    if min(row_levels, column_levels) > MAX_SHORTER_MARGIN:
+        raise ValueError(f"a full table of {row_levels} x {column_levels} levels is too large")
     longer, shorter = (rows, columns) if row_levels >= column_levels else (columns, rows)
     short_margin = cells.groupBy(shorter).agg(F.sum("observed").alias("short_total"))
     as_array = short_margin.agg(F.collect_list(F.struct(shorter, "short_total"))).scalar()
