@@ -62,10 +62,14 @@ def broadcast_if_small(vectors: DataFrame, values_per_row: int) -> DataFrame:
     return F.broadcast(vectors) if fits else vectors
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep all cores busy. A cluster may grow, so there its settings count too."""
     cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(cores, _shuffle_partitions(spark))
+    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
 
 
 def spread(frame: DataFrame, rows: int, rows_per_task: int) -> DataFrame:
@@ -82,7 +86,7 @@ def spread_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     earlier shuffle has the same keys and number. So the session's own number is avoided.
     """
     tasks = task_count(frame.sparkSession)
-    is_default = tasks == _shuffle_partitions(frame.sparkSession)
+    is_default = tasks == shuffle_partitions(frame.sparkSession)
     return frame.repartition(2 * tasks if is_default else tasks, *keys)
 
 
@@ -109,7 +113,3 @@ def meet_in_tasks(left: DataFrame, right: DataFrame, task: str, tasks: int) -> P
         return side.toDF(*side.columns).repartitionById(tasks, task).groupBy(task)
 
     return grouped(left).cogroup(grouped(right))
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
