@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackrank.llm.byte_bpe import ByteBpe
+from rackrank.llm.expressions import spare_name
 from rackrank.llm.mixing import mix_documents
 from rackrank.llm.near_duplicates import drop_near_duplicates
 from rackrank.llm.pii import SpanClassifier
@@ -53,10 +54,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row with ``token_ids`` in place of its text, and whether they decode to that text."""
     vocabulary = ByteBpe.from_ranks(spark, tokenizer_file(BYTE_RANKS_FILE))
-    encoded = vocabulary.encode(docs, offsets=False, round_trip=True)
+    aside = spare_name(docs)
+    given = docs.withColumnRenamed("decoded", aside)
+    encoded = vocabulary.encode(given, offsets=False, round_trip=True)
     is_lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     counted = {"n_tokens": F.size("token_ids").cast("long"), "is_lossless": is_lossless}
-    return encoded.withColumns(counted).drop("text", "decoded")
+    return encoded.withColumns(counted).drop("text", "decoded").withColumnRenamed(aside, "decoded")
 
 
 STAGES = [
