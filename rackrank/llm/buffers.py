@@ -8,11 +8,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Working arrays are many times the size of their text, so texts are taken about this much at a
-# time.
+# Working arrays are many times the size of their text, so about this much text is taken at a time.
 CHUNK_BYTES = 1 << 20
 
 
@@ -32,19 +31,6 @@ def text_function(
     return lambda text: function(F.make_valid_utf8(text))
 
 
-def once_per_worker(spark: SparkSession, value: object, build: Callable) -> Callable:
-    """A getter of ``build(value)``, which each Python worker builds once for all its tasks."""
-    shared = spark.sparkContext.broadcast({"value": value})
-
-    def get():
-        slot = shared.value
-        if "built" not in slot:
-            slot["built"] = build(slot["value"])
-        return slot["built"]
-
-    return get
-
-
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts as ``large_binary`` arrays. A null text becomes empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rackrank.llm import buffers
 from rackrank.llm.expressions import with_fields
 from rackrank.llm.pretokenize import Pretokenizer
-from rackrank.llm.tables import read_vocabulary_file
+from rackrank.llm.tables import once_per_worker, read_vocabulary_file
 
 NO_MERGE = (1 << 31) - 1
 
@@ -28,7 +28,7 @@ class ByteBpe:
     def __init__(self, spark: SparkSession, tokens: Sequence[bytes]):
         if not {bytes([value]) for value in range(256)} <= set(tokens):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self._codec = buffers.once_per_worker(spark, list(tokens), Codec)
+        self._codec = once_per_worker(spark, list(tokens), Codec)
 
     @classmethod
     def from_ranks(cls, spark: SparkSession, path: str) -> ByteBpe:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rackrank.session import enable_skew_handling
 from rackrank.sources import filesystem
+from rackrank.sources.scratch import share
 
 # A table of a few files that is smaller than this is dealt over all cores after it is read.
 SMALL_TABLE_BYTES = 256 << 20
@@ -43,3 +45,16 @@ def read_vocabulary_file(path: str) -> bytes:
     if os.path.getsize(path) > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary")
     return Path(path).read_bytes()
+
+
+def once_per_worker(spark: SparkSession, value: object, build: Callable) -> Callable:
+    """A getter of ``build(value)``, which each Python worker builds once for all its tasks."""
+    shared = share(spark, {"value": value})
+
+    def get():
+        slot = shared.value
+        if "built" not in slot:
+            slot["built"] = build(slot["value"])
+        return slot["built"]
+
+    return get

@@ -24,15 +24,14 @@ from pyspark.sql import functions as F
 from rackrank.llm import buffers, stream_vbyte
 from rackrank.llm.library_tokenizer import LibraryTokenizer
 from rackrank.llm.prefix_sums import with_total_before
-from rackrank.llm.tables import read_vocabulary_file
+from rackrank.llm.tables import once_per_worker, read_vocabulary_file
 from rackrank.operators.partitioning import broadcast_if_few
 from rackrank.sources import filesystem
 from rackrank.sources.scratch import materialize, scratch_scope
 
 MAGIC = b"RVB1"
 
-# The magic, a number that rises from block to block, and counts of documents, tokens and data
-# bytes.
+# The magic, a rising block number, and the counts of documents, tokens and data bytes.
 HEADER = "<4sQIQQ"
 ENTRY = np.dtype([("doc_id", "<i8"), ("id_is_null", "?"), ("n_tokens", "<u4")])
 
@@ -54,7 +53,6 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
     definition = read_vocabulary_file(tokenizer_path).decode()
     id_count = max(LibraryTokenizer(definition).id_count, end_id + 1)
     id_type = np.dtype("<u2" if id_count <= 1 << 16 else "<u4")
-    tokenizer = buffers.once_per_worker(spark, definition, LibraryTokenizer)
 
     def tokenized(texts: pa.Array) -> pa.Array:
         ids, bounds = buffers.flat_lists(tokenizer().encode(texts))
@@ -63,6 +61,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
         return buffers.slices(ended, byte_bounds).cast(pa.binary())
 
     with scratch_scope(spark):
+        tokenizer = once_per_worker(spark, definition, LibraryTokenizer)
         encoded = documents.select(
             F.col("doc_id").cast("long"),
             # The serial number lets a large group of identical rows span several ranges.
