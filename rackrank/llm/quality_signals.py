@@ -110,8 +110,8 @@ class Signals:
         words, texts = self.words, len(self.words.counts)
         n_words = np.maximum(words.counts, 1)
 
-        def per_word(flags: np.ndarray) -> np.ndarray:
-            return np.bincount(self.owner[flags], minlength=texts) / n_words
+        def per_word(chosen: np.ndarray) -> np.ndarray:
+            return np.bincount(self.owner[chosen], minlength=texts) / n_words
 
         rare = np.flatnonzero(self.classes > BLANK)
         rare_owner = buffers.owners(np.searchsorted(rare, self.byte_bounds))
@@ -129,7 +129,7 @@ class Signals:
             "words_ending_in_two_marks": per_word((self.last >= STOP) & (self.before_last >= STOP)),
             "punctuation_share": by_class[:, STOP:].sum(axis=1) / n_bytes,
             "digit_share": by_class[:, DIGIT] / n_bytes,
-            "punctuation_words": per_word((self.first >= STOP) & (self.last >= STOP)),
+            "punctuation_words": per_word(self._words_of_marks_alone()),
             "capital_share": by_class[:, CAPITAL] / n_bytes,
             "repeated_lines": _repeated_share(*self._lines()),
             "repeated_pairs": _repeated_share(*words.shingles(2)),
@@ -139,6 +139,13 @@ class Signals:
             "vocabulary_growth": np.log1p(n_types) / np.log1p(n_words),
         }
 
+    def _words_of_marks_alone(self) -> np.ndarray:
+        """The places of words that are all punctuation, as a quoted or bracketed one is not."""
+        enclosed = np.flatnonzero((self.first >= STOP) & (self.last >= STOP))
+        starts, ends = self.words.starts[enclosed], self.words.ends[enclosed]
+        marks = np.flatnonzero(self.classes >= STOP)
+        return enclosed[marks.searchsorted(ends) - marks.searchsorted(starts) == ends - starts]
+
     def _lines(self) -> tuple[np.ndarray, np.ndarray]:
         """A hash of the words of each line that has any, and the bounds of each text's lines."""
         after_breaks = np.searchsorted(self.words.starts, np.flatnonzero(self.data == ord("\n")))

@@ -95,10 +95,14 @@ def test_classifier_keeps_just_the_clean_rows_of_any_blend(spark, rows):
 
 
 @pytest.mark.side_by_side
-def test_a_short_note_is_not_junk_for_its_numbers(spark):
-    note = [(1, "Ring us on +1 (555) 555-0100 about order 9597024294303453 today.")]
-    classifier = fit_quality_classifier(documents(spark, CLEAN + JUNK + note))
-    assert kept_ids(classifier.classify(documents(spark, note))) == [1]
+def test_a_short_note_is_not_junk_for_its_numbers_or_quotes(spark):
+    notes = [
+        (1, "Ring us on +1 (555) 555-0100 about order 9597024294303453 today."),
+        (2, 'She wrote "yes" and (later) "perhaps" to them.'),
+    ]
+    classifier = fit_quality_classifier(documents(spark, CLEAN + JUNK + notes))
+    classified = classifier.classify(documents(spark, notes))
+    assert kept_ids(classified.where("weak_label > 0.5")) == [1, 2]
 
 
 @pytest.mark.side_by_side
