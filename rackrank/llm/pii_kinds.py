@@ -93,6 +93,7 @@ def _has_byte_parts(text: Column) -> Column:
 
 
 CAPITALISED = r"\p{Lu}\p{Ll}++"
+COUNTRY_CODE = r"\+[1-9]\d{0,2}"
 
 KINDS = (
     Kind(
@@ -148,7 +149,7 @@ KINDS = (
         "local_phone",
         needs="[0-9]",
         pattern=r"(?<![\w.-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![.-]?\w)",
-        cues="call fax mobile phone tel telephone",
+        cues=f"call fax mobile phone tel telephone {COUNTRY_CODE}",
         check=by_pattern(r"^\(?[2-9]\d\d\D+[2-9]", no=""),
         form=by_pattern(r"^\(|^\d+([.-])\d+\1", no=""),
     ),
