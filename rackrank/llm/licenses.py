@@ -71,8 +71,9 @@ def license_spans(
     """``key, doc_id, label, is_base, first_word, last_word, score`` of every verified span.
 
     ``score`` is the number of template words found, over the length of the template or of the span,
-    whichever is longer. A phrase needs 1 and a notice ``min_score``. Rows that agree in ``doc_id``
-    and ``text`` share a ``key`` and are reported once.
+    whichever is longer. A phrase needs 1 and a notice ``min_score``. A word found several times
+    counts nearest to the diagonal with most votes, so an echo beside a notice does not stretch its
+    span. Rows that agree in ``doc_id`` and ``text`` share a ``key`` and are reported once.
     """
     lengths = [len(TEMPLATE_WORD.findall(template.text)) for template in templates]
     if not lengths or not all(lengths):
@@ -92,7 +93,6 @@ def license_spans(
         hits.withColumn("word", F.explode("template_words"))
         .groupBy(*match, (F.col("place") - F.col("template_place")).alias("diagonal"))
         .agg(F.collect_set("word").alias("votes"))
-        .where(is_phrase | (F.size("votes") > GRAM_WORDS))
     )
 
     in_order = Window.partitionBy("key").orderBy("template", "diagonal")
@@ -102,14 +102,19 @@ def license_spans(
         "band", F.sum("opens").over(in_order)
     )
 
+    strength = F.struct(F.size("votes"), -F.col("diagonal"))
+    strongest = F.max_by("diagonal", strength).over(Window.partitionBy("key", "template", "band"))
     in_text = (F.col("diagonal") + F.col("word")).cast("long")
     spans = (
-        bands.withColumn("word", F.explode("votes"))
+        bands.withColumn("drift", F.abs(F.col("diagonal") - strongest))
+        .withColumn("word", F.explode("votes"))
+        .groupBy(*match, "band", "word")
+        .agg(F.min_by(in_text, F.struct("drift", "diagonal")).alias("in_text"))
         .groupBy(*match, "band")
         .agg(
-            F.min(in_text).alias("first_word"),
-            F.max(in_text).alias("last_word"),
-            F.count_distinct("word").alias("found"),
+            F.min("in_text").alias("first_word"),
+            F.max("in_text").alias("last_word"),
+            F.count("word").alias("found"),
         )
     )
     score = F.col("found") / F.greatest("length", F.col("last_word") - F.col("first_word") + 1)

@@ -59,6 +59,27 @@ def test_edited_notices_are_found_across_neighbouring_diagonals(spark):
     ]
 
 
+def test_three_words_beside_an_edit_count_and_echoes_do_not(spark):
+    # These edits of a notice are made up for the test.
+    texts = [
+        "This is free, unencumbered software released into the public domain",
+        "This is free and unencumbered software released to the public domain",
+        "This is free and fully unencumbered software released now into the public domain",
+        "This is free and unencumbered software released into the public domain. Long live the "
+        "public domain",
+        "This is free, you see. This is free, unencumbered software released into the public domain",
+        "This is free to all who work in the public domain",
+    ]
+    spans = license_spans(documents(spark, enumerate(texts)))
+    assert in_any_order(spans.select("doc_id", "label", "first_word", "last_word", "score")) == [
+        (0, "unlicense", 0, 9, 10 / 11),
+        (1, "unlicense", 0, 10, 10 / 11),
+        (2, "unlicense", 0, 12, 11 / 13),
+        (3, "unlicense", 0, 10, 1.0),
+        (4, "unlicense", 5, 14, 10 / 11),
+    ]
+
+
 def test_own_templates_clashing_columns_and_no_rows(spark):
     given = with_clashes(documents(spark, [(1, "Copyleft!")]), "labels", "score")
     row = scan_licenses(given, [Template("left", "copyleft")]).first()
