@@ -134,28 +134,36 @@ def _candidates(text: Column, kinds: Sequence[Kind]) -> Column:
 
 
 def _candidates_of(text: Column, kinds: Sequence[Kind], rank: int) -> Column:
-    """Matches and the gaps between them alternate, so running lengths give their positions."""
+    """Matches and the gaps between them alternate, so running lengths give their positions.
+
+    Candidates that may overlap are captured by looking ahead, and consume only one code point.
+    """
     kind = kinds[rank]
+    pattern, group = (f"(?=({kind.pattern}))(?s:.)", 1) if kind.overlaps else (kind.pattern, 0)
+
+    def consumed(match: Column) -> Column:
+        return F.lit(1) if kind.overlaps else F.length(match)
 
     def described(found: Column, gaps: Column) -> Column:
-        def candidate(end: Column, i: Column) -> Column:
+        def candidate(reached: Column, i: Column) -> Column:
             match, before = F.get(found, i), F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS))
+            start = reached - consumed(match)
             return F.struct(
-                (end - F.length(match)).alias("start"),
+                start.alias("start"),
                 F.lit(rank).alias("rank"),
-                end.alias("end"),
+                (start + F.length(match)).alias("end"),
                 _votes(kind, match, before).alias("votes"),
                 _indicators(len(kinds), rank, match, before).alias("indicators"),
             )
 
-        strides = F.transform(found, lambda match, i: F.length(F.get(gaps, i)) + F.length(match))
+        strides = F.transform(found, lambda match, i: F.length(F.get(gaps, i)) + consumed(match))
         return F.transform(scan(strides, lambda a, b: a + b), candidate)
 
     def if_any(found: Column) -> Column:
-        placed = let(F.split(text, kind.pattern), lambda gaps: described(found, gaps))
+        placed = let(F.split(text, pattern), lambda gaps: described(found, gaps))
         return F.when(F.size(found) > 0, placed)
 
-    return let(matches(text, kind.pattern), if_any)
+    return let(matches(text, pattern, group), if_any)
 
 
 def _votes(kind: Kind, match: Column, before: Column) -> Column:

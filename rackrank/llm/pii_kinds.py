@@ -39,6 +39,9 @@ MAIL_ENDINGS = any_of("com de edu es fr gov io net org uk")
 KEY_PREFIXES = any_of("AIza AKIA ASIA ghp_ gho_ glpat- sk_live_ xoxb- xoxp-")
 CARD_PREFIXES = any_of("2[2-7] 3[04-8] 4 5[1-5] 6011 62 65")
 
+# Words other than titles that introduce a name.
+NAME_CUES = any_of("dear name signed")
+
 # Words that introduce numbers and codes which belong to no person.
 IMPERSONAL_CUES = any_of("build checksum commit digest invoice isbn order part serial sku version")
 
@@ -59,6 +62,7 @@ class Kind:
 
     ``check`` and ``form`` are regex labellers, ``head`` and ``tail`` look either end up in a
     gazetteer, and the context labellers look for ``cues``. For a base kind ``check`` alone decides.
+    With ``overlaps`` a candidate may begin inside another, so that a false start hides nothing.
     """
 
     name: str
@@ -70,6 +74,7 @@ class Kind:
     head: Labeller = by_pattern()
     tail: Labeller = by_pattern()
     is_base: bool = False
+    overlaps: bool = False
 
 
 def _digits(text: Column) -> Column:
@@ -94,6 +99,8 @@ def _has_byte_parts(text: Column) -> Column:
 
 CAPITALISED = r"\p{Lu}\p{Ll}++"
 COUNTRY_CODE = r"\+[1-9]\d{0,2}"
+GROUPED_CARD = r"\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{4,5}"
+AFTER_NAME_CUE = rf"(?<=\b(?i:{NAME_CUES}(?: by| is)?)[\s:,=\"'-]{{1,40}})"
 
 KINDS = (
     Kind(
@@ -141,9 +148,10 @@ KINDS = (
     Kind(
         "adjacent_card",
         needs="[0-9]",
-        pattern=rf"(?<![\w.])(?={CARD_PREFIXES})\d{{15,16}}(?!\w)",
+        pattern=rf"(?<![\w.])(?={CARD_PREFIXES})(?:\d{{14,19}}|{GROUPED_CARD})(?!\w)",
         cues="amex card credit mastercard visa",
         check=_is_card_number,
+        overlaps=True,
     ),
     Kind(
         "local_phone",
@@ -188,11 +196,15 @@ KINDS = (
         needs="",
         pattern=(
             rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{GIVEN_NAMES} {CAPITALISED}"
-            rf"|(?<=\b{TITLES}\.? ){CAPITALISED}(?: {CAPITALISED})?)"
+            rf"|(?<=\b{TITLES}\.? ){CAPITALISED}(?: {CAPITALISED})?"
+            rf"|(?={CAPITALISED} \p{{Lu}})(?!(?i:{NAME_CUES}|{TITLES}) )"
+            rf"(?:{CAPITALISED} {FAMILY_NAMES}(?!\p{{L}})"
+            rf"|{AFTER_NAME_CUE}{CAPITALISED} {CAPITALISED}))"
         ),
-        cues=f"dear name signed {TITLES}",
+        cues=f"{NAME_CUES} {TITLES}",
         form=by_pattern(r"^(?!(\S+) \1$)", no=""),
         head=by_pattern(f"^{GIVEN_NAMES} "),
         tail=by_pattern(rf"\b{FAMILY_NAMES}$", no=f" {INSTITUTIONS}$"),
+        overlaps=True,
     ),
 )
