@@ -64,6 +64,11 @@ def format_chats(
     parameter then. Spans count code points within the segment's ``formatted``, and ``loss_spans``
     are the texts of ``loss_roles``.
 
+    A segment cannot see how later turns would rewrite it. So ``needs_more_context`` also marks each
+    segment of a split conversation that shows ``rewrites_history``; distrust all its segments then,
+    and raise ``segment_turns`` to its length. Rewrites that reach further than a segment and its
+    context are not detected.
+
     A null role or text is empty. Null turn numbers come last, and ties go by role and then text.
     Repeated rows are repeated turns, and null ids are one conversation. Texts of any length are
     kept whole. Other columns are ignored. No rows give no rows.
@@ -78,7 +83,9 @@ def format_chats(
             result = render_incrementally(template, messages, context)
             trained = (turn for turn in result["turns"] if turn["role"] in loss_roles)
             mask = [{"start": turn["text_start"], "end": turn["text_end"]} for turn in trained]
-            lacking = is_split and _looks_further_back(template, messages, context_turns)
+            lacking = is_split and (
+                result["rewrites_history"] or _looks_further_back(template, messages, context_turns)
+            )
             yield row | result | {"loss_spans": mask, "needs_more_context": lacking}
 
     return _map_rows(_segments(turns, segment_turns, context_turns), formatted, SEGMENT_SCHEMA)
