@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Working arrays are many times the size of their text, so about this much text is taken at a time.
 CHUNK_BYTES = 1 << 20
@@ -40,6 +42,34 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array
         yield texts[first:end]
 
 
+def chunks_with_ids(
+    batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The :func:`chunks` of the column ``text``, each after its part of ``doc_id``."""
+    for batch in batches:
+        first = 0
+        for texts in chunks(batch["text"], chunk_bytes):
+            yield batch["doc_id"].slice(first, len(texts)), texts
+            first += len(texts)
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
+def padded_batch(columns: Mapping[str, object], schema: pa.Schema) -> pa.RecordBatch:
+    """A batch of ``schema`` from some of its columns. The others are null."""
+    rows = len(next(iter(columns.values())))
+
+    def filled(field: pa.Field) -> pa.Array:
+        if (values := columns.get(field.name)) is None:
+            return pa.nulls(rows, field.type)
+        is_arrow = isinstance(values, pa.Array)
+        return values.cast(field.type) if is_arrow else pa.array(values, field.type)
+
+    return pa.record_batch(list(map(filled, schema)), schema=schema)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a ``large_binary`` array, uncopied, and the bounds of its values among them."""
     _, offsets, data = values.buffers()
@@ -75,6 +105,12 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of several ranges, end to end."""
+    bounds = bounds_of(lengths)
+    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+
+
 def load_unaligned(data: np.ndarray, places: np.ndarray, dtype: str) -> np.ndarray:
     """The integers that begin at the byte positions ``places``, reading zeros past the end."""
     padded = np.concatenate([data, np.zeros(np.dtype(dtype).itemsize, np.uint8)])

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
-from rackrank.llm.buffers import bounds_of, is_blank, load_unaligned, owners
+from rackrank.llm.buffers import bounds_of, flat_bytes, is_blank, load_unaligned, owners
 
 # The increment and the two multipliers of the public SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -60,6 +62,25 @@ class Words:
         return mixed(folded[is_start]), bounds_of(counts)
 
 
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles with A to Z in lower case, sorted, and their bounds."""
+    data, bounds = flat_bytes(texts)
+    is_capital = (data >= ord("A")) & (data <= ord("Z"))
+    members, bounds = Words.of(data | is_capital.view(np.uint8) << 5, bounds).shingles(width)
+    for start, end in pairwise(bounds.tolist()):
+        members[start:end].sort()
+    is_new = np.append(members != np.roll(members, 1), True)
+    is_new[bounds] = True
+    kept = np.flatnonzero(is_new)
+    return members[kept[:-1]], np.searchsorted(kept, bounds)
+
+
+def set_digests(members: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """A 128-bit digest of each set, in two parts."""
+    sums = (np.pad(np.cumsum(part), (1, 0)) for part in (members, mixed(members)))
+    return [np.diff(running[bounds]).view(np.int64) for running in sums]
+
+
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Words are read eight bytes at a time, and the scrambled parts are added up."""
 

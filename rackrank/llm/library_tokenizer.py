@@ -45,12 +45,12 @@ class LibraryTokenizer:
 
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = buffers.flat_bytes(texts)
-        cuts = _word_ends(data, bounds)
+        cuts = word_ends(data, bounds)
         ids, id_bounds = self.cache.encode(buffers.slices(data, cuts), self._encode_words)
         return buffers.lists(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
     def _ask_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _flattened(self._ids(_strings(texts)))
+        return flattened(self._ids(as_strings(texts)))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A word of plain letters goes straight to the library's model, which is far cheaper."""
@@ -58,10 +58,10 @@ class LibraryTokenizer:
             return self._ask_library(words)
         spelling = str.maketrans(self.letter_forms | {" ": None, "\n": None})
         plain_word = re.compile(f"[ \n]?[{''.join(self.letter_forms)}]+")
-        strings, tokenize = _strings(words), self.tokenizer.model.tokenize
+        strings, tokenize = as_strings(words), self.tokenizer.model.tokenize
         are_plain = list(map(plain_word.fullmatch, strings))
         others = iter(self._ids([word for word, plain in zip(strings, are_plain) if not plain]))
-        return _flattened(
+        return flattened(
             [
                 [each.id for each in tokenize(word.translate(spelling))] if plain else next(others)
                 for word, plain in zip(strings, are_plain)
@@ -92,16 +92,16 @@ def _letter_forms(tokenizer: Tokenizer) -> dict[str, str]:
     return forms if all(pieces(lead + run) == expected for lead in ("", " ", "\n")) else {}
 
 
-def _strings(texts: pa.Array) -> list[str]:
+def as_strings(texts: pa.Array) -> list[str]:
     return texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
 
 
-def _flattened(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def flattened(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     flat = np.fromiter(chain.from_iterable(ids), np.int32)
     return flat, buffers.bounds_of(np.fromiter(map(len, ids), np.int64))
 
 
-def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Cut where white space begins, and between an ASCII letter and a comma or full stop."""
     blank = buffers.is_blank(data)
     letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))

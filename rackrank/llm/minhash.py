@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from rackrank.llm import buffers
-from rackrank.llm.hashed_words import Words, mixed
+from rackrank.llm.hashed_words import mixed, set_digests, shingle_sets
 
 
 @dataclass(frozen=True)
@@ -32,16 +31,7 @@ class MinHash:
 
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted members of each text's set, and their bounds."""
-        data, bounds = buffers.flat_bytes(texts)
-        is_capital = (data >= ord("A")) & (data <= ord("Z"))
-        words = Words.of(data | is_capital.view(np.uint8) << 5, bounds)
-        members, bounds = words.shingles(self.shingle_words)
-        for start, end in pairwise(bounds.tolist()):
-            members[start:end].sort()
-        is_new = np.append(members != np.roll(members, 1), True)
-        is_new[bounds] = True
-        kept = np.flatnonzero(is_new)
-        return members[kept[:-1]], np.searchsorted(kept, bounds)
+        return shingle_sets(texts, self.shingle_words)
 
     def listed_sets(self, texts: pa.Array) -> pa.ListArray:
         members, bounds = self.sets(texts)
@@ -63,8 +53,7 @@ class MinHash:
     def sketches(self, texts: pa.Array) -> pa.StructArray:
         """``n_shingles``, a 128-bit digest of the set in two parts, and the ``halves``."""
         members, bounds = self.sets(texts)
-        sums = (np.pad(np.cumsum(part), (1, 0)) for part in (members, mixed(members)))
-        digest = (np.diff(running[bounds]).view(np.int64) for running in sums)
+        digest = set_digests(members, bounds)
         halves = self.halves(members, bounds).ravel()
         listed = buffers.lists(halves, np.arange(len(bounds)) * self.half_keys)
         names = ["n_shingles", "digest_a", "digest_b", "halves"]
