@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackrank.llm.alignment import align_tokenizers
 from rackrank.llm.byte_bpe import ByteBpe
+from rackrank.llm.jaccard_join import JaccardJoin
 from rackrank.llm.licenses import scan_licenses
 from rackrank.llm.minhash import MinHash
 from rackrank.llm.mixing import PLAN_COLUMNS, plan_mix, word_count
@@ -20,6 +22,8 @@ from rackrank.sources.scratch import fresh_folder
 
 BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_ID = 2
 
 # The sources' weights, repeating in ascending order of their names.
@@ -121,3 +125,22 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group among those whose two-word shingles agree by 80% or more."""
     return find_near_duplicates(read_texts(spark, data_dir), MinHash(shingle_words=2))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, exactly, among those whose four-word shingles agree by 85% or more."""
+    return JaccardJoin.of(read_texts(spark, data_dir), shingle_words=4, min_percent=85).components()
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    names = BYTE_TOKENIZER_FILE, PIECE_MODEL_FILE
+    files = (tokenizer_file(name, tokenizer_dir) for name in names)
+    aligned = align_tokenizers(read_texts(spark, data_dir), *files, keep=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
