@@ -6,6 +6,7 @@ one pass over those without a shuffle, from which a task returns a single vector
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,9 @@ from rackrank.sources.scratch import materialize, scratch_scope
 
 BLOCK_VALUES = 1 << 12
 
+# With fewer values than this, a task of a pass costs more in scheduling than it saves.
+MIN_VALUES_PER_TASK = 1 << 18
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -123,6 +127,7 @@ def fit_whitening(vectors: DataFrame, column: str, components: int = 32) -> Whit
 
     with scratch_scope(vectors.sparkSession):
         blocks = materialize(usable.mapInArrow(centred, "block binary"))
+        blocks = blocks.coalesce(1 + math.ceil(rows * width / MIN_VALUES_PER_TASK))
         (squares,) = _summed(blocks, lambda batch: np.square(matrix_of(batch)).sum(), 1)
         values, directions = leading_directions(products, width, squares, components)
     largest = np.take_along_axis(directions, np.abs(directions).argmax(axis=1)[:, None], 1)
