@@ -12,6 +12,9 @@ from rackrank.functions.numbers import SCORE_DECIMALS
 
 Lists = pa.ListArray | pa.ChunkedArray
 
+# The most numbers that a task works on at once.
+BLOCK_VALUES = 1 << 20
+
 
 class Ranked(NamedTuple):
     """Ranked articles as parallel arrays. ``rows`` tells whose list each entry belongs to."""
@@ -49,6 +52,17 @@ def to_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListAr
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()), mask=mask)
 
 
+def row_blocks(rows: int, columns: int) -> list[slice]:
+    """At least one run of rows, each of which makes a matrix within ``BLOCK_VALUES``."""
+    step = max(1, BLOCK_VALUES // columns)
+    return [slice(start, start + step) for start in range(0, max(rows, 1), step)]
+
+
+def positive_lengths(vectors: np.ndarray) -> np.ndarray:
+    """The rows' lengths in double precision, raised just enough to be divided by."""
+    return np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=float)), 1e-100)
+
+
 def best_per_row(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> Ranked:
     """The ``k`` highest rounded scores of each of ``rows``, ties to the lower id."""
     order = np.lexsort((ids, -np.floor(scores * 10.0**SCORE_DECIMALS + 0.5), rows))
