@@ -60,6 +60,16 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return shared
 
 
+def cached(frame: DataFrame) -> DataFrame:
+    """Keep ``frame`` as it is partitioned, until the :func:`scratch_scope` ends.
+
+    What is lost with an executor is computed again, so build it on a stored table.
+    """
+    frame.persist().count()
+    _at_end_of_scope(frame.unpersist)
+    return frame
+
+
 def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` once and cut its lineage. Unlike a cache, this survives lost executors.
 
@@ -90,6 +100,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+class Succession:
+    """The versions of an iteration's result, of which only the latest takes up scratch space."""
+
+    def __init__(self):
+        self._latest = ExitStack()
+        _at_end_of_scope(lambda: self._latest.close())
+
+    @contextmanager
+    def next_version(self) -> Iterator[None]:
+        """Once the block has stored its result, release all that the block before it made."""
+        with ExitStack() as made:
+            outer = _scope.set(made)
+            try:
+                yield
+            finally:
+                _scope.reset(outer)
+            earlier, self._latest = self._latest, made.pop_all()
+        earlier.close()
+
+
 def _at_end_of_scope(release: Callable, *arguments) -> None:
     if made := _scope.get(None):
         made.callback(release, *arguments)
