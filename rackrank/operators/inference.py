@@ -7,6 +7,8 @@ calls it once, so a network is loaded where it runs and never travels with the q
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,9 @@ from rackrank.operators.partitioning import broadcast_if_small
 # Takes a list of file contents or of texts, and returns one row of values for each.
 Encoder = Callable[[list], np.ndarray]
 
+# Takes a file's content, and returns its pixels as height x width x red, green and blue, or None.
+Decoder = Callable[[bytes], np.ndarray | None]
+
 # Takes article vectors [batch, steps, width], latest last, and a mask [batch, steps] that is
 # false for padding and unknown articles. Returns one row of values per history.
 SequenceEncoder = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -44,14 +49,7 @@ def embed(
 
     @F.arrow_udf("array<float>")
     def embed(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode, stand_in = load_encoder(), None
-
-        def encoded(inputs: list) -> np.ndarray:
-            values = np.asarray(encode(inputs), dtype=np.float32)
-            if values.ndim != 2 or len(values) != len(inputs):
-                raise ValueError(f"the encoder gave shape {values.shape} for {len(inputs)} inputs")
-            return values
-
+        encoded, stand_in = partial(_encoded, load_encoder()), None
         for column in columns:
             present = column.drop_null()
             parts = [
@@ -71,6 +69,38 @@ def embed(
     return embed.asNondeterministic()(content)
 
 
+def embed_pictures(
+    files: DataFrame,
+    load_decoder: Callable[[], Decoder],
+    load_encoder: Callable[[], Encoder],
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """``article_id, width, height, image_features`` for rows of ``article_id`` and a content.
+
+    A task decodes and encodes one batch at a time, so pixels never leave it. Contents for which the
+    decoder gives None have no row.
+    """
+    if batch_size < 1:
+        raise ValueError("batch_size must be positive")
+
+    def embed_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode, encode = load_decoder(), load_encoder()
+        decoded = (
+            (article_id.as_py(), pixels)
+            for batch in batches
+            for article_id, content in zip(*batch.columns)
+            if (pixels := decode(content.as_py())) is not None
+        )
+        while some := list(islice(decoded, batch_size)):
+            ids, pictures = map(list, zip(*some))
+            height, width = np.array([each.shape[:2] for each in pictures], np.int32).T
+            columns = [pa.array(ids), width, height, to_lists(_encoded(encode, pictures))]
+            yield pa.record_batch(columns, ["article_id", "width", "height", "image_features"])
+
+    schema = "article_id bigint, width int, height int, image_features array<float>"
+    return files.mapInArrow(embed_all, schema)
+
+
 def embed_histories(
     recent: DataFrame,
     weights: DataFrame,
@@ -123,3 +153,10 @@ def embed_histories(
         F.array_size("known").alias("known_count"),
         embed_history.asNondeterministic()("known").alias("vector"),
     )
+
+
+def _encoded(encode: Encoder, inputs: list) -> np.ndarray:
+    values = np.asarray(encode(inputs), dtype=np.float32)
+    if values.ndim != 2 or len(values) != len(inputs):
+        raise ValueError(f"the encoder gave shape {values.shape} for {len(inputs)} inputs")
+    return values

@@ -28,6 +28,9 @@ FACTOR_PARTNERS = Setting("spark.rackrank.factorPartners", 1_000_000)
 # The most ids that are copied to every task in order to pick out their rows without a shuffle.
 BROADCAST_IDS = Setting("spark.rackrank.broadcastIds", 1_000_000)
 
+# The most photos that one scan picks out by their article ids. More are read in several scans.
+PHOTOS_PER_READ = Setting("spark.rackrank.photosPerRead", 100_000)
+
 # The largest model or table of vectors that is broadcast. Larger ones are joined by shuffle.
 MODEL_BROADCAST_BYTES = Setting("spark.rackrank.modelBroadcastBytes", 128 << 20)
 

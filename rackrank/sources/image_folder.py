@@ -1,7 +1,7 @@
 """A folder tree of product photos as a table of ``image_path``, ``modified_at``, ``image_bytes``.
 
-Files are read by Spark's ``binaryFile`` source. That passes over empty files and hidden names, and
-cannot open a name with a colon, so those few are found and read on a side path.
+Files are listed and read by Spark's ``binaryFile`` source. That passes over hidden names, and
+cannot open a name with a colon. Only a folder that holds such files is searched on a side path.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackrank.functions.numbers import total
 from rackrank.operators.frames import union_all
 from rackrank.operators.partitioning import spread
 from rackrank.sources import filesystem
@@ -29,11 +30,13 @@ FILES_PER_BATCH = 64
 
 
 def read_files(spark: SparkSession, root: str, *, below: str = "", suffix: str = "") -> DataFrame:
-    """The files at any depth of ``root/below`` that end in ``suffix``, relative to ``root``."""
+    """The non-empty files at any depth of ``root/below`` that end in ``suffix``.
+
+    Paths are relative to ``root``. If the files that Spark lists add up to the folder's size, it
+    has passed over none.
+    """
     prefix = filesystem.join(filesystem.qualify(spark, root), "")
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter=f"*{suffix}"
-    )
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     scan = reader.load(filesystem.escape_glob(prefix + below))
     usual = scan.where(~F.col("_metadata.file_name").rlike(":|%3A")).select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("image_path"),
@@ -42,8 +45,12 @@ def read_files(spark: SparkSession, root: str, *, below: str = "", suffix: str =
         "length",
     )
     path = F.col("image_path")
+    usual = usual.where((F.col("length") > 0) & ~path.rlike(SKIPPED_PATH))
+    (listed_bytes,) = usual.agg(total("length")).first()
+    usual = usual.where(F.col("_metadata.file_name").endswith(suffix)).drop("length")
+    if listed_bytes == filesystem.size(spark, prefix + below):
+        return usual
     skipped = _list_skipped(spark, root, below).where(path.endswith(suffix))
-    usual = usual.where((F.col("length") > 0) & ~path.rlike(SKIPPED_PATH)).drop("length")
     return usual.unionByName(_load(skipped, root))
 
 
@@ -59,7 +66,7 @@ def _list_skipped(spark: SparkSession, root: str, below: str) -> DataFrame:
                     {"path": path, "is_file": each.is_file, "micros": (each.mtime_ns or 0) // 1000}
                     for each in fs.get_file_info(FileSelector(posixpath.join(base, folder)))
                     for path in [posixpath.join(folder, each.base_name)]
-                    if not each.size or re.search(SKIPPED_PATH, path)
+                    if not each.is_file or (each.size and re.search(SKIPPED_PATH, path))
                 ]
                 if found:
                     yield pa.RecordBatch.from_pylist(found)

@@ -18,6 +18,7 @@ CROWDED = {
     session.HEAVY_GROUP_ROWS.key: 24,
     session.FACTOR_PARTNERS.key: 10,
     session.BROADCAST_IDS.key: 0,
+    session.PHOTOS_PER_READ.key: 25,
     session.MODEL_BROADCAST_BYTES.key: 0,
     session.SEARCH_TILE_BYTES.key: 4096,
     "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -58,6 +58,18 @@ def purchases(*rows: tuple) -> list[dict]:
     return [dict(zip(("t_dat", "customer_id", "article_id", "price"), row)) for row in rows]
 
 
+def jpeg(spark: SparkSession, grey: bool = False) -> bytes:
+    """A picture of 96 x 64 pixels, red on the left and blue on the right."""
+    jvm = spark._jvm
+    picture = jvm.java.awt.image.BufferedImage(96, 64, 10 if grey else 1)
+    stream = jvm.java.io.ByteArrayOutputStream()
+    row = spark.sparkContext._gateway.new_array(jvm.int, 96)
+    row[:] = [0xFF0000] * 48 + [0x0000FF] * 48
+    picture.setRGB(0, 0, 96, 64, row, 0, 0)
+    jvm.javax.imageio.ImageIO.write(picture, "jpg", stream)
+    return bytes(stream.toByteArray())
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -106,19 +106,8 @@ def test_a_failure_in_the_last_wave_keeps_the_earlier_shards(spark, tmp_path):
 
 @pytest.mark.side_by_side
 def test_photos_are_decoded_and_reduced_to_article_features(spark, tmp_path):
-    def jpeg(kind: int) -> bytes:
-        """A picture of 96 x 64 pixels, red on the left and blue on the right."""
-        jvm = spark._jvm
-        picture = jvm.java.awt.image.BufferedImage(96, 64, kind)
-        stream = jvm.java.io.ByteArrayOutputStream()
-        row = spark.sparkContext._gateway.new_array(jvm.int, 96)
-        row[:] = [0xFF0000] * 48 + [0x0000FF] * 48
-        picture.setRGB(0, 0, 96, 64, row, 0, 0)
-        jvm.javax.imageio.ImageIO.write(picture, "jpg", stream)
-        return bytes(stream.toByteArray())
-
     # Colour, grey, and three files that are damaged on purpose.
-    files = [jpeg(1), jpeg(10), jpeg(1)[:-9], b"\xff\xd8junk\xff\xd9", b""]
+    files = [jpeg(spark), jpeg(spark, grey=True), jpeg(spark)[:-9], b"\xff\xd8junk\xff\xd9", b""]
     data = write_tables(
         tmp_path / "data",
         articles=[{"article_id": n, "detail_desc": "ab" * n} for n in range(6)],
