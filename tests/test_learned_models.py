@@ -8,9 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from rackrank.models.architectures import ARCHITECTURES
-from rackrank.models.descent import Segments, TrainingSettings, gradients
+from rackrank.models.descent import Segments, gradients
 from rackrank.models.factors import FactorModel, Interactions
-from rackrank.models.networks import TrainingSet, train
 from rackrank.models.popularity import PopularityModel
 from rackrank.models.proposals import Snapshot
 from rackrank.models.ranker import Ranker
@@ -19,6 +18,8 @@ from rackrank.operators.frames import concurrently, literal_frame
 from rackrank.plans import backtests_sql, learned_models, next_item
 from rackrank.plans.feature_ranking import feature_ranker
 from rackrank.plans.workspace import Workspace
+from rackrank.sources import filesystem
+from rackrank.sources.scratch import Succession, materialize, scratch_scope
 from rackrank.sources.tables import TablePaths
 from tests.awkward_data import BULK_ACCOUNT
 from tests.support import as_table, close, day, report_of, rows_of, run_sql, table_rows, timelines
@@ -93,7 +94,7 @@ class TestArchitecture:
     def test_descent_learns_a_cycle(self, name):
         rng, architecture = np.random.default_rng(0), ARCHITECTURES[name]
         start = rng.normal(0, 0.3, (7, 17)).astype(np.float32)
-        runs = Segments(np.arange(140) % 7, np.full(28, 5), np.full(28, 4))
+        runs = Segments(np.arange(140) % 7, np.arange(5, 141, 5), np.full(28, 5), np.full(28, 4))
         layer, weights = start, architecture.initial_weights(8, 0)
         for _ in range(150):
             layer[:, :16] -= 0.01 * gradients(architecture, weights, layer, runs, np.arange(7))[0]
@@ -166,19 +167,19 @@ def test_factor_lists_are_the_same_whether_or_not_ids_are_split(spark, crowded,
 
 
 @pytest.mark.side_by_side
-def test_a_network_is_the_same_in_one_task_or_thirty_two(spark):
-    log = spark.range(3000).selectExpr(
-        "id % 25 AS customer_id", "id DIV 25 AS step", "id % 41 AS article_id"
-    )
-    settings = TrainingSettings(epochs=2, width=4, steps_per_epoch=1, group_purchases=94)
-    data = TrainingSet.from_timelines(log, settings)
-    assert {(len(row.articles), row.targets) for row in data.segments.collect()} == {
-        (51, 50),
-        (100, 50),
-        (69, 19),
-    }
-    layers = [list(train("self_attention", data, settings, tasks))[-1].layer for tasks in (1, 32)]
-    assert data.groups == 32 and close(*map(rows_of, layers), 1e-5)
+def test_only_the_latest_version_of_an_iteration_takes_scratch_space(spark):
+    folders = []
+    with scratch_scope(spark):
+        versions, vectors = Succession(), spark.range(3).selectExpr("array(double(id)) AS vector")
+        for _ in range(3):
+            with versions.next_version():
+                vectors = materialize(vectors.selectExpr("array(vector[0] + 1) AS vector"))
+            folders.append(vectors._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        with pytest.raises(ZeroDivisionError), versions.next_version():
+            raise ZeroDivisionError
+        assert [filesystem.exists(spark, each) for each in folders] == [False, False, True]
+        assert rows_of(vectors) == [([3],), ([4],), ([5],)]
+    assert not filesystem.exists(spark, folders[-1])
 
 
 @pytest.mark.side_by_side
