@@ -19,6 +19,7 @@ from rackrank.functions.text import named
 from rackrank.operators.frames import union_all
 from rackrank.operators.numbering import number_rows
 from rackrank.sources import filesystem
+from rackrank.sources.csv_records import read_records
 from rackrank.sources.outputs import LAYOUT_NOTE, replacing_writer
 from rackrank.sources.schemas import MissingColumnError
 
@@ -33,14 +34,25 @@ DIALECT = {
 
 HEADER_READERS = 16
 
+# The types that inference tries in turn, and the form that their values must have.
+INFERRED_FORMS = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "decimal(38, 0)": r"[+-]?\d+",
+    "double": r"[+-]?(?:[\d.]+(?:e[+-]?\d+)?|inf|infinity)|nan",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp": r"\d{4}-\d\d-\d\d.*",
+    "boolean": "true|false",
+}
+
 
 @dataclass(frozen=True)
 class Layout:
-    """Files that share a header and can be read in the same way."""
+    """Files that share a header, and whether a field in them spans lines, if that is known."""
 
     paths: list[str]
     columns: list[str]
-    multi_line: bool
+    multi_line: bool | None
 
 
 def write_csv(frame: DataFrame, path: str, *, sep: str = ",") -> None:
@@ -64,44 +76,44 @@ def write_csv(frame: DataFrame, path: str, *, sep: str = ",") -> None:
 
 
 def read_fields(
-    spark: SparkSession,
-    paths: str | list[str],
-    columns: Sequence[str],
-    *,
-    sep: str = ",",
-    multi_line: bool = True,
+    spark: SparkSession, layout: Layout, *, sep: str = ",", with_place: bool = False
 ) -> DataFrame:
-    """Read files whose header is exactly ``columns``, as text. Empty fields become null."""
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    reader = spark.read.schema(schema).options(**DIALECT, sep=sep)
-    return reader.options(multiLine=multi_line, enforceSchema=False).csv(paths)
+    """Read the files of a ``layout`` as text, scanning them once. Empty fields become null.
+
+    :param with_place: add ``_place``, which sorts records by file name and then as they stand.
+    """
+    dialect = {**DIALECT, "sep": sep}
+    if layout.multi_line is None:
+        fields = read_records(spark, layout.paths, len(layout.columns), dialect)
+        fields = fields.toDF(*layout.columns, "_place")
+        return fields if with_place else fields.drop("_place")
+    schema = StructType([StructField(name, StringType()) for name in layout.columns])
+    reader = spark.read.schema(schema).options(**dialect)
+    fields = reader.options(multiLine=layout.multi_line, enforceSchema=False).csv(layout.paths)
+    place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    return fields.withColumn("_place", F.struct(*place)) if with_place else fields
 
 
 def find_layouts(
     spark: SparkSession, path: str, *, sep: str = ",", multi_line: bool | None = None
 ) -> list[Layout]:
-    """Group the files at ``path`` by their header and by whether a field spans lines.
+    """Group the files at ``path`` by their header.
 
-    Spark reads a file with multi-line fields in a single task, so that mode is kept for the files
-    that need it. The note that :func:`write_csv` leaves tells both. Of other files the first line
-    is read, and only if the caller does not state ``multi_line`` are they searched for open quotes.
+    The note that :func:`write_csv` leaves tells it, and whether a field spans lines. Of other files
+    only the first line is read, and they are as ``multi_line`` as the caller states.
     """
     files, note_path = _files_at(spark, path), filesystem.join(path, LAYOUT_NOTE)
     note = filesystem.read_json(spark, note_path) if filesystem.exists(spark, note_path) else {}
     if files and note.get("files") == _digest(files):
         return [Layout([str(path)], note["columns"], note["multi_line"])]
 
-    spanning = _files_with_open_quotes(spark, path) if multi_line is None else set()
-    groups: dict[tuple[str, bool], list[str]] = {}
+    groups: dict[str, list[str]] = {}
     with ThreadPoolExecutor(HEADER_READERS) as pool:
         for file, header in zip(files, pool.map(partial(filesystem.first_line, spark), files)):
             if header is not None:
-                traits = header.removeprefix("\ufeff"), multi_line or file in spanning
-                groups.setdefault(traits, []).append(filesystem.escape_glob(file))
-    return [
-        Layout(paths, _split_header(header, sep), spans_lines)
-        for (header, spans_lines), paths in groups.items()
-    ]
+                own = groups.setdefault(header.removeprefix("\ufeff"), [])
+                own.append(filesystem.escape_glob(file))
+    return [Layout(own, _split_header(header, sep), multi_line) for header, own in groups.items()]
 
 
 def read_csv(
@@ -119,7 +131,8 @@ def read_csv(
         text. An absent column or a value that does not fit its type is an error.
     :param position: a column of ``types`` that the files may lack. It then holds each record's
         zero-based place, with the files taken in name order.
-    :param multi_line: whether fields may span lines; see :func:`find_layouts`.
+    :param multi_line: whether fields may span lines, if the caller knows. False reads the files in
+        place, and True too, but each in one task. None parses them once into the scratch folder.
     """
     layouts = find_layouts(spark, path, sep=sep, multi_line=multi_line)
     if not layouts:
@@ -130,27 +143,37 @@ def read_csv(
 
     columns = [_typed(named(name), kind).alias(name) for name, kind in stored.items()]
     if numbered:
-        place = ["_metadata.file_path", "_metadata.file_block_start"]
-        columns.append(F.struct(*place, F.monotonically_increasing_id()).alias("_place"))
+        columns.append(F.col("_place"))
     parts = []
     for layout in layouts:
         if missing := _absent(stored, layout):
             raise MissingColumnError(layout.paths[0], missing)
-        fields = read_fields(
-            spark, layout.paths, layout.columns, sep=sep, multi_line=layout.multi_line
-        )
-        parts.append(fields.select(*columns))
+        parts.append(read_fields(spark, layout, sep=sep, with_place=numbered).select(*columns))
     records = union_all(parts)
     if numbered:
         records = number_rows(records, ["_place"], position)
     return records.select(*map(named, types))
 
 
-def read_csv_inferred(spark: SparkSession, path: str, *, sep: str = ",") -> DataFrame:
-    """Read files of one layout with the types that Spark infers. Leading zeros are lost."""
-    multi_line = any(layout.multi_line for layout in find_layouts(spark, path, sep=sep))
-    reader = spark.read.options(**DIALECT, sep=sep, multiLine=multi_line)
-    return reader.options(inferSchema=True, enforceSchema=False).csv(path)
+def read_csv_inferred(
+    spark: SparkSession, path: str, *, sep: str = ",", multi_line: bool | None = None
+) -> DataFrame:
+    """Read each column with the first of ``INFERRED_FORMS`` that fits all its values, or as text.
+
+    Leading zeros are lost. The files are scanned once, or twice if ``multi_line`` is known.
+    """
+    fields, kinds = read_csv(spark, path, sep=sep, multi_line=multi_line), list(INFERRED_FORMS)
+
+    def fitting(field: Column) -> Column:
+        bits = (
+            F.when(field.rlike(rf"(?i)\A(?:{form})\z") & field.try_cast(kind).isNotNull(), 1 << bit)
+            for bit, (kind, form) in enumerate(INFERRED_FORMS.items())
+        )
+        return F.bit_and(F.when(field.isNotNull(), sum(each.otherwise(0) for each in bits)))
+
+    found = fields.agg(*(fitting(named(name)) for name in fields.columns)).first()
+    types = (kinds[(bits & -bits).bit_length() - 1] if bits else "string" for bits in found)
+    return fields.select(*(named(n).cast(kind).alias(n) for n, kind in zip(fields.columns, types)))
 
 
 def _files_at(spark: SparkSession, path: str) -> list[str]:
@@ -161,14 +184,6 @@ def _digest(files: Sequence[str]) -> str:
     return hashlib.sha256("/".join(map(posixpath.basename, files)).encode()).hexdigest()
 
 
-def _files_with_open_quotes(spark: SparkSession, path: str) -> set[str]:
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    open_lines = spark.read.text(str(path)).where(line.contains('"') & (quotes % 2 == 1))
-    files = open_lines.select("_metadata.file_path").distinct().collect()
-    return {filesystem.plain_path(row[0]) for row in files}
-
-
 def _split_header(header: str, sep: str) -> list[str]:
     return next(csv.reader([header], delimiter=sep))
 

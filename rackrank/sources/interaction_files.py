@@ -36,9 +36,7 @@ def read_interactions(
         names = [name for name, _ in typed.values()]
         if missing := [name for name in required if name not in names]:
             raise MissingColumnError(layout.paths[0], missing)
-        text = read_fields(
-            spark, layout.paths, layout.columns, sep="\t", multi_line=layout.multi_line
-        )
+        text = read_fields(spark, layout, sep="\t")
         columns = [_parse(named(field), kind).alias(name) for field, (name, kind) in typed.items()]
         parts.append(text.select(*columns))
     if not parts:
