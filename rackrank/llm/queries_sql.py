@@ -4,13 +4,14 @@ SIMILAR_DOCUMENTS = r"""
 WITH RECURSIVE
     worded AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+'
         ) AS words
         FROM documents
     ),
     placed AS (
-        SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        SELECT doc_id, len(words) AS n, unnest(words) AS word,
+            generate_subscripts(words, 1) AS place
         FROM worded
     ),
     shingles AS (

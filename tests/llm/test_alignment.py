@@ -88,7 +88,8 @@ def test_cached_words_give_the_groups_of_whole_texts(texts):
     pair = tokenizer_pair()
     spaced = pa.array([f" {text}".encode() if text else b"" for text in texts], pa.large_binary())
     assert pair.keeps_words_apart
-    assert pair.listing(pair.groups(spaced)).to_pylist() == [listing(plain_groups(t)) for t in texts]
+    expected = [listing(plain_groups(text)) for text in texts]
+    assert pair.listing(pair.groups(spaced)).to_pylist() == expected
 
 
 def test_a_long_run_without_common_ends_is_not_paired_token_by_token():

@@ -68,7 +68,8 @@ def test_odd_rows_are_left_out_and_the_rest_is_whitened(crowded):
     whitened = [row[1] for row in sorted(rows.select("n", fitted.apply("e")).collect())]
     assert whitened[60:] == [None] * len(odd)
     np.testing.assert_allclose(np.cov(np.transpose(whitened[:60]), bias=True), np.eye(4), atol=1e-9)
-    assert fitted.identity_error(rows, "e") < 1e-9 < 0.05 < fitted.identity_error(rows.limit(9), "e")
+    assert fitted.identity_error(rows, "e") < 1e-9
+    assert fitted.identity_error(rows.limit(9), "e") > 0.05
 
 
 @pytest.mark.side_by_side
