@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from rackrank.llm.chat_templates import parse_marked, render_marked, unescape
 from rackrank.llm.expressions import text_or_empty
 from rackrank.operators.numbering import number_large_groups
-from rackrank.operators.partitioning import heavy_keys
+from rackrank.operators.partitioning import heavy_keys, spread_by
 
 Messages = list[dict[str, str]]
 Template = Callable[[Messages], str]
@@ -40,6 +40,10 @@ SEGMENT_SCHEMA = (
     "turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>, "
     "loss_spans array<struct<start: int, end: int>>"
 )
+PART_SCHEMA = (
+    "conv_id long, first int, formatted string, rewrites_history boolean, "
+    "turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>"
+)
 AUDIT_SCHEMA = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, rewrites_history boolean"
@@ -52,43 +56,48 @@ def format_chats(
     *,
     loss_roles: Collection[str] = ("assistant",),
     segment_turns: int = 64,
-    context_turns: int = 2,
+    context_turns: int | None = None,
 ) -> DataFrame:
-    """Format rows of ``conv_id, turn, role, text``, giving a row of ``SEGMENT_SCHEMA`` per segment.
+    """Format rows of ``conv_id, turn, role, text`` as rows of ``SEGMENT_SCHEMA``.
 
-    Rendering every prefix is quadratic, so a longer conversation is split into segments of
-    ``segment_turns`` turns, which any task can take. A later segment is rendered after the
-    ``context_turns`` before it, whose output is then left out. Joined in order, the segments are
-    the whole output of a template that looks back no further. ``needs_more_context`` marks those
-    in which the template is seen to do so, as one that numbers its turns does; raise either
-    parameter then. Spans count code points within the segment's ``formatted``, and ``loss_spans``
-    are the texts of ``loss_roles``.
+    By default a conversation is one row, exact for any template, which sees every true prefix. That
+    is quadratic work, so the prefixes of a long conversation are shared among tasks,
+    ``segment_turns`` for each. Spans count code points within ``formatted``, and ``loss_spans`` are
+    the texts of ``loss_roles``.
 
-    A segment cannot see how later turns would rewrite it. So ``needs_more_context`` also marks each
-    segment of a split conversation that shows ``rewrites_history``; distrust all its segments then,
-    and raise ``segment_turns`` to its length. Rewrites that reach further than a segment and its
-    context are not detected.
+    With ``context_turns`` the caller promises that the template looks back no further and never
+    rewrites history. Then no task holds a whole conversation, and the work is linear: each segment
+    of ``segment_turns`` turns is a row, rendered after just its context, and the rows joined in
+    order are the output. ``needs_more_context`` marks segments in which the promise is seen to
+    fail, which it may also do unseen.
 
     A null role or text is empty. Null turn numbers come last, and ties go by role and then text.
     Repeated rows are repeated turns, and null ids are one conversation. Texts of any length are
     kept whole. Other columns are ignored. No rows give no rows.
     """
-    if not 0 < context_turns <= segment_turns:
+    if segment_turns < 1 or not (context_turns is None or 0 < context_turns <= segment_turns):
         raise ValueError("context_turns must lie between 1 and segment_turns")
 
-    def formatted(rows: Iterator[dict]) -> Iterator[dict]:
+    def with_mask(result: dict) -> dict:
+        trained = (turn for turn in result["turns"] if turn["role"] in loss_roles)
+        mask = [{"start": turn["text_start"], "end": turn["text_end"]} for turn in trained]
+        whole = {"segment": 0, "n_segments": 1, "needs_more_context": False}
+        return whole | result | {"loss_spans": mask}
+
+    def in_segments(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             messages, is_split = row.pop("messages"), row["n_segments"] > 1
             context = context_turns if row["segment"] else 0
             result = render_incrementally(template, messages, context)
-            trained = (turn for turn in result["turns"] if turn["role"] in loss_roles)
-            mask = [{"start": turn["text_start"], "end": turn["text_end"]} for turn in trained]
             lacking = is_split and (
                 result["rewrites_history"] or _looks_further_back(template, messages, context_turns)
             )
-            yield row | result | {"loss_spans": mask, "needs_more_context": lacking}
+            yield with_mask(row | result | {"needs_more_context": lacking})
 
-    return _map_rows(_segments(turns, segment_turns, context_turns), formatted, SEGMENT_SCHEMA)
+    if context_turns is None:
+        return _whole_conversations(_cleaned(turns), template, segment_turns, with_mask)
+    segments = _segments(_cleaned(turns), segment_turns, context_turns)
+    return _map_rows(segments, in_segments, SEGMENT_SCHEMA)
 
 
 def render_incrementally(template: Template, messages: Messages, context: int = 0) -> dict:
@@ -97,24 +106,12 @@ def render_incrementally(template: Template, messages: Messages, context: int =
     If the template rewrites history, the texts are instead located in the final output, and each
     turn ends with its text. A text that the template drops has an empty span.
     """
-    previous = template(messages[:context]) if context else ""
-    spans, rewrites = [], False
-    for turn in range(context, len(messages)):
-        current = template(messages[: turn + 1])
-        if rewrites := not current.startswith(previous):
-            previous = template(messages)
-            spans = _spans_in_final_output(template, messages, previous)[context:]
-            break
-        text = _locate_text(template, messages[: turn + 1], turn, current)
-        spans.append((len(previous), len(current), *(text or (len(current), len(current)))))
-        previous = current
-
-    skipped, names = spans[0][0], ("start", "end", "text_start", "text_end")
+    result = _assembled([_part(template, messages, range(len(messages)))])
+    skipped, names = result["turns"][context]["start"], ("start", "end", "text_start", "text_end")
     turns = [
-        {"role": message["role"]} | {name: at - skipped for name, at in zip(names, span)}
-        for message, span in zip(messages[context:], spans)
+        turn | {name: turn[name] - skipped for name in names} for turn in result["turns"][context:]
     ]
-    return {"formatted": previous[skipped:], "turns": turns, "rewrites_history": rewrites}
+    return result | {"formatted": result["formatted"][skipped:], "turns": turns}
 
 
 def audit_chats(segments: DataFrame) -> DataFrame:
@@ -157,15 +154,76 @@ def _audit(segments: Iterable[dict]) -> dict:
     return audit | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
-def _segments(turns: DataFrame, segment_turns: int, context_turns: int) -> DataFrame:
-    """``conv_id, segment, n_segments, messages``. A range sort numbers very long conversations."""
-    rows = turns.select(
+def _cleaned(turns: DataFrame) -> DataFrame:
+    return turns.select(
         F.col("conv_id").cast("long"),
-        F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("key"),
         "turn",
         F.make_valid_utf8(text_or_empty("role")).alias("role"),
         F.make_valid_utf8(text_or_empty()).alias("content"),
     )
+
+
+def _whole_conversations(
+    rows: DataFrame, template: Template, part_turns: int, with_mask: Callable[[dict], dict]
+) -> DataFrame:
+    def in_one_go(conversations: Iterator[dict]) -> Iterator[dict]:
+        for row in conversations:
+            yield with_mask(render_incrementally(template, row.pop("messages")) | row)
+
+    def in_parts(conversations: Iterator[dict]) -> Iterator[dict]:
+        for row in conversations:
+            own = range(len(row["messages"]))[row["first"] :][:part_turns]
+            yield _part(template, row.pop("messages"), own) | row
+
+    def rejoined(parts: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, own in groupby(parts, itemgetter("conv_id")):
+            yield with_mask(_assembled(list(own)) | {"conv_id": conv_id})
+
+    entry = F.struct(F.isnull("turn"), "turn", F.struct("role", "content").alias("message"))
+    messages = F.sort_array(F.collect_list(entry))["message"].alias("messages")
+    whole, size = rows.groupBy("conv_id").agg(messages), F.size("messages")
+    firsts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(part_turns)))
+    long = whole.where(size > part_turns).withColumn("first", firsts)
+    parts = _map_rows(spread_by(long, ["conv_id", "first"]), in_parts, PART_SCHEMA)
+    parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first")
+    short = _map_rows(whole.where(size <= part_turns), in_one_go, SEGMENT_SCHEMA)
+    return short.union(_map_rows(parts, rejoined, SEGMENT_SCHEMA))
+
+
+def _part(template: Template, messages: Messages, own: range) -> dict:
+    """What the prefixes that end in the turns ``own`` show. Only the first part has the output."""
+    final = template(messages)
+    previous, spans, rewrites = template(messages[: own.start]) if own.start else "", [], False
+    for turn in own:
+        current = template(messages[: turn + 1]) if turn + 1 < len(messages) else final
+        if rewrites := not current.startswith(previous):
+            break
+        text = _locate_text(template, messages[: turn + 1], turn, current)
+        spans.append((len(previous), len(current), *(text or (None, None))))
+        previous = current
+    if rewrites := rewrites or not final.startswith(previous):
+        texts = (_locate_text(template, messages, turn, final) for turn in own)
+        spans = [(None, None, *(text or (None, None))) for text in texts]
+    names = "role", "start", "end", "text_start", "text_end"
+    turns = [dict(zip(names, (messages[turn]["role"], *span))) for turn, span in zip(own, spans)]
+    return {"formatted": "" if own.start else final, "turns": turns, "rewrites_history": rewrites}
+
+
+def _assembled(parts: list[dict]) -> dict:
+    output, rewrites = parts[0]["formatted"], any(part["rewrites_history"] for part in parts)
+    turns, start = [turn for part in parts for turn in part["turns"]], 0
+    for turn in turns:
+        if turn["text_end"] is None:
+            turn["text_start"] = turn["text_end"] = start if rewrites else turn["end"]
+        if rewrites:
+            end = len(output) if turn is turns[-1] else max(start, turn["text_end"])
+            turn["start"], turn["end"], start = start, end, end
+    return {"formatted": output, "turns": turns, "rewrites_history": rewrites}
+
+
+def _segments(rows: DataFrame, segment_turns: int, context_turns: int) -> DataFrame:
+    """``conv_id, segment, n_segments, messages``. A range sort numbers very long conversations."""
+    rows = rows.withColumn("key", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))
     order = [F.asc_nulls_last("turn"), "role", "content"]
 
     def gathered(numbered: DataFrame) -> DataFrame:
@@ -202,16 +260,6 @@ def _looks_further_back(template: Template, messages: Messages, context_turns: i
     return len(recent) < len(messages) and last_exchange(recent) != last_exchange(messages)
 
 
-def _spans_in_final_output(template: Template, messages: Messages, output: str) -> list[tuple]:
-    spans, start = [], 0
-    for turn in range(len(messages)):
-        text_start, text_end = _locate_text(template, messages, turn, output) or (start, start)
-        end = len(output) if turn == len(messages) - 1 else max(start, text_end)
-        spans.append((start, end, text_start, text_end))
-        start = end
-    return spans
-
-
 def _locate_text(
     template: Template, messages: Messages, turn: int, output: str
 ) -> tuple[int, int] | None:
