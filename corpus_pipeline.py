@@ -3,8 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all rows that the one before it kept. All
 but the last return the columns that they were given. A null text or one without words is rejected
 by the first stage; given to a later one, it is treated as that stage's operator describes. Null ids
-and sources, repeated rows, very long texts and extra columns of any name pass through every stage,
-and no rows give no rows.
+and sources, very long texts and extra columns of any name pass through every stage. Repeated rows
+count as duplicates, of which one stays. No rows give no rows.
 """
 
 from __future__ import annotations
@@ -39,16 +39,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row, with tags in place of personal data and with ``n_chars`` brought up to date."""
-    masked = SpanClassifier.fit(docs).mask(docs)
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("long"))
+    return _with_true_lengths(SpanClassifier.fit(docs).mask(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row as often as the mix by ``SOURCE_WEIGHTS`` takes it, from none to three times."""
+    """Each row as often as the mix by ``SOURCE_WEIGHTS`` takes it, from none to three times.
+
+    Each source gets exactly its budget of words, so one copy of one of its texts may end early.
+    """
     enable_skew_handling(spark)
-    return mix_documents(docs, SOURCE_WEIGHTS, whole_documents=True)
+    return _with_true_lengths(mix_documents(docs, SOURCE_WEIGHTS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +62,12 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return encoded.withColumns(counted).drop("text", "decoded").withColumnRenamed(aside, "decoded")
 
 
+def _with_true_lengths(docs: DataFrame) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("long"))
+
+
 STAGES = [
     ("quality_classifier", keep_good_documents),
     ("near_duplicates", keep_one_of_each_group),

@@ -58,14 +58,25 @@ def find_near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) -> D
 
 
 def drop_near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
-    """One row, with all its columns, of each group of :func:`find_near_duplicates`."""
+    """One row, with all its columns, of each group of :func:`find_near_duplicates`.
+
+    Of rows that agree in ``doc_id`` and ``text``, the one whose JSON form sorts first stays. Only
+    those are shuffled, as long as the keys of the rows that go are few enough to broadcast.
+    """
     key = spare_name(documents)
-    grouped = _with_first_of_group(documents, scheme)
-    firsts = grouped.where(F.col("key") == F.col("first.key")).select(F.col("key").alias(key))
+    stays = (F.col("key") == F.col("first.key")).alias("stays")
+    by_key = _with_first_of_group(documents, scheme).groupBy(F.col("key").alias(key), stays).count()
+    touched = materialize(by_key.where("count > 1 OR NOT stays"))
+    n_touched, n_repeated = touched.agg(F.count("*"), F.count_if("stays")).first()
     keyed = documents.withColumn(key, row_key())
-    copy = spare_name(keyed)
-    once = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))))
-    return once.where(F.col(copy) == 1).join(firsts, key, "semi").drop(key, copy)
+    single = keyed.join(broadcast_if_few(touched, n_touched), key, "anti").drop(key)
+    if not n_repeated:
+        return single
+
+    repeated = keyed.join(broadcast_if_few(touched.where("stays"), n_repeated), key, "semi")
+    copy, in_order = spare_name(keyed), Window.partitionBy(key).orderBy(F.to_json(F.struct("*")))
+    once = repeated.withColumn(copy, F.row_number().over(in_order)).where(F.col(copy) == 1)
+    return single.union(once.drop(key, copy))
 
 
 def _with_first_of_group(documents: DataFrame, scheme: MinHash) -> DataFrame:
