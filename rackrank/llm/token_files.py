@@ -79,7 +79,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
 def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False) -> DataFrame:
     """``doc_id, start, n_tokens, token_ids`` of each document, where ``start`` counts earlier ids.
 
-    The ids are an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers.
+    The ids are an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers. It
+    is an error if a block file of the index is missing, or if there is one that it does not name.
     """
     description = filesystem.read_json(spark, filesystem.join(folder, "format.json"))
     ids_by_rank = np.array(description["ids_by_rank"], "<i4")
@@ -107,7 +108,11 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
                 yield from documents_in(content.as_buffer(), start)
 
     index = spark.read.schema("file string, start long").parquet(filesystem.join(folder, "index"))
-    files = _block_files(spark, folder).join(broadcast_if_few(index, index.count()), "file")
+    files = _block_files(spark, folder)
+    names = files.select("file").union(index.select("file")).groupBy("file").count()
+    if unmatched := names.where("count != 2").first():
+        raise ValueError(f"the index of {folder} and its files differ in {unmatched.file}")
+    files = files.join(broadcast_if_few(index, index.count()), "file")
     id_kind = "binary" if packed else "array<int>"
     return files.mapInArrow(decoded, f"doc_id long, start long, n_tokens long, token_ids {id_kind}")
 

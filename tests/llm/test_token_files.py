@@ -73,6 +73,10 @@ def test_many_files_read_back_in_order_of_id(crowded, tmp_path):
     with pytest.raises(FileExistsError):
         write_token_files(documents(crowded, rows), str(folder), path, 2)
 
+    max(folder.glob("blocks/part-*"), key=lambda file: file.stat().st_size).unlink()
+    with pytest.raises(ValueError, match="differ in part-"):
+        read_token_files(crowded, str(folder))
+
 
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("rows", [[], [(7, None), (3, "")]])
