@@ -21,6 +21,9 @@ NO_MERGE = (1 << 31) - 1
 # Merging all pieces in step takes one round per byte of the longest, so longer ones use a heap.
 LONGEST_IN_STEP = 128
 
+# The heap takes about 180 bytes for each byte of text, so it is given this many at a time.
+HEAP_WINDOW = 1 << 12
+
 
 class ByteBpe:
     """A vocabulary that is sent once to each worker. ``tokens`` are byte strings in rank order."""
@@ -122,7 +125,7 @@ class Codec:
         parts = [(whole[is_token], np.flatnonzero(is_token))]
         parts += self._merge_in_step(self.byte_ranks[data[in_step]], owner[in_step])
         for piece in np.flatnonzero(~is_token & is_long):
-            merged = self._merge_by_heap(spelled[piece])
+            merged = self._merge_in_windows(spelled[piece])
             parts.append((merged, np.full(len(merged), piece)))
 
         ids, owner = map(np.concatenate, zip(*parts))
@@ -154,6 +157,25 @@ class Codec:
         known = (self.pairs[found] == pairs) & (owner[left] == owner[right]) & (left < right)
         return np.where(known, self.merged[found], NO_MERGE)
 
+    def _merge_in_windows(self, piece: bytes) -> np.ndarray:
+        """Merge each window together with the last few tokens before it.
+
+        Tokens are the encoding of their text if every two neighbours are the encoding of theirs. So
+        it is enough to go back to a token that comes out unchanged.
+        """
+        ids, count = np.empty(len(piece), np.int32), 0
+        for start in range(0, len(piece), HEAP_WINDOW):
+            kept = count
+            while True:
+                kept = max(0, kept - 2 * (count - kept + 1))
+                first_byte = start - self.lengths[ids[kept:count]].sum()
+                merged = self._merge_by_heap(piece[first_byte : start + HEAP_WINDOW])
+                if not kept or merged[0] == ids[kept]:
+                    break
+            count = kept + len(merged)
+            ids[kept:count] = merged
+        return ids[:count]
+
     def _merge_by_heap(self, piece: bytes) -> np.ndarray:
         """Parts are known by their first byte. A merge that others have overtaken is skipped."""
         size = len(piece)

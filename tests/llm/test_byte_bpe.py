@@ -39,6 +39,13 @@ def test_contractions_and_white_space_split_as_in_the_library(texts):
     assert_encoded_alike(texts)
 
 
+@pytest.mark.parametrize("window", [1, 7, 50])
+def test_a_long_run_is_merged_alike_in_windows_of_any_size(monkeypatch, window):
+    monkeypatch.setattr("rackrank.llm.byte_bpe.HEAP_WINDOW", window)
+    unspaced = "".join(filter(str.isalpha, prose(6, 300)))
+    assert_encoded_alike([unspaced, "x" * 777, "=" * 501, "ab" * 300, "日本語" * 90, "10" * 200])
+
+
 def test_every_code_point_has_the_class_that_the_library_gives_it():
     code_points = [*range(0xD800), *range(0xE000, 0x33000), *range(0xE0000, 0xE0200), 0x10FFFF]
     assert_encoded_alike([f"{chr(point)}'s {chr(point)}1  {chr(point)}" for point in code_points])
