@@ -45,6 +45,11 @@ class Words:
         ends = np.flatnonzero(is_break & inside[:-1])
         return cls(starts, ends, _hashes(data, starts, ends), np.searchsorted(starts, text_bounds))
 
+    def cut_at(self, data: np.ndarray, cuts: np.ndarray, text_bounds: np.ndarray) -> Words:
+        """These words, parted further at the given places inside them."""
+        starts, ends = (np.sort(np.append(each, cuts)) for each in (self.starts, self.ends))
+        return Words(starts, ends, _hashes(data, starts, ends), starts.searchsorted(text_bounds))
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)

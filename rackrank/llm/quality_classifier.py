@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rackrank.llm import buffers
 from rackrank.llm.expressions import with_fields
 from rackrank.llm.label_model import DEFECT_CHECKS, LabelModel, fit_label_model
-from rackrank.llm.quality_signals import HEURISTICS, Signals, feature_count
+from rackrank.llm.quality_signals import HEURISTICS, Signals, feature_count, level_weights
 from rackrank.sources.scratch import materialize
 
 DESCENT_STEPS = 1500
@@ -25,6 +25,9 @@ BATCH_SIZE = 32
 FIRST_STEP_SIZE = 8.0
 WEIGHT_DECAY = 1e-5
 
+# The scorer starts from this share of the label model, so it knows defects that its sample lacks.
+CAUTION = 0.5
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
@@ -81,7 +84,9 @@ def fit_quality_classifier(
         return QualityClassifier(model, word_buckets, np.zeros(feature_count(word_buckets)))
     sample = texts.where(F.col("draw") <= last_draw).dropDuplicates(["draw"])
     examples = _examples(sample, model, word_buckets)
-    weights = _descend(examples, feature_count(word_buckets), model.prior_log_odds, seed)
+    start = level_weights(-1, model.yes_weights, word_buckets)
+    start += level_weights(1, model.no_weights, word_buckets)
+    weights = _descend(examples, CAUTION * start, model.prior_log_odds, seed)
     return QualityClassifier(model, word_buckets, weights)
 
 
@@ -102,15 +107,15 @@ def _examples(sample: DataFrame, model: LabelModel, word_buckets: int) -> pa.Rec
     return table.toArrow().sort_by("draw").combine_chunks().to_batches()[0]
 
 
-def _descend(examples: pa.RecordBatch, n_features: int, bias: float, seed: int) -> np.ndarray:
+def _descend(examples: pa.RecordBatch, start: np.ndarray, bias: float, seed: int) -> np.ndarray:
     """Logistic regression on soft labels, by mini-batch descent with a falling step size."""
-    random, weights = np.random.default_rng(seed), np.zeros(n_features)
+    random, weights = np.random.default_rng(seed), start.copy()
     for step_size in np.linspace(FIRST_STEP_SIZE, 0, DESCENT_STEPS):
         batch = examples.take(random.integers(len(examples), size=BATCH_SIZE))
         bucket, bounds = buffers.flat_lists(batch["buckets"])
         value = batch["values"].flatten().to_numpy()
         margin = bias + np.add.reduceat(weights[bucket] * value, bounds[:-1])
         error = 1 / (1 + np.exp(-margin)) - batch["label"].to_numpy()
-        gradient = np.bincount(bucket, np.repeat(error, np.diff(bounds)) * value, n_features)
+        gradient = np.bincount(bucket, np.repeat(error, np.diff(bounds)) * value, len(weights))
         weights -= step_size * (gradient / BATCH_SIZE + WEIGHT_DECAY * weights)
     return weights

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,10 +13,10 @@ from rackrank.llm import buffers
 from rackrank.llm.hashed_words import Words, mixed
 from rackrank.llm.label_model import ABSTAIN, NO, YES
 
-BYTE_CLASSES = range(7)
-SMALL, BLANK, CAPITAL, DIGIT, STOP, MARK, SYMBOL = BYTE_CLASSES
+CLASSES = range(7)
+SMALL, BLANK, CAPITAL, DIGIT, STOP, MARK, SYMBOL = CLASSES
 
-# Bytes beyond ASCII count as small letters. A later entry overrides an earlier one.
+# The classes of ASCII characters other than small letters. A later entry overrides an earlier one.
 CLASS_MEMBERS = {
     BLANK: string.whitespace,
     CAPITAL: string.ascii_uppercase,
@@ -32,6 +33,14 @@ CLASS_OF_BYTE = np.array(
     np.uint8,
 )
 
+# Beyond ASCII, by Unicode category or its first letter. Whatever is not listed is a symbol.
+CLASS_OF_CATEGORY = {"Lu": CAPITAL, "L": SMALL, "M": SMALL, "Nd": DIGIT, "P": MARK, "Z": BLANK}
+
+# A run of more characters than this without a blank is taken as words of a fixed length. So text
+# that is written without spaces is judged like any other, be it prose or junk.
+LONGEST_WORD = 48
+UNSPACED_WORD = 4
+
 SHAPE_BUCKETS = LEVEL_BUCKETS = 1024
 HASH_BITS = 40
 
@@ -71,10 +80,10 @@ class Signals:
 
     def __init__(self, texts: pa.Array):
         self.data, self.byte_bounds = buffers.flat_bytes(texts)
-        self.words = Words.of(self.data, self.byte_bounds)
+        self.classes, self.trailing = _character_classes(self.data)
+        self.words = self._with_long_runs_cut(Words.of(self.data, self.byte_bounds))
         self.owner = buffers.owners(self.words.bounds)
-        self.classes = CLASS_OF_BYTE.take(self.data)
-        starts, ends = self.words.starts, self.words.ends
+        self.spans = starts, ends = [*map(self._characters, (self.words.starts, self.words.ends))]
         self.first, self.last = self.classes[starts], self.classes[ends - 1]
         self.before_last = np.where(ends - starts > 1, self.classes[ends - 2], BLANK)
 
@@ -94,18 +103,31 @@ class Signals:
 
     def features(self, word_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, bucket and value of the non-zero features: words, shapes and badness levels."""
-        length = np.minimum(self.words.ends - self.words.starts, 12)
+        length = np.minimum(self.spans[1] - self.spans[0], 12)
         shapes = ((length * 8 + self.first) * 8 + self.before_last) * 8 + self.last
-        levels = np.nan_to_num(np.clip(np.floor(2 * self.badness), -1, 2) + 2).astype(np.int64)
-        levels += 8 * np.arange(len(HEURISTICS))
+        levels = _level_hashes(self.badness)
         level_owner = np.repeat(np.arange(len(levels)), len(HEURISTICS))
         bags = [
-            _bag(level_owner, mixed(levels.ravel()), 0, LEVEL_BUCKETS),
+            _bag(level_owner, levels.ravel(), 0, LEVEL_BUCKETS),
             _bag(self.owner, mixed(shapes), LEVEL_BUCKETS, SHAPE_BUCKETS),
             _bag(self.owner, self.words.hashes, LEVEL_BUCKETS + SHAPE_BUCKETS, word_buckets),
         ]
         return tuple(map(np.concatenate, zip(*bags)))
 
+    def _characters(self, places: np.ndarray) -> np.ndarray:
+        """How many characters come before each of the given bytes."""
+        return places - np.searchsorted(self.trailing, places)
+
+    def _with_long_runs_cut(self, words: Words) -> Words:
+        suspects = np.flatnonzero(words.ends - words.starts > LONGEST_WORD)
+        starts, ends = (self._characters(each[suspects]) for each in (words.starts, words.ends))
+        pieces = np.where(ends - starts > LONGEST_WORD, (ends - starts - 1) // UNSPACED_WORD, 0)
+        if not pieces.any():
+            return words
+        steps = UNSPACED_WORD * buffers.ranges(np.ones_like(pieces), pieces)
+        leading = np.delete(np.arange(len(self.data)), self.trailing)
+        return words.cut_at(self.data, leading[np.repeat(starts, pieces) + steps], self.byte_bounds)
+
     def _statistics(self) -> dict[str, np.ndarray]:
         words, texts = self.words, len(self.words.counts)
         n_words = np.maximum(words.counts, 1)
@@ -114,10 +136,10 @@ class Signals:
             return np.bincount(self.owner[chosen], minlength=texts) / n_words
 
         rare = np.flatnonzero(self.classes > BLANK)
-        rare_owner = buffers.owners(np.searchsorted(rare, self.byte_bounds))
-        cells = rare_owner * len(BYTE_CLASSES) + self.classes[rare]
-        by_class = np.bincount(cells, minlength=texts * len(BYTE_CLASSES)).reshape(texts, -1)
-        n_bytes = np.maximum(np.bincount(self.owner, words.ends - words.starts, texts), 1)
+        rare_owner = buffers.owners(np.searchsorted(rare, self._characters(self.byte_bounds)))
+        cells = rare_owner * len(CLASSES) + self.classes[rare]
+        by_class = np.bincount(cells, minlength=texts * len(CLASSES)).reshape(texts, -1)
+        n_chars = np.maximum(np.bincount(self.owner, self.spans[1] - self.spans[0], texts), 1)
 
         of_type, uses = _types(self.owner, words.hashes)
         commonest = np.zeros(texts, np.int64)
@@ -127,10 +149,10 @@ class Signals:
         return {
             "symbols_per_word": by_class[:, SYMBOL] / n_words,
             "words_ending_in_two_marks": per_word((self.last >= STOP) & (self.before_last >= STOP)),
-            "punctuation_share": by_class[:, STOP:].sum(axis=1) / n_bytes,
-            "digit_share": by_class[:, DIGIT] / n_bytes,
+            "punctuation_share": by_class[:, STOP:].sum(axis=1) / n_chars,
+            "digit_share": by_class[:, DIGIT] / n_chars,
             "punctuation_words": per_word(self._words_of_marks_alone()),
-            "capital_share": by_class[:, CAPITAL] / n_bytes,
+            "capital_share": by_class[:, CAPITAL] / n_chars,
             "repeated_lines": _repeated_share(*self._lines()),
             "repeated_pairs": _repeated_share(*words.shingles(2)),
             "repeated_five_words": _repeated_share(*words.shingles(5)),
@@ -142,7 +164,7 @@ class Signals:
     def _words_of_marks_alone(self) -> np.ndarray:
         """The places of words that are all punctuation, as a quoted or bracketed one is not."""
         enclosed = np.flatnonzero((self.first >= STOP) & (self.last >= STOP))
-        starts, ends = self.words.starts[enclosed], self.words.ends[enclosed]
+        starts, ends = (each[enclosed] for each in self.spans)
         marks = np.flatnonzero(self.classes >= STOP)
         return enclosed[marks.searchsorted(ends) - marks.searchsorted(starts) == ends - starts]
 
@@ -158,6 +180,31 @@ def feature_count(word_buckets: int) -> int:
     return LEVEL_BUCKETS + SHAPE_BUCKETS + word_buckets
 
 
+def level_weights(badness: float, by_heuristic: np.ndarray, word_buckets: int) -> np.ndarray:
+    """The feature weights that add ``by_heuristic`` to a score where each has this ``badness``."""
+    hashes = _level_hashes(np.full(len(HEURISTICS), badness))
+    _, buckets, _ = _bag(np.arange(len(hashes)), hashes, 0, LEVEL_BUCKETS)
+    return np.bincount(buckets, by_heuristic * len(hashes) ** 0.5, feature_count(word_buckets))
+
+
+def _level_hashes(badness: np.ndarray) -> np.ndarray:
+    levels = np.nan_to_num(np.clip(np.floor(2 * badness), -1, 2) + 2).astype(np.int64)
+    return mixed(levels + 8 * np.arange(len(HEURISTICS)))
+
+
+def _character_classes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each character of UTF-8 ``data``, and the places of bytes that begin none."""
+    high = np.flatnonzero(data >= 0x80)
+    is_trailing = data[high] < 0xC0
+    code_points = np.frombuffer(str(data[high], "utf-8").encode("utf-32-le"), "<u4")
+    distinct, which = np.unique(code_points, return_inverse=True)
+    categories = (unicodedata.category(chr(each)) for each in distinct)
+    kinds = [CLASS_OF_CATEGORY.get(x, CLASS_OF_CATEGORY.get(x[0], SYMBOL)) for x in categories]
+    classes = CLASS_OF_BYTE.take(data)
+    classes[high[~is_trailing]] = np.array(kinds, np.uint8)[which]
+    return np.delete(classes, high[is_trailing]), high[is_trailing]
+
+
 def _types(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct value within a text: that text, and how often the value occurs in it."""
     keys = owner << HASH_BITS | (hashes >> 64 - HASH_BITS).view(np.int64)

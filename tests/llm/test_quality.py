@@ -1,15 +1,18 @@
 """The label model, the voting rules and the classifier. All texts here are made up."""
 
+import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rackrank.llm import queries
 from rackrank.llm.label_model import Assumptions, Belief, fit_label_model
 from rackrank.llm.quality_classifier import fit_quality_classifier
 from rackrank.llm.quality_rules import RULES, Rule, judge_documents
+from rackrank.llm.quality_signals import Signals
 from tests.llm.corpus import (
     documents,
     in_any_order,
@@ -105,6 +108,47 @@ def test_a_short_note_is_not_junk_for_its_numbers_or_quotes(spark):
     assert kept_ids(classified.where("weak_label > 0.5")) == [1, 2]
 
 
+@pytest.mark.side_by_side
+def test_junk_is_told_from_prose_in_any_script_and_without_spaces(spark, larger_sample):
+    chinese = (
+        "清晨的山村还笼罩在薄雾里，河边的柳树已经抽出了新芽。老人挑着两筐青菜慢慢走向集市，"
+        "路上遇见几个背书包的孩子。他们一边赶路，一边讨论昨天课堂上没有解开的那道难题。"
+        "太阳升起以后，田野渐渐热闹起来，远处传来拖拉机的声音。今年雨水充足，大家都盼望秋天有好收成。"
+    )
+    russian = (
+        "Ранним утром над рекой поднимался туман. Старый рыбак проверил сети, сложил улов в "
+        "корзину и медленно пошёл к деревне. По дороге ему встретились дети, которые спорили о "
+        "вчерашней задаче. К полудню небо прояснилось, и на рынке стало шумно. Торговцы "
+        "предлагали мёд, яблоки и свежий хлеб, а приезжие спрашивали дорогу к «Старой мельнице»."
+    )
+    rng, emoji = random.Random(0), list(map(chr, range(0x1F600, 0x1F640)))
+    junk = [
+        " ".join("".join(rng.choices("★€■●◆§", k=rng.randint(2, 6))) for _ in range(300)),
+        russian.encode().decode("cp1252", "replace"),
+        chinese.encode().decode("latin-1"),
+        "".join(rng.choices(emoji, k=500)),
+        " ".join(rng.choices(emoji, k=500)),
+        "buy," * 1000,
+        "x" * 5000,
+    ]
+    classifier = fit_quality_classifier(spark.read.parquet(f"{larger_sample}/documents.parquet"))
+    classified = classifier.classify(documents(spark, enumerate([chinese, russian, *junk])))
+    assert kept_ids(classified) == [0, 1], classified.drop("text").collect()
+
+
+@pytest.mark.side_by_side
+def test_the_report_scores_each_text_as_if_it_stood_alone(spark, sample):
+    texts = dict(table_rows(sample, "documents", "doc_id", "text"))
+    fitted = fit_quality_classifier(documents(spark, texts.items()))
+    rows = queries.quality_classifier(spark, sample).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    for row in rows:
+        signals = Signals(pa.array([texts[row.doc_id].encode()], pa.large_binary()))
+        _, buckets, values = signals.features(fitted.word_buckets)
+        margin = fitted.label_model.prior_log_odds + fitted.weights[buckets] @ values
+        assert row.score == pytest.approx(1 / (1 + np.exp(-margin))) and row.kept == (margin >= 0)
+
+
 @pytest.mark.side_by_side
 def test_classifier_scores_odd_rows(spark):
     given = documents(spark, odd_rows())
