@@ -2,8 +2,9 @@
 
 Regex, gazetteer and context labellers vote on candidate spans. Expectation-maximisation estimates
 their reliabilities from all candidates of the corpus, and its posteriors are the soft labels of a
-logistic span classifier, which also sees features that no labeller looks at. Both fits need only
-the count of each combination of votes and features, a number that does not grow with the corpus.
+logistic span classifier, which also sees features that no labeller looks at. Among them are hashes
+of the words in and around a name, so it finds unlisted names where listed ones tend to stand. The
+fits need only counts of votes and features, whose number does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ ASSUMED = Assumptions(Belief(0.4, 0.3, 0.4), Belief(0.85, 0.75, 0.98), Belief(0.
 
 CONTEXT_CHARS = 40
 LENGTH_CLASSES = 4
+WORD_BUCKETS = 1 << 14
 NEWTON_STEPS = 25
 
 # The classifier has a weight for each labeller's no, abstention and yes.
@@ -42,6 +44,8 @@ UTF32_MARK = b"\x00\x00\xfe\xff"
 class SpanClassifier:
     """Weights of the votes, then of the indicators of kind, length class and quoting.
 
+    ``word_weights`` are the log odds that each bucket of words adds for an open kind.
+
     For :meth:`find` and :meth:`mask`: a null or empty text has no spans, and stays as it is. Texts
     of any length are searched whole, without a shuffle. Every row is kept, repeated or not,
     whatever its other columns hold; ``spans`` replaces a column of that name. No rows give no rows.
@@ -50,25 +54,31 @@ class SpanClassifier:
     kinds: Sequence[Kind]
     label_model: LabelModel
     weights: np.ndarray
+    word_weights: np.ndarray
     min_probability: float = 0.5
 
     @classmethod
     def fit(cls, documents: DataFrame, kinds: Sequence[Kind] = KINDS) -> SpanClassifier:
         """Learn from every candidate in every ``text``. Without any, the assumptions stand."""
         candidates = documents.select(F.inline(_candidates(text_or_empty(), kinds)))
-        tallies = sorted(candidates.groupBy("votes", "indicators").count().collect())
+        # A candidate is counted once with its indicators, and once with each of its words.
+        entries = candidates.withColumn("word", F.explode(F.array_append("words", F.lit(None))))
+        indicators = F.when(F.isnull("word"), F.col("indicators")).alias("indicators")
+        counted = entries.groupBy("votes", indicators, "word").count().collect()
+        tallies = sorted((votes, own, n) for votes, own, word, n in counted if word is None)
         model = fit_label_model(LABELLERS, [(votes, n) for votes, _, n in tallies], ASSUMED)
 
-        votes = np.array([row.votes for row in tallies], int).reshape(-1, len(LABELLERS))
+        votes = np.array([votes for votes, _, _ in tallies], int).reshape(-1, len(LABELLERS))
         features = np.zeros((len(tallies), VOTE_WEIGHTS + len(kinds) + LENGTH_CLASSES + 2))
-        for row, own_votes, tally in zip(features, votes, tallies):
-            row[np.arange(1, VOTE_WEIGHTS, 3) + own_votes] = row[tally.indicators] = 1
+        for row, own_votes, (_, own, _) in zip(features, votes, tallies):
+            row[np.arange(1, VOTE_WEIGHTS, 3) + own_votes] = row[own] = 1
         anchor = np.zeros(features.shape[1])
         anchor[0:VOTE_WEIGHTS:3], anchor[2:VOTE_WEIGHTS:3] = model.no_weights, model.yes_weights
         anchor[VOTE_WEIGHTS : VOTE_WEIGHTS + len(kinds)] = model.prior_log_odds
         counts = np.array([n for _, _, n in tallies], float)
         weights = _fit_logistic(features, model.posteriors(votes), counts, CAUTION * anchor)
-        return cls(kinds, model, weights)
+        by_word = sorted((word, votes, n) for votes, _, word, n in counted if word is not None)
+        return cls(kinds, model, weights, _fit_words(by_word, model))
 
     def find(self, documents: DataFrame) -> DataFrame:
         """Add ``spans``, the :meth:`spans` of ``text``."""
@@ -87,21 +97,26 @@ class SpanClassifier:
         """An array of ``kind, start, end, is_base, probability``, by start and then order of kinds.
 
         Positions count code points, and ends are exclusive. It holds every base candidate that
-        passes its check. Another needs a vote in favour and the classifier's consent, and must not
-        lie within an earlier span.
+        passes its check. Another needs the classifier's consent and, unless its kind is open, a
+        vote in favour. It must not lie within an earlier span.
         """
         names, weights = F.lit([kind.name for kind in self.kinds]), F.lit(self.weights.tolist())
         base_flags = F.lit([kind.is_base for kind in self.kinds])
+        open_flags = F.lit([kind.is_open for kind in self.kinds])
+        listed = F.lit(" ".join(map(repr, self.word_weights.round(3).tolist())))
+        word_weights = F.split(listed, " ").cast("array<double>")
 
         def judged(candidate: Column) -> Column:
             terms = F.concat(
                 F.transform(candidate["votes"], lambda vote, i: F.get(weights, 3 * i + vote + 1)),
                 F.transform(candidate["indicators"], lambda place: F.get(weights, place)),
+                F.transform(candidate["words"], lambda bucket: F.get(word_weights, bucket)),
             )
             probability = logistic(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b))
             is_base = F.get(base_flags, candidate["rank"])
             passed = candidate["votes"][LABELLERS.index("check")] > 0
-            has_support = F.array_max(candidate["votes"]) > 0
+            is_open = F.get(open_flags, candidate["rank"])
+            has_support = is_open | (F.array_max(candidate["votes"]) > 0)
             is_likely = has_support & (probability >= self.min_probability)
             accepted = F.when(is_base, passed).otherwise(is_likely)
             span = F.struct(
@@ -120,7 +135,7 @@ class SpanClassifier:
 
 
 def _candidates(text: Column, kinds: Sequence[Kind]) -> Column:
-    """An array of ``start, rank, end, votes, indicators``, where ``rank`` numbers the kind."""
+    """An array of ``start, rank, end, votes, indicators, words``. ``rank`` numbers the kind."""
     needed = list(dict.fromkeys(kind.needs for kind in kinds))
 
     def of_all_kinds(present: Column) -> Column:
@@ -148,12 +163,16 @@ def _candidates_of(text: Column, kinds: Sequence[Kind], rank: int) -> Column:
         def candidate(reached: Column, i: Column) -> Column:
             match, before = F.get(found, i), F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS))
             start = reached - consumed(match)
+            skipped = F.length(match) - consumed(match)
+            after = F.substring(F.get(gaps, i + 1), skipped + 1, F.lit(CONTEXT_CHARS))
+            words = _words(before, match, after) if kind.is_open else F.array().cast("array<int>")
             return F.struct(
                 start.alias("start"),
                 F.lit(rank).alias("rank"),
                 (start + F.length(match)).alias("end"),
                 _votes(kind, match, before).alias("votes"),
                 _indicators(len(kinds), rank, match, before).alias("indicators"),
+                words.alias("words"),
             )
 
         strides = F.transform(found, lambda match, i: F.length(F.get(gaps, i)) + consumed(match))
@@ -172,9 +191,10 @@ def _votes(kind: Kind, match: Column, before: Column) -> Column:
         rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words.split())})(?!\p{{L}})"
         for words in (kind.cues, IMPERSONAL_CUES)
     )
-    link = r"\W*(?:(?:address|at|is|no|number|on)\W*)?$"
+    link = r"\W*(?:(?:address|at|by|is|no|number|on)\W*)?$"
     on_match = (label(match) for label in (kind.check, kind.form, kind.head, kind.tail))
-    on_context = by_pattern(cue + link, other + link)(before), by_pattern(cue, other)(before)
+    nearby = by_pattern() if kind.is_open else by_pattern(cue, other)
+    on_context = by_pattern(cue + link, other + link)(before), nearby(before)
     verdicts = F.array(*on_match, *on_context)
     return F.transform(verdicts, lambda said: F.coalesce(2 * said.cast("int") - 1, F.lit(ABSTAIN)))
 
@@ -189,6 +209,17 @@ def _indicators(n_kinds: int, rank: int, match: Column, before: Column) -> Colum
     )
 
 
+def _words(before: Column, match: Column, after: Column) -> Column:
+    """The buckets of the word before a candidate, its first and last word, and the word after."""
+    words = F.array(
+        F.regexp_extract(before, r"(?<!\S)(\S*+)\s*+\z", 1),
+        F.substring_index(match, " ", 1),
+        F.substring_index(match, " ", -1),
+        F.regexp_extract(after, r"^\s*+(\S*+)", 1),
+    )
+    return F.transform(words, lambda word, role: F.pmod(F.hash(role, word), F.lit(WORD_BUCKETS)))
+
+
 def _with_reach(spans: Column, each) -> Column:
     """``each(span, reach)`` for sorted spans. ``reach`` is the furthest end of those before."""
 
@@ -217,6 +248,17 @@ def _masked(text: Column, spans: Column) -> Column:
     return let(F.encode(text, "UTF-32"), joined)
 
 
+def _fit_words(tallies: Sequence[tuple], model: LabelModel) -> np.ndarray:
+    """By how much the log odds of the soft labels in each bucket exceed those of all buckets."""
+    if not tallies:
+        return np.zeros(WORD_BUCKETS)
+    buckets, votes, counts = map(np.array, zip(*tallies))
+    personal = counts * model.posteriors(votes)
+    mean = personal.sum() / counts.sum()
+    ayes, noes = (np.bincount(buckets, x, WORD_BUCKETS) for x in (personal, counts - personal))
+    return np.log((ayes / mean + RIDGE) / (noes / (1 - mean) + RIDGE))
+
+
 def _fit_logistic(
     features: np.ndarray, labels: np.ndarray, counts: np.ndarray, anchor: np.ndarray
 ) -> np.ndarray:

@@ -20,7 +20,7 @@ def any_of(listed: str) -> str:
     return f"(?:{'|'.join(listed.split())})"
 
 
-# Gazetteers: common names, endings of street and institution names, and well-known prefixes.
+# Gazetteers: common names, endings of street, place and institution names, and well-known prefixes.
 GIVEN_NAMES = any_of(
     "Alejandro Alice Andreas Barbara Carlos Carmen Catherine Charles Daniel David Elizabeth Emily "
     "Francisco François Hans Isabelle Jacques James Javier Jennifer Jessica John Joseph Juan Klaus "
@@ -33,12 +33,21 @@ FAMILY_NAMES = any_of(
     "Rodríguez Sánchez Schmidt Schneider Smith Taylor Thompson Wagner Weber Williams Wilson"
 )
 TITLES = any_of("Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora")
-STREET_ENDINGS = any_of("Avenue Boulevard Court Drive Lane Road Street")
-INSTITUTIONS = any_of("Airport College Foundation Hospital Institute Park Street University")
+STREET_ENDINGS = any_of("Ave Avenue Blvd Boulevard Court Drive Lane Rd Road St Street")
+INSTITUTIONS = any_of(
+    "Airport Bay Bridge City College County Foundation Hospital Hotel Institute Island Lake Museum "
+    "Park River School Square Station Street University Valley"
+)
 MAIL_ENDINGS = any_of("com de edu es fr gov io net org uk")
 KEY_PREFIXES = any_of("AIza AKIA ASIA ghp_ gho_ glpat- sk_live_ xoxb- xoxp-")
 CARD_PREFIXES = any_of("2[2-7] 3[04-8] 4 5[1-5] 6011 62 65")
 
+# Common words that are often capitalised, but begin no person's name.
+COMMON_WORDS = any_of(
+    "And At Big Bright Dark Deep East For From Golden Great In Light New North Of Old On Pale "
+    "South That The This To West With"
+)
+
 # Words other than titles that introduce a name.
 NAME_CUES = any_of("dear name signed")
 
@@ -63,6 +72,7 @@ class Kind:
     ``check`` and ``form`` are regex labellers, ``head`` and ``tail`` look either end up in a
     gazetteer, and the context labellers look for ``cues``. For a base kind ``check`` alone decides.
     With ``overlaps`` a candidate may begin inside another, so that a false start hides nothing.
+    No list can cover a kind that ``is_open``, so the words in and around its candidates are learnt.
     """
 
     name: str
@@ -75,6 +85,7 @@ class Kind:
     tail: Labeller = by_pattern()
     is_base: bool = False
     overlaps: bool = False
+    is_open: bool = False
 
 
 def _digits(text: Column) -> Column:
@@ -91,6 +102,17 @@ def _is_card_number(text: Column) -> Column:
     return F.when(F.length(_digits(text)) <= 19, checksum % 10 == 0).otherwise(False)
 
 
+def _is_account_number(text: Column) -> Column:
+    """With its first four characters moved to the end, an IBAN leaves 1 when divided by 97."""
+
+    def carried(rest: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    rotated = F.regexp_replace(F.replace(text, F.lit(" ")), "^(.{4})(.*)", "$2$1")
+    return F.aggregate(F.split(rotated, ""), F.lit(0), carried) == 1
+
+
 def _has_byte_parts(text: Column) -> Column:
     return F.forall(
         F.split(text, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True)
@@ -183,6 +205,21 @@ KINDS = (
         form=by_pattern("^[1-9]", no=""),
         tail=by_pattern(f"{STREET_ENDINGS}$"),
     ),
+    Kind(
+        "iban",
+        needs="[0-9]",
+        pattern=r"(?=[A-Z]{2}\d\d)(?<!\w).{4}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)",
+        cues="account iban",
+        check=_is_account_number,
+    ),
+    Kind(
+        "ipv6",
+        needs=":",
+        pattern=r"(?<![\w:])\p{XDigit}{1,4}:(?:\p{XDigit}{0,4}:){1,6}\p{XDigit}{1,4}(?![\w:])",
+        cues="client host ip ipv6 login",
+        check=by_pattern(r"^(?=.*\d)(?:(?:\w+:){7}\w+$|(?!.*::.*::|.*:::).*::)", no=""),
+        head=by_pattern(r"(?i)^(?:2\w{3}|fd\w\w|fe80):", no=""),
+    ),
     Kind(
         "secret",
         needs="[0-9]",
@@ -195,16 +232,16 @@ KINDS = (
         "name",
         needs="",
         pattern=(
-            rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{GIVEN_NAMES} {CAPITALISED}"
-            rf"|(?<=\b{TITLES}\.? ){CAPITALISED}(?: {CAPITALISED})?"
-            rf"|(?={CAPITALISED} \p{{Lu}})(?!(?i:{NAME_CUES}|{TITLES}) )"
-            rf"(?:{CAPITALISED} {FAMILY_NAMES}(?!\p{{L}})"
-            rf"|{AFTER_NAME_CUE}{CAPITALISED} {CAPITALISED}))"
+            rf"(?=\p{{Lu}})(?<!\p{{L}})(?:"
+            rf"(?={CAPITALISED} \p{{Lu}})(?!(?i:{NAME_CUES}|{TITLES}) ){CAPITALISED} {CAPITALISED}"
+            rf"|(?<=\b{TITLES}\.? ){CAPITALISED})"
         ),
-        cues=f"{NAME_CUES} {TITLES}",
-        form=by_pattern(r"^(?!(\S+) \1$)", no=""),
-        head=by_pattern(f"^{GIVEN_NAMES} "),
+        cues=f"{NAME_CUES}(?![.!?]) {TITLES}",
+        check=by_pattern(no=f"^{COMMON_WORDS} | {INSTITUTIONS}$"),
+        form=by_pattern(no=r"^(\S+) \1$"),
+        head=by_pattern(f"^{GIVEN_NAMES} ", no=f"^{COMMON_WORDS} "),
         tail=by_pattern(rf"\b{FAMILY_NAMES}$", no=f" {INSTITUTIONS}$"),
         overlaps=True,
+        is_open=True,
     ),
 )
