@@ -1,34 +1,32 @@
 """Per-customer histories and next-item lists, kept in true time order although rows come late.
 
-A customer's state is their latest purchases and a count. Each batch is cut to that many rows per
-customer before it is shuffled, merged with the stored rows of just those customers, and upserted.
+A customer's latest purchases and a count are kept in Spark's state store. The stored tables are
+only sinks, so the cost of a batch follows its own size and not theirs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackrank.functions.lists import long_array
-from rackrank.functions.numbers import count_rows
 from rackrank.models.trend import LIST_LENGTH
 from rackrank.operators.ranking import ranked_lists
-from rackrank.operators.sequences import (
-    MAX_HISTORY,
-    TIME_ORDER,
-    complete_purchases,
-    latest_purchases,
-)
+from rackrank.operators.sequences import MAX_HISTORY, complete_purchases, latest_purchases
 from rackrank.plans.next_item import MODEL, stored_model
 from rackrank.sources.scratch import materialize
-from rackrank.sources.till_exports import PurchaseStore
+from rackrank.sources.till_exports import LINE_KEY, parse_lines
 from rackrank.sources.versioned_table import KeyedTable
+from rackrank.streaming.keyed_state import running, summaries
 from rackrank.streaming.runner import StreamWorkspace
 
-# Purchases of the log have no file name, which sorts them before the till lines of their day.
-LINE_ORDER = ("t_dat", "file_name", "line_no")
+HISTORY_SCHEMA = "customer_id string, history array<bigint>, purchase_count bigint, last_date date"
+LISTS_SCHEMA = "customer_id string, line_count bigint, article_ids array<bigint>"
+
+LOGGED = "logged_histories"
 
 
 def stream_customer_histories(
@@ -42,21 +40,12 @@ def stream_customer_histories(
 ) -> DataFrame:
     """Keep every customer's last ``max_history`` purchases and purchase count in ``histories``."""
     work = StreamWorkspace(spark, data_dir, output_dir)
-    entry = "struct<t_dat date, row_no bigint, article_id bigint>"
-    schema = f"customer_id string, latest array<{entry}>, purchase_count bigint"
-    table = KeyedTable(spark, work.path("histories"), schema, ["customer_id"])
-
-    def absorb(purchases: DataFrame, batch_id: int) -> None:
-        merged = _with_arrivals(table, purchases, TIME_ORDER, max_history, "purchase_count")
-        table.upsert(merged, batch_id)
-
-    work.run(complete_purchases(work.stream("purchases", files_per_batch)), absorb, follow=follow)
-    return table.read().select(
-        "customer_id",
-        F.col("latest.article_id").alias("history"),
-        "purchase_count",
-        F.array_max("latest.t_dat").alias("last_date"),
-    )
+    table = KeyedTable(spark, work.path("histories"), HISTORY_SCHEMA, ["customer_id"])
+    purchases = complete_purchases(work.stream("purchases", files_per_batch))
+    changed = _histories(_latest(purchases, max_history, F.col("row_no")), max_history)
+    # A replayed batch is written again, which is harmless. Skipped, it would not reach the state.
+    work.run(changed, lambda rows, _: table.upsert(rows), follow=follow, mode="update")
+    return table.read()
 
 
 def stream_next_item_lists(
@@ -71,52 +60,64 @@ def stream_next_item_lists(
 ) -> DataFrame:
     """Refresh a customer's row in ``next_item_lists`` whenever a till line of theirs arrives.
 
-    Lines first go to a purchase store, which takes each once; the lists then catch up with it.
+    Each valid line counts once, however late a copy comes. Histories begin with the log as the
+    first run finds it, whose purchases come before the till lines of their day.
 
     :param model_path: a model saved by ``next_item_model``. By default one is fitted on the log in
         the first run, and never again.
     """
     work = StreamWorkspace(spark, data_dir, output_dir)
     model = stored_model(work, model_path or work.made_once(MODEL, lambda: stored_model(work)))
-    entry = "struct<t_dat date, file_name string, line_no bigint, article_id bigint>"
-    state = f"customer_id string, latest array<{entry}>, line_count bigint"
-    schema = f"{state}, article_ids array<bigint>"
-    table = KeyedTable(spark, work.path("next_item_lists"), schema, ["customer_id"])
-    store = PurchaseStore(spark, work.output_dir)
-
-    if not table.head().version:
-        log = work.ordered_log().withColumnRenamed("row_no", "line_no")
-        as_lines = log.withColumn("file_name", F.lit(None).cast("string"))
-        known = _latest(as_lines, LINE_ORDER, model.max_lag)
-        table.replace(known.withColumns({"line_count": F.lit(0), "article_ids": long_array()}), 0)
-
-    def refresh(feed: DataFrame, _: int) -> None:
-        store.load(feed)
-        lines, version = store.purchases.added_after(table.head().batch_id)
-        merged = materialize(_with_arrivals(table, lines, LINE_ORDER, model.max_lag, "line_count"))
-        histories = merged.select("customer_id", F.col("latest.article_id").alias("history"))
-        lists = ranked_lists(model.recommend(histories, k), k)
-        listed = merged.join(lists, "customer_id", "left")
-        or_empty = F.coalesce("article_ids", long_array())
-        table.upsert(listed.withColumn("article_ids", or_empty), version)
-
-    work.run(work.stream("purchase_feed", files_per_batch), refresh, follow=follow)
-    return table.read().where("line_count > 0").select("customer_id", "line_count", "article_ids")
-
-
-def _latest(purchases: DataFrame, order: Sequence[str], n: int) -> DataFrame:
-    """``customer_id, latest``: the last ``n`` purchases, oldest first, with their sort keys."""
-    entries = F.sort_array(F.collect_list(F.struct(*order, "article_id")))
-    return latest_purchases(purchases, n, order).groupBy("customer_id").agg(entries.alias("latest"))
-
-
-def _with_arrivals(
-    table: KeyedTable, arrivals: DataFrame, order: Sequence[str], n: int, count: str
-) -> DataFrame:
-    """The new ``latest`` and ``count`` of the customers in ``arrivals``."""
-    counts = arrivals.groupBy("customer_id").agg(count_rows().alias(count))
-    arrived = _latest(arrivals, order, n).join(counts, "customer_id")
-    both = table.rows_for(counts).select(*arrived.columns).unionByName(arrived)
-    newest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
-    latest = F.reverse(F.slice(newest_first, 1, n))
-    return both.groupBy("customer_id").agg(latest.alias("latest"), F.sum(count).alias(count))
+    table = KeyedTable(spark, work.path("next_item_lists"), LISTS_SCHEMA, ["customer_id"])
+    lags = model.max_lag
+
+    def store_logged() -> None:
+        recent = latest_purchases(work.ordered_log(), lags)
+        work.save(_latest(recent, lags, F.lit(0), F.col("row_no"), counted=False), LOGGED)
+
+    def refresh(changed: DataFrame, _: int) -> None:
+        changed = materialize(changed.where("purchase_count > 0"))
+        lists = ranked_lists(model.recommend(changed.select("customer_id", "history"), k), k)
+        counted = changed.withColumnRenamed("purchase_count", "line_count")
+        listed = counted.join(lists, "customer_id", "left")
+        table.upsert(listed.withColumn("article_ids", F.coalesce("article_ids", long_array())))
+
+    reader = spark.readStream.schema("customer_id string, summary string")
+    logged = reader.parquet(work.made_once(LOGGED, store_logged))
+    lines = parse_lines(work.stream("purchase_feed", files_per_batch)).where("reason IS NULL")
+    arriving = _latest(lines.dropDuplicates(LINE_KEY), lags, F.lit(1), *map(F.col, LINE_KEY))
+    work.run(_histories(logged.union(arriving), lags), refresh, follow=follow, mode="update")
+    return table.read()
+
+
+def _latest(purchases: DataFrame, n: int, *within_day: Column, counted: bool = True) -> DataFrame:
+    """Summaries of a count and the last ``n`` purchases, each as its day, sort keys and article."""
+    order = [F.unix_date("t_dat"), *within_day, F.col("article_id")]
+    names = [f"field_{place}" for place in range(len(order))]
+
+    def summarise(rows: pa.Table) -> Iterator[tuple[str, tuple]]:
+        in_order = rows.sort_by([(name, "ascending") for name in names])
+        by_customer = in_order.group_by("customer_id", use_threads=False)
+        for own in by_customer.aggregate([(name, "list") for name in names]).to_pylist():
+            fields = [own[f"{name}_list"] for name in names]
+            latest = list(zip(*(field[-n:] for field in fields)))
+            yield own["customer_id"], (counted * len(fields[0]), latest)
+
+    entries = purchases.select("customer_id", *order).toDF("customer_id", *names)
+    return summaries(entries, "customer_id", summarise)
+
+
+def _histories(arriving: DataFrame, n: int) -> DataFrame:
+    """Rows of ``HISTORY_SCHEMA`` for the customers of each batch of :func:`_latest`."""
+
+    def merge(one: list, other: list) -> list:
+        return [one[0] + other[0], sorted(one[1] + other[1])[-n:]]
+
+    def present(summary: list) -> dict:
+        count, latest = summary
+        return {"history": [each[-1] for each in latest], "count": count, "day": latest[-1][0]}
+
+    changed = running(arriving, merge, present, "history array<bigint>, count bigint, day int")
+    return changed.selectExpr(
+        "customer_id", "history", "count AS purchase_count", "date_from_unix_date(day) AS last_date"
+    )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,11 @@ from rackrank.plans.incremental import LIST_SCHEMA, WEEK_KEY
 from rackrank.sources import filesystem
 from rackrank.sources.scratch import materialize
 from rackrank.sources.versioned_table import KeyedTable, VersionedTable
+from rackrank.streaming.keyed_state import running, summaries
 from rackrank.streaming.runner import StreamWorkspace
 
 WEEKLY_SCHEMA = "week_end date, article_id bigint, units bigint"
-TREND_SCHEMA = "article_id bigint, weeks_sold bigint, latest struct<week_end date, units bigint>"
-SOLD_WEEK_SCHEMA = "week_end date, article_id bigint, first_batch bigint"
-PUBLISHED_SCHEMA = "rank int, article_id bigint, trend_score bigint"
+PUBLISHED_SCHEMA = "rank int, article_id bigint, trend_score bigint, week_end date"
 HITS_SCHEMA = "t_dat date, purchase_count bigint, listed_count bigint, hit_rate double"
 
 
@@ -54,36 +55,41 @@ def stream_trending_top(
 ) -> DataFrame:
     """Publish the ``k`` trending articles of the latest week in ``trending``, after every batch.
 
-    The table ``article_trends`` keeps each article's weeks on sale and its latest week's units, so
-    a batch never adds up the weekly history again. ``sold_weeks`` remembers in which batch each
-    week of an article first came, so that a week is counted once, even if its batch is replayed.
+    Spark's state store keeps each article's weeks on sale and its latest week's units. Within a
+    week scores only rise, so the new list lies among the old one and the batch's own articles.
     """
     work = StreamWorkspace(spark, data_dir, output_dir)
-    trends = KeyedTable(spark, work.path("article_trends"), TREND_SCHEMA, ["article_id"])
-    weeks = KeyedTable(spark, work.path("sold_weeks"), SOLD_WEEK_SCHEMA, WEEK_KEY)
     published = VersionedTable(spark, work.path("trending"), PUBLISHED_SCHEMA)
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed)
-        recent = F.col("week_end") >= date_literal(changed.agg(F.min("week_end")).first()[0])
-        dated = changed.join(weeks.rows_for(changed, recent), WEEK_KEY, "left")
-        dated = materialize(dated.fillna({"first_batch": batch_id}))
-        is_new = F.col("first_batch") == batch_id
-        weeks.upsert(dated.where(is_new), batch_id)
-
-        latest = F.struct("week_end", "units").alias("latest")
-        changes = dated.select("article_id", is_new.cast("bigint").alias("weeks_sold"), latest)
-        both = trends.rows_for(changes).unionByName(changes).groupBy("article_id")
-        merged = both.agg(F.sum("weeks_sold"), F.max("latest")).toDF(*changes.columns)
-        trends.upsert(merged, batch_id)
-        articles = trends.read().select("*", "latest.*")
-        selling = articles.where(F.col("week_end") == articles.agg(F.max("week_end")).scalar())
-        scores = selling.withColumn("trend_score", F.col("units") * F.col("weeks_sold"))
-        published.replace(top_trending(scores, k), batch_id)
-
-    counts = weekly_units(complete_purchases(work.stream("purchases", files_per_batch)))
-    work.run(counts, publish, follow=follow, mode="update")
-    return published.read()
+    def summarise(sales: pa.Table) -> Iterator[tuple[int, tuple]]:
+        weekly = sales.group_by(["article_id", "week"]).aggregate([([], "count_all")])
+        lists = weekly.group_by("article_id").aggregate([("week", "list"), ("count_all", "list")])
+        for own in lists.to_pylist():
+            weeks, units = zip(*sorted(zip(own["week_list"], own["count_all_list"])))
+            yield own["article_id"], (weeks, units[-1])
+
+    def merge(one: list, other: list) -> list:
+        weeks = sorted({*one[0], *other[0]})
+        return [weeks, sum(units for own, units in (one, other) if own[-1] == weeks[-1])]
+
+    def present(summary: list) -> dict:
+        weeks, units = summary
+        return {"trend_score": units * len(weeks), "week_end": weeks[-1]}
+
+    def publish(changed: DataFrame, _: int) -> None:
+        changed = materialize(changed.withColumn("week_end", F.date_from_unix_date("week_end")))
+        known = changed.unionByName(published.read().drop("rank"))
+        week_end = date_literal(known.agg(F.max("week_end")).first()[0])
+        selling = known.where(F.col("week_end") == week_end).groupBy("article_id")
+        leaders = top_trending(selling.agg(F.max("trend_score").alias("trend_score")), k)
+        published.replace(leaders.withColumn("week_end", week_end))
+
+    purchases = complete_purchases(work.stream("purchases", files_per_batch))
+    sales = purchases.select("article_id", F.unix_date(week_ending("t_dat")).alias("week"))
+    arriving = summaries(sales, "article_id", summarise)
+    scores = running(arriving, merge, present, "trend_score bigint, week_end int")
+    work.run(scores, publish, follow=follow, mode="update")
+    return published.read().drop("week_end")
 
 
 def stream_list_hits(
