@@ -6,11 +6,11 @@ import datetime as dt
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import pairwise, product
-from statistics import fmean
+from itertools import combinations, pairwise, product
+from statistics import correlation, fmean, pvariance
 from typing import NamedTuple
 
-from rackrank.sources.schemas import ARTICLE_ATTRIBUTES
+from rackrank.sources.schemas import ARTICLE_ATTRIBUTES, TABLES
 from tests.support import table_rows
 
 
@@ -302,3 +302,105 @@ def list_churn(data):
     now, before = _Trend(_log(data)), _Trend(_held_out(_log(data))[0])
     new = (set(now.listed(key)) - set(before.listed(key)) for key in _ids(data, "audience"))
     return Counter(map(len, new)).items()
+
+
+# The spellings of "missing" in each categorical field of a profile.
+_BLANKS = {
+    "fn": {""},
+    "active": {""},
+    "club_member_status": {"", "nan", "NaN"},
+    "fashion_news_frequency": {"", "nan", "NaN", "None"},
+}
+
+
+def _column(data: str, table: str, column: str) -> list:
+    return [row[column] if row[column] == row[column] else None for row in table_rows(data, table)]
+
+
+def _is_known(value) -> bool:
+    return value is not None and math.isfinite(value)
+
+
+def profile_tables(data):
+    return [
+        (table, column, kind, len(values), len(TABLES[table]), values.count(None), len(set(values)))
+        for table in ("customers", "articles", "purchases")
+        for column, kind in TABLES[table].items()
+        for values in [_column(data, table, column)]
+    ]
+
+
+def table_shape(data):
+    return {(table, rows, columns) for table, _, _, rows, columns, *_ in profile_tables(data)}
+
+
+def null_counts(data):
+    return [(table, column, nulls) for table, column, *_, nulls, _ in profile_tables(data) if nulls]
+
+
+def low_cardinality_columns(data):
+    counted = ((table, column, count) for table, column, *_, count in profile_tables(data))
+    return [row for row in counted if row[0] != "purchases" and row[2] <= 20]
+
+
+def high_cardinality_columns(data):
+    counted = ((*row[:2], row[-1], row[-1] / row[3]) for row in profile_tables(data))
+    return [row for row in counted if row[0] != "purchases" and row[3] >= 0.25]
+
+
+def distinct_values(data):
+    counts = {name: Counter(_column(data, "customers", name)) for name in _BLANKS}
+    return [(name, x, n, n / own.total()) for name, own in counts.items() for x, n in own.items()]
+
+
+def column_stats(data):
+    for table, column in (("customers", "age"), ("purchases", "price"), ("purchases", "t_dat")):
+        values = _column(data, table, column)
+        if column == "t_dat":
+            values = [day and (day - dt.date(1970, 1, 1)).days for day in values]
+        known = [float(each) for each in values if _is_known(each)]
+        figures = min(known), max(known), fmean(known)
+        yield table, column, len(known), len(values) - len(known), *figures
+
+
+def correlated_columns(data):
+    variables = {"age": _column(data, "customers", "age")}
+    for name, blanks in _BLANKS.items():
+        values = ["NONE" if each in blanks else each for each in _column(data, "customers", name)]
+        levels = [None, *sorted(set(values) - {None})]
+        variables[name] = [levels.index(each) - 1 for each in values]
+    for left, right in combinations(sorted(variables), 2):
+        pairs = [xy for xy in zip(variables[left], variables[right]) if all(map(_is_known, xy))]
+        if abs(strength := correlation(*zip(*pairs))) > 0.95:
+            yield left, right, strength
+
+
+def interaction_stats(data):
+    pairs = [(each.customer, each.article) for each in _log(data)]
+    (customers, articles), rows = (len(set(side)) for side in zip(*pairs)), len(pairs)
+    means = rows / customers, rows / articles, 1 - rows / customers / articles
+    return [(customers, articles, rows, len(set(pairs)), *means)]
+
+
+def tree_cv(data):
+    def levels(row: dict) -> list[str]:
+        names = "club_member_status", "fashion_news_frequency"
+        return ["NONE" if row[name] in {None, *_BLANKS[name]} else row[name] for name in names]
+
+    profiles = sorted(table_rows(data, "customers"), key=lambda row: row["row_no"])
+    cases, folds, end = [(levels(r), r["age"]) for r in profiles if _is_known(r["age"])], [], 0
+    for fold in range(min(100, len(cases))):
+        start, end = end, end + len(cases) // 100 + (fold < len(cases) % 100)
+        others = cases[:start] + cases[end:]
+        errors = [
+            age - fmean([a for theirs, a in others if theirs == own] or [a for _, a in others])
+            for own, age in cases[start:end]
+        ]
+        mse, spread = fmean(e * e for e in errors), pvariance([age for _, age in cases[start:end]])
+        r2 = 1 - mse / spread if spread else None
+        folds.append((fold, end - start, mse, fmean(map(abs, errors)), r2))
+    best = [
+        min(((round(sign * f[at], 9), f[0]) for f in folds if f[at] is not None), default=())
+        for at, sign in ((2, 1), (3, 1), (4, -1))
+    ]
+    return [(*row, *(each[1:] == row[:1] for each in best)) for row in folds]
