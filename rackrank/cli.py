@@ -65,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--multi-line",
             action=argparse.BooleanOptionalAction,
-            help="whether CSV fields may span lines; by default the files are searched for that",
+            help="whether CSV fields may span lines; by default that is found out while reading",
         )
         command.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
         for option, hint, default in _options(job):

@@ -12,18 +12,20 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackrank.functions.lists import collect_ordered
 from rackrank.functions.numbers import count_rows
 from rackrank.operators.frames import literal_frame
+from rackrank.sources import filesystem
 from rackrank.sources.scratch import materialize
 
 # A quote that is not closed within this many lines is taken for a stray one.
 MAX_RECORD_LINES = 100_000
 
 SPLIT = ["file", "start"]
+INNER_RETURN = r"\r(?!\z)"
 
 # Stands for the opening line, as yet unknown, of a field that is open where a split begins.
 CARRIED = -1
@@ -39,6 +41,7 @@ def read_records(
     """The ``width`` text fields of each record after its file's header, and then its ``_place``.
 
     A stray quote, in a field without quotes or never properly closed, affects only its own line.
+    Files whose lines turn out to end in a bare carriage return are read again by that.
     """
     names, sep = [f"field_{place}" for place in range(width)], str(dialect["sep"])
 
@@ -47,9 +50,9 @@ def read_records(
         without_end = F.left(record, F.length(record) - record.endswith("\r").cast("int"))
         return F.inline(F.array(F.from_csv(without_end, schema, dialect)))
 
-    line, seen = F.col("value"), Observation()
+    line = F.col("value")
     is_complete = F.regexp_count(line, F.lit(re.escape(sep))) == width - 1
-    is_plain = ~line.rlike(r'"|\A\s*\z') & is_complete
+    is_plain = ~line.rlike(rf'"|\A\s*\z|{INNER_RETURN}') & is_complete
     scanned = spark.read.text(list(paths), lineSep=line_end).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
@@ -57,15 +60,10 @@ def read_records(
         "value",
         *_quote_marks(line, sep),
     )
-    has_other_ends = F.bool_and(line.rlike(r'\A[^\r]*+\r(?!\z)')).alias("has_other_ends")
-    noted = scanned.observe(seen, F.count_if("opens").alias("openings"), has_other_ends)
     # A plain line can be restored from its fields, so only other lines are stored twice.
     kept = {"value": F.when(~is_plain, line), "had_return": line.endswith("\r")}
-    lines = materialize(noted.select("*", parsed(line)).withColumns(kept))
-    if seen.get["has_other_ends"]:
-        return read_records(spark, paths, width, dialect, "\r")
-
-    lines, spans = _numbered(lines, bool(seen.get["openings"]))
+    lines = materialize(scanned.select("*", parsed(line)).withColumns(kept))
+    lines, spans, odd_files = _numbered(lines)
     whole = lines.where(~F.col("is_header") & (line.isNull() | line.rlike(r"\S")))
     if spans is not None:
         members = spans.select("first", F.explode(F.sequence("first", "last")).alias("number"))
@@ -76,7 +74,11 @@ def read_records(
         joined = lines.join(members, "number").groupBy("file", "first").agg(text.alias("text"))
         whole = whole.join(members, "number", "left_anti").select("file", "number", *names)
         whole = whole.union(joined.select("file", "first", parsed(F.col("text"))))
-    return whole.select(*names, F.struct("file", F.lit(0).cast("bigint"), "number").alias("_place"))
+    # The optimiser moves nothing past this filter, so no cast meets a header or half a record.
+    whole = whole.where(F.spark_partition_id() >= 0)
+    records = whole.select(*names, F.struct("file", "number").alias("_place"))
+    again = [filesystem.escape_glob(filesystem.plain_path(file)) for file in odd_files]
+    return records.union(read_records(spark, again, width, dialect, "\r")) if again else records
 
 
 def _quote_marks(line: Column, sep: str) -> list[Column]:
@@ -91,8 +93,9 @@ def _quote_marks(line: Column, sep: str) -> list[Column]:
     return [(line.contains('"') & line.rlike(each)).alias(name) for name, each in patterns.items()]
 
 
-def _numbered(lines: DataFrame, has_openings: bool) -> tuple[DataFrame, DataFrame | None]:
-    """The lines with ``number`` and ``is_header``, and each longer record's ``first`` and ``last``.
+def _numbered(lines: DataFrame) -> tuple[DataFrame, DataFrame | None, set[str]]:
+    """The lines with ``number`` and ``is_header``, each longer record's ``first`` and ``last``, and
+    the files that are left out for their line ends.
 
     One row per split is collected, to learn where it begins and which field is open there.
     """
@@ -110,12 +113,17 @@ def _numbered(lines: DataFrame, has_openings: bool) -> tuple[DataFrame, DataFram
     mark = F.struct("serial", "opens", "closes", "reopens")
     marked = lines.where("opens OR closes").groupBy(*SPLIT)
     marked = marked.agg(F.sort_array(F.collect_list(mark)).alias("marks"))
-    splits = lines.groupBy(*SPLIT).agg(F.min("serial"), count_rows())
-    if has_openings:
+    first_line = F.min_by(F.col("value").rlike(INNER_RETURN), "serial").alias("has_return")
+    splits = lines.groupBy(*SPLIT).agg(F.min("serial"), count_rows(), first_line)
+    if has_openings := not lines.where("opens").isEmpty():
         splits = splits.join(marked.select(*SPLIT, left_open("marks")), SPLIT, "left")
+    splits = sorted(splits.collect())
+    odd_files = {split.file for split in splits if split.has_return and not split.start}
 
     chained, number, opener = [], 0, None
-    for file, start, serial, count, *ends in sorted(splits.collect()):
+    for file, start, serial, count, _, *ends in splits:
+        if file in odd_files:
+            continue
         opener, shift = opener if start else None, number - serial
         entry = None if opener is None else opener - shift
         chained.append((file, start, shift, entry, None if start else serial))
@@ -129,10 +137,10 @@ def _numbered(lines: DataFrame, has_openings: bool) -> tuple[DataFrame, DataFram
         {"number": F.expr("serial + shift"), "is_header": F.expr("serial <=> header")}
     )
     if not has_openings:
-        return numbered, None
+        return numbered, None, odd_files
     spans = marked.join(chained, SPLIT).select("shift", F.explode(spans_in("marks", "entry")))
     spans = spans.selectExpr("col[0] + shift AS first", "col[1] + shift AS last")
-    return numbered, materialize(spans.where(F.col("last") - F.col("first") < MAX_RECORD_LINES))
+    return numbered, materialize(spans.where(f"last - first < {MAX_RECORD_LINES}")), odd_files
 
 
 def _paired(marks: Iterable[dict], opener: int | None) -> tuple[list[list[int]], int | None]:

@@ -29,7 +29,7 @@ class TablePaths:
     Every job accepts one in place of its ``data_dir``. In the folder, a table is ``<name>.parquet``
     or else ``<name>.csv``, each a file or a folder of files; photos may be a folder ``images``.
     ``headers`` gives the name of any column that CSV files call something else. ``multi_line`` says
-    whether their fields may span lines, which saves a pass over them to find out.
+    whether their fields may span lines, which lets them be read in place.
     """
 
     folder: str
