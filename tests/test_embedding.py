@@ -12,7 +12,7 @@ from rackrank.plans.pictures import photos_to_article_features
 from rackrank.sources.csv_files import write_csv
 from rackrank.sources.image_folder import write_image_folder
 from rackrank.sources.tables import read_table
-from tests.support import file_lines, report_of, rows_of, run_sql, table_rows, write_tables
+from tests.support import file_lines, jpeg, report_of, rows_of, run_sql, table_rows, write_tables
 
 
 def length_encoder():
