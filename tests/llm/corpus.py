@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterable
 
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,3 +77,11 @@ def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
 def in_any_order(rows: DataFrame | Iterable) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=repr)
+
+
+def spark_hash(*fields: bytes) -> int:
+    """Spark's ``xxhash64`` of values in their binary forms."""
+    state = 42
+    for field in fields:
+        state = xxhash.xxh64_intdigest(field, state)
+    return state - (state >> 63 << 64)

@@ -1,3 +1,5 @@
+import math
+import struct
 from collections import Counter
 
 import numpy as np
@@ -6,7 +8,15 @@ from pyspark.sql import functions as F
 
 from rackrank.llm import fingerprints
 from rackrank.llm.fingerprints import as_hex, likeness, with_signatures
-from tests.llm.corpus import documents, in_any_order, odd_rows, split_words, with_clashes
+from tests.llm.corpus import (
+    documents,
+    in_any_order,
+    odd_rows,
+    prose,
+    spark_hash,
+    split_words,
+    with_clashes,
+)
 
 # Pairs of weights by term. In the first, the sets of terms are equal and only the weights differ.
 WEIGHTINGS = [
@@ -33,6 +43,34 @@ def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
     assert rates == pytest.approx(exact, abs=0.025)
 
 
+def plain_sample(text: str, sample: int) -> int:
+    def hashed(*values: int) -> int:
+        return spark_hash(*(struct.pack("<q", value) for value in values))
+
+    def uniforms(bits: int) -> list[float]:
+        return [(half + 0.5) / 2**32 for half in divmod(bits % 2**64, 2**32)]
+
+    drawn = []
+    for word, weight in Counter(split_words(text.lower())).items():
+        term = spark_hash(word.encode()) >> 2
+        bits = hashed(term + sample)
+        (u, v), (w, _) = uniforms(bits), uniforms(hashed(bits))
+        c = -math.log((1 - u) * w)
+        r = -math.log(v * -math.log(1 - u) / c)
+        beta = -math.log(v) / r
+        t = math.floor(math.log(weight) / r + beta)
+        drawn.append((c / math.exp(r * (t - beta + 1)), hashed(term, t)))
+    return (min(drawn)[1] + 2**31) % 2**32 - 2**31
+
+
+@pytest.mark.side_by_side
+def test_signatures_match_sampling_every_word_in_plain_python(spark):
+    rows = [(n, prose(n, 1 + 150 * n)) for n in range(4)]
+    signed = with_signatures(documents(spark, rows)).orderBy("doc_id").collect()
+    expected = [[plain_sample(text, sample) for sample in range(32)] for _, text in rows]
+    assert [row.signature for row in signed] == expected
+
+
 def test_skipping_hopeless_words_changes_no_signature(spark, monkeypatch):
     given = documents(spark, odd_rows())
     pruned = in_any_order(with_signatures(given))

@@ -1,12 +1,22 @@
 import math
+import struct
 from collections import Counter
 from itertools import cycle
 
 import pytest
 
+from rackrank.llm import queries
 from rackrank.llm.mixing import mix_documents, plan_mix, word_count
 from rackrank.operators.frames import literal_frame
-from tests.llm.corpus import in_any_order, odd_rows, prose, split_words, with_clashes
+from tests.llm.corpus import (
+    in_any_order,
+    odd_rows,
+    prose,
+    spark_hash,
+    split_words,
+    table_rows,
+    with_clashes,
+)
 
 pytestmark = pytest.mark.side_by_side
 
@@ -54,6 +64,18 @@ def test_every_source_gets_its_exact_budget_whatever_the_partitioning(spark, cro
     assert again.count() == len(ROWS)
 
 
+def test_the_report_takes_documents_in_the_order_of_their_draws(spark, sample):
+    rows = table_rows(sample, "documents", "doc_id", "text", "source")
+    rows.sort(key=lambda row: spark_hash(struct.pack("<i", 0), struct.pack("<q", row[0])))
+    left = {source: math.floor(each + 0.5) for source, each in expected_targets(rows)[1].items()}
+    taken = Counter()
+    for doc_id, text, source in rows * 3:
+        words = min(left[source], len(split_words(text)))
+        taken[doc_id] += words
+        left[source] -= words
+    assert dict(queries.source_mix(spark, sample).select("doc_id", "taken").collect()) == taken
+
+
 def test_the_mix_repeats_and_cuts_texts_to_given_weights(spark):
     rows = [(1, " a b  c d", "up"), (2, "e f g h i j k l", "down"), (3, "m n o", "unlisted")]
     weights = literal_frame(spark, [("up", 11.0), ("down", 4.0)], "source string, weight double")
