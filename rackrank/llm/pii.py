@@ -249,12 +249,15 @@ def _masked(text: Column, spans: Column) -> Column:
 
 
 def _fit_words(tallies: Sequence[tuple], model: LabelModel) -> np.ndarray:
-    """By how much the log odds of the soft labels in each bucket exceed those of all buckets."""
+    """By how much the log odds of the soft labels in each bucket exceed those of all buckets.
+
+    They must also exceed the prior, so that only votes in favour can give a positive weight.
+    """
     if not tallies:
         return np.zeros(WORD_BUCKETS)
     buckets, votes, counts = map(np.array, zip(*tallies))
     personal = counts * model.posteriors(votes)
-    mean = personal.sum() / counts.sum()
+    mean = max(personal.sum() / counts.sum(), model.positive_share)
     ayes, noes = (np.bincount(buckets, x, WORD_BUCKETS) for x in (personal, counts - personal))
     return np.log((ayes / mean + RIDGE) / (noes / (1 - mean) + RIDGE))
 
