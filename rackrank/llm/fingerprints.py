@@ -7,10 +7,14 @@ r, c ~ Gamma(2, 1) and β ~ Uniform(0, 1) from its hash, and the word with the l
 
 gives the sample (word, t). Two texts agree in a sample with probability Σ min / Σ max of their
 weights, their generalised Jaccard similarity (Ioffe, 2010).
+
+In scripts that are written without spaces, each pair of adjacent characters counts as a word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,14 @@ from rackrank.llm.expressions import attach, row_key, text_or_empty, words
 
 SAMPLES = 32
 
+# The Unicode blocks of Thai and Lao, Myanmar, Khmer, CJK punctuation and kana, and the ideographs.
+UNSPACED = (
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3000-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}]"
+)
+
+# An unbroken run of ASCII, such as encoded data, counts as words of this length.
+LONGEST_WORD = 32
+
 # Samples are aggregated in bands of 2^BAND_BITS, since a draw visits every column of its row.
 BAND_BITS = 3
 
@@ -37,18 +49,22 @@ def with_signatures(documents: DataFrame, samples: int = SAMPLES, seed: int = 0)
     repeated rows each keep their row. The result replaces a column of the same name, and other
     columns pass through. No rows give no rows.
     """
-    signed = attach(documents, signatures_by_key(documents, row_key(), samples, seed))
+    texts = documents.select(row_key().alias("key"), "text").select("key.*", "text")
+    keys = texts.columns[:-1]
+    by_key = signatures_by(texts, keys, samples, seed)
+    signed = attach(documents, by_key.select(F.struct(*keys).alias("key"), "signature"))
     return signed.withColumn("signature", or_zeros("signature", samples))
 
 
-def signatures_by_key(
-    texts: DataFrame, key: Column, samples: int = SAMPLES, seed: int = 0
+def signatures_by(
+    texts: DataFrame, keys: Sequence[str], samples: int = SAMPLES, seed: int = 0
 ) -> DataFrame:
-    """``key, signature`` of each ``text`` that has words, where ``key`` is a :func:`row_key`.
+    """The ``keys`` and ``signature`` of each ``text`` that has words. Keys tell texts apart.
 
-    Words never leave the task that reads them: only the winning samples are shuffled.
+    Words never leave the task that reads them: only the winning samples are shuffled, and not even
+    those if the rows are partitioned by one of the keys.
     """
-    terms = _weighted_terms(texts, key)
+    terms = _weighted_terms(texts, keys)
     draws = terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
     draws = draws.withColumn("bits", F.xxhash64(F.col("term") + F.col("sample") + seed * samples))
     scored = _scored(draws.where(_lower_bound() * F.col("total_weight") < HOPELESS))
@@ -59,10 +75,9 @@ def signatures_by_key(
     )
     values = F.array(*(_sample_in(F.coalesce(winner, F.lit(0))) for winner in winners))
     band = F.shiftright("sample", BAND_BITS).alias("band")
-    bands = scored.groupBy("id_hash", "text_hash", band).agg(values.alias("values"))
+    bands = scored.groupBy(*keys, band).agg(values.alias("values"))
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("band", "values")))["values"])
-    by_key = bands.groupBy(F.struct("id_hash", "text_hash").alias("key"))
-    return by_key.agg(F.slice(in_order, 1, samples).alias("signature"))
+    return bands.groupBy(*keys).agg(F.slice(in_order, 1, samples).alias("signature"))
 
 
 def or_zeros(signature: Column | str, samples: int = SAMPLES) -> Column:
@@ -84,19 +99,20 @@ def _sample_in(packed: Column) -> Column:
     return F.shiftright(F.shiftleft(packed, 32), 32).cast("int")
 
 
-def _weighted_terms(texts: DataFrame, key: Column) -> DataFrame:
+def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``term, weight, total_weight`` for each run of equal hashes among a text's sorted words."""
     hashes, ends, end = map(F.col, ("hashes", "ends", "end"))
-    hashed = F.sort_array(F.transform(words(F.lower(text_or_empty())), lambda x: F.xxhash64(x)))
+    unbroken = f"({UNSPACED}|[!-~]{{{LONGEST_WORD}}})(?=({UNSPACED}?))"
+    spaced = F.regexp_replace(F.lower(text_or_empty()), unbroken, " $1$2 ")
+    hashed = F.sort_array(F.transform(words(spaced), lambda x: F.xxhash64(x)))
     is_last = F.transform(hashes, lambda x, i: F.when(x == F.get(hashes, i + 1), -1).otherwise(i))
     runs = (
-        texts.select(key.alias("key"), F.explode(F.array(hashed)).alias("hashes"))
-        .select("key.*", "hashes", F.explode(F.array(F.array_remove(is_last, -1))).alias("ends"))
+        texts.select(*keys, F.explode(F.array(hashed)).alias("hashes"))
+        .select("*", F.explode(F.array(F.array_remove(is_last, -1))).alias("ends"))
         .select("*", F.posexplode(ends).alias("run", "end"))
     )
     return runs.select(
-        "id_hash",
-        "text_hash",
+        *keys,
         # Two spare bits let the sample number be added without overflow.
         F.shiftright(F.get(hashes, end), 2).alias("term"),
         (end - F.coalesce(F.get(ends, F.col("run") - 1), F.lit(-1))).alias("weight"),

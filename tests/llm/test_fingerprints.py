@@ -89,6 +89,17 @@ def test_odd_rows_keep_their_place_and_equal_texts_their_signature(crowded):
     assert with_signatures(documents(crowded, [])).collect() == []
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("first, count", [(0x4E00, 3000), (0x20000, 3000), (ord("a"), 26)])
+def test_a_small_change_to_unspaced_text_changes_little(spark, first, count):
+    # These texts are made up of random characters.
+    draws = np.random.default_rng(0).integers(first, first + count, (2, 2000))
+    text, other = ("".join(map(chr, row)) for row in draws)
+    given = documents(spark, enumerate([text, text[:-1] + "?", other]))
+    own, changed, unlike = (row.signature for row in sorted(with_signatures(given).collect()))
+    assert np.equal(own, changed).mean() > 0.85 and np.equal(own, unlike).mean() < 0.1
+
+
 @pytest.mark.side_by_side
 def test_likeness_compares_place_by_place(spark):
     share = likeness(F.lit([1, 2, 3, 4]), F.lit([1, 3, 2, 5]))
