@@ -36,8 +36,8 @@ def compare_revisions(
     """Compare each whole ``text`` with ``revise(text, next_text)`` and with the next text.
 
     Gives ``doc_id, n_chars, revised_sha256, signature, revised_signature``, and the likenesses
-    ``near_revised`` and ``near_next``. Rows follow each other by ``doc_id``, nulls last, and then by
-    text. The first follows the last, so a single row follows itself.
+    ``near_revised`` and ``near_next``. Rows follow each other by ``doc_id``, nulls last, and then
+    by text. The first follows the last, so a single row follows itself.
 
     A null text or revision counts as empty. Null and repeated ids and repeated rows each keep their
     row. Other columns are ignored. No rows give no rows.
@@ -47,15 +47,15 @@ def compare_revisions(
         {"place": F.row_number().over(by_id), "next_text": F.lead("text").over(by_id)}
     )
     revised = F.coalesce(revise(F.col("text"), text_or_empty("next_text")), F.lit(""))
-    sizes = F.length("text").cast("long").alias("n_chars")
-    facts = F.struct("is_guest", "doc_id", sizes, F.sha2("revised", 256).alias("revised_sha256"))
+    measures = {"n_chars": F.length("text").cast("long"), "revised_sha256": F.sha2("revised", 256)}
+    measured = paired.withColumn("revised", revised).withColumns(measures)
 
     # A row's facts travel with a third text of one word. So they are not hashed with every draw,
     # and a row without words is not lost.
     texts = F.posexplode(F.array("text", "revised", F.lit("facts"))).alias("version", "text")
-    versions = paired.withColumn("revised", revised).select("range", "place", facts, texts)
-    versions = versions.toDF("range", "place", "facts", "version", "text")
-    versions = versions.withColumn("facts", F.when(F.col("version") == 2, F.col("facts")))
+    facts = ["is_guest", "doc_id", *measures]
+    versions = measured.select("range", "place", *facts, texts)
+    versions = versions.withColumn("facts", F.when(F.col("version") == 2, F.struct(*facts)))
     signed = signatures_by(versions, ["range", "place", "version", "facts"], samples, seed)
 
     def signature_of(version: int) -> Column:

@@ -39,6 +39,7 @@ def test_each_row_is_compared_with_its_revision_and_the_next(crowded, rows):
     given = documents(with_settings(crowded, {RANGE_ROWS.key: 2}), rows)
     found = compare_revisions(with_clashes(given, "range", "facts", "revised"), spliced)
     assert in_any_order(found) == in_any_order(expected)
+    assert found.columns[:3] == ["doc_id", "n_chars", "revised_sha256"]
 
 
 def test_a_null_revision_counts_as_empty(spark):
