@@ -83,8 +83,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """``class_id, other_id, intersection, union`` of every two linked classes, once."""
-        alone = self._crowded().withColumn("component", F.col("node"))
-        links = self._links(self._within_blocks()).union(self._links(_across_blocks(alone)))
+        links = self._all_links()
         named = self.classes.select("node", "class_id", "n_shingles")
         links = links.join(named, "node").join(named.toDF("other", "other_id", "size"), "other")
         ids = F.array_sort(F.array("class_id", "other_id"))
@@ -95,6 +94,28 @@ class JaccardJoin:
             F.expr("n_shingles + size - overlap").alias("union"),
         )
 
+    def link_counts(self) -> DataFrame:
+        """The :meth:`members` with ``n_links``, the number of other rows that each is linked with.
+
+        Copies are counted by their class and never paired, however many there are.
+        """
+        worded = self.sets.where("n_shingles > 0")
+        sized = materialize(self.classes.join(worded.groupBy(*DIGEST).count(), DIGEST))
+        both_ways = F.expr("stack(2, node, other, other, node) AS (node, other)")
+        partners = sized.select(F.col("node").alias("other"), "count")
+        ends = self._all_links().select(both_ways).join(partners, "other")
+        reached = ends.groupBy("node").agg(F.sum("count").alias("reached"))
+        outside = reached.join(sized, "node").select(*DIGEST, "reached")
+        inside = sized.select(*DIGEST, F.col("count") - 1)
+        counts = outside.union(inside).groupBy(*DIGEST).agg(F.sum("reached").alias("n_links"))
+        labels = counts.join(sized.select(*DIGEST, "class_id"), DIGEST)
+        return lookup(self.sets, labels, DIGEST, "left").select(
+            "doc_id",
+            "n_shingles",
+            F.coalesce("class_id", "doc_id").alias("class_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
+
     def components(self) -> DataFrame:
         """``doc_id, n_shingles, component_id``, which is the smallest id that links lead to.
 
@@ -116,6 +137,10 @@ class JaccardJoin:
         joined = self.sets.join(labels.select(*DIGEST, name), DIGEST, "left")
         return joined.select("doc_id", "n_shingles", F.coalesce(name, "doc_id").alias(name))
 
+    def _all_links(self) -> DataFrame:
+        alone = self._crowded().withColumn("component", F.col("node"))
+        return self._links(self._within_blocks()).union(self._links(_across_blocks(alone)))
+
     def _crowded(self) -> DataFrame:
         return self.stars.where("blocks > 1 AND node != star")
 

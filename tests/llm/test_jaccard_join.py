@@ -134,6 +134,20 @@ def test_every_link_is_found_once(spark, crowded, width, percent, is_crowded):
         assert in_any_order(result) == in_any_order(expected)
 
 
+@pytest.mark.side_by_side
+def test_link_counts_include_every_copy(spark):
+    rows = [*odd_rows(), *families()]
+    sets = [shingles(text, 4) for _, text in rows]
+    counts = Counter()
+    for (n, one), (m, other) in combinations(enumerate(sets), 2):
+        shared = len(one & other)
+        if shared and 100 * shared >= 85 * (len(one) + len(other) - shared):
+            counts.update([n, m])
+    expected = [(*member, counts[n]) for n, member in enumerate(plain_join(rows, 4, 85)[0])]
+    join = JaccardJoin.of(documents(with_settings(spark, SMALL_BLOCKS), rows), 4, 85)
+    assert in_any_order(join.link_counts()) == in_any_order(expected)
+
+
 @pytest.mark.side_by_side
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     def text(label: str, words: int) -> str:
