@@ -1,7 +1,9 @@
 """The label model, the voting rules and the classifier. All texts here are made up."""
 
+import math
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -81,6 +83,46 @@ def test_rule_counts_of_odd_rows_match_brute_force(spark):
     assert judged.where("base_failed AND kept").isEmpty()
 
 
+def plain_votes(text):
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, _ = base_counts(text)
+    if not n_words:
+        return [0] * len(RULES)
+    words, marks = split_words(text), f"[{re.escape(string.punctuation)}]"
+    statistics = {
+        "symbols": n_symbols / n_words,
+        "punctuation_runs": len(re.findall(marks + "{2,}", text)) / n_words,
+        "non_letters": sum(c in string.punctuation + string.digits for c in text) / word_chars,
+        "letterless_words": sum(not any(map(str.isalpha, word)) for word in words[1:]) / n_words,
+        "capitals": sum(c.isupper() and c.isalpha() for c in text) / word_chars,
+        "word_length": abs(word_chars / n_words - 5.5),
+        "duplicate_lines": n_dup_lines / sum(bool(split_words(x)) for x in text.split("\n")),
+        "repeated_phrases": n_repeat_words / n_words,
+        "vocabulary": math.log(len(set(words))) / math.log(max(n_words, 2)),
+        "sentences": sum(c in ".!?" for c in text) / n_words,
+    }
+
+    def vote(rule):
+        value, sign = statistics[rule.name], 1 if rule.good < rule.bad else -1
+        return (sign * value <= sign * rule.good) - (sign * value >= sign * rule.bad)
+
+    return [vote(rule) if n_words >= rule.min_words else 0 for rule in RULES]
+
+
+@pytest.mark.side_by_side
+def test_votes_and_verdicts_match_bayes_rule_in_plain_python(spark):
+    rows = list(enumerate(text for _, text in [*odd_rows(), *CLEAN, *JUNK]))
+    verdicts = judge_documents(documents(spark, rows))
+    model = verdicts.model
+    for row, (_, text) in zip(verdicts.documents.orderBy("doc_id").collect(), rows, strict=True):
+        good, bad = model.positive_share, 1 - model.positive_share
+        for vote, on_good, on_bad in zip(plain_votes(text), model.sensitivity, model.specificity):
+            good *= {1: on_good, 0: 1, -1: 1 - on_good}[vote]
+            bad *= {1: 1 - on_bad, 0: 1, -1: on_bad}[vote]
+        assert row.votes == plain_votes(text)
+        assert row.quality == pytest.approx(good / (good + bad))
+        assert row.kept == (good >= bad and not base_counts(text)[-1])
+
+
 @pytest.mark.side_by_side
 def test_an_unreliable_rule_is_outvoted(spark):
     coin = Rule("coin", "n_words % 2", good=0, bad=1)
