@@ -8,7 +8,8 @@ r, c ~ Gamma(2, 1) and β ~ Uniform(0, 1) from its hash, and the word with the l
 gives the sample (word, t). Two texts agree in a sample with probability Σ min / Σ max of their
 weights, their generalised Jaccard similarity (Ioffe, 2010).
 
-In scripts that are written without spaces, each pair of adjacent characters counts as a word.
+A long run without a space is cut into words: into each pair of adjacent characters in scripts that
+are written that way, and into pieces of equal length if it is ASCII, such as encoded data.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackrank.llm.expressions import attach, row_key, text_or_empty, words
+from rackrank.llm.expressions import attach, let, row_key, text_or_empty, words
 
 SAMPLES = 32
 
@@ -27,7 +28,7 @@ UNSPACED = (
     r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3000-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}]"
 )
 
-# An unbroken run of ASCII, such as encoded data, counts as words of this length.
+# A run of more bytes than this is cut.
 LONGEST_WORD = 32
 
 # Samples are aggregated in bands of 2^BAND_BITS, since a draw visits every column of its row.
@@ -99,12 +100,23 @@ def _sample_in(packed: Column) -> Column:
     return F.shiftright(F.shiftleft(packed, 32), 32).cast("int")
 
 
+def _with_long_runs_cut(runs: Column) -> Column:
+    """Only the long runs meet the pattern, which would be slow on all of a text."""
+    piece = f"({UNSPACED}|[!-~]{{{LONGEST_WORD}}})(?=({UNSPACED}?))"
+
+    def joined(long: Column) -> Column:
+        pieces = words(F.regexp_replace(F.concat_ws(" ", long), piece, " $1$2 "))
+        short = F.filter(runs, lambda run: F.octet_length(run) <= LONGEST_WORD)
+        return F.when(F.size(long) == 0, runs).otherwise(F.concat(short, pieces))
+
+    return let(F.filter(runs, lambda run: F.octet_length(run) > LONGEST_WORD), joined)
+
+
 def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``term, weight, total_weight`` for each run of equal hashes among a text's sorted words."""
     hashes, ends, end = map(F.col, ("hashes", "ends", "end"))
-    unbroken = f"({UNSPACED}|[!-~]{{{LONGEST_WORD}}})(?=({UNSPACED}?))"
-    spaced = F.regexp_replace(F.lower(text_or_empty()), unbroken, " $1$2 ")
-    hashed = F.sort_array(F.transform(words(spaced), lambda x: F.xxhash64(x)))
+    terms = let(words(F.lower(text_or_empty())), _with_long_runs_cut)
+    hashed = F.sort_array(F.transform(terms, lambda x: F.xxhash64(x)))
     is_last = F.transform(hashes, lambda x, i: F.when(x == F.get(hashes, i + 1), -1).otherwise(i))
     runs = (
         texts.select(*keys, F.explode(F.array(hashed)).alias("hashes"))

@@ -50,32 +50,30 @@ def compare_revisions(
     measures = {"n_chars": F.length("text").cast("long"), "revised_sha256": F.sha2("revised", 256)}
     measured = paired.withColumn("revised", revised).withColumns(measures)
 
-    # A row's facts travel with a third text of one word. So they are not hashed with every draw,
-    # and a row without words is not lost.
-    texts = F.posexplode(F.array("text", "revised", F.lit("facts"))).alias("version", "text")
-    facts = ["is_guest", "doc_id", *measures]
-    versions = measured.select("range", "place", *facts, texts)
-    versions = versions.withColumn("facts", F.when(F.col("version") == 2, F.struct(*facts)))
-    signed = signatures_by(versions, ["range", "place", "version", "facts"], samples, seed)
+    # The digest travels with a third text of one word. So it is not hashed with every draw, and a
+    # row without words is not lost. A struct of keys would rule out Spark's fast hash table.
+    row = ["range", "place", "is_guest", "doc_id", "n_chars"]
+    texts = F.posexplode(F.array("text", "revised", F.lit("digest"))).alias("version", "text")
+    digest = F.when(F.col("version") == 2, F.col("revised_sha256")).otherwise("")
+    versions = measured.select(*row, "revised_sha256", texts).withColumn("digest", digest)
+    signed = signatures_by(versions, [*row, "version", "digest"], samples, seed)
 
     def signature_of(version: int) -> Column:
         own = F.when(F.col("version") == version, F.col("signature"))
         return or_zeros(F.first(own, ignorenulls=True), samples)
 
-    rows = signed.groupBy("range", "place").agg(
-        F.first("facts", ignorenulls=True).alias("facts"),
+    rows = signed.groupBy(*row).agg(
+        F.max("digest").alias("revised_sha256"),
         signature_of(0).alias("signature"),
         signature_of(1).alias("revised_signature"),
     )
     following = F.lead("signature").over(Window.partitionBy("range").orderBy("place"))
-    compared = rows.withColumn("following", following).select(
-        "facts.*",
-        "signature",
-        "revised_signature",
-        likeness("signature", "revised_signature").alias("near_revised"),
-        likeness("signature", "following").alias("near_next"),
-    )
-    return compared.where("is_guest = 0").drop("is_guest")
+    likenesses = {
+        "near_revised": likeness("signature", "revised_signature"),
+        "near_next": likeness("signature", "following"),
+    }
+    compared = rows.withColumn("following", following).withColumns(likenesses)
+    return compared.where("is_guest = 0").drop("range", "place", "is_guest", "following")
 
 
 def _in_ranges(documents: DataFrame) -> DataFrame:
