@@ -1,7 +1,8 @@
 """Whitening embeddings: their leading principal components, each scaled to a variance of 1.
 
-No covariance matrix is formed. The centred rows are stored once in blocks, and each Lanczos step is
-one pass over those without a shuffle, from which a task returns a single vector.
+No covariance matrix is formed. The rows are stored once in blocks, in the narrowest type that holds
+them exactly. Each Lanczos step is one pass over those without a shuffle, in which a task centres
+its rows and returns a single vector.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rackrank.functions.lists import long_array
 from rackrank.functions.vectors import is_well_formed
+from rackrank.llm.buffers import flat_bytes
 from rackrank.llm.lanczos import leading_directions
 from rackrank.operators.arrays import to_lists, to_matrix
 from rackrank.operators.partitioning import in_few_tasks
@@ -24,8 +26,11 @@ from rackrank.sources.scratch import materialize, scratch_scope
 
 BLOCK_VALUES = 1 << 12
 
+# This many values are centred at a time, so that both products find them in the processor's cache.
+CENTRED_VALUES = 1 << 16
+
 # With fewer values than this, a task of a pass costs more in scheduling than it saves.
-MIN_VALUES_PER_TASK = 1 << 18
+MIN_VALUES_PER_TASK = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -102,33 +107,25 @@ def fit_whitening(vectors: DataFrame, column: str, components: int = 32) -> Whit
     if not rows:
         return Whitening(0, np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0), 0.0)
     usable = finite.where(F.size("vector") == width)
+    if _element_type(usable) == "decimal":
+        usable = usable.select(F.col("vector").cast("array<double>"))
     by_place = usable.select(F.posexplode("vector")).groupBy("pos")
-    summary = by_place.agg(F.sum("col"), F.min("col") < F.max("col")).toArrow().sort_by("pos")
-    totals, varies = (summary.column(place).to_numpy() for place in (1, 2))
-
-    def centred(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, BLOCK_VALUES // width)
-        for batch in batches:
-            matrix = (to_matrix(batch[0], width) - totals / rows) * varies
-            parts = [matrix[row : row + step].tobytes() for row in range(0, len(matrix), step)]
-            yield pa.record_batch({"block": pa.array(parts, pa.binary())})
-
-    def matrix_of(batch: pa.RecordBatch) -> np.ndarray:
-        return np.frombuffer(b"".join(batch[0].to_pylist())).reshape(-1, width)
+    summary = by_place.agg(F.sum("col"), F.min("col"), F.max("col")).toArrow().sort_by("pos")
+    totals, lowest, highest = (summary.column(place).to_numpy() for place in (1, 2, 3))
+    packing = _Packing.of(rows, totals, lowest, highest)
 
     def products(recipe: np.ndarray) -> tuple[float, np.ndarray]:
-        def there_and_back(batch: pa.RecordBatch) -> np.ndarray:
-            matrix = matrix_of(batch)
+        def there_and_back(matrix: np.ndarray) -> np.ndarray:
             left = matrix @ recipe
             return np.append(left @ matrix, left @ left)
 
-        sums = _summed(blocks, there_and_back, width + 1)
+        sums = _summed(blocks, packing.over_centred(there_and_back), width + 1)
         return sums[-1], sums[:-1]
 
     with scratch_scope(vectors.sparkSession):
-        blocks = materialize(usable.mapInArrow(centred, "block binary"))
+        blocks = materialize(usable.mapInArrow(packing.packed, "block binary"))
         blocks = blocks.coalesce(1 + math.ceil(rows * width / MIN_VALUES_PER_TASK))
-        (squares,) = _summed(blocks, lambda batch: np.square(matrix_of(batch)).sum(), 1)
+        (squares,) = _summed(blocks, packing.over_centred(lambda x: np.square(x).sum()), 1)
         values, directions = leading_directions(products, width, squares, components)
     largest = np.take_along_axis(directions, np.abs(directions).argmax(axis=1)[:, None], 1)
     return Whitening(rows, totals, directions * np.sign(largest), values / rows, squares / rows)
@@ -143,7 +140,7 @@ def whitening_report(vectors: DataFrame, column: str, components: int = 32) -> D
     treated as in :func:`fit_whitening`, and ids may be null or repeated.
     """
     vectors = vectors.select("vec_id", F.col(column).alias("vector"))
-    if vectors.schema["vector"].dataType.elementType.typeName() in ("float", "double", "decimal"):
+    if _element_type(vectors) in ("float", "double", "decimal"):
         raise TypeError("exact deviations need vectors of integers")
     fitted = fit_whitening(vectors, "vector", components)
     n = F.lit(fitted.rows).cast("long")
@@ -173,6 +170,48 @@ def whitening_report(vectors: DataFrame, column: str, components: int = 32) -> D
     )
 
 
+@dataclass(frozen=True)
+class _Packing:
+    """Rows are stored as their differences from ``origin``. Those have this type and mean."""
+
+    origin: np.ndarray
+    dtype: np.dtype
+    mean: np.ndarray
+
+    @classmethod
+    def of(cls, rows: int, totals: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> _Packing:
+        if lowest.dtype.kind == "f":
+            mean = np.where(lowest < highest, totals / rows, lowest)
+            return cls(np.zeros_like(lowest), lowest.dtype, mean)
+        exact = lowest.astype(object)
+        widest = (highest.astype(object) - exact).max()
+        mean = (totals.astype(object) - rows * exact) / rows
+        return cls(lowest.astype(np.int64), np.min_scalar_type(widest), mean.astype(float))
+
+    def packed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, BLOCK_VALUES // len(self.mean))
+        for batch in batches:
+            matrix = (to_matrix(batch[0], len(self.mean), None) - self.origin).astype(self.dtype)
+            parts = [matrix[row : row + step].tobytes() for row in range(0, len(matrix), step)]
+            yield pa.record_batch({"block": pa.array(parts, pa.binary())})
+
+    def over_centred(self, of_matrix: Callable) -> Callable:
+        """A function that sums ``of_matrix`` over the centred rows in a batch of blocks."""
+        step = max(1, CENTRED_VALUES // len(self.mean))
+
+        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+            stored, _ = flat_bytes(batch[0].cast(pa.large_binary()))
+            matrix = stored.view(self.dtype).reshape(-1, len(self.mean))
+            starts = range(0, len(matrix), step)
+            return sum(of_matrix(matrix[row : row + step] - self.mean) for row in starts)
+
+        return of_batch
+
+
+def _element_type(vectors: DataFrame) -> str:
+    return vectors.schema["vector"].dataType.elementType.typeName()
+
+
 def _summed(rows: DataFrame, of_batch: Callable, size: int) -> np.ndarray:
     """The sum of ``size`` values over all batches. The number of partial sums follows the cores."""
 

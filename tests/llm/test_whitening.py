@@ -72,6 +72,27 @@ def test_odd_rows_are_left_out_and_the_rest_is_whitened(crowded):
     assert fitted.identity_error(rows.limit(9), "e") > 0.05
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("kind", "reach", "offset"),
+    [
+        ("tinyint", 128, 0),
+        ("int", 129, 10**6),
+        ("long", 9, 10**16),
+        ("long", 1 << 40, 0),
+        ("float", 100, 10**4),
+        ("decimal(9, 1)", 100, 0),
+    ],
+)
+def test_narrow_storage_loses_nothing(spark, kind, reach, offset):
+    matrix = np.random.default_rng(2).integers(-reach, reach, (50, 3))
+    matrix[:2, 0] = -reach, reach - 1
+    rows = literal_frame(spark, enumerate((matrix + offset).tolist()), "n long, e array<long>")
+    fitted = fit_whitening(rows.select(rows["e"].cast(f"array<{kind}>")), "e")
+    variances = np.linalg.eigvalsh(np.cov(matrix.T, bias=True))
+    np.testing.assert_allclose(fitted.variances, variances[::-1], rtol=1e-11)
+
+
 @pytest.mark.side_by_side
 def test_the_report_has_exact_deviations_or_none(spark):
     rows = [(1, [7, 0]), (1, [9, 0]), (None, [8, 3]), (4, [8, -3]), (5, None), (6, [1, None])]
