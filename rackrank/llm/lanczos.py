@@ -13,8 +13,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-# From a recipe w: the squared length of u = X w, and Xᵀ u.
-Products = Callable[[np.ndarray], tuple[float, np.ndarray]]
+# One pass over X. For each row w of the recipes: the squared length of u = X w, and Xᵀ u.
+Products = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 # X is continued below by a small multiple of the identity, which moves no singular vector and keeps
 # the recipes short if X lacks full rank. This is its square, as a share of the mean squared value.
@@ -29,14 +29,20 @@ CLOSED = 1e-14
 # A squared singular value below this share of their sum cannot be told from 0.
 NEGLIGIBLE = 1e-13
 
+# The search for repeated singular values begins at this error, where the values have converged,
+# and misses one with this chance.
+PROBE_TOLERANCE = 1e-6
+MISS_CHANCE = 1e-6
+
 
 def leading_directions(
     products: Products, width: int, squares: float, wanted: int, seed: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``wanted`` positive squared singular values, falling, and their right vectors as rows.
 
-    The steps end when those have converged, after ``width`` at the latest. A span that closes early
-    shows that singular values repeat, and then they go on until no repeat can be left.
+    The steps end when those have converged, after ``width`` at the latest. If singular values
+    repeat, they go on until no repeat can be left. That shows in a span that closes early, or else
+    in a probe outside the span, which shares the last few passes.
 
     :param squares: the sum of the squares of all entries of X.
     """
@@ -44,12 +50,16 @@ def leading_directions(
         return np.zeros(0), np.zeros((0, width))
     random, damping = np.random.default_rng(seed), DAMPING * squares / width
     rights = recipes = images = np.zeros((0, width))
-    diagonal, above, has_closed = [], [], False
+    diagonal, above, has_repeats, probe = [], [], False, None
     right = random.normal(size=width)
     while True:
         right = right / np.linalg.norm(right)
         recipe = _orthogonal(right, images, recipes)
-        length, image = products(recipe)
+        if probe and probe.is_open:
+            (length, outer_length), (image, outer_image) = products(np.stack([recipe, probe.next]))
+            has_repeats |= probe.finds_repeat(outer_length, outer_image)
+        else:
+            (length,), (image,) = products(recipe[None])
         diagonal.append(np.sqrt(length + damping * recipe @ recipe))
         rights = np.vstack([rights, right])
         recipes = np.vstack([recipes, recipe / diagonal[-1]])
@@ -59,11 +69,14 @@ def leading_directions(
 
         lefts, singular, turns = np.linalg.svd(np.diag(diagonal) + np.diag(above, 1))
         values = singular**2 - damping
-        has_closed |= novelty <= NEARLY_CLOSED * singular[0]
-        has_converged = novelty * np.abs(lefts[-1, :wanted]).max() <= TOLERANCE * singular[0]
+        has_repeats |= novelty <= NEARLY_CLOSED * singular[0]
+        error = novelty * np.abs(lefts[-1, :wanted]).max() / singular[0]
         least = max(values[wanted - 1] if len(values) >= wanted else 0, NEGLIGIBLE * squares)
-        may_repeat = has_closed and squares - values.sum() > least
-        if len(rights) == width or (has_converged and not may_repeat):
+        has_room = len(rights) < width and squares - values.sum() > least
+        if has_room and not (has_repeats or probe) and wanted > 1 and error <= PROBE_TOLERANCE:
+            probe = _Probe(rights, values[:wanted], random.normal(size=width))
+        may_repeat = has_room and (has_repeats or (probe and probe.is_open))
+        if len(rights) == width or (error <= TOLERANCE and not may_repeat):
             kept = np.flatnonzero(values[:wanted] > NEGLIGIBLE * squares)
             return values[kept], turns[kept] @ rights
         if novelty <= CLOSED * singular[0]:
@@ -71,6 +84,39 @@ def leading_directions(
         above.append(novelty)
 
 
+class _Probe:
+    """Looks outside a ``span`` for a direction that belongs among its falling squared ``values``.
+
+    One start finds a single direction for each value, so a repeat lies outside. Steps from a new
+    start out there magnify it by a known factor, until it either shows or cannot be there.
+    """
+
+    def __init__(self, span: np.ndarray, values: np.ndarray, start: np.ndarray):
+        self._span, self._values, self._diagonal, self._below = span, values, [], []
+        self.is_open = True
+        self._extend(_orthogonal(start, span, span))
+
+    def finds_repeat(self, length: float, image: np.ndarray) -> bool:
+        """Take a step, given the products of ``next``."""
+        self._diagonal.append(length)
+        outside = np.linalg.eigvalsh(np.diag(self._diagonal) + np.diag(self._below, -1))
+        rest, width = _orthogonal(image, self._span, self._span), len(image)
+        self._below.append(np.linalg.norm(rest))
+        is_found = outside[-1] >= self._values[-1]
+        self.is_open = (
+            not is_found
+            and len(self._span) < width
+            and np.prod(self._below / (self._values[-2] - outside)) > MISS_CHANCE / np.sqrt(width)
+        )
+        if self.is_open:
+            self._extend(rest)
+        return is_found
+
+    def _extend(self, vector: np.ndarray) -> None:
+        self.next = vector / np.linalg.norm(vector)
+        self._span = np.vstack([self._span, self.next])
+
+
 def _orthogonal(vector: np.ndarray, measures: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Take off the parts along ``basis``, whose sizes ``measures`` give. Twice is enough."""
     for _ in range(2):

@@ -114,13 +114,14 @@ def fit_whitening(vectors: DataFrame, column: str, components: int = 32) -> Whit
     totals, lowest, highest = (summary.column(place).to_numpy() for place in (1, 2, 3))
     packing = _Packing.of(rows, totals, lowest, highest)
 
-    def products(recipe: np.ndarray) -> tuple[float, np.ndarray]:
+    def products(recipes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         def there_and_back(matrix: np.ndarray) -> np.ndarray:
-            left = matrix @ recipe
-            return np.append(left @ matrix, left @ left)
+            lefts = (matrix @ recipe for recipe in recipes)
+            return np.concatenate([np.append(left @ matrix, left @ left) for left in lefts])
 
-        sums = _summed(blocks, packing.over_centred(there_and_back), width + 1)
-        return sums[-1], sums[:-1]
+        sums = _summed(blocks, packing.over_centred(there_and_back), len(recipes) * (width + 1))
+        by_recipe = sums.reshape(len(recipes), -1)
+        return by_recipe[:, -1], by_recipe[:, :-1]
 
     with scratch_scope(vectors.sparkSession):
         blocks = materialize(usable.mapInArrow(packing.packed, "block binary"))

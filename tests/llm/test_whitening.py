@@ -18,9 +18,9 @@ def with_singular_values(values) -> np.ndarray:
 def bidiagonalised(matrix: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray, int]:
     passes = []
 
-    def products(recipe):
-        passes.append(left := matrix @ recipe)
-        return left @ left, left @ matrix
+    def products(recipes):
+        passes.append(lefts := recipes @ matrix.T)
+        return np.square(lefts).sum(axis=1), lefts @ matrix
 
     found = leading_directions(products, matrix.shape[1], np.square(matrix).sum(), wanted)
     return *found, len(passes)
@@ -53,6 +53,17 @@ def test_a_falling_spectrum_takes_far_fewer_passes_than_columns():
     assert passes < 30
 
 
+@pytest.mark.parametrize("copies", [2, 3, 6])
+@pytest.mark.parametrize("place", [1, 4, 7])
+def test_repeats_are_found_where_the_steps_would_end_early(copies, place):
+    singular = np.sort([*1 / np.arange(1, 121), *[1 / place] * (copies - 1)])[::-1]
+    matrix = with_singular_values(singular)
+    values, directions, _ = bidiagonalised(matrix, 8)
+    np.testing.assert_allclose(values, singular[:8] ** 2, rtol=1e-9)
+    residuals = directions @ matrix.T @ matrix - values[:, None] * directions
+    assert np.abs(residuals).max() < 1e-12 * values[0]
+
+
 @pytest.mark.side_by_side
 def test_odd_rows_are_left_out_and_the_rest_is_whitened(crowded):
     good = np.random.default_rng(1).normal(size=(60, 5)) * [5, 4, 3, 2, 0] + 1e6
@@ -113,3 +124,12 @@ def test_the_report_has_exact_deviations_or_none(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [3, 4])], [(1, [3, 4])] * 3])
 def test_without_variance_there_are_no_components(spark, rows):
     assert whitening_report(literal_frame(spark, rows, "vec_id long, v array<int>"), "v").isEmpty()
+
+
+@pytest.mark.side_by_side
+def test_wide_vectors_keep_every_component_of_a_repeated_variance(spark):
+    singular = np.sort([*1 / np.arange(1, 121), 1 / 7])[::-1]
+    half = with_singular_values(singular)
+    rows = literal_frame(spark, zip([*half.tolist(), *(-half).tolist()]), "e array<double>")
+    fitted = fit_whitening(rows, "e", 8)
+    np.testing.assert_allclose(fitted.variances, singular[:8] ** 2 / len(half), rtol=1e-9)
