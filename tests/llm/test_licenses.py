@@ -1,9 +1,11 @@
+import random
 import re
+from collections import defaultdict
 
 import pytest
 
 from rackrank.llm import queries
-from rackrank.llm.license_templates import BASE_PHRASES, NOTICES, Template
+from rackrank.llm.license_templates import BASE_PHRASES, NOTICES, TEMPLATES, Template
 from rackrank.llm.licenses import license_spans, scan_licenses
 from tests.llm.corpus import as_folder, documents, in_any_order, odd_rows, prose, with_clashes
 
@@ -21,8 +23,47 @@ PHRASED = [
 ]
 
 
+def words_of(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
+def spans_of(template, text):
+    """``first_word, last_word, score``, from comparing every place of both with every other."""
+    words, wanted = words_of(text), words_of(template.text)
+    width, is_phrase, votes = min(3, len(wanted)), len(wanted) < 8, defaultdict(set)
+    for place in range(len(words) - width + 1):
+        for own in range(len(wanted) - width + 1):
+            if words[place : place + width] == wanted[own : own + width]:
+                votes[place - own].update(range(own, own + width))
+    bands = []
+    for diagonal in sorted(votes):
+        if is_phrase or not bands or diagonal - bands[-1][-1] > 6:
+            bands.append([])
+        bands[-1].append(diagonal)
+    for band in bands:
+        strongest, places = max(band, key=lambda diagonal: len(votes[diagonal])), {}
+        for diagonal in sorted(band, key=lambda diagonal: abs(diagonal - strongest)):
+            places = {word: diagonal + word for word in votes[diagonal]} | places
+        first, last = min(places.values()), max(places.values())
+        score = len(places) / max(len(wanted), last - first + 1)
+        if score >= (1 if is_phrase else 0.7):
+            yield first, last, score
+
+
+def with_edited_templates(seed):
+    """Made-up prose around a few templates, in which words are dropped, added or replaced."""
+    rng, words = random.Random(seed), []
+    for template in [*rng.choices(NOTICES, k=2), rng.choice(TEMPLATES)]:
+        copy = template.text.split()
+        for _ in range(rng.randint(0, 4)):
+            place = rng.randint(0, len(copy))
+            copy[place : place + rng.randint(0, 2)] = ["filler"] * rng.randint(0, 2)
+        words += [*prose(seed, rng.randint(0, 12)).split(), *copy]
+    return " ".join(words)
+
+
 def base_summary(text):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+    words = words_of(text)
     places = sorted(
         (start, phrase.label)
         for phrase in BASE_PHRASES
@@ -41,6 +82,24 @@ def test_base_phrases_of_odd_rows_match_brute_force(crowded, tmp_path):
     assert all(row.labels == row.base_labels and row.score == bool(row.n_base) for row in result)
 
 
+def test_labels_scores_and_spans_of_edited_templates_match_brute_force(spark, tmp_path):
+    rows = [(n, with_edited_templates(n)) for n in range(200)]
+    spans = {
+        n: [(each.label, *span) for each in TEMPLATES for span in spans_of(each, text)]
+        for n, text in rows
+    }
+    expected = [(n, *span) for n, own in spans.items() for span in own]
+    assert sum(score < 1 for *_, score in expected) > 100
+    found = license_spans(documents(spark, rows)).drop("key", "is_base")
+    assert in_any_order(found) == in_any_order(expected)
+
+    result = queries.license_scan(spark, as_folder(documents(spark, rows), tmp_path))
+    assert in_any_order(result["doc_id", "labels", "score"]) == in_any_order(
+        (n, ",".join(sorted({span[0] for span in own})), max([0.0, *(span[3] for span in own)]))
+        for n, own in spans.items()
+    )
+
+
 def test_edited_notices_are_found_across_neighbouring_diagonals(spark):
     texts = [
         ["lead", "in", *MIT],
