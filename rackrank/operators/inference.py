@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rackrank.functions.numbers import count_rows
 from rackrank.operators.arrays import to_lists, to_matrix
-from rackrank.operators.partitioning import broadcast_if_small
+from rackrank.operators.partitioning import join_vectors
 
 # Takes a list of file contents or of texts, and returns one row of values for each.
 Encoder = Callable[[list], np.ndarray]
@@ -141,9 +141,8 @@ def embed_histories(
             yield pa.concat_arrays(parts).take(np.argsort(by_length))
 
     entry = F.when(F.col("vector").isNotNull(), F.struct("lag", "vector"))
-    layer = broadcast_if_small(weights.select("article_id", "vector"), width)
     histories = (
-        recent.join(layer, "article_id", "left")
+        join_vectors(recent, weights.select("article_id", "vector"), "article_id", width, "left")
         .groupBy(*keys)
         .agg(count_rows().cast("int").alias("history_length"), F.collect_list(entry).alias("known"))
     )

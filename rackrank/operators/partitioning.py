@@ -55,11 +55,33 @@ def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     return F.broadcast(ids) if are_few(ids, count) else ids
 
 
-def broadcast_if_small(vectors: DataFrame, values_per_row: int) -> DataFrame:
-    """Count a stored table of vectors, and mark it for broadcast if it is within the limit."""
+def join_vectors(
+    facts: DataFrame, vectors: DataFrame, key: str, values_per_row: int, how: str = "inner"
+) -> DataFrame:
+    """Count a stored table of vectors. Broadcast it if it is within the limit, or else salt it."""
     size = vectors.count() * (values_per_row + 8) * 8
-    fits = size <= MODEL_BROADCAST_BYTES.get(vectors.sparkSession)
-    return F.broadcast(vectors) if fits else vectors
+    if size <= MODEL_BROADCAST_BYTES.get(vectors.sparkSession):
+        return facts.join(F.broadcast(vectors), key, how)
+    return salted_join(facts, vectors, key, how)
+
+
+def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that deals the facts of :func:`heavy_keys` over all tasks.
+
+    Spark splits a partition by the bytes that enter the join. That falls short when narrow facts
+    each pick up a wide row, such as a bestseller's vector. Only the rows of heavy keys are copied.
+    A fact's salt is a hash of its columns, so a task that is run again deals alike. Floating-point
+    columns are left out of it, since a sum may round differently the second time.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("only inner and left joins can be salted")
+    if not (heavy := heavy_keys(facts, key)):
+        return facts.join(dimension, key, how)
+    salts = F.when(F.col(key).isin(heavy), TASK_WAVES * task_count(facts.sparkSession)).otherwise(1)
+    exact = [name for name, kind in facts.dtypes if "float" not in kind and "double" not in kind]
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(key, *exact), salts))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

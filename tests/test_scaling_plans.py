@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rackrank.operators.partitioning import broadcast_if_small, heavy_keys, lookup
+from rackrank.operators.partitioning import heavy_keys, join_vectors, lookup, salted_join
 from rackrank.operators.sequences import in_sequence, latest_purchases
 from rackrank.plans import backtests, profiling, trending
 from rackrank.plans.workspace import Workspace
@@ -56,6 +56,37 @@ def test_a_hot_key_is_split_even_when_the_dimension_was_grouped_by_it(skewed_log
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_key_picks_up_its_vector_in_many_tasks(skewed_log):
+    skewed_log.sparkSession.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    buyers = skewed_log.select("customer_id").distinct()
+    vectors = materialize(buyers.withColumn("vector", F.array(F.hash("customer_id"))))
+    plain = skewed_log.join(vectors, "customer_id")
+    salted = join_vectors(skewed_log, vectors, "customer_id", 1)
+    assert largest_share(salted) < 0.15 < 0.33 < largest_share(plain)
+    assert salted.columns == plain.columns and sorted(salted.collect()) == sorted(plain.collect())
+
+
+def test_a_sum_that_rounds_differently_goes_to_the_same_task(skewed_log):
+    skewed_log.sparkSession.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    buyers = materialize(skewed_log.select("customer_id").distinct())
+
+    def tasks(weight: float) -> list:
+        joined = salted_join(skewed_log.withColumn("weight", F.lit(weight)), buyers, "customer_id")
+        return sorted(joined.select("row_no", F.spark_partition_id()).collect())
+
+    assert tasks(0.1 + 0.2) == tasks(0.3)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_keeps_null_unknown_and_repeated_keys_as_a_plain_join_does(crowded, how):
+    key = "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN 1 WHEN 2 THEN -1 ELSE id END AS key"
+    facts = crowded.range(500).selectExpr(key, "id % 7 AS amount")
+    dimension = crowded.range(300).selectExpr("nullif(id % 200, 0) AS key", "id AS detail")
+    found, expected = salted_join(facts, dimension, "key", how), facts.join(dimension, "key", how)
+    assert sorted(heavy_keys(facts, "key")) == [-1, 1]
+    assert sorted(found.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
 def test_recent_purchases_are_cut_before_the_shuffle(skewed_log):
     plan = plan_of(latest_purchases(skewed_log, 50))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
@@ -65,7 +96,7 @@ def test_recent_purchases_are_cut_before_the_shuffle(skewed_log):
 def test_vectors_are_broadcast_by_their_counted_size_not_by_a_guess(spark, limit, broadcast):
     session = with_settings(spark, {MODEL_BROADCAST_BYTES.key: limit})
     vectors = materialize(session.range(100).selectExpr("id", "array_repeat(1d, 512) AS vector"))
-    joined = session.range(10).join(broadcast_if_small(vectors, 512), "id", "left")
+    joined = join_vectors(session.range(10), vectors, "id", 512, "left")
     assert ("Broadcast" in plan_of(joined)) == broadcast
 
 
