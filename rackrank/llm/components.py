@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rackrank.operators.partitioning import lookup
 from rackrank.session import Setting
-from rackrank.sources.scratch import materialize
+from rackrank.sources.scratch import Succession, materialize
 
 # A graph with at most this many edges, 16 bytes each, is finished by a single task.
 EDGES_PER_TASK = Setting("spark.rackrank.edgesPerTask", 1_000_000)
@@ -21,16 +21,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Rounds of the large-star and small-star steps of Kiveris et al. (2014) turn each component into
     a star, in a number of rounds that is polylogarithmic in its size. A step is a minimum by node
     and a join, so a node with a third of all edges is pre-aggregated and split like any hot key.
+    Only the latest round takes up scratch space.
     """
-    left, right = edges.columns
-    edges = _directed(edges, left, right)
-    while True:
-        edges = materialize(edges)
-        if edges.count() <= EDGES_PER_TASK.get(edges.sparkSession):
-            return materialize(edges.coalesce(1).mapInArrow(_stars, "node long, root long"))
+    rounds, limit = Succession(), EDGES_PER_TASK.get(edges.sparkSession)
+    with rounds.next_version():
+        edges = materialize(_directed(edges, *edges.columns))
+    while edges.count() > limit:
         if _are_stars(edges):
             return edges.toDF("node", "root")
-        edges = _small_star(materialize(_large_star(edges)))
+        with rounds.next_version():
+            edges = materialize(_small_star(materialize(_large_star(edges))))
+    return materialize(edges.coalesce(1).mapInArrow(_stars, "node long, root long"))
 
 
 def with_root(frame: DataFrame, column: str, components: DataFrame, name: str) -> DataFrame:
