@@ -111,9 +111,8 @@ def _table_keys(nodes: DataFrame) -> DataFrame:
     halves = nodes.select("node", F.explode("halves").alias("half"))
     common = halves.groupBy("half").count().where("count > 1")
     sharing = lookup(halves, common, "half").groupBy("node")
-    shared = sharing.agg(
-        F.sort_array(F.collect_list("half")).alias("shared"), F.sum("count").alias("crowd")
-    )
+    listed = F.sort_array(F.collect_list("half")).alias("shared")
+    shared = materialize(sharing.agg(listed, F.sum("count").alias("crowd")))
     firsts = shared.select("*", F.posexplode("shared").alias("place", "left_half"))
     later = F.slice("shared", F.col("place") + 2, F.size("shared"))
     pairs = firsts.select("node", "crowd", "left_half", F.explode(later).alias("right_half"))
@@ -125,7 +124,8 @@ def _spokes(keys: DataFrame) -> DataFrame:
     centrality = F.least(F.floor(4 * F.log2("crowd")), F.lit(127))
     best = F.max(F.shiftleft(centrality, NODE_BITS) + F.col("node"))
     centres = keys.groupBy("table_key").agg(best.bitwiseAND((1 << NODE_BITS) - 1).alias("centre"))
-    met = lookup(keys, centres, "table_key").where("node != centre")
+    # The planner takes the keys for as few as the nodes they unfold from, and would broadcast them.
+    met = keys.join(centres.hint("rebalance").hint("merge"), "table_key").where("node != centre")
     return met.groupBy("node", "centre").agg(F.count("*").alias("tables"))
 
 
