@@ -212,7 +212,8 @@ def _in_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     meetings = sides.join(sides.toDF("star", "other_side", "other_parts"), "star").where(
         (F.col("side") != F.col("other_side")) | (F.col("side") == MIXED_SIDE)
     )
-    met = lookup(members.join(placing, ["star", "component"]), meetings, ["star", "side"])
+    routes = materialize(lookup(placing.drop("load"), meetings, ["star", "side"]))
+    met = members.join(routes, ["star", "component"])
     met = met.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
 
     own = F.array("side", F.pmod(F.xxhash64("node"), "parts"))
