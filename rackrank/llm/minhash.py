@@ -62,18 +62,14 @@ class MinHash:
     def is_link(self, shared, left_size, right_size):
         return 100 * shared >= self.min_percent * (left_size + right_size - shared)
 
-    def are_linked(self, lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        """For each pair of texts, whether their full sets are linked."""
-
-        def each_set(texts: pa.Array) -> Iterator[np.ndarray]:
-            for members, bounds in map(self.sets, buffers.chunks(texts)):
-                yield from np.split(members, bounds[1:-1])
-
-        verdicts = [
-            self.is_link(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))
-            for a, b in zip(each_set(lefts), each_set(rights))
-        ]
-        return pa.array(verdicts, pa.bool_())
+    def each_set(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The texts' sets one by one, made from a bounded amount of text at a time."""
+        for members, bounds in map(self.sets, buffers.chunks(texts)):
+            yield from np.split(members, bounds[1:-1])
+
+    def are_linked(self, one: np.ndarray, other: np.ndarray) -> bool:
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        return self.is_link(shared, len(one), len(other))
 
     def joins_between(
         self, listed: pa.Array, component: np.ndarray, asks: np.ndarray, answers: np.ndarray

@@ -138,14 +138,24 @@ def _candidate_texts(texts: DataFrame, nodes: DataFrame, spokes: DataFrame) -> D
 
 
 def _links_to_best_centre(spokes: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
+    """Deal each centre's neighbours into blocks, and stream each block past one copy of it."""
+
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centre_set = None
         for batch in batches:
-            is_link = scheme.are_linked(batch["text"], batch["centre_text"])
-            yield batch.select(["node", "centre"]).filter(is_link)
+            leads, is_link = batch["node"].to_numpy() == batch["centre"].to_numpy(), []
+            for is_centre, own in zip(leads, scheme.each_set(batch["text"])):
+                centre_set = own if is_centre else centre_set
+                is_link.append(not is_centre and scheme.are_linked(own, centre_set))
+            yield batch.select(["node", "centre"]).filter(pa.array(is_link, pa.bool_()))
 
     best = spokes.groupBy("node").agg(F.max(F.struct("tables", "centre"))["centre"].alias("centre"))
-    pairs = best.join(candidates, "node").join(candidates.toDF("centre", "centre_text"), "centre")
-    return pairs.mapInArrow(confirmed, "node long, centre long")
+    sizes = best.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    dealt = lookup(best, sizes, "centre").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    seats = dealt.select("centre", "block", F.explode(F.array("node", "centre")).alias("node"))
+    blocks = spread_by(materialize(seats.distinct()).join(candidates, "node"), ["centre", "block"])
+    led = blocks.sortWithinPartitions("centre", "block", F.col("node") != F.col("centre"))
+    return led.mapInArrow(confirmed, "node long, centre long")
 
 
 def _undecided_stars(
