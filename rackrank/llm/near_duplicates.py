@@ -153,7 +153,7 @@ def _links_to_best_centre(spokes: DataFrame, candidates: DataFrame, scheme: MinH
     sizes = best.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     dealt = lookup(best, sizes, "centre").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     seats = dealt.select("centre", "block", F.explode(F.array("node", "centre")).alias("node"))
-    blocks = spread_by(materialize(seats.distinct()).join(candidates, "node"), ["centre", "block"])
+    blocks = materialize(seats.distinct()).join(candidates, "node").repartition("centre", "block")
     led = blocks.sortWithinPartitions("centre", "block", F.col("node") != F.col("centre"))
     return led.mapInArrow(confirmed, "node long, centre long")
 
