@@ -28,6 +28,9 @@ def text_function(
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(compute, chunks(texts, chunk_bytes))
+        # Workers outlive their tasks, and would keep freed memory through all later stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     function = F.arrow_udf(over_batches, returns)
     return lambda text: function(F.make_valid_utf8(text))
