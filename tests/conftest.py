@@ -75,6 +75,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
+        # Tests of shuffle sizes read their stages' figures after many other jobs have run.
+        "spark.ui.retainedJobs": "100000",
+        "spark.ui.retainedStages": "200000",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": (
             "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
