@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rackrank.functions.calendar import date_literal
 from rackrank.models.trend import LIST_LENGTH, TrendModel, weekly_units
+from rackrank.operators.dictionaries import CustomerNumbers
 from rackrank.operators.frames import concurrently
 from rackrank.plans.workspace import Workspace
 from rackrank.sources import filesystem
@@ -100,14 +101,20 @@ def override_merge(
     """
     work = Workspace(spark, data_dir, output_dir)
     table = KeyedTable(spark, work.path("personal_lists"), LIST_SCHEMA, ["customer_id"])
-    log = work.log()
-    trend = TrendModel.fit(log)
+    purchases = work.log()
+    trend, numbers = concurrently(
+        spark, lambda: TrendModel.fit(purchases), lambda: CustomerNumbers.of(purchases)
+    )
+    log = materialize(numbers.encode(purchases))
+
+    def own_lists(model: TrendModel) -> DataFrame:
+        return numbers.decode(model.own_lists(log, k))
 
     def start_store() -> None:
         if not table.head().version:
-            table.replace(trend.before(trend.week_end).own_lists(log, k))
+            table.replace(own_lists(trend.before(trend.week_end)))
 
-    fresh, _ = concurrently(spark, lambda: materialize(trend.own_lists(log, k)), start_store)
+    fresh, _ = concurrently(spark, lambda: materialize(own_lists(trend)), start_store)
     stored = table.read().withColumnRenamed("article_ids", "stored")
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")
