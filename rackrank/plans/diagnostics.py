@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rackrank.functions.numbers import count_rows
 from rackrank.models.trend import LIST_LENGTH, Decay, TrendModel
+from rackrank.operators.dictionaries import CustomerNumbers
 from rackrank.operators.frames import concurrently
 from rackrank.plans.workspace import Workspace
+from rackrank.sources.scratch import materialize
 
 
 def purchase_worth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +46,11 @@ def repurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_churn(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """How many audience members see each number of articles that last week's list did not show."""
     work = Workspace(spark, data_dir)
-    log, audience = work.log(), work.audience()
-    trend = TrendModel.fit(log)
+    purchases, numbers = work.log(), CustomerNumbers.of(work.audience())
+    audience = numbers.encode(work.audience())
+    trend, log = concurrently(
+        spark, lambda: TrendModel.fit(purchases), lambda: materialize(numbers.encode(purchases))
+    )
     now, before = concurrently(
         spark,
         lambda: trend.lists(log, audience, k),
