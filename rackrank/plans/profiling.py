@@ -15,7 +15,7 @@ from rackrank.operators.association import PAIR
 from rackrank.operators.dictionaries import audit_ids, latest_profiles
 from rackrank.operators.encoding import Codebook
 from rackrank.operators.frames import concurrently, union_all
-from rackrank.operators.partitioning import lookup
+from rackrank.operators.partitioning import salted_join
 from rackrank.plans.customers import CATEGORICAL_FIELDS, clean_categories
 from rackrank.plans.workspace import Workspace
 from rackrank.sources.csv_files import read_csv
@@ -145,15 +145,12 @@ def crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases by the buyer's club status and the article's index, empty cells included."""
     work = Workspace(spark, data_dir)
     status, index = "club_member_status", "index_name"
-    bought = (
-        work.table("purchases", "customer_id", "article_id")
-        .join(work.table("articles", "article_id", index), "article_id")
-        .groupBy("customer_id", index)
-        .count()
-    )
     profiles = latest_profiles(work.table("customers", "row_no", "customer_id", status))
-    with_status = lookup(bought, profiles, "customer_id")
-    return association.contingency_table(with_status, status, index, F.col("count"))
+    purchases = work.table("purchases", "customer_id", "article_id")
+    # Purchases are counted before they meet their article, so a best seller is only a few rows.
+    bought = salted_join(purchases, profiles, "customer_id").groupBy("article_id", status).count()
+    with_index = bought.join(work.table("articles", "article_id", index), "article_id")
+    return association.contingency_table(with_index, status, index, F.col("count"))
 
 
 def chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
