@@ -1,7 +1,7 @@
 """Per-customer histories and next-item lists, kept in true time order although rows come late.
 
 A customer's latest purchases and a count are kept in Spark's state store. The stored tables are
-only sinks, so the cost of a batch follows its own size and not theirs.
+only sinks, so a batch reads just the buckets of state that hold its own customers.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def stream_customer_histories(
     work = StreamWorkspace(spark, data_dir, output_dir)
     table = KeyedTable(spark, work.path("histories"), HISTORY_SCHEMA, ["customer_id"])
     purchases = complete_purchases(work.stream("purchases", files_per_batch))
-    changed = _histories(_latest(purchases, max_history, F.col("row_no")), max_history)
+    changed = _histories(work, _latest(purchases, max_history, F.col("row_no")), max_history)
     # A replayed batch is written again, which is harmless. Skipped, it would not reach the state.
     work.run(changed, lambda rows, _: table.upsert(rows), follow=follow, mode="update")
     return table.read()
@@ -86,7 +86,7 @@ def stream_next_item_lists(
     logged = reader.parquet(work.made_once(LOGGED, store_logged))
     lines = parse_lines(work.stream("purchase_feed", files_per_batch)).where("reason IS NULL")
     arriving = _latest(lines.dropDuplicates(LINE_KEY), lags, F.lit(1), *map(F.col, LINE_KEY))
-    work.run(_histories(logged.union(arriving), lags), refresh, follow=follow, mode="update")
+    work.run(_histories(work, logged.union(arriving), lags), refresh, follow=follow, mode="update")
     return table.read()
 
 
@@ -107,7 +107,7 @@ def _latest(purchases: DataFrame, n: int, *within_day: Column, counted: bool = T
     return summaries(entries, "customer_id", summarise)
 
 
-def _histories(arriving: DataFrame, n: int) -> DataFrame:
+def _histories(work: StreamWorkspace, arriving: DataFrame, n: int) -> DataFrame:
     """Rows of ``HISTORY_SCHEMA`` for the customers of each batch of :func:`_latest`."""
 
     def merge(one: list, other: list) -> list:
@@ -117,7 +117,8 @@ def _histories(arriving: DataFrame, n: int) -> DataFrame:
         count, latest = summary
         return {"history": [each[-1] for each in latest], "count": count, "day": latest[-1][0]}
 
-    changed = running(arriving, merge, present, "history array<bigint>, count bigint, day int")
+    schema = "history array<bigint>, count bigint, day int"
+    changed = running(arriving, merge, present, schema, work.state_buckets())
     return changed.selectExpr(
         "customer_id", "history", "count AS purchase_count", "date_from_unix_date(day) AS last_date"
     )

@@ -1,15 +1,15 @@
-"""A small running summary per key in Spark's state store, so a batch touches only its own keys.
+"""A small running summary per key in Spark's state store, in buckets by a hash of the key.
 
 Rows are summarised before they are shuffled, so a hot key arrives as one summary per Arrow batch.
-A summary is any JSON value, and merging two must not depend on their order.
+A summary is any JSON value, and merging two must not depend on their order. Spark calls Python
+once for each row of state that a batch touches, which costs far more than a merge. So keys share
+rows, and the number of calls does not grow with the number of keys.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
-from itertools import chain
 from typing import TypeVar
 
 import pandas as pd
@@ -40,20 +40,32 @@ def running(
     merge: Callable[[Summary, Summary], Summary],
     present: Callable[[Summary], dict],
     schema: str,
+    buckets: int,
 ) -> DataFrame:
     """Merge a stream of :func:`summaries` into the state, in update mode.
 
     Each batch gives its keys, with the columns of ``schema`` that ``present`` makes of their state.
+
+    :param buckets: the most rows of state. It must be the same whenever the stream is resumed.
     """
     key = arriving.columns[0]
 
-    def absorb(own: tuple, parts: Iterator[pd.DataFrame], state: GroupState):
-        arrived = chain.from_iterable(part["summary"] for part in parts)
-        merged = reduce(merge, map(json.loads, chain(state.getOption or (), arrived)))
-        state.update((json.dumps(merged),))
-        yield pd.DataFrame({key: own, "summary": [json.dumps(present(merged))]})
+    def absorb(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState):
+        # Summaries are stored as text, so that those of untouched keys are never parsed.
+        stored, touched = dict(json.loads(state.get[0])) if state.exists else {}, {}
+        for part in parts:
+            for own, text in zip(part[key].tolist(), part["summary"].tolist()):
+                if own not in touched and own in stored:
+                    touched[own] = json.loads(stored[own])
+                summary = json.loads(text)
+                touched[own] = merge(touched[own], summary) if own in touched else summary
+        stored |= {own: json.dumps(summary) for own, summary in touched.items()}
+        state.update((json.dumps(list(stored.items())),))
+        shown = [json.dumps(present(summary)) for summary in touched.values()]
+        yield pd.DataFrame({key: list(touched), "summary": shown})
 
-    changed = arriving.groupBy(key).applyInPandasWithState(
-        absorb, arriving.schema, "summary string", "update", GroupStateTimeout.NoTimeout
+    hashed = arriving.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    changed = hashed.groupBy("_bucket").applyInPandasWithState(
+        absorb, arriving.schema, "summaries string", "update", GroupStateTimeout.NoTimeout
     )
     return changed.select(key, F.inline(F.array(F.from_json("summary", schema))))

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rackrank.plans.workspace import Workspace
+from rackrank.session import STATE_BUCKETS
+from rackrank.sources import filesystem
 from rackrank.sources.scratch import scratch_scope
 from rackrank.sources.tables import stream_table
 
@@ -22,6 +24,15 @@ class StreamWorkspace(Workspace):
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         return stream_table(self.spark, self.sources, name, files_per_batch=files_per_batch)
 
+    def state_buckets(self) -> int:
+        """Into how many rows the stream's state is hashed. It keeps the number of its first run."""
+        note = self.path("state_layout.json")
+        if not filesystem.exists(self.spark, note):
+            if filesystem.exists(self.spark, self.path("progress")):
+                raise ValueError(f"{note} is missing, so the stream must start in a new folder")
+            filesystem.publish_json(self.spark, note, {"buckets": STATE_BUCKETS.get(self.spark)})
+        return filesystem.read_json(self.spark, note)["buckets"]
+
     def run(
         self, stream: DataFrame, handle: BatchHandler, *, follow: bool, mode: str = "append"
     ) -> None:

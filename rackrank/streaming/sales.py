@@ -87,7 +87,8 @@ def stream_trending_top(
     purchases = complete_purchases(work.stream("purchases", files_per_batch))
     sales = purchases.select("article_id", F.unix_date(week_ending("t_dat")).alias("week"))
     arriving = summaries(sales, "article_id", summarise)
-    scores = running(arriving, merge, present, "trend_score bigint, week_end int")
+    schema = "trend_score bigint, week_end int"
+    scores = running(arriving, merge, present, schema, work.state_buckets())
     work.run(scores, publish, follow=follow, mode="update")
     return published.read().drop("week_end")
 
