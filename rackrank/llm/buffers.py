@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 # Working arrays are many times the size of their text, so about this much text is taken at a time.
 CHUNK_BYTES = 1 << 20
 
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
@@ -128,28 +130,80 @@ def is_blank(data: np.ndarray) -> np.ndarray:
 class PieceCache:
     """Remembers the token ids of short pieces of text, so that common ones are encoded once.
 
-    It takes the first ``capacity`` pieces that it meets, which include the frequent ones.
+    It takes the first ``capacity`` pieces that it meets, which include the frequent ones. Every
+    worker has a cache, so pieces and ids lie in flat buffers instead of in Python objects. A piece
+    is found by its hash and confirmed by its bytes.
     """
 
     LONGEST_PIECE = 32
 
     def __init__(self, capacity: int = 600_000):
         self.capacity = capacity
-        self.known: dict[bytes, bytes] = {}
+        self.pieces, self.packed = _GrowingArray(), _GrowingArray()
+        self.hashes, self.places = np.empty(0, np.uint32), np.empty(0, np.int32)
 
     def encode(
         self, pieces: pa.Array, compute: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     ) -> tuple[np.ndarray, np.ndarray]:
         """All pieces' ids and their bounds, as ``compute`` gives them for the unknown pieces."""
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = list(map(self.known.get, distinct))
-        if missed := [place for place, ids in enumerate(packed) if ids is None]:
+        distinct = coded.dictionary.cast(pa.large_binary())
+        is_known, places = self._find(distinct)
+        packed = self.packed.take(places)
+        if len(missed := np.flatnonzero(~is_known)):
             ids, bounds = compute(coded.dictionary.take(missed))
-            computed = slices(ids.astype(np.int32), 4 * bounds).to_numpy(zero_copy_only=False)
-            for place, piece, piece_ids in zip(missed, distinct[missed], computed):
-                packed[place] = piece_ids
-                if len(piece) <= self.LONGEST_PIECE and len(self.known) < self.capacity:
-                    self.known[piece] = piece_ids
-        data, bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
+            computed = slices(ids.astype(np.int32), 4 * bounds)
+            self._remember(distinct.take(missed), computed)
+            packed = pa.concat_arrays([packed, computed])
+        in_packed = np.where(is_known, np.cumsum(is_known), len(places) + np.cumsum(~is_known)) - 1
+        data, bounds = flat_bytes(packed.take(in_packed).take(coded.indices))
         return data.view(np.int32), bounds // 4
+
+    def _find(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Which pieces are known, and the places of those."""
+        if not len(self.places):
+            return np.zeros(len(pieces), bool), self.places
+        places = self.places.take(np.searchsorted(self.hashes, self._hashed(pieces)), mode="clip")
+        is_known = pc.equal(self.pieces.take(places), pieces).to_numpy(zero_copy_only=False)
+        return is_known, places[is_known]
+
+    def _remember(self, pieces: pa.Array, packed: pa.Array) -> None:
+        count, is_short = len(self.places), np.diff(flat_bytes(pieces)[1]) <= self.LONGEST_PIECE
+        if not len(taken := np.flatnonzero(is_short)[: self.capacity - count]):
+            return
+        hashes = self._hashed(pieces.take(taken))
+        order = np.argsort(hashes)
+        self.pieces.extend(pieces.take(taken))
+        self.packed.extend(packed.take(taken))
+        before = np.searchsorted(self.hashes, hashes[order], "right")
+        self.hashes = np.insert(self.hashes, before, hashes[order])
+        self.places = np.insert(self.places, before, count + order)
+
+    def _hashed(self, pieces: pa.Array) -> np.ndarray:
+        """Hashes of each piece's length and first ``LONGEST_PIECE`` bytes, read eight at a time."""
+        data, bounds = flat_bytes(pieces)
+        lengths = np.diff(bounds)
+        hashes = lengths.astype(np.uint64)
+        for start in range(0, self.LONGEST_PIECE, 8):
+            own = np.flatnonzero(lengths > start)
+            foreign_bits = 8 * (start + 8 - lengths[own]).clip(0).astype(np.uint64)
+            word = load_unaligned(data, bounds[own] + start, "<u8") << foreign_bits >> foreign_bits
+            mixed = (hashes[own] * HASH_FACTOR ^ word) * HASH_FACTOR
+            hashes[own] = mixed ^ mixed >> 32
+        return hashes.astype(np.uint32)
+
+
+class _GrowingArray:
+    """A ``large_binary`` array that is extended in place."""
+
+    def __init__(self):
+        self.data, self.bounds = bytearray(), bytearray(8)
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = flat_bytes(values)
+        self.bounds += (bounds[1:] + len(self.data)).tobytes()
+        self.data += data.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        data, bounds = np.frombuffer(self.data, np.uint8), np.frombuffer(self.bounds, np.int64)
+        return slices(data, bounds).take(places)

@@ -15,6 +15,7 @@ from rackrank.llm import buffers
 from rackrank.llm.expressions import with_fields
 from rackrank.llm.pretokenize import Pretokenizer
 from rackrank.llm.tables import once_per_worker, read_vocabulary_file
+from rackrank.session import bound_text_batches
 
 NO_MERGE = (1 << 31) - 1
 
@@ -52,6 +53,7 @@ class ByteBpe:
         text. Every row is kept, repeated or not, whatever its other columns hold; result columns
         replace those of the same name. No rows give no rows.
         """
+        bound_text_batches(documents.sparkSession)
         codec = self._codec
         fields = {"token_ids": "array<int>"}
         fields |= {"token_offsets": "array<int>"} if offsets else {}

@@ -18,6 +18,7 @@ from rackrank.llm import buffers
 from rackrank.llm.expressions import with_fields
 from rackrank.llm.label_model import DEFECT_CHECKS, LabelModel, fit_label_model
 from rackrank.llm.quality_signals import HEURISTICS, Signals, feature_count, level_weights
+from rackrank.session import bound_text_batches
 from rackrank.sources.scratch import materialize
 
 DESCENT_STEPS = 1500
@@ -42,6 +43,7 @@ class QualityClassifier:
         words scores 0. Every row is returned, repeated or not, whatever its other columns hold;
         result columns replace those of the same name. No rows give no rows. Nothing is shuffled.
         """
+        bound_text_batches(documents.sparkSession)
         model, word_buckets, weights = self.label_model, self.word_buckets, self.weights
 
         def classified(texts: pa.Array) -> pa.Array:
@@ -72,6 +74,7 @@ def fit_quality_classifier(
         votes = Signals(texts).votes()
         return buffers.lists(votes.ravel(), np.arange(len(texts) + 1) * len(HEURISTICS))
 
+    bound_text_batches(documents.sparkSession)
     texts = documents.select("text", F.xxhash64(F.lit(seed), "text").alias("draw"))
     votes = buffers.text_function(voted, "array<tinyint>")("text").alias("votes")
     ballots = materialize(texts.select("draw", votes))
